@@ -13,6 +13,20 @@ from loadledger.operators.ticks import Ticks
 
 TOP_STATEMENTS = 50
 
+LONGEST_RUNNING_COLUMNS = (
+    "longest_database_name",
+    "longest_query_count",
+    "longest_query_text",
+    "longest_min_execution_time",
+    "longest_max_execution_time",
+    "longest_average_execution_time",
+    "longest_total_execution_time",
+    "longest_max_query_id",
+    "longest_last_run_date",
+    "longest_aborted",
+    "longest_event",
+)
+
 _SEGMENT_ON_SLICE = ["query_id", "slice", "segment"]
 _PLAN_NODE = ["userid", "query_id", "nodeid"]
 _PLAN_STEP = ["userid", "query_id", "segment", "step"]
@@ -144,25 +158,13 @@ def longest_running(query_log: DataFrame, alert_log: DataFrame, ticks: Ticks, to
             F.expr("max(starttime) AS longest_last_run_date"),
         )
     )
-    figures = [
-        "longest_database_name",
-        "longest_query_count",
-        "longest_query_text",
-        "longest_min_execution_time",
-        "longest_max_execution_time",
-        "longest_average_execution_time",
-        "longest_total_execution_time",
-        "longest_max_query_id",
-        "longest_last_run_date",
-        "longest_aborted",
-        "longest_event",
-    ]
     order = [F.desc("longest_total_execution_time"), F.desc("longest_max_query_id"), F.asc_nulls_last("longest_event")]
     if not ticks.keys:
-        return totals.select(*figures).orderBy(*order).limit(top)
+        return totals.select(*LONGEST_RUNNING_COLUMNS).orderBy(*order).limit(top)
     # Spark keeps only each partition's best rows per tick before it shuffles for this window.
     position = F.row_number().over(Window.partitionBy(*ticks.keys).orderBy(*order))
-    return totals.select(*ticks.keys, position.alias("position_no"), *figures).where(f"position_no <= {top:d}")
+    ranked = totals.select(*ticks.keys, position.alias("position_no"), *LONGEST_RUNNING_COLUMNS)
+    return ranked.where(f"position_no <= {top:d}")
 
 
 def vacuum_events(vacuum_log: DataFrame, query_log: DataFrame, ticks: Ticks) -> DataFrame:

@@ -1,5 +1,7 @@
 """The repository's columns. A row fills the stamp and its own metric's columns; the rest stay null."""
 
+from loadledger.metrics.daily import LONGEST_RUNNING_COLUMNS
+
 REPOSITORY_COLUMNS = {
     "id": "bigint",
     "guid": "string",
@@ -77,3 +79,72 @@ COLUMN_DEFAULTS = {"lasthour_wlm_total_queuetime_by_queue": 0, "lashour_wlm_quer
 
 # The longest text that any column accepts, in code points.
 TEXT_LIMIT = 100
+
+# The side table that records which result sets are stored.
+RESULT_SET_COLUMNS = {
+    "metric": "string",
+    "ts": "timestamp_ntz",
+    "guid": "string",
+    "stored_rows": "bigint",
+    "rejected_rows": "bigint",
+}
+
+# The side table that records how each metric of each collector run went.
+RUN_LOG_COLUMNS = {
+    "run_id": "string",
+    "tick": "timestamp_ntz",
+    "metric": "string",
+    "status": "string",
+    "error_text": "string",
+    "started_at": "timestamp_ntz",
+    "finished_at": "timestamp_ntz",
+}
+
+
+def _starting_with(prefix: str) -> tuple[str, ...]:
+    return tuple(name for name in REPOSITORY_COLUMNS if name.startswith(prefix))
+
+
+# The metrics that write one row per run for the whole cluster, with the columns each fills.
+CLUSTER_WIDE_COLUMNS = {
+    "queries_running": ("current_queries_running",),
+    "query_runtime": ("lasthour_maxqueryexecutiontime_sec", "lasthour_avgqueryexecutiontime_sec"),
+    "queue_wait": ("lasthour_wlm_queuetime",),
+    "ungranted_locks": ("current_ungranted_locks_on_resources",),
+    "vacuum_in_process": ("current_is_vacuum_in_process",),
+    "open_transactions": ("current_transaction_count",),
+    "heavy_distribution": ("lasthour_internal_broadcasting",),
+    "alerted_queries": ("lasthour_perf_alert_count",),
+    "disk_spill": ("lasthour_queries_spilled_to_disk_count",),
+}
+
+# Every metric with the columns it fills.
+METRIC_COLUMNS = CLUSTER_WIDE_COLUMNS | {
+    "missing_statistics": ("missingstats_plan_node",),
+    "queue_wait_by_queue": ("wlm_queue_id", "lasthour_wlm_total_queuetime_by_queue"),
+    "queue_wait_by_queue_intended": ("wlm_queue_id", "lasthour_wlm_total_queuetime_by_queue"),
+    "disk_spill_by_queue": ("wlm_queue_id", "lashour_wlm_queries_spilled_to_disk_count"),
+    "runtime_by_queue": (
+        "wlm_queue_id",
+        "lasthour_wlm_maxqueryexecutiontime_sec",
+        "lasthour_wlm_avgqueryexecutiontime_sec",
+    ),
+    "queries_by_queue": ("wlm_queue_id", "lasthour_wlm_query_count"),
+    "performance_alerts": (*_starting_with("alerted_"), "solution"),
+    "scan_filters": _starting_with("filters_"),
+    "longest_running": LONGEST_RUNNING_COLUMNS,
+    "table_skew": _starting_with("skew_"),
+    "vacuum_events": _starting_with("vacuum_"),
+}
+
+# Older rows do not name their metric. These columns, tried in this order, give it away by being filled.
+TELLTALE_COLUMNS = {metric: columns[0] for metric, columns in CLUSTER_WIDE_COLUMNS.items()} | {
+    "missing_statistics": "missingstats_plan_node",
+    "runtime_by_queue": "lasthour_wlm_maxqueryexecutiontime_sec",
+    "queries_by_queue": "lasthour_wlm_query_count",
+    "performance_alerts": "alerted_table",
+    "scan_filters": "filters_table_name",
+    "longest_running": "longest_query_count",
+    "table_skew": "skew_tableid",
+    "vacuum_events": "vacuum_xid",
+}

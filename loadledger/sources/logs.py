@@ -9,7 +9,7 @@ from loadledger.sources.schemas import LOG_COLUMNS, SOURCE_COLUMNS, ddl
 
 
 class SourceError(Exception):
-    """A source table lacks a declared column or holds it with another type."""
+    """A source table cannot be read, or does not have its declared columns and types."""
 
 
 def require_columns(name: str, table: DataFrame) -> None:

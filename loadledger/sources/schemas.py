@@ -1,5 +1,7 @@
 """The declared columns of the warehouse's logs and state views."""
 
+from collections.abc import Mapping
+
 # Append-only logs.
 LOG_COLUMNS = {
     "query_log": {
@@ -114,6 +116,6 @@ SOURCE_COLUMNS = LOG_COLUMNS | STATE_COLUMNS
 LOG_DATE = "log_date"
 
 
-def ddl(columns: dict[str, str]) -> str:
+def ddl(columns: Mapping[str, str]) -> str:
     """Names and types as a Spark schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())

@@ -1,0 +1,24 @@
+"""Every metric, as a snapshot and as history, against its plain SQL statement."""
+
+import inspect
+
+import pytest
+
+from loadledger import plain_sql
+from loadledger.metrics import history, snapshots
+from tests.support import assert_matches_sql
+
+SQL = plain_sql.statements()
+
+
+def _reports(module, prefix=""):
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {prefix + name: function for name, function in functions if function.__module__ == module.__name__}
+
+
+REPORTS = _reports(snapshots) | _reports(history, "history_")
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_metric_matches_sql(spark, data_dir, name):
+    assert_matches_sql(REPORTS[name](spark, data_dir), SQL[name], data_dir)
