@@ -14,6 +14,9 @@ FINISHED_VACUUM = "status = 'Finished'"
 LOCK = "kind = 'lock'"
 WAITED = "total_queue_time > 0"
 
+# Step log rows that agree in these columns are copies of each other.
+STEP_IDENTITY = ("query_id", "segment", "step", "slice")
+
 # The kinds of alert that the warehouse raises, with the short names that reports show.
 ALERT_SHORT_NAMES = {
     "Very selective query filter": "Filter",

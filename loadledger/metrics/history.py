@@ -6,6 +6,7 @@ Rows are keyed by `tick`. Ticks with nothing to measure are absent, except in `s
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.metrics import catalog, daily, hourly
+from loadledger.metrics.concurrency import concurrency_per_tick
 from loadledger.operators.ticks import EveryTick, ticks_spanning
 from loadledger.settings import DAILY_HOUR
 from loadledger.sources.logs import ParquetLogs
@@ -90,3 +91,8 @@ def spine(spark: SparkSession, data_dir: str) -> DataFrame:
     for metric in catalog.CLUSTER_WIDE:
         series = series.join(metric.evaluate(logs, EveryTick()), "tick", "left")
     return series.fillna(0)
+
+
+def concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many user queries ran at each tick, and the peaks that hourly polling misses."""
+    return concurrency_per_tick(ParquetLogs(spark, data_dir)["query_log"])
