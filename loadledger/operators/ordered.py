@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = 22
 
 
-def preceding(keys: Sequence[str], order: str) -> WindowSpec:
+def preceding(keys: Sequence[str], *order: str) -> WindowSpec:
     """The rows with the same keys that come before the current one."""
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _in_blocks(points: DataFrame, position: str) -> DataFrame:

@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
-from loadledger.repository.results import recovered_metric
-from loadledger.repository.schema import CLUSTER_WIDE_COLUMNS, METRIC_COLUMNS, STAMP_COLUMNS, TELLTALE_COLUMNS
+from loadledger.repository.results import of_type, recovered_metric
+from loadledger.repository.schema import (
+    CLUSTER_WIDE_COLUMNS,
+    METRIC_COLUMNS,
+    REPOSITORY_COLUMNS,
+    STAMP_COLUMNS,
+    TELLTALE_COLUMNS,
+)
 from loadledger.settings import DAILY_HOUR
 
 _HOURS_PER_BLOCK = 1_024
@@ -36,6 +42,20 @@ def result_sets(rows: DataFrame) -> DataFrame:
     )
 
 
+def daily_inventory(rows: DataFrame) -> DataFrame:
+    """How much is stored per date, down to filled cells and code points: a check on a migration."""
+    cells = " + ".join(f"int({name} IS NOT NULL)" for name in REPOSITORY_COLUMNS)
+    text = " + ".join(f"coalesce(length({name}), 0)" for name in of_type(REPOSITORY_COLUMNS, "string"))
+    return rows.groupBy(F.expr("date(ts) AS run_date")).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_distinct("guid").alias("result_sets"),
+        F.min("id").alias("min_id"),
+        F.max("id").alias("max_id"),
+        F.expr(f"sum({cells}) AS filled_cells"),
+        F.expr(f"sum({text}) AS text_length"),
+    )
+
+
 def readings(rows: DataFrame) -> DataFrame:
     """The cluster-wide measures in long form: one `value` per row and filled `measure_name`."""
     measures = [name for columns in CLUSTER_WIDE_COLUMNS.values() for name in columns]

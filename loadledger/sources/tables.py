@@ -124,11 +124,17 @@ class KeyedTable:
         """Whether an upsert with this label is complete."""
         return self.versions.labelled(label) is not None
 
-    def upsert(self, rows: DataFrame, label: str = "rows") -> None:
-        """Insert or replace rows, one per key. A row whose optional `deleted` is true removes its key."""
-        self.versions.append(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)), label)
+    def upsert(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Insert or replace rows, one per key, and return them as written.
+
+        A row whose optional `deleted` column is true removes its key.
+        """
+        if "deleted" not in rows.columns:
+            rows = rows.withColumn("deleted", F.lit(False))
+        batch = self.versions.append(rows, label)
         if label != self._WHOLE and len(self._live_batches()) > self.compact_after:
             self.upsert(self.read(), self._WHOLE)
+        return self.versions.scan([batch])
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
