@@ -1,0 +1,197 @@
+"""The command line: `python -m loadledger <command>`."""
+
+import argparse
+import inspect
+import json
+import signal
+import sys
+import threading
+from collections.abc import Sequence
+from datetime import datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from loadledger.functions import clock
+from loadledger.plans import collector
+from loadledger.plans.backfill import backfill
+from loadledger.plans.ingest import QueryLogStore
+from loadledger.reports import DASHBOARDS, REPORTS, STREAMS
+from loadledger.repository import dashboards
+from loadledger.repository.database import DatabaseRepository
+from loadledger.repository.schema import METRIC_COLUMNS
+from loadledger.repository.store import MetricRepository
+from loadledger.session import LARGE_STATE_SETTINGS, build_session
+from loadledger.settings import COLLECTOR_PID, DAILY_HOUR
+from loadledger.sources.jdbc import Database, DatabaseUnreachable
+from loadledger.sources.logs import ArrivingLogs, ParquetLogs
+
+SOME_METRICS_MISSING = 1
+DATABASE_UNREACHABLE = 3
+
+
+def _this_hour() -> datetime:
+    return clock.now().replace(minute=0, second=0, microsecond=0)
+
+
+def _accepted_by(function, **offered) -> dict:
+    """Those of the offered arguments that the function has a parameter for."""
+    return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
+
+
+def _emit(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(50, truncate=60)
+
+
+def _report_outcomes(outcomes: dict[str, collector.Outcome]) -> int:
+    for metric, outcome in outcomes.items():
+        print(f"{metric:24} {outcome.status} {outcome.error_text or ''}".rstrip())
+    complete = all(outcome.status in (collector.OK, collector.ALREADY_STORED) for outcome in outcomes.values())
+    return 0 if complete else SOME_METRICS_MISSING
+
+
+def _collect(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Collect the metrics due at a tick from Parquet exports. SIGTERM ends the run after its next commit."""
+    stop = threading.Event()
+    previous_handler = signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    try:
+        repository = MetricRepository.create(spark, args.repository)
+        logs = ParquetLogs(spark, args.logs)
+        outcomes = collector.collect(logs, repository, args.tick, args.daily_hour, args.own_pid, stop.is_set)
+    finally:
+        signal.signal(signal.SIGTERM, previous_handler)
+    return _report_outcomes(outcomes)
+
+
+def _collect_live(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Collect from a running warehouse into a relational repository."""
+    warehouse, target = (Database(spark, **json.loads(Path(path).read_text())) for path in (args.warehouse, args.target))
+    repository = DatabaseRepository(target, args.table, args.time_column)
+    try:
+        return _report_outcomes(collector.collect_live(warehouse, repository, args.tick, args.daily_hour, args.own_pid))
+    except DatabaseUnreachable as error:
+        print(f"cannot reach a database: {error}", file=sys.stderr)
+        return DATABASE_UNREACHABLE
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the log metrics for a range of ticks, replacing what is stored for them."""
+    repository = MetricRepository.create(spark, args.repository)
+    backfill(ParquetLogs(spark, args.logs), repository, args.first_tick, args.last_tick, args.daily_hour)
+
+
+def _load_dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the history of an existing repository in from a text dump."""
+    MetricRepository.create(spark, args.repository).load_dump(args.dump)
+
+
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the columns that an older repository lacks."""
+    print("added:", ", ".join(MetricRepository(spark, args.repository).upgrade()) or "nothing")
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate text exports of the query log and keep each query once."""
+    for delivery in args.deliveries:
+        print(delivery, QueryLogStore(spark, args.store).ingest(delivery))
+
+
+def _read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read repository rows by time or guid: as they are, for one metric, or as a dashboard."""
+    repository = MetricRepository(spark, args.repository)
+    rows = repository.result_set(args.guid) if args.guid else repository.read(args.start, args.end)
+    if args.metric:
+        rows = dashboards.metric_view(rows, args.metric)
+    elif args.dashboard:
+        rows = DASHBOARDS[args.dashboard](rows)
+    _emit(rows, args.output)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute one metric, history or tuning report from Parquet exports."""
+    report = REPORTS[args.name]
+    week_ago = clock.midnight(args.tick) - clock.WEEK
+    options = _accepted_by(
+        report, tick=args.tick, daily_hour=args.daily_hour, own_pid=args.own_pid, cutoff=week_ago, week_start=week_ago
+    )
+    _emit(report(spark, args.logs, **options), args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table up to date from the files that arrive in the logs' folders."""
+    job_class = STREAMS[args.name]
+    options = _accepted_by(job_class, retention=args.retention, repository=args.repository)
+    if "repository" in options:
+        options["repository"] = MetricRepository.create(spark, args.repository or f"{args.path}/repository")
+    job = job_class(spark, args.path, **options)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.start(ArrivingLogs(spark, args.logs), **trigger).awaitTermination()
+    _emit(job.read(), args.output)
+
+
+def _parser() -> argparse.ArgumentParser:
+    def time(text: str) -> datetime:
+        return clock.wall_time(datetime.fromisoformat(text))
+
+    logs, repository, run, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    logs.add_argument("--logs", required=True, help="folder that holds <table>.parquet for each source table")
+    repository.add_argument("--repository", required=True, help="folder of the metric repository")
+    run.add_argument("--tick", type=time, default=_this_hour(), help="ISO time in UTC; default: the present hour")
+    run.add_argument("--daily-hour", type=int, default=DAILY_HOUR, help="hour in which the daily metrics are due")
+    run.add_argument("--own-pid", type=int, default=COLLECTOR_PID, help="session whose locks do not count")
+    output.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+
+    parser = argparse.ArgumentParser(prog="loadledger", description="Workload telemetry for a data warehouse.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, handler, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=handler.__doc__, description=handler.__doc__)
+        added.set_defaults(handler=handler)
+        return added
+
+    command("collect", _collect, logs, repository, run)
+
+    live = command("collect-live", _collect_live, run)
+    live.add_argument("--warehouse", required=True, help='JSON file with the JDBC "url" and optional "properties"')
+    live.add_argument("--target", required=True, help="the same for the repository's database")
+    live.add_argument("--table", default="metric_results", help="name of the wide table")
+    live.add_argument("--time-column", default="ts", help="what that table calls the time of collection")
+
+    fill = command("backfill", _backfill, logs, repository)
+    fill.add_argument("first_tick", type=time)
+    fill.add_argument("last_tick", type=time)
+    fill.add_argument("--daily-hour", type=int, help="also rebuild the daily metrics, at this hour")
+
+    command("load-dump", _load_dump, repository).add_argument("dump", help="tab-delimited text file or folder")
+    command("upgrade", _upgrade, repository)
+
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--store", required=True, help="folder of the query table and its quarantine")
+    ingest.add_argument("deliveries", nargs="+", help="tab-delimited text files or folders")
+
+    read = command("read", _read, repository, output)
+    read.add_argument("--start", type=time)
+    read.add_argument("--end", type=time)
+    read.add_argument("--guid", help="one result set, instead of a time range")
+    shape = read.add_mutually_exclusive_group()
+    shape.add_argument("--metric", choices=METRIC_COLUMNS)
+    shape.add_argument("--dashboard", choices=DASHBOARDS)
+
+    command("report", _report, logs, run, output).add_argument("name", choices=REPORTS)
+
+    stream = command("stream", _stream, logs, output)
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--path", required=True, help="folder for the stream's progress and tables")
+    stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"; default: catch up and stop')
+    stream.add_argument("--retention", help='close hours this far behind the newest, such as "14 days"')
+    stream.add_argument("--repository", help="the repository that repository_feed writes to")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    return args.handler(spark or build_session(LARGE_STATE_SETTINGS), args) or 0

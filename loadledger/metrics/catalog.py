@@ -63,8 +63,8 @@ COLLECTED = (
     Metric(daily.vacuum_events, DAILY),
 )
 
-# Hourly metrics that the logs can reproduce for any past tick. The cluster-wide ones give exactly one
-# row per run, even for an idle hour.
+# Metrics that the logs can reproduce for any past tick. The cluster-wide ones give exactly one row
+# per run, even for an idle hour.
 CLUSTER_WIDE = (
     Metric(hourly.query_runtime, HOURLY),
     Metric(hourly.queue_wait, HOURLY),
@@ -78,6 +78,12 @@ PER_QUEUE = (
     Metric(hourly.runtime_by_queue, HOURLY),
     Metric(hourly.queries_by_queue, HOURLY),
 )
+DAILY_FROM_LOGS = (
+    Metric(daily.performance_alerts, DAILY),
+    Metric(daily.scan_filters, DAILY),
+    Metric(daily.longest_running, DAILY),
+    Metric(daily.vacuum_events, DAILY),
+)
 
 
 def due_at(tick: datetime, daily_hour: int = DAILY_HOUR) -> list[Metric]:

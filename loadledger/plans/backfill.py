@@ -9,13 +9,21 @@ from loadledger.metrics import catalog
 from loadledger.operators.ticks import EveryTick, hourly_ticks
 from loadledger.repository.store import MetricRepository
 from loadledger.sources.logs import LogSource
+from loadledger.sources.scratch import ScratchFolder
 
 
-def backfill(logs: LogSource, repository: MetricRepository, first_tick: datetime, last_tick: datetime) -> None:
+def backfill(
+    logs: LogSource,
+    repository: MetricRepository,
+    first_tick: datetime,
+    last_tick: datetime,
+    daily_hour: int | None = None,
+) -> None:
     """Store the hourly log metrics for every whole hour from `first_tick` through `last_tick`.
 
-    Result sets already stored for those metrics and ticks are replaced, all at once; other ticks and
-    other metrics are left alone. Metrics of the present state cannot be rebuilt from the logs.
+    With a `daily_hour`, the ticks at that hour also get the daily log metrics. Result sets already
+    stored for those metrics and ticks are replaced; other ticks and other metrics are left alone.
+    Metrics of the present state cannot be rebuilt from the logs.
     """
     ticks = _whole_hours(repository.spark, first_tick, last_tick)
     span = EveryTick(first_tick, last_tick)
@@ -23,6 +31,16 @@ def backfill(logs: LogSource, repository: MetricRepository, first_tick: datetime
     results |= {metric.name: metric.evaluate(logs, span) for metric in catalog.PER_QUEUE}
     repository.replace(results, ticks)
 
+    if daily_hour is not None:
+        days = EveryTick(first_tick, last_tick, daily_hour)
+        # These results have text, so they are read twice: for the rows that fit and for the rejects.
+        with ScratchFolder(repository.spark, "backfill") as scratch:
+            results = {
+                metric.name: scratch.keep(metric.evaluate(logs, days).drop("position_no"), metric.name)
+                for metric in catalog.DAILY_FROM_LOGS
+            }
+            repository.replace(results, ticks.where(f"hour(tick) = {daily_hour:d}"))
+
 
 def _whole_hours(spark: SparkSession, first: datetime, last: datetime) -> DataFrame:
     (first_hour, first_rest), (last_hour, last_rest) = (

@@ -1,0 +1,55 @@
+"""Everything that the command line can run by name."""
+
+import inspect
+from collections.abc import Callable
+from types import ModuleType
+
+from loadledger.analysis import locks, nested_loops, sketches, tables, workload
+from loadledger.learning import forecast, routing, workload_classes
+from loadledger.metrics import history, snapshots
+from loadledger.plans import relational_export, schedule
+from loadledger.repository import dashboards
+from loadledger.streaming import congestion, cutoff, hourly, repository_feed, spills, statements
+
+
+def _reports_in(*modules: ModuleType, prefix: str = "") -> dict[str, Callable]:
+    """The modules' functions of `(spark, data_dir, ...)`."""
+    return {
+        prefix + name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and "data_dir" in inspect.signature(function).parameters
+    }
+
+
+# Functions of a folder of Parquet exports.
+REPORTS = (
+    _reports_in(snapshots)
+    | _reports_in(history, prefix="history_")
+    | _reports_in(schedule, relational_export, tables, workload, locks, nested_loops, sketches)
+    | _reports_in(routing, forecast, workload_classes)
+)
+
+# Functions of repository rows.
+DASHBOARDS = {
+    "result_sets": dashboards.result_sets,
+    "daily_inventory": dashboards.daily_inventory,
+    "daily_trend": dashboards.daily_trend,
+    "latest_values": dashboards.latest_values,
+    "queue_dashboard": dashboards.queue_dashboard,
+    "collection_gaps": dashboards.collection_gaps,
+    "table_growth": dashboards.table_growth,
+}
+
+STREAMS = {
+    "query_runtime": hourly.QueryRuntime,
+    "queue_wait_by_queue": hourly.QueueWaitByQueue,
+    "queue_load": hourly.QueueLoad,
+    "alerts_and_spills": hourly.AlertsAndSpills,
+    "heavy_distribution": hourly.HeavyDistribution,
+    "disk_spill_by_queue": spills.DiskSpillByQueue,
+    "queue_congestion": congestion.QueueCongestion,
+    "statement_totals": statements.StatementTotals,
+    "repository_feed": repository_feed.RepositoryFeed,
+    "hourly_publisher": cutoff.HourlyPublisher,
+}

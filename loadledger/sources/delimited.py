@@ -57,7 +57,5 @@ def read_delimited(spark: SparkSession, path: str, columns: Mapping[str, str]) -
             values.append(f"{_unescaped(f'text_{index}')} AS `{name}`")
         else:
             values.append(f"try_cast(text_{index} AS {kind}) AS `{name}`")
-            faults.append(f"text_{index} IS NOT NULL AND `{name}` IS NULL")
-    return texts.selectExpr("*", *values).selectExpr(
-        *(f"`{name}`" for name in columns), f"if({' OR '.join(faults)}, line, NULL) AS {MALFORMED_LINE}"
-    )
+            faults.append(f"text_{index} IS NOT NULL AND try_cast(text_{index} AS {kind}) IS NULL")
+    return texts.selectExpr(*values, f"if({' OR '.join(faults)}, line, NULL) AS {MALFORMED_LINE}")

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -90,7 +91,21 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
-def executed_plan(result: DataFrame) -> str:
-    """The physical plan as it finally ran."""
-    result.collect()
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]):
+    """Change session settings for the length of a `with` block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
