@@ -4,23 +4,21 @@ A table may have very many holders and very many waiters. Waiters are therefore
 and the table to its holders, rather than each waiter to each holder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.metrics.state import foreign_locks
 from loadledger.operators.graph import shortest_routes
 from loadledger.operators.joins import lookup_join
-from loadledger.settings import COLLECTOR_PID
-from loadledger.sources.logs import ParquetLogs
 from loadledger.sources.scratch import materialize
 
 
-def lock_wait_chains(spark: SparkSession, data_dir: str, own_pid: int = COLLECTOR_PID) -> DataFrame:
+def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
     """Trace each blocked session to the nearest session that waits for nobody.
 
     A session from which every chain ends in a cycle has no such root and is `deadlocked`.
     """
-    locks = foreign_locks(ParquetLogs(spark, data_dir)["live_state"], own_pid).where("relation_id IS NOT NULL")
+    locks = foreign_locks(live_state, own_pid).where("relation_id IS NOT NULL")
     claims = locks.groupBy("pid", "relation_id").agg(
         F.expr("any(is_granted IS TRUE) AS holds"), F.expr("any(is_granted IS FALSE) AS waits")
     )

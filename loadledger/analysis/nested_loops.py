@@ -1,22 +1,21 @@
 """Find the table scans that feed a nested loop join, at whatever depth of the plan."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators.graph import iterate, shortest_routes
 from loadledger.operators.joins import lookup_join
-from loadledger.sources.logs import ParquetLogs
 
 _TANGLED = "(forked OR up IS NOT NULL)"
 
 
-def nested_loop_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def scans_below_loops(explain_log: DataFrame) -> DataFrame:
     """Each scan below a nested loop, with the nearest such loop and the number of loops above it.
 
     Plans are trees, and a climb through a tree only has to add up what it passes. A damaged log can
     give a node several parents or form a cycle; only scans that run into either are traced loop by loop.
     """
-    rows = ParquetLogs(spark, data_dir)["explain_log"].where("nodeid > 0")
+    rows = explain_log.where("nodeid > 0")
     nodes = rows.groupBy("query_id", "nodeid").agg(
         F.expr("any(contains(plannode, 'Seq Scan on')) IS TRUE AS is_scan"),
         F.expr("any(contains(plannode, 'Nested Loop')) IS TRUE AS is_loop"),

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
 from loadledger.functions.clock import WEEK
-from loadledger.sources.logs import ParquetLogs
-from loadledger.sources.scratch import ScratchFolder, materialize
+from loadledger.sources.scratch import materialize
 from loadledger.sources.tables import BatchTable
 
 # A reported percentile is off by at most 1 / accuracy of the group's rows.
@@ -19,11 +18,10 @@ _DISTINCT_SKETCH_BITS = 14
 _SKETCH_GROUPS = 64
 
 
-def queue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_percentiles(queue_log: DataFrame) -> DataFrame:
     """Each queue's daily median and tail times, which the collected maximum and average hide."""
     return (
-        ParquetLogs(spark, data_dir)["queue_log"]
-        .where(f"{terms.NOT_BY_WAREHOUSE} AND exec_end_time >= queue_start_time")
+        queue_log.where(f"{terms.NOT_BY_WAREHOUSE} AND exec_end_time >= queue_start_time")
         .withColumn("seconds", clock.elapsed_micros("queue_start_time", "exec_end_time") / 1e6)
         .groupBy(F.expr("date(queue_start_time) AS run_date"), "service_class")
         .agg(
@@ -70,14 +68,7 @@ class ReaderSketches:
         )
 
 
-def weekly_table_readers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct queries and users read each table over a rolling week."""
-    sketches = ReaderSketches(spark, ScratchFolder(spark, "readers").path)
-    sketches.add(ParquetLogs(spark, data_dir)["step_log"])
-    return sketches.rolling()
-
-
-def frequent_statements(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:
+def frequent_statements(query_log: DataFrame, one_in: int = 200) -> DataFrame:
     """The statements that make up at least one in `one_in` rows of the query log.
 
     Most statements are rare, and counting them all would shuffle their texts. Frequent-item sketches
@@ -86,10 +77,8 @@ def frequent_statements(spark: SparkSession, data_dir: str, one_in: int = 200) -
     """
     if not 1 <= one_in <= 5_000:
         raise ValueError("one_in must be between 1 and 5000, which keeps the broadcast candidates under 640,000")
-    runs = (
-        ParquetLogs(spark, data_dir)["query_log"]
-        .where(f"{terms.NOT_BY_WAREHOUSE} AND querytxt IS NOT NULL")
-        .selectExpr("trim(querytxt) AS statement_text", "xxhash64(statement_text) AS fingerprint")
+    runs = query_log.where(f"{terms.NOT_BY_WAREHOUSE} AND querytxt IS NOT NULL").selectExpr(
+        "trim(querytxt) AS statement_text", "xxhash64(statement_text) AS fingerprint"
     )
     summaries = materialize(
         runs.withColumn("sketch_group", F.spark_partition_id() % _SKETCH_GROUPS)

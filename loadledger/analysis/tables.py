@@ -1,81 +1,136 @@
-"""Reports about tables: which to sort differently, vacuum, analyse or keep together."""
+"""Reports about tables: which to sort or distribute differently, vacuum, analyse or keep together."""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
 from loadledger.operators.graph import connected_components
-from loadledger.operators.intervals import measure_overlaps
+from loadledger.operators.intervals import measure_overlaps, near_probes
 from loadledger.operators.joins import lookup_join
 from loadledger.operators.ticks import OneTick, between
-from loadledger.settings import DEFAULT_TICK
-from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.scratch import ScratchFolder, materialize
 
-_STEP = ["query_id", "segment", "step"]
-_SEGMENT_ON_SLICE = ["query_id", "slice", "segment"]
+# An estimate is a miss when the scan returned over this many times more rows, or fewer.
+MISS_FACTOR = 10
 
 
-def sort_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a sort key for each filtered table: the column whose filters cost the most scan time."""
-    logs = ParquetLogs(spark, data_dir)
+def sort_key_candidates(
+    explain_log: DataFrame, plan_step_log: DataFrame, step_log: DataFrame, table_info: DataFrame
+) -> DataFrame:
+    """For each filtered table, the column whose filters cost the most scan time, beside its present sort key.
+
+    A filter's column is its first word. Each scan counts once per column, however many filters name it.
+    """
     filters = (
-        logs["explain_log"]
-        .where(terms.FILTER_NODE)
+        explain_log.where(terms.FILTER_NODE)
         .selectExpr("query_id", "nodeid", r"regexp_extract(info, r'^Filter:\W*(\w+)') AS filter_column")
         .where("filter_column <> ''")
         .distinct()
     )
-    links = logs["plan_step_log"].select(*_STEP, "nodeid").distinct()
-    filtered_steps = filters.join(links, ["query_id", "nodeid"]).select(*_STEP, "filter_column").distinct()
+    links = plan_step_log.select(*terms.STEP, "nodeid").distinct()
+    filtered_steps = filters.join(links, ["query_id", "nodeid"]).select(*terms.STEP, "filter_column").distinct()
     scans = (
-        logs["step_log"]
-        .where(terms.SCAN)
-        .select(*_STEP, "slice", "tbl", clock.elapsed_micros("starttime", "endtime").alias("micros"))
+        step_log.where(f"{terms.SCAN} AND tbl IS NOT NULL")
+        .select(*terms.STEP_IDENTITY, "tbl", clock.elapsed_micros("starttime", "endtime").alias("micros"))
         .distinct()
-        .groupBy(*_STEP, F.col("tbl").alias("table_id"))
+        .groupBy(*terms.STEP, F.col("tbl").alias("table_id"))
         .agg(F.expr("sum(greatest(micros, 0)) AS micros"))
     )
     costliest = (
-        scans.join(filtered_steps, _STEP)
+        scans.join(filtered_steps, terms.STEP)
         .groupBy("table_id", "filter_column")
         .agg(F.expr("sum(CAST(micros AS decimal(19))) AS micros"), F.count_distinct("query_id").alias("queries"))
         .groupBy("table_id")
         .agg(F.expr("min_by(struct(filter_column, micros, queries), struct(-micros, filter_column)) AS best"))
     )
-    return (
-        logs["table_info"]
-        .join(costliest, "table_id")
-        .selectExpr(
-            "table_id",
-            "table_name",
-            "sortkey1",
-            "best.filter_column",
-            "double(best.micros) / 1e6 AS scan_sec",
-            "best.queries",
-            "sortkey1 <=> best.filter_column AS already_sorted",
+    return table_info.join(costliest, "table_id").selectExpr(
+        "table_id",
+        "table_name",
+        "sortkey1",
+        "best.filter_column",
+        "double(best.micros) / 1e6 AS scan_sec",
+        "best.queries",
+        "sortkey1 <=> best.filter_column AS already_sorted",
+    )
+
+
+def network_traffic(step_log: DataFrame, table_info: DataFrame) -> DataFrame:
+    """What was sent between nodes after scans of each table, beside its distribution style.
+
+    Many redistributed rows call for another distribution key; a small table that is often broadcast is
+    better copied to every node. A segment's traffic is charged in full to each table that it scans.
+    """
+    segment = ["query_id", "segment"]
+    sent = (
+        step_log.where(terms.NETWORK_STEP)
+        .selectExpr(*terms.STEP_IDENTITY, "kind = 'bcast' AS is_broadcast", "row_count", "packets")
+        .distinct()
+        .groupBy(*segment)
+        .agg(
+            F.expr("sum(if(is_broadcast, 0, greatest(row_count, 0))) AS distributed_rows"),
+            F.expr("sum(if(is_broadcast, greatest(row_count, 0), 0)) AS broadcast_rows"),
+            F.expr("sum(greatest(packets, 0)) AS packets"),
+        )
+    )
+    scanned = step_log.where(f"{terms.SCAN} AND tbl IS NOT NULL").selectExpr(*segment, "tbl AS table_id").distinct()
+    sums = (F.sum(name).alias(name) for name in ("distributed_rows", "broadcast_rows", "packets"))
+    traffic = lookup_join(scanned, sent, segment).groupBy("table_id").agg(F.count("*").alias("segments"), *sums)
+    return table_info.select("table_id", "table_name", "diststyle", "size_mb").join(traffic, "table_id")
+
+
+def planner_misestimates(plan_step_log: DataFrame, step_log: DataFrame, table_info: DataFrame) -> DataFrame:
+    """How far the planner's row estimates for each table's scans were from the truth: what to analyse.
+
+    This finds stale statistics, about which the planner leaves no note. A scan's error is the greater of
+    estimate and actual rows divided by the smaller, both at least 1; `typical_error` is its geometric mean.
+    """
+    estimates = plan_step_log.where("est_rows IS NOT NULL").groupBy(*terms.STEP)
+    scans = (
+        step_log.where(f"{terms.SCAN} AND tbl IS NOT NULL AND row_count IS NOT NULL")
+        .select(*terms.STEP_IDENTITY, "tbl", "row_count")
+        .distinct()
+        .groupBy(*terms.STEP, F.col("tbl").alias("table_id"))
+        .agg(F.expr("double(greatest(sum(row_count), 1)) AS actual"))
+        .join(estimates.agg(F.expr("double(greatest(max(est_rows), 1)) AS estimate")), terms.STEP)
+    )
+    errors = (
+        scans.withColumn("error", F.expr("greatest(actual, estimate) / least(actual, estimate)"))
+        .groupBy("table_id")
+        .agg(
+            F.expr("count(*) AS scans"),
+            F.expr(f"count_if(error > {MISS_FACTOR} AND estimate < actual) AS underestimates"),
+            F.expr(f"count_if(error > {MISS_FACTOR} AND estimate > actual) AS overestimates"),
+            F.expr("exp(avg(ln(error))) AS typical_error"),
+            F.expr("max(error) AS worst_error"),
         )
     )
+    return table_info.select("table_id", "table_name").join(errors, "table_id")
 
 
-def table_maintenance_report(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
-    """Each table's size, the week's use and alerts, and its last vacuum: what to vacuum or analyse."""
-    logs = ParquetLogs(spark, data_dir)
+def maintenance_report(
+    table_info: DataFrame,
+    block_list: DataFrame,
+    step_log: DataFrame,
+    alert_log: DataFrame,
+    vacuum_log: DataFrame,
+    tick: datetime,
+) -> DataFrame:
+    """Each table's size, its use and alerts in the week before `tick`, and its last vacuum."""
     deleted, stats = terms.ALERT_KINDS["Deleted"], terms.ALERT_KINDS["Stats"]
     alerts = (
-        logs["alert_log"]
-        .withColumn("kind", terms.alert_kind())
+        alert_log.withColumn("kind", terms.alert_kind())
         .where(F.col("kind").isin(deleted, stats))
-        .groupBy(*_SEGMENT_ON_SLICE)
+        .groupBy(*terms.SEGMENT_ON_SLICE)
         .agg(F.bool_or(F.col("kind") == deleted).alias("deleted"), F.bool_or(F.col("kind") == stats).alias("stats"))
     )
     use = (
         OneTick(tick)
-        .last_week(logs["step_log"].where(terms.SCAN), "starttime")
-        .selectExpr("tbl AS table_id", *_SEGMENT_ON_SLICE)
+        .last_week(step_log.where(terms.SCAN), "starttime")
+        .selectExpr("tbl AS table_id", *terms.SEGMENT_ON_SLICE)
         .distinct()
-        .join(alerts, _SEGMENT_ON_SLICE, "left")
+        .join(alerts, terms.SEGMENT_ON_SLICE, "left")
         .groupBy("table_id", "query_id")
         .agg(F.bool_or("deleted").alias("deleted"), F.bool_or("stats").alias("stats"))
         .groupBy("table_id")
@@ -85,39 +140,38 @@ def table_maintenance_report(spark: SparkSession, data_dir: str, tick: datetime
             F.count_if("stats").alias("stats_alert_queries"),
         )
     )
-    blocks = logs["block_list"].groupBy(F.col("tbl").alias("table_id")).agg(F.count("*").alias("blocks"))
+    blocks = block_list.groupBy(F.col("tbl").alias("table_id")).agg(F.count("*").alias("blocks"))
     vacuums = (
-        between(logs["vacuum_log"].where(terms.FINISHED_VACUUM), "eventtime", None, tick)
+        between(vacuum_log.where(terms.FINISHED_VACUUM), "eventtime", None, tick)
         .groupBy("table_id")
         .agg(F.max("eventtime").alias("last_vacuum"))
     )
-    report = logs["table_info"].select("table_id", "table_name")
+    report = table_info.select("table_id", "table_name")
     for figures in (blocks, use, vacuums):
         report = report.join(figures, "table_id", "left")
     return report.fillna(0)
 
 
-def vacuum_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacuum_impact(vacuum_log: DataFrame, step_log: DataFrame) -> DataFrame:
     """For each finished vacuum, the scans of its table that ran meanwhile, and for how long."""
-    logs = ParquetLogs(spark, data_dir)
     vacuums = (
-        logs["vacuum_log"]
-        .where(f"{terms.FINISHED_VACUUM} AND elapsed_time > 0")
+        vacuum_log.where(f"{terms.FINISHED_VACUUM} AND elapsed_time > 0")
         .withColumn("end", clock.to_units("eventtime", "MICROSECOND"))
         .selectExpr("xid", "table_id", "end - elapsed_time AS start", "end")
     )
-    scans = (
-        logs["step_log"]
-        .where(f"{terms.SCAN} AND tbl IS NOT NULL AND endtime > starttime")
-        .groupBy(
-            F.col("tbl").alias("table_id"),
-            "query_id",
-            clock.to_units("starttime", "MICROSECOND").alias("start"),
-            clock.to_units("endtime", "MICROSECOND").alias("end"),
-        )
+    periods = vacuums.drop("xid").distinct()
+    scans = step_log.where(f"{terms.SCAN} AND tbl IS NOT NULL AND endtime > starttime").select(
+        *terms.STEP_IDENTITY,
+        F.col("tbl").alias("table_id"),
+        clock.to_units("starttime", "MICROSECOND").alias("start"),
+        clock.to_units("endtime", "MICROSECOND").alias("end"),
+    )
+    nearby_scans = (
+        near_probes(scans, periods, "table_id")
+        .groupBy("table_id", "query_id", "start", "end")
         .agg(F.count_distinct("segment", "step", "slice").alias("copies"))
     )
-    overlaps = measure_overlaps(vacuums.drop("xid").distinct(), scans, key="table_id", owner="query_id")
+    overlaps = measure_overlaps(periods, materialize(nearby_scans, "scans"), key="table_id", owner="query_id")
     return (
         vacuums.distinct()
         .join(overlaps, ["table_id", "start", "end"])
@@ -133,22 +187,24 @@ def vacuum_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def related_table_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_groups(step_log: DataFrame, table_info: DataFrame) -> DataFrame:
     """Group the tables that queries read together, directly or through other tables.
 
     A group is a unit for choosing distribution keys or for splitting a cluster. Linking each of a
     query's tables to the smallest of them connects the same tables as linking every pair would.
     """
-    logs = ParquetLogs(spark, data_dir)
-    tables = logs["table_info"].select("table_id", "size_mb")
-    scanned = logs["step_log"].where(terms.SCAN).selectExpr("query_id", "tbl AS table_id").dropna().distinct()
-    reads = lookup_join(scanned, tables.select("table_id"), ["table_id"], "semi")
-    smallest = reads.groupBy("query_id").agg(F.min("table_id").alias("b"))
-    links = lookup_join(reads, smallest, ["query_id"]).selectExpr("table_id AS a", "b")
-
-    components = connected_components(links).withColumnRenamed("node", "table_id")
-    members = tables.join(components, "table_id", "left").selectExpr(
+    scanned = step_log.where(terms.SCAN).selectExpr("query_id", "tbl AS table_id").dropna().distinct()
+    with ScratchFolder(step_log.sparkSession, "reads") as scratch:
+        scanned = scratch.keep(scanned)
+        row_count = scanned.count()
+        reads = lookup_join(scanned, table_info.select("table_id"), ["table_id"], "semi", row_count)
+        smallest = reads.groupBy("query_id").agg(F.min("table_id").alias("b"))
+        links = lookup_join(reads, smallest, ["query_id"], row_count=row_count).selectExpr("table_id AS a", "b")
+        components = connected_components(links).withColumnRenamed("node", "table_id")
+    members = table_info.join(components, "table_id", "left").selectExpr(
         "table_id", "coalesce(component, table_id) AS group_id", "coalesce(size_mb, 0) AS size_mb"
     )
-    groups = members.groupBy("group_id").agg(F.count("*").alias("group_tables"), F.sum("size_mb").alias("group_size_mb"))
+    groups = members.groupBy("group_id").agg(
+        F.count("*").alias("group_tables"), F.sum("size_mb").alias("group_size_mb")
+    )
     return lookup_join(members, groups, ["group_id"]).select("table_id", "group_id", "group_tables", "group_size_mb")

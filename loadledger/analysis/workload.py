@@ -1,41 +1,32 @@
-"""Reports about the work itself: who causes it, what got slower, and where it runs unevenly."""
+"""Reports about the work itself: who causes it, where it runs unevenly, and when it waits unusually long."""
 
-from datetime import datetime
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.functions.clock import WEEK
-from loadledger.operators.ordered import exact_medians
-from loadledger.operators.ticks import EveryTick, between
-from loadledger.settings import DEFAULT_TICK
-from loadledger.sources.logs import ParquetLogs
+from loadledger.operators.ticks import EveryTick
 
 
-def user_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_daily_workload(
+    query_log: DataFrame, queue_log: DataFrame, step_log: DataFrame, alert_log: DataFrame
+) -> DataFrame:
     """Attribute run time, queue wait, scanned rows, spills and alerts to each user and day.
 
     Each log is first reduced to one row per query, so that no log multiplies another's rows.
     """
-    logs = ParquetLogs(spark, data_dir)
-    queries = (
-        logs["query_log"]
-        .select("query_id", "userid", "starttime", clock.elapsed_micros("starttime", "endtime").alias("run_micros"))
-        .dropDuplicates(["query_id"])
-    )
+    run_micros = clock.elapsed_micros("starttime", "endtime").alias("run_micros")
+    queries = query_log.select("query_id", "userid", "starttime", run_micros).dropDuplicates(["query_id"])
     waits = (
-        logs["queue_log"].where(terms.WAITED).distinct().groupBy("query_id").agg(F.sum("total_queue_time").alias("wait_micros"))
+        queue_log.where(terms.WAITED).distinct().groupBy("query_id").agg(F.sum("total_queue_time").alias("wait_micros"))
     )
     steps = (
-        logs["step_log"]
-        .where(f"{terms.SCAN} OR {terms.SPILL}")
+        step_log.where(f"{terms.SCAN} OR {terms.SPILL}")
         .selectExpr(*terms.STEP_IDENTITY, f"if({terms.SCAN}, row_count, 0) AS scanned", f"{terms.SPILL} AS spilled")
         .distinct()
         .groupBy("query_id")
         .agg(F.sum("scanned").alias("scanned"), F.bool_or("spilled").alias("spilled"))
     )
-    alerts = logs["alert_log"].groupBy("query_id").agg(F.lit(True).alias("alerted"))
+    alerts = alert_log.groupBy("query_id").agg(F.lit(True).alias("alerted"))
     for figures in (waits, steps, alerts):
         queries = queries.join(figures, "query_id", "left")
     return queries.groupBy("userid", F.expr("date(starttime) AS run_date")).agg(
@@ -48,65 +39,38 @@ def user_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def statement_regressions(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
-    """Compare each statement's exact median run time in the last seven whole days with the week before."""
-    end = clock.midnight(clock.wall_time(tick))
-    completed = ParquetLogs(spark, data_dir)["query_log"].where(
-        f"{terms.NOT_BY_WAREHOUSE} AND aborted = 0 AND querytxt IS NOT NULL AND endtime > starttime"
-    )
-    runs = between(completed, "starttime", end - 2 * WEEK, end).select(
-        "query_id",
-        F.expr("trim(db_name) AS db_name"),
-        F.expr("trim(querytxt) AS statement_text"),
-        terms.digest("trim(db_name)", "trim(querytxt)").alias("statement"),
-        (F.col("starttime") >= clock.moment(end - WEEK)).alias("recent"),
-        clock.elapsed_micros("starttime", "endtime").alias("micros"),
-    )
-    durations = runs.select("query_id", "statement", "recent", "micros").distinct()
-    weeks = (
-        exact_medians(durations, ["statement", "recent"], "micros")
-        .groupBy("statement")
-        .agg(
-            F.expr("max(size) FILTER (WHERE NOT recent) AS prior_runs"),
-            F.expr("max(size) FILTER (WHERE recent) AS recent_runs"),
-            F.expr("max(median) FILTER (WHERE NOT recent) / 1e6 AS prior_median_sec"),
-            F.expr("max(median) FILTER (WHERE recent) / 1e6 AS recent_median_sec"),
-        )
-        .where("prior_runs > 0 AND recent_runs > 0")
-        .withColumn("slowdown", F.expr("recent_median_sec / prior_median_sec"))
-    )
-    return runs.select("statement", "db_name", "statement_text").distinct().join(weeks, "statement").drop("statement")
-
-
-def query_slice_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_slice_skew(step_log: DataFrame) -> DataFrame:
     """Find each query's most unevenly spread step: the run-time counterpart of table skew."""
-    step = ["query_id", "segment", "step"]
-    # Slices are ticked off in a bit mask, so repeated rows cost no separate shuffle of the whole log.
-    steps = (
-        ParquetLogs(spark, data_dir)["step_log"]
-        .where("row_count IS NOT NULL")
-        .groupBy(*step, F.shiftright("slice", 6))
+    # Slices are ticked off in masks of 64 bits, so repeated rows cost no separate shuffle of the whole log.
+    slice_groups = (
+        step_log.where("row_count IS NOT NULL")
+        .groupBy(*terms.STEP, F.shiftright("slice", 6))
         .agg(
             F.expr("bit_or(shiftleft(1L, int(slice & 63))) AS seen"),
             F.expr("max(struct(row_count, -slice AS negated_slice)) AS busiest"),
             F.expr("min(row_count) AS min_rows"),
         )
-        .groupBy(*step)
-        .agg(F.expr("sum(bit_count(seen)) AS slices"), F.max("busiest").alias("busiest"), F.min("min_rows").alias("min_rows"))
+    )
+    steps = (
+        slice_groups.groupBy(*terms.STEP)
+        .agg(
+            F.expr("sum(bit_count(seen)) AS slices"),
+            F.expr("-max(busiest).negated_slice AS busiest_slice"),
+            F.expr("max(busiest).row_count AS max_rows"),
+            F.expr("min(min_rows) AS min_rows"),
+        )
         .where("slices >= 2")
-        .selectExpr(*step, "slices", "-busiest.negated_slice AS busiest_slice", "busiest.row_count AS max_rows", "min_rows")
         .withColumn("skew_ratio", F.expr("(max_rows - min_rows) / greatest(min_rows, 1)"))
     )
-    worst = F.min_by(F.struct(*steps.columns[1:]), F.expr("struct(-skew_ratio, segment, step)"))
+    worst = F.min_by(F.struct(*steps.drop("query_id").columns), F.expr("struct(-skew_ratio, segment, step)"))
     return steps.groupBy("query_id").agg(worst.alias("worst")).select("query_id", "worst.*")
 
 
-def queue_wait_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_wait_outliers(queue_log: DataFrame) -> DataFrame:
     """Score each queue's hourly wait against the median and median deviation for that time of day."""
-    waits = ParquetLogs(spark, data_dir)["queue_log"].where(f"service_class IS NOT NULL AND {terms.WAITED}")
     hours = (
         EveryTick()
-        .last_hour(waits, "queue_start_time")
+        .last_hour(queue_log.where(f"service_class IS NOT NULL AND {terms.WAITED}"), "queue_start_time")
         .groupBy("service_class", "tick")
         .agg(F.sum("total_queue_time").alias("wait"))
     )

@@ -8,14 +8,19 @@ BY_PERSON = "userid > 1"
 NOT_BY_WAREHOUSE = "userid <> 1"
 
 SCAN = "kind = 'scan'"
+NETWORK_STEP = "kind IN ('dist', 'bcast')"
 SPILL = "is_diskbased = 't' AND (step_label LIKE 'hash%' OR step_label LIKE 'sort%' OR step_label LIKE 'aggr%')"
 FILTER_NODE = "nodeid > 0 AND info LIKE 'Filter:%'"
 FINISHED_VACUUM = "status = 'Finished'"
 LOCK = "kind = 'lock'"
 WAITED = "total_queue_time > 0"
 
+# A query runs in segments, a segment in steps, and each step on one or more slices.
+STEP = ["query_id", "segment", "step"]
+SEGMENT_ON_SLICE = ["query_id", "slice", "segment"]
+
 # Step log rows that agree in these columns are copies of each other.
-STEP_IDENTITY = ("query_id", "segment", "step", "slice")
+STEP_IDENTITY = [*STEP, "slice"]
 
 # The kinds of alert that the warehouse raises, with the short names that reports show.
 ALERT_SHORT_NAMES = {

@@ -1,65 +1,53 @@
-"""Describe each query by what its plan reveals before it runs."""
+"""Describe each query by what its plan reveals before it runs.
 
-from datetime import datetime
+Every feature is a maximum, so repeated log rows change nothing, and is finite whatever the estimates hold.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.functions import clock
-from loadledger.sources.logs import LogSource
-
-# Kinds of plan node, and the patterns that recognise them. `buffer` is any node that holds its input in memory.
-_NODE_KINDS = {
-    "hash": r"Hash(?! Join)",
-    "sort": r"Sort",
-    "aggregate": r"Aggregate",
-    "buffer": r"Hash(?! Join)|Sort|Aggregate",
-    "window": r"Window",
-    "join": r"Join",
-    "loop": r"Nested Loop",
-    "scan": r"Seq Scan",
-}
-
 # Stands in for a row width that the planner did not estimate.
 _TYPICAL_WIDTH = 40
 
-_FEATURES = {
-    "plan_nodes": "ln(count(*))",
-    "peak_cost": "log1p(max(cost))",
-    "total_cost": "log1p(sum(cost))",
-    "total_rows": "log1p(sum(est_rows))",
-    "peak_bytes": "log1p(max(bytes))",
-    **{f"has_{kind}": f"max(int(is_{kind}))" for kind in _NODE_KINDS},
-    **{f"{kind}_bytes": f"log1p(max(if(is_{kind}, bytes, 0)))" for kind in _NODE_KINDS},
+_ROWS = "double(greatest(est_rows, 0))"
+_BYTES = f"{_ROWS} * greatest(coalesce(est_width, {_TYPICAL_WIDTH}), 0)"
+_COST = "least(greatest(nanvl(totalcost, 0), 0), 1e30)"
+
+# The kinds of plan node that hold their input in memory, and how to recognise them.
+_BUFFERS = {
+    "hash": "contains(plannode, 'Hash') AND NOT contains(plannode, 'Hash Join')",
+    "sort": "contains(plannode, 'Sort')",
+    "aggregate": "contains(plannode, 'Aggregate')",
 }
 
-PLAN_FEATURES = list(_FEATURES)
+SIZE_FEATURES = ["peak_cost", "peak_rows", "peak_bytes"]
+MEMORY_FEATURES = [name for kind in _BUFFERS for name in (f"has_{kind}", f"{kind}_bytes")]
 
 
-def plan_features(plan_step_log: DataFrame, explain_log: DataFrame) -> DataFrame:
-    """One row per planned `query_id` with `PLAN_FEATURES`, all finite whatever the estimates hold."""
-    estimates = plan_step_log.groupBy("query_id", "nodeid").agg(
-        F.expr("max(double(greatest(est_rows, 0))) AS est_rows"),
-        F.expr(f"max(double(greatest(est_rows, 0)) * greatest(coalesce(est_width, {_TYPICAL_WIDTH}), 0)) AS bytes"),
-        F.expr("max(least(greatest(nanvl(totalcost, 0), 0), 1e30)) AS cost"),
-    )
-    kinds = explain_log.groupBy("query_id", "nodeid").agg(
-        *(F.expr(f"any(plannode RLIKE '{pattern}') AS is_{kind}") for kind, pattern in _NODE_KINDS.items())
-    )
-    return (
-        estimates.join(kinds, ["query_id", "nodeid"], "left")
-        .groupBy("query_id")
-        .agg(*(F.expr(f"double(coalesce({feature}, 0)) AS {name}") for name, feature in _FEATURES.items()))
+def plan_size(plan_step_log: DataFrame) -> DataFrame:
+    """One row per planned `query_id` with `SIZE_FEATURES`: the logarithms of its greatest estimates."""
+    return plan_step_log.groupBy("query_id").agg(
+        F.expr(f"log1p(max({_COST})) AS peak_cost"),
+        F.expr(f"log1p(max({_ROWS})) AS peak_rows"),
+        F.expr(f"log1p(max({_BYTES})) AS peak_bytes"),
     )
 
 
-def planned_queries(logs: LogSource, cutoff: datetime) -> DataFrame:
-    """Each logged query that has a plan, once, with its features, its `actual_sec` and `for_training`."""
-    queries = logs["query_log"].select("query_id", "starttime", "endtime").dropDuplicates(["query_id"])
-    micros = clock.elapsed_micros("starttime", "endtime")
-    return (
-        queries.join(plan_features(logs["plan_step_log"], logs["explain_log"]), "query_id")
-        .withColumn("actual_sec", F.when(micros > 0, micros / 1e6))
-        .withColumn("for_training", F.col("starttime") < clock.moment(cutoff))
-        .drop("endtime")
+def planned_memory(plan_step_log: DataFrame, explain_log: DataFrame) -> DataFrame:
+    """One row per `query_id` that hashes, sorts or aggregates, with `MEMORY_FEATURES`."""
+    node = ["query_id", "nodeid"]
+    buffers = (
+        explain_log.where(" OR ".join(_BUFFERS.values()))
+        .groupBy(*node)
+        .agg(*(F.expr(f"any({condition}) AS is_{kind}") for kind, condition in _BUFFERS.items()))
     )
+    sizes = plan_step_log.groupBy(*node).agg(F.expr(f"max({_BYTES}) AS bytes"))
+    features = [
+        F.expr(feature)
+        for kind in _BUFFERS
+        for feature in (
+            f"max(double(is_{kind})) AS has_{kind}",
+            f"log1p(max(if(is_{kind}, coalesce(bytes, 0), 0))) AS {kind}_bytes",
+        )
+    ]
+    return buffers.join(sizes, node, "left").groupBy("query_id").agg(*features)

@@ -1,26 +1,26 @@
 """Predict how a query will behave from its plan, so that it can be sent to the right queue.
 
-Each model learns from the queries that started before a cutoff and scores the later ones, beside
-what really happened to them.
+Both models are fitted with MLlib and kept as plain weights. Scoring is then an ordinary column
+expression, and a router outside Spark can read the saved model too.
 """
 
+import json
 import math
-from datetime import datetime
+from abc import ABC, abstractmethod
+from dataclasses import asdict, dataclass, field
+from typing import ClassVar, Self
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.learning.plan_features import PLAN_FEATURES, planned_queries
-from loadledger.settings import DEFAULT_TICK
-from loadledger.sources.logs import ParquetLogs
-from loadledger.sources.scratch import materialize
-
-DEFAULT_CUTOFF = clock.midnight(DEFAULT_TICK) - clock.WEEK
+from loadledger.learning.plan_features import MEMORY_FEATURES, SIZE_FEATURES, plan_size, planned_memory
+from loadledger.sources import files
+from loadledger.sources.logs import LogSource
 
 _REGULARISATION = 1e-3
 
@@ -28,41 +28,130 @@ _REGULARISATION = 1e-3
 _LOG_SECONDS_RANGE = (math.log(1e-6), math.log(365 * 86_400))
 
 
-def spill_risk(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """The probability that each later query spills to disk, by logistic regression on its plan."""
-    logs = ParquetLogs(spark, data_dir)
-    spills = logs["step_log"].where(terms.SPILL).groupBy("query_id").agg(F.lit(1.0).alias("label"))
-    queries = materialize(planned_queries(logs, cutoff).join(spills, "query_id", "left").fillna(0, "label"), "spills")
-
-    spill_rate = queries.where("for_training").agg(F.avg("label")).first()[0]
-    if spill_rate in (None, 0, 1):
-        # Without examples of both outcomes the plans can teach nothing.
-        scored = queries.withColumn("spill_probability", F.lit(0.5 if spill_rate is None else spill_rate))
-    else:
-        examples = VectorAssembler(inputCols=PLAN_FEATURES, outputCol="features").transform(queries)
-        model = LogisticRegression(regParam=_REGULARISATION, maxIter=25, tol=1e-4).fit(examples.where("for_training"))
-        scored = model.transform(examples).withColumn("spill_probability", vector_to_array("probability")[1])
-    return scored.where("NOT for_training").selectExpr("query_id", "label = 1 AS spilled", "spill_probability")
-
-
-def runtime_estimate(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Each later query's expected run time, by regressing its logarithm on the plan and the time of day."""
-    extras = {
-        "peak_cost_squared": F.expr("peak_cost * peak_cost"),
-        "day_phase_sin": F.expr("sin(hour(starttime) * pi() / 12)"),
-        "day_phase_cos": F.expr("cos(hour(starttime) * pi() / 12)"),
-    }
-    queries = planned_queries(ParquetLogs(spark, data_dir), cutoff).withColumns({**extras, "label": F.ln("actual_sec")})
-    queries = materialize(queries, "runtimes")
-
-    timed = "for_training AND label IS NOT NULL"
-    shortest, longest = queries.where(timed).agg(F.min("label"), F.max("label")).first()
-    if shortest == longest:
-        scored = queries.withColumn("prediction", F.lit(shortest or 0.0))
-    else:
-        examples = VectorAssembler(inputCols=[*PLAN_FEATURES, *extras], outputCol="features").transform(queries)
-        scored = LinearRegression(regParam=_REGULARISATION, solver="normal").fit(examples.where(timed)).transform(examples)
-    low, high = _LOG_SECONDS_RANGE
-    return scored.where("NOT for_training").selectExpr(
-        "query_id", "actual_sec", f"exp(least(greatest(prediction, {low}D), {high}D)) AS predicted_sec"
-    )
+@dataclass(frozen=True)
+class PlanModel(ABC):
+    """A weighted sum of `features`. Without weights, it predicts the same for every query."""
+
+    intercept: float
+    weights: dict[str, float] = field(default_factory=dict)
+
+    features: ClassVar[list[str]]
+
+    @staticmethod
+    @abstractmethod
+    def examples(logs: LogSource) -> DataFrame:
+        """Each logged query that has a plan, once: its `starttime`, its features and what happened to it."""
+
+    @classmethod
+    @abstractmethod
+    def fit(cls, examples: DataFrame) -> Self:
+        """Learn from the examples. They are read several times."""
+
+    @abstractmethod
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """Each `query_id` with what happened and what the model expects."""
+
+    @staticmethod
+    @abstractmethod
+    def quality(predictions: DataFrame) -> dict[str, float | None]:
+        """How good the predictions were."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        files.write_text(spark, path, json.dumps({"model": type(self).__name__, **asdict(self)}, indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model of this kind that `save` wrote."""
+        saved = json.loads(files.read_text(spark, path))
+        if (kind := saved.pop("model")) != cls.__name__:
+            raise ValueError(f"{path} holds a {kind} model, not {cls.__name__}")
+        return cls(**saved)
+
+    @classmethod
+    def _fitted(cls, estimator: Estimator, labelled: DataFrame) -> Self:
+        fitted = estimator.fit(VectorAssembler(inputCols=cls.features, outputCol="features").transform(labelled))
+        return cls(fitted.intercept, dict(zip(cls.features, fitted.coefficients.toArray().tolist())))
+
+    def _score(self) -> Column:
+        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+
+
+class SpillRisk(PlanModel):
+    """The probability that a query spills to disk, by logistic regression on its plan."""
+
+    features = [*SIZE_FEATURES, *MEMORY_FEATURES]
+
+    @staticmethod
+    def examples(logs: LogSource) -> DataFrame:
+        spills = logs["step_log"].where(terms.SPILL).groupBy("query_id").agg(F.lit(True).alias("spilled"))
+        return (
+            _planned_queries(logs)
+            .join(planned_memory(logs["plan_step_log"], logs["explain_log"]), "query_id", "left")
+            .join(spills, "query_id", "left")
+            .fillna(0, MEMORY_FEATURES)
+            .fillna(False, ["spilled"])
+            .drop("endtime")
+        )
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> Self:
+        spills, others = examples.selectExpr("count_if(spilled)", "count_if(NOT spilled)").first()
+        if not (spills and others):
+            # Without examples of both outcomes the plans can teach nothing.
+            return cls(math.log((spills + 1) / (others + 1)))
+        # Reweighted least squares needs far fewer passes over the examples than gradient methods do.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, tol=1e-2)
+        return cls._fitted(regression, examples.withColumn("label", F.expr("double(spilled)")))
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        return examples.select("query_id", "spilled", (1 / (1 + F.exp(-self._score()))).alias("spill_probability"))
+
+    @staticmethod
+    def quality(predictions: DataFrame) -> dict[str, float | None]:
+        labelled = predictions.withColumn("label", F.expr("double(spilled)"))
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="spill_probability")
+        return {"area_under_roc": evaluator.evaluate(labelled)}
+
+
+class RuntimeEstimate(PlanModel):
+    """A query's expected run time, by regressing its logarithm on the plan and the time of day."""
+
+    features = [*SIZE_FEATURES, "peak_cost_squared", "day_phase_sin", "day_phase_cos"]
+
+    @staticmethod
+    def examples(logs: LogSource) -> DataFrame:
+        micros = clock.elapsed_micros("starttime", "endtime")
+        derived = {
+            "peak_cost_squared": F.expr("peak_cost * peak_cost"),
+            "day_phase_sin": F.expr("sin(hour(starttime) * pi() / 12)"),
+            "day_phase_cos": F.expr("cos(hour(starttime) * pi() / 12)"),
+            "actual_sec": F.when(micros > 0, micros / 1e6),
+        }
+        return _planned_queries(logs).withColumns(derived).drop("endtime")
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> Self:
+        timed = examples.where("actual_sec IS NOT NULL").withColumn("label", F.ln("actual_sec"))
+        shortest, longest = timed.agg(F.min("label"), F.max("label")).first()
+        if shortest == longest:
+            return cls(shortest or 0.0)
+        return cls._fitted(GeneralizedLinearRegression(family="gaussian", regParam=_REGULARISATION), timed)
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        low, high = (F.lit(bound) for bound in _LOG_SECONDS_RANGE)
+        seconds = F.exp(F.least(F.greatest(self._score(), low), high))
+        return examples.select("query_id", "actual_sec", seconds.alias("predicted_sec"))
+
+    @staticmethod
+    def quality(predictions: DataFrame) -> dict[str, float | None]:
+        errors = predictions.selectExpr(
+            "sqrt(avg(pow(ln(predicted_sec / actual_sec), 2))) AS log_error",
+            "stddev_pop(ln(actual_sec)) AS log_error_of_best_constant",
+        )
+        return errors.first().asDict()
+
+
+def _planned_queries(logs: LogSource) -> DataFrame:
+    queries = logs["query_log"].select("query_id", "starttime", "endtime").dropDuplicates(["query_id"])
+    return queries.join(plan_size(logs["plan_step_log"]), "query_id")

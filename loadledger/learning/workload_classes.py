@@ -2,11 +2,10 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.sources.logs import ParquetLogs
 from loadledger.sources.scratch import materialize
 
 MEASURES = ("runs", "avg_sec", "avg_scanned_rows", "avg_packets")
@@ -18,7 +17,7 @@ _NO_SPREAD = 1e-12
 def statement_profiles(query_log: DataFrame, step_log: DataFrame) -> DataFrame:
     """How often each statement ran, and its average time, scan volume and network traffic."""
     work = (
-        step_log.where("kind IN ('scan', 'dist', 'bcast')")
+        step_log.where(f"{terms.SCAN} OR {terms.NETWORK_STEP}")
         .selectExpr(
             *terms.STEP_IDENTITY,
             f"if({terms.SCAN}, greatest(row_count, 0), 0) AS scanned",
@@ -28,10 +27,13 @@ def statement_profiles(query_log: DataFrame, step_log: DataFrame) -> DataFrame:
         .groupBy("query_id")
         .agg(F.sum("scanned").alias("scanned"), F.sum("packets").alias("packets"))
     )
+    runs = query_log.where("querytxt IS NOT NULL AND endtime >= starttime").select(
+        "query_id",
+        F.trim("querytxt").alias("statement_text"),
+        clock.elapsed_micros("starttime", "endtime").alias("micros"),
+    )
     return (
-        query_log.where("querytxt IS NOT NULL AND endtime >= starttime")
-        .select("query_id", F.trim("querytxt").alias("statement_text"), clock.elapsed_micros("starttime", "endtime").alias("micros"))
-        .distinct()
+        runs.distinct()
         .join(work, "query_id", "left")
         .groupBy("statement_text")
         .agg(
@@ -43,13 +45,14 @@ def statement_profiles(query_log: DataFrame, step_log: DataFrame) -> DataFrame:
     )
 
 
-def cluster_statements(spark: SparkSession, data_dir: str, classes: int = 6, seed: int = 1) -> DataFrame:
-    """Each statement's profile with its `cluster_id`, by k-means on the standardised logarithms."""
-    logs = ParquetLogs(spark, data_dir)
-    profiles = materialize(statement_profiles(logs["query_log"], logs["step_log"]), "profiles")
-    scales = profiles.selectExpr(*(f"struct(avg(log1p({name})), stddev_pop(log1p({name})))" for name in MEASURES)).first()
+def classify(profiles: DataFrame, classes: int = 6, seed: int = 1) -> DataFrame:
+    """Add each profile's `cluster_id`, by k-means on the standardised logarithms of its `MEASURES`."""
+    profiles = materialize(profiles, "profiles")
+    scales = profiles.select(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES))
     coordinates = [
-        (F.log1p(name) - mean) / spread for name, (mean, spread) in zip(MEASURES, scales) if (spread or 0) > _NO_SPREAD
+        (F.log1p(name) - mean) / spread
+        for name, (mean, spread) in zip(MEASURES, scales.first())
+        if (spread or 0) > _NO_SPREAD
     ]
     if not coordinates:
         return profiles.withColumn("cluster_id", F.lit(0))

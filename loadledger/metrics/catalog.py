@@ -1,6 +1,5 @@
-"""The metrics by name: how often each is collected, what it reads and which columns it fills."""
+"""The metrics by name: how often each is collected and what it reads."""
 
-import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,7 +11,6 @@ from loadledger.metrics import daily, hourly, state
 from loadledger.operators.ticks import Ticks
 from loadledger.settings import COLLECTOR_PID, DAILY_HOUR
 from loadledger.sources.logs import LogSource
-from loadledger.sources.schemas import SOURCE_COLUMNS
 
 HOURLY = "hourly"
 DAILY = "daily"
@@ -20,70 +18,63 @@ DAILY = "daily"
 
 @dataclass(frozen=True)
 class Metric:
-    """A metric function and its cadence. The function's parameters name the tables it reads."""
+    """A metric's function, the source tables it takes in order, and the `settings` it takes by name."""
 
     definition: Callable[..., DataFrame]
     cadence: str
+    sources: tuple[str, ...]
+    settings: tuple[str, ...] = ("ticks",)
 
     @property
     def name(self) -> str:
         return self.definition.__name__
 
-    @property
-    def sources(self) -> list[str]:
-        return [name for name in inspect.signature(self.definition).parameters if name in SOURCE_COLUMNS]
-
-    def evaluate(self, logs: LogSource, ticks: Ticks, own_pid: int = COLLECTOR_PID) -> DataFrame:
+    def evaluate(self, logs: LogSource, ticks: Ticks, own_pid: int | None = COLLECTOR_PID) -> DataFrame:
         """The metric's result at `ticks`."""
-        wanted = inspect.signature(self.definition).parameters
-        offered = {"ticks": ticks, "own_pid": own_pid} | {name: logs[name] for name in self.sources}
-        return self.definition(**{name: value for name, value in offered.items() if name in wanted})
+        offered = {"ticks": ticks, "own_pid": own_pid}
+        tables = [logs[name] for name in self.sources]
+        return self.definition(*tables, **{name: offered[name] for name in self.settings})
 
 
 # What a collector run stores.
 COLLECTED = (
-    Metric(state.queries_running, HOURLY),
-    Metric(hourly.query_runtime, HOURLY),
-    Metric(hourly.queue_wait, HOURLY),
-    Metric(state.ungranted_locks, HOURLY),
-    Metric(state.vacuum_in_process, HOURLY),
-    Metric(state.open_transactions, HOURLY),
-    Metric(hourly.heavy_distribution, HOURLY),
-    Metric(hourly.alerted_queries, HOURLY),
-    Metric(hourly.disk_spill, HOURLY),
-    Metric(state.missing_statistics, HOURLY),
-    Metric(hourly.queue_wait_by_queue, HOURLY),
-    Metric(hourly.disk_spill_by_queue, HOURLY),
-    Metric(hourly.runtime_by_queue, HOURLY),
-    Metric(hourly.queries_by_queue, HOURLY),
-    Metric(daily.performance_alerts, DAILY),
-    Metric(daily.scan_filters, DAILY),
-    Metric(daily.longest_running, DAILY),
-    Metric(state.table_skew, DAILY),
-    Metric(daily.vacuum_events, DAILY),
+    Metric(state.queries_running, HOURLY, ("live_state",), settings=()),
+    Metric(state.ungranted_locks, HOURLY, ("live_state",), settings=("own_pid",)),
+    Metric(state.open_transactions, HOURLY, ("live_state",), settings=("own_pid",)),
+    Metric(state.vacuum_in_process, HOURLY, ("live_state", "vacuum_log"), settings=()),
+    Metric(state.missing_statistics, HOURLY, ("explain_log",), settings=()),
+    Metric(hourly.query_runtime, HOURLY, ("query_log",)),
+    Metric(hourly.queue_wait, HOURLY, ("queue_log",)),
+    Metric(hourly.heavy_distribution, HOURLY, ("step_log",)),
+    Metric(hourly.alerted_queries, HOURLY, ("alert_log",)),
+    Metric(hourly.disk_spill, HOURLY, ("step_log",)),
+    Metric(hourly.queue_wait_by_queue, HOURLY, ("queue_log", "cluster_config")),
+    Metric(hourly.disk_spill_by_queue, HOURLY, ("step_log", "queue_log")),
+    Metric(hourly.runtime_by_queue, HOURLY, ("queue_log",)),
+    Metric(hourly.queries_by_queue, HOURLY, ("queue_log",)),
+    Metric(daily.performance_alerts, DAILY, ("alert_log", "step_log")),
+    Metric(daily.scan_filters, DAILY, ("explain_log", "plan_step_log", "step_log")),
+    Metric(daily.longest_running, DAILY, ("query_log", "alert_log")),
+    Metric(daily.vacuum_events, DAILY, ("vacuum_log", "query_log")),
+    Metric(state.table_skew, DAILY, ("table_info", "block_list", "cluster_config"), settings=()),
 )
 
+# Backfills store this form of the wait per queue, which covers exactly one hour.
+_HOURLY_WAIT_BY_QUEUE = Metric(hourly.queue_wait_by_queue_intended, HOURLY, ("queue_log", "cluster_config"))
+
+BY_NAME = {metric.name: metric for metric in (*COLLECTED, _HOURLY_WAIT_BY_QUEUE)}
+
+
+def _named(*names: str) -> tuple[Metric, ...]:
+    return tuple(BY_NAME[name] for name in names)
+
+
 # Metrics that the logs can reproduce for any past tick. The cluster-wide ones give exactly one row
 # per run, even for an idle hour.
-CLUSTER_WIDE = (
-    Metric(hourly.query_runtime, HOURLY),
-    Metric(hourly.queue_wait, HOURLY),
-    Metric(hourly.heavy_distribution, HOURLY),
-    Metric(hourly.alerted_queries, HOURLY),
-    Metric(hourly.disk_spill, HOURLY),
-)
-PER_QUEUE = (
-    Metric(hourly.queue_wait_by_queue_intended, HOURLY),
-    Metric(hourly.disk_spill_by_queue, HOURLY),
-    Metric(hourly.runtime_by_queue, HOURLY),
-    Metric(hourly.queries_by_queue, HOURLY),
-)
-DAILY_FROM_LOGS = (
-    Metric(daily.performance_alerts, DAILY),
-    Metric(daily.scan_filters, DAILY),
-    Metric(daily.longest_running, DAILY),
-    Metric(daily.vacuum_events, DAILY),
-)
+CLUSTER_WIDE = _named("query_runtime", "queue_wait", "heavy_distribution", "alerted_queries", "disk_spill")
+PER_QUEUE = _named("queue_wait_by_queue_intended", "disk_spill_by_queue", "runtime_by_queue", "queries_by_queue")
+DAILY_FROM_LOGS = _named("performance_alerts", "scan_filters", "longest_running", "vacuum_events")
+WITH_HISTORY = (*CLUSTER_WIDE, *PER_QUEUE, *DAILY_FROM_LOGS)
 
 
 def due_at(tick: datetime, daily_hour: int = DAILY_HOUR) -> list[Metric]:

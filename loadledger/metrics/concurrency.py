@@ -1,80 +1,47 @@
-"""How many user queries ran at once, rebuilt from the log, including the peaks between two polls."""
+"""How many queries ran or waited at once, rebuilt from the logs, including the peaks between two polls."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.functions.clock import MICROS_PER_HOUR, MICROS_PER_SECOND
-from loadledger.operators.combine import stack
-from loadledger.operators.ordered import preceding
+from loadledger.metrics.hourly import user_stays
+from loadledger.operators.occupancy import hourly_occupancy
 
 
 def concurrency_per_tick(query_log: DataFrame) -> DataFrame:
-    """For each tick with a query active in its hour: the peak, the count at the tick, and the busy time.
+    """For each tick with a user query active in its hour: the peak, the count at the tick, and the busy time."""
+    queries = query_log.where(f"{terms.BY_PERSON} AND endtime > starttime").select(
+        "query_id",
+        clock.to_units("starttime", "MICROSECOND").alias("start"),
+        clock.to_units("endtime", "MICROSECOND").alias("end"),
+    )
+    hours = hourly_occupancy(queries.distinct())
+    return hours.withColumnsRenamed({"peak": "peak_running", "at_tick": "running_at_tick"})
+
 
-    An hour's level is the number of queries carried into it plus the starts and ends within it, so
-    every hour is worked out on its own and nothing needs a global sort.
+def queue_depth_per_tick(queue_log: DataFrame) -> DataFrame:
+    """For each queue and hour, the peak and the average number of queries waiting and executing.
+
+    A queue whose queries wait while its executing peak stays flat has run out of slots. A stay first
+    waits and then executes; one without an end is known only for its wait. Repeated rows count once.
     """
-    queries = (
-        query_log.where(f"{terms.BY_PERSON} AND endtime > starttime")
-        .select(
-            "query_id",
-            clock.to_units("starttime", "MICROSECOND").alias("start"),
-            clock.to_units("endtime", "MICROSECOND").alias("end"),
-        )
+    stays = (
+        user_stays(queue_log)
         .distinct()
+        .withColumn("entered", clock.to_units("queue_start_time", "MICROSECOND"))
+        .withColumn("admitted", F.expr("entered + greatest(total_queue_time, 0)"))
+        .withColumn("finished", clock.to_units("exec_end_time", "MICROSECOND"))
     )
-    figures = ("carried_in", "carried_out", "rise", "busy_micros")
-    hours = (
-        stack([_crossings(queries), _changes_within_hours(queries)])
-        .groupBy("hour")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures))
+    phases = stays.selectExpr(
+        "wlm_queue_id", "stack(2, true, entered, admitted, false, admitted, finished) AS (waiting, start, end)"
     )
-    return hours.select(
-        clock.from_units("hour + 1", "HOUR").alias("tick"),
-        F.expr("carried_in + greatest(rise, 0) AS peak_running"),
-        F.expr("carried_out AS running_at_tick"),
-        F.expr(f"double(carried_in * {MICROS_PER_HOUR}BD + busy_micros) / 1e6 AS busy_sec"),
-    )
-
-
-def _crossings(queries: DataFrame) -> DataFrame:
-    """How many queries run across the start and across the end of each hour."""
     return (
-        queries.selectExpr(f"start div {MICROS_PER_HOUR} AS first", f"(end - 1) div {MICROS_PER_HOUR} AS last")
-        .where("first < last")
-        .groupBy("first", "last")
-        .agg(F.count("*").alias("queries"))
-        .withColumn("hour", F.expr("explode(sequence(first, last))"))
-        .selectExpr("hour", "if(hour > first, queries, 0) AS carried_in", "if(hour < last, queries, 0) AS carried_out")
-    )
-
-
-def _changes_within_hours(queries: DataFrame) -> DataFrame:
-    """The highest `rise` above each hour's opening level, and the busy time that its changes add."""
-    # A query that ends exactly on the hour is not carried into it, so its end changes nothing there.
-    instants = (
-        queries.selectExpr("stack(2, start, 1, end, -1) AS (at, change)")
-        .where(f"change = 1 OR at % {MICROS_PER_HOUR} > 0")
-        .groupBy("at")
-        .agg(F.sum("change").alias("change"))
-        .selectExpr(
-            "at",
-            f"at div {MICROS_PER_SECOND} AS second",
-            "change",
-            "change AS rise",
-            f"change * CAST({MICROS_PER_HOUR} - at % {MICROS_PER_HOUR} AS decimal(10)) AS busy_micros",
+        hourly_occupancy(phases.where("start < end"), ["wlm_queue_id", "waiting"])
+        .groupBy("tick", "wlm_queue_id")
+        .agg(
+            F.expr("max(if(waiting, peak, 0)) AS peak_waiting"),
+            F.expr("max(if(waiting, 0, peak)) AS peak_executing"),
+            F.expr("max(if(waiting, busy_sec, 0)) / 3600 AS avg_waiting"),
+            F.expr("max(if(waiting, 0, busy_sec)) / 3600 AS avg_executing"),
         )
     )
-    seconds = _roll_up(instants, "at", "second").withColumn("hour", F.expr("second div 3600"))
-    return _roll_up(seconds, "second", "hour").drop("change")
-
-
-def _roll_up(parts: DataFrame, part: str, whole: str) -> DataFrame:
-    """Summarise consecutive parts. Going by seconds first keeps a crowded hour out of a single task."""
-    level = F.zeroifnull(F.sum("change").over(preceding([whole], part)))
-    return (
-        parts.withColumn("rise", level + F.col("rise"))
-        .groupBy(whole)
-        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"), F.sum("busy_micros").alias("busy_micros"))
-    )

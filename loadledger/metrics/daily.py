@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.operators.joins import lookup_join, within_key_range
+from loadledger.operators.joins import lookup_join
 from loadledger.operators.ticks import Ticks
 
 TOP_STATEMENTS = 50
@@ -27,7 +27,6 @@ LONGEST_RUNNING_COLUMNS = (
     "longest_event",
 )
 
-_SEGMENT_ON_SLICE = ["query_id", "slice", "segment"]
 _PLAN_NODE = ["userid", "query_id", "nodeid"]
 _PLAN_STEP = ["userid", "query_id", "segment", "step"]
 
@@ -41,29 +40,32 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
     """
     raised = ticks.last_week(alert_log.where(terms.BY_PERSON), "event_time")
     alerts = raised.groupBy(
-        *_SEGMENT_ON_SLICE,
+        *terms.SEGMENT_ON_SLICE,
         *ticks.reach,
         terms.alert_kind().alias("alerted_event"),
         terms.caption("solution", 60).alias("solution"),
     ).agg(F.count("*").alias("alerts"))
-    affected = _rows_affected(within_key_range(step_log, raised, "query_id"))
-    attributed = alerts.join(affected, _SEGMENT_ON_SLICE, "left").fillna({"alerted_table": "NA"})
+    segments = (
+        alerts.join(_step_tallies(ticks.any_time(step_log, raised)), terms.SEGMENT_ON_SLICE, "left")
+        .fillna("NA", ["alerted_table"])
+        .fillna(1, ["scan_steps", "dist_steps", "bcast_steps"])
+        .fillna(0, ["scan_rows", "dist_rows", "bcast_rows", "dist_counted", "bcast_counted"])
+    )
+    without_broadcast = "dist_rows * scan_steps + (dist_steps - dist_counted) * scan_rows"
+    per_alert = f"bcast_rows * dist_steps * scan_steps + (bcast_steps - bcast_counted) * ({without_broadcast})"
     return (
-        ticks.spread(attributed)
+        ticks.spread(segments.withColumn("affected_rows", F.expr(f"alerts * ({per_alert})")))
         .groupBy(*ticks.keys, "alerted_table", "alerted_event", "solution")
-        .agg(
-            F.expr("coalesce(sum(alerts * affected_rows), 0) AS alerted_rows"),
-            F.max("query_id").alias("alerted_sample_query"),
-        )
+        .agg(F.sum("affected_rows").alias("alerted_rows"), F.max("query_id").alias("alerted_sample_query"))
         .select(*ticks.keys, "alerted_table", "alerted_rows", "alerted_event", "solution", "alerted_sample_query")
     )
 
 
-def _rows_affected(step_log: DataFrame) -> DataFrame:
-    """What one alert in a segment adds for each table scanned there, summed over all combinations."""
+def _step_tallies(step_log: DataFrame) -> DataFrame:
+    """Per segment and scanned table: each kind's `steps`, how many of them `counted` rows, and those `rows`."""
     scans = (
         step_log.where(terms.SCAN)
-        .groupBy(*_SEGMENT_ON_SLICE, F.trim("perm_table_name").alias("alerted_table"))
+        .groupBy(*terms.SEGMENT_ON_SLICE, F.trim("perm_table_name").alias("alerted_table"))
         .agg(F.count("*").alias("scan_steps"), F.sum("row_count").alias("scan_rows"))
     )
     tallies = [
@@ -75,18 +77,8 @@ def _rows_affected(step_log: DataFrame) -> DataFrame:
             f"sum(if(kind = '{kind}', row_count, 0)) AS {kind}_rows",
         )
     ]
-    network = step_log.where("kind IN ('dist', 'bcast')").groupBy(*_SEGMENT_ON_SLICE).agg(*tallies)
-    segments = (
-        scans.join(network, _SEGMENT_ON_SLICE, "full")
-        .fillna(1, ["scan_steps", "dist_steps", "bcast_steps"])
-        .fillna(0, ["scan_rows", "dist_rows", "bcast_rows", "dist_counted", "bcast_counted"])
-    )
-    without_broadcast = "dist_rows * scan_steps + (dist_steps - dist_counted) * scan_rows"
-    return segments.selectExpr(
-        *_SEGMENT_ON_SLICE,
-        "alerted_table",
-        f"bcast_rows * dist_steps * scan_steps + (bcast_steps - bcast_counted) * ({without_broadcast}) AS affected_rows",
-    )
+    network = step_log.where(terms.NETWORK_STEP).groupBy(*terms.SEGMENT_ON_SLICE).agg(*tallies)
+    return scans.join(network, terms.SEGMENT_ON_SLICE, "full")
 
 
 def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: DataFrame, ticks: Ticks) -> DataFrame:
@@ -102,12 +94,12 @@ def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: Dat
         .agg(F.expr("sum(if(seconds < 0, 0, seconds)) AS seconds"))
     )
     links = (
-        within_key_range(plan_step_log, table_scans, "query_id")
+        ticks.any_time(plan_step_log, table_scans)
         .groupBy(*_PLAN_STEP, "nodeid")
         .agg(F.count("*").alias("link_copies"))
     )
     filters = (
-        within_key_range(explain_log.where(terms.FILTER_NODE), table_scans, "query_id")
+        ticks.any_time(explain_log.where(terms.FILTER_NODE), table_scans)
         .groupBy(*_PLAN_NODE, terms.caption("info", 100).alias("filters_filter"))
         .agg(F.count("*").alias("filter_copies"))
     )

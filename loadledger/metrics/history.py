@@ -6,7 +6,7 @@ Rows are keyed by `tick`. Ticks with nothing to measure are absent, except in `s
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.metrics import catalog, daily, hourly
-from loadledger.metrics.concurrency import concurrency_per_tick
+from loadledger.metrics.concurrency import concurrency_per_tick, queue_depth_per_tick
 from loadledger.operators.ticks import EveryTick, ticks_spanning
 from loadledger.settings import DAILY_HOUR
 from loadledger.sources.logs import ParquetLogs
@@ -43,6 +43,12 @@ def queue_wait_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.queue_wait_by_queue_intended(logs["queue_log"], logs["cluster_config"], EveryTick())
 
 
+def queue_wait_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals of wait per queue that the collector would have stored at every tick."""
+    logs = ParquetLogs(spark, data_dir)
+    return hourly.queue_wait_totals(logs["queue_log"], logs["cluster_config"])
+
+
 def disk_spill_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spilled user queries per queue for every hour."""
     logs = ParquetLogs(spark, data_dir)
@@ -96,3 +102,8 @@ def spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user queries ran at each tick, and the peaks that hourly polling misses."""
     return concurrency_per_tick(ParquetLogs(spark, data_dir)["query_log"])
+
+
+def queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many queries waited and executed at once in each queue, for every hour."""
+    return queue_depth_per_tick(ParquetLogs(spark, data_dir)["queue_log"])

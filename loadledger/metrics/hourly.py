@@ -4,12 +4,11 @@ All are aggregations that Spark combines on the map side, so a busy hour or queu
 shuffle than a quiet one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.operators.joins import within_key_range
-from loadledger.operators.ticks import OneTick, Ticks, between
+from loadledger.operators.ticks import EveryTick, OneTick, Ticks, between
 
 # A query is network-heavy above this many packets in one hour.
 HEAVY_PACKETS = 1_000_000
@@ -87,7 +86,7 @@ def disk_spill(step_log: DataFrame, ticks: Ticks) -> DataFrame:
 def disk_spill_by_queue(step_log: DataFrame, queue_log: DataFrame, ticks: Ticks) -> DataFrame:
     """How many user queries spilled to disk, counted in every queue that the query ever entered."""
     spills = ticks.last_hour(user_spills(step_log), "starttime").select(*ticks.keys, "query_id")
-    stays = within_key_range(queue_log, spills, "query_id").selectExpr("query_id", "service_class AS wlm_queue_id")
+    stays = ticks.any_time(queue_log, spills).selectExpr("query_id", "service_class AS wlm_queue_id")
     return (
         spills.distinct()
         .join(stays.distinct(), "query_id")
@@ -137,6 +136,38 @@ def queue_wait_by_queue(queue_log: DataFrame, cluster_config: DataFrame, ticks:
     return wait_per_queue(counted, ticks)
 
 
+def queue_wait_totals(queue_log: DataFrame, cluster_config: DataFrame) -> DataFrame:
+    """`queue_wait_by_queue` at every tick that the log spans, to continue the series of an existing repository."""
+    waits = (
+        EveryTick()
+        .last_hour(queue_log, "queue_start_time")
+        .groupBy("tick", "service_class", F.expr(f"{terms.WAITED} AS waited"))
+        .agg(F.sum("total_queue_time").alias("micros"))
+    )
+    hours = (
+        in_user_queues(waits, cluster_config)
+        .where("wlm_queue_id IS NOT NULL OR waited")
+        .groupBy(clock.to_units("tick", "HOUR").alias("hour_no"), "wlm_queue_id")
+        .agg(F.sum("micros").alias("micros"))
+    )
+    # A total stands until the queue's next busy hour. The window holds one row per hour, whatever the load.
+    in_order = Window.partitionBy("wlm_queue_id").orderBy("hour_no")
+    final_hour = queue_log.select(clock.to_units("max(queue_start_time)", "HOUR") + 1).scalar()
+    configured = F.col("wlm_queue_id").isNotNull()
+    stands_until = F.coalesce(F.lead("hour_no").over(in_order) - 1, final_hour)
+    totals = hours.withColumns(
+        {
+            "micros": F.when(configured, F.sum("micros").over(in_order)).otherwise(F.col("micros")),
+            "last_hour_no": F.when(configured, stands_until).otherwise(F.col("hour_no")),
+        }
+    )
+    return totals.withColumn("hour_no", F.expr("explode(sequence(hour_no, last_hour_no))")).select(
+        clock.from_units("hour_no", "HOUR").alias("tick"),
+        "wlm_queue_id",
+        F.expr("micros / 1e6 AS lasthour_wlm_total_queuetime_by_queue"),
+    )
+
+
 def in_user_queues(waits: DataFrame, cluster_config: DataFrame) -> DataFrame:
     """Drop waits in system queues and add `wlm_queue_id`, which is null for an unconfigured queue."""
     queues = cluster_config.where("kind = 'queue'").selectExpr("service_class", "service_class AS wlm_queue_id")

@@ -13,21 +13,22 @@ def queries_running(live_state: DataFrame) -> DataFrame:
     return running.selectExpr("count(*) AS current_queries_running")
 
 
-def ungranted_locks(live_state: DataFrame, own_pid: int = COLLECTOR_PID) -> DataFrame:
+def ungranted_locks(live_state: DataFrame, own_pid: int | None = COLLECTOR_PID) -> DataFrame:
     """How many lock requests are waiting."""
     waiting = foreign_locks(live_state, own_pid).where("NOT is_granted")
     return waiting.selectExpr("count(*) AS current_ungranted_locks_on_resources")
 
 
-def open_transactions(live_state: DataFrame, own_pid: int = COLLECTOR_PID) -> DataFrame:
+def open_transactions(live_state: DataFrame, own_pid: int | None = COLLECTOR_PID) -> DataFrame:
     """How many transactions are open. Each holds a lock on its own id."""
     transactions = foreign_locks(live_state, own_pid).where("lockable_object_type = 'transactionid'")
     return transactions.selectExpr("count(*) AS current_transaction_count")
 
 
-def foreign_locks(live_state: DataFrame, own_pid: int) -> DataFrame:
-    """The locks of every session but the collector's."""
-    return live_state.where(f"{terms.LOCK} AND pid <> {own_pid:d}")
+def foreign_locks(live_state: DataFrame, own_pid: int | None) -> DataFrame:
+    """The locks of every session but the collector's. `own_pid` is None if the source has left those out."""
+    locks = live_state.where(terms.LOCK)
+    return locks if own_pid is None else locks.where(F.col("pid") != own_pid)
 
 
 def vacuum_in_process(live_state: DataFrame, vacuum_log: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def shortest_routes(edges: DataFrame, every_target: bool = False) -> DataFrame:
             .union(finished.drop("improved"))
             .selectExpr("src AS via", "dst", "length AS further", "arrived")
         )
-        extended = lookup_join(open_routes.selectExpr("src", "dst AS via", "length"), ways_on, ["via"], row_count=row_count)
+        ends = open_routes.selectExpr("src", "dst AS via", "length")
+        extended = lookup_join(ends, ways_on, ["via"], row_count=row_count)
         return best(
             extended.selectExpr("src", "dst", "length + further AS length", "arrived", "arrived AS improved").union(
                 finished.withColumn("improved", F.lit(False))

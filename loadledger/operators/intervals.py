@@ -8,27 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators.combine import stack
-from loadledger.operators.joins import lookup_join
 from loadledger.operators.ordered import with_max_before, with_sums_before
 from loadledger.sources.scratch import materialize
 
+# `near_probes` cuts the time line into cells, of about 18 minutes when the integers are microseconds.
+# Cell numbers wrap around, after about seven weeks, which bounds the cells of even the longest probe.
+_CELL_BITS = 30
+_CELLS = 4_096
+_ANY_CELL = -1
+
+
+def near_probes(spans: DataFrame, probes: DataFrame, key: str) -> DataFrame:
+    """A cheap first cut: every span that overlaps a probe with its `key`, and few of the others.
+
+    A span within one cell stays if a probe touches that cell, and a longer one if its key has any probe.
+    """
+    first, last = f"shiftright(start, {_CELL_BITS})", f"shiftright(end, {_CELL_BITS})"
+    touched = f"transform(sequence({first}, least({last}, {first} + {_CELLS - 1})), cell -> pmod(cell, {_CELLS}))"
+    cells = probes.selectExpr(key, f"explode(array_append({touched}, {_ANY_CELL}L)) AS cell").distinct()
+    own_cell = F.expr(f"if({first} = {last}, pmod({first}, {_CELLS}), {_ANY_CELL})")
+    # Written out, the cells have a known size: Spark broadcasts a few, and splits a crowded cell among many.
+    return spans.withColumn("cell", own_cell).join(materialize(cells, "cells"), [key, "cell"], "semi").drop("cell")
+
 
 def measure_overlaps(probes: DataFrame, spans: DataFrame, key: str, owner: str) -> DataFrame:
     """For each distinct probe, the `spans` with its `key` that overlap it.
 
     Returns the probe's `key`, `start` and `end`, the number of such `spans`, their distinct `owners`
     and the `shared` length summed over them. `spans` has a `copies` column for repeated intervals.
+    Both inputs are read several times, so costly ones should be materialized first.
     """
     probe_keys = [key, "start", "end"]
-    reach = probes.groupBy(key).agg(F.min("start").alias("earliest"), F.max("end").alias("latest"))
-    nearby = lookup_join(spans, reach, [key]).where("start < latest AND end > earliest")
-    nearby = materialize(nearby.select(key, owner, "start", "end", "copies"), "spans")
-
     # An owner overlaps a probe if its overall extent does, unless the probe fits in one of its pauses.
-    extents = nearby.groupBy(key, owner).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    inside_pauses = _containing(probes, _pauses(nearby, key, owner), key).selectExpr(*probe_keys, "-pauses AS owners")
+    extents = spans.groupBy(key, owner).agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    inside_pauses = _containing(probes, _pauses(spans, key, owner), key).selectExpr(*probe_keys, "-pauses AS owners")
     return (
-        stack([_sweep(probes, nearby, extents, key), inside_pauses])
+        stack([_sweep(probes, spans, extents, key), inside_pauses])
         .groupBy(*probe_keys)
         .agg(*(F.sum(name).alias(name) for name in ("spans", "owners", "shared")))
     )
@@ -42,7 +57,8 @@ def _sweep(probes: DataFrame, spans: DataFrame, extents: DataFrame, key: str) ->
     """
 
     def ends_of(intervals: DataFrame, *columns: str) -> DataFrame:
-        return intervals.selectExpr("*", "stack(2, start, true, end, false) AS (at, opens)").selectExpr(key, "at", *columns)
+        both_ends = intervals.selectExpr("*", "stack(2, start, true, end, false) AS (at, opens)")
+        return both_ends.selectExpr(key, "at", *columns)
 
     tallies = ["spans_opened", "spans_closed", "owners_opened", "owners_closed"]
     events = [

@@ -5,9 +5,9 @@ cut into blocks: one window runs over a group's block totals and another within
 can hold more rows than there are blocks, or integers in a block, however many rows the group has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # About four seconds, when the integers are microseconds.
@@ -23,18 +23,27 @@ def _in_blocks(points: DataFrame, position: str) -> DataFrame:
     return points.withColumn("block", F.shiftright(position, _BLOCK_BITS))
 
 
-def _accumulate(points, keys, position, columns, aggregate, combine) -> DataFrame:
+def _accumulate(
+    points: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    columns: Sequence[str],
+    aggregate: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Add `<column>_before`, by combining the aggregate of earlier blocks with that of the block so far."""
     points = _in_blocks(points, position)
     block_keys = [*keys, "block"]
+    earlier_blocks, earlier_in_block = preceding(keys, "block"), preceding(block_keys, position)
     carried = (
         points.groupBy(*block_keys)
         .agg(*(aggregate(name).alias(name) for name in columns))
-        .select(*block_keys, *(aggregate(name).over(preceding(keys, "block")).alias(f"{name}_before") for name in columns))
+        .select(*block_keys, *(aggregate(name).over(earlier_blocks).alias(f"{name}_before") for name in columns))
     )
-    in_block = preceding(block_keys, position)
-    return points.join(carried, block_keys).withColumns(
-        {f"{name}_before": combine(F.col(f"{name}_before"), aggregate(name).over(in_block)) for name in columns}
-    ).drop("block")
+    totals = {
+        f"{name}_before": combine(F.col(f"{name}_before"), aggregate(name).over(earlier_in_block)) for name in columns
+    }
+    return points.join(carried, block_keys).withColumns(totals).drop("block")
 
 
 def with_sums_before(points: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.functions.clock import DAY, HOUR, MICROSECOND, WEEK
+from loadledger.operators.joins import within_key_range
 from loadledger.settings import DAILY_HOUR
 from loadledger.sources.schemas import LOG_DATE
 
 
-def between(rows: DataFrame, column: str, start: datetime | None, end: datetime | None, date_column: str = LOG_DATE):
+def between(
+    rows: DataFrame, column: str, start: datetime | None, end: datetime | None, date_column: str = LOG_DATE
+) -> DataFrame:
     """Rows with `column` in [start, end); a missing bound is open.
 
     Parquet statistics do not prune on zoneless timestamps, so the bounds are repeated on
@@ -48,9 +51,11 @@ class OneTick:
     reach = ()
 
     def last_hour(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose `column` lies in the hour before the tick."""
         return between(rows, column, self.tick - HOUR, self.tick)
 
     def last_day(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose `column` lies in the 24 hours before the tick."""
         return between(rows, column, self.tick - DAY, self.tick)
 
     def last_week(self, rows: DataFrame, column: str, open_start: bool = False) -> DataFrame:
@@ -58,7 +63,12 @@ class OneTick:
         start = _week_start(self.tick)
         return between(rows, column, start + MICROSECOND if open_start else start, self.tick)
 
+    def any_time(self, log: DataFrame, selected: DataFrame) -> DataFrame:
+        """The part of `log` that may share a `query_id` with rows `selected` by one of the look-backs."""
+        return within_key_range(log, selected, "query_id")
+
     def spread(self, rows: DataFrame) -> DataFrame:
+        """With one tick there is nothing to repeat."""
         return rows
 
 
@@ -79,14 +89,17 @@ class EveryTick:
     reach = ("first_tick", "further_days")
 
     def last_hour(self, rows: DataFrame, column: str) -> DataFrame:
+        """Each row with the hourly `tick` that covers its `column`."""
         rows = between(rows, column, self.first and self.first - HOUR, self.last)
         return self._in_range(rows.withColumn("tick", clock.hourly_tick(column)))
 
     def last_day(self, rows: DataFrame, column: str) -> DataFrame:
+        """Each row with the daily `tick` that covers its `column`."""
         rows = between(rows, column, self.first and self.first - DAY, self.last)
         return self._in_range(rows.withColumn("tick", clock.daily_tick(column, self.daily_hour)))
 
     def last_week(self, rows: DataFrame, column: str, open_start: bool = False) -> DataFrame:
+        """Each row with the `first_tick` whose week holds it, and on how many `further_days` that is so."""
         latest_start = f"date({column} - INTERVAL 1 MICROSECOND)" if open_start else f"date({column})"
         return (
             between(rows, column, self.first and _week_start(self.first), self.last)
@@ -94,7 +107,12 @@ class EveryTick:
             .withColumn("further_days", F.expr(f"datediff({latest_start}, date(first_tick)) + {WEEK.days}"))
         )
 
+    def any_time(self, log: DataFrame, selected: DataFrame) -> DataFrame:
+        """As for `OneTick`. Over the whole history nothing could be skipped, so the search is left out."""
+        return within_key_range(log, selected, "query_id") if self.first or self.last else log
+
     def spread(self, rows: DataFrame) -> DataFrame:
+        """Repeat rows that come from `last_week` for each `tick` they reach."""
         repeated = rows.withColumn("day_no", F.expr("explode(sequence(0, further_days))"))
         ticked = repeated.withColumn("tick", F.expr("first_tick + INTERVAL 1 DAY * day_no"))
         return self._in_range(ticked.drop("day_no", *self.reach))

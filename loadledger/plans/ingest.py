@@ -42,7 +42,8 @@ class QueryLogStore:
             new = scratch.keep(self._unknown(scratch.keep(parsed, "delivered")), "new")
             counts = dict(new.groupBy("verdict").count().collect())
             if ACCEPTED in counts:
-                self._queries.append(new.where(f"verdict = '{ACCEPTED}'").withColumn(LOG_DATE, F.expr("date(starttime)")))
+                accepted = new.where(f"verdict = '{ACCEPTED}'")
+                self._queries.append(accepted.withColumn(LOG_DATE, F.expr("date(starttime)")))
             if counts.keys() - {ACCEPTED}:
                 self._quarantine.append(new.where(f"verdict <> '{ACCEPTED}'").hint("rebalance"))
         return counts
@@ -70,4 +71,5 @@ class QueryLogStore:
             .dropDuplicates(["query_id"])
             .join(within_key_range(known_ids, delivered, "query_id"), "query_id", "anti")
         )
-        return sound.unionByName(delivered.where(malformed).subtract(quarantine.where(malformed).select(*delivered.columns)))
+        known_lines = quarantine.where(malformed).select(*delivered.columns)
+        return sound.unionByName(delivered.where(malformed).distinct().subtract(known_lines))

@@ -46,7 +46,8 @@ def split_by_limits(result: DataFrame, output_dir: str) -> tuple[DataFrame, Data
     """Append the rows that fit to `accepted/` and the others to `rejected/`; return both tables."""
     spark = result.sparkSession
     flagged = with_limit_flags(result)
-    accepted, rejected = (BatchTable(spark, f"{output_dir}/{name}", dict(flagged.dtypes)) for name in ("accepted", "rejected"))
+    accepted = BatchTable(spark, f"{output_dir}/accepted", dict(flagged.dtypes))
+    rejected = BatchTable(spark, f"{output_dir}/rejected", dict(flagged.dtypes))
     with ScratchFolder(spark, "limits") as scratch:
         flagged = scratch.keep(flagged)
         accepted.append(flagged.where("accepted"))

@@ -59,7 +59,8 @@ def repository_rows(results: Mapping[str, DataFrame], columns: Mapping[str, str]
         present = name if name in filled else f"CAST(NULL AS {kind})"
         return f"coalesce({present}, {COLUMN_DEFAULTS[name]})" if name in COLUMN_DEFAULTS else present
 
-    return rows.selectExpr("metric", *(f"{value(name, kind)} AS {name}" for name, kind in columns.items() if name != "id"))
+    values = (f"{value(name, kind)} AS {name}" for name, kind in columns.items() if name != "id")
+    return rows.selectExpr("metric", *values)
 
 
 def result_set_stamps(metrics: Iterable[str], ticks: DataFrame, guids: Column) -> DataFrame:
@@ -77,9 +78,15 @@ def of_type(columns: Mapping[str, str], kind: str) -> list[str]:
     return [name for name, declared in columns.items() if declared == kind]
 
 
-def too_long(text_columns: Iterable[str]) -> Column:
+def text_columns(results: Mapping[str, DataFrame], columns: Mapping[str, str]) -> list[str]:
+    """Those of the repository's text columns that one of the results fills."""
+    filled = {name.lower() for result in results.values() for name in result.columns}
+    return [name for name in of_type(columns, "string") if name in filled]
+
+
+def too_long(texts: Iterable[str]) -> Column:
     """Whether any of the texts exceeds the repository's limit."""
-    return _any(f"length({name}) > {TEXT_LIMIT}" for name in text_columns)
+    return _any(f"length({name}) > {TEXT_LIMIT}" for name in texts)
 
 
 def out_of_range(integer_columns: Iterable[str]) -> Column:

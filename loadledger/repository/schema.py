@@ -80,13 +80,14 @@ COLUMN_DEFAULTS = {"lasthour_wlm_total_queuetime_by_queue": 0, "lashour_wlm_quer
 # The longest text that any column accepts, in code points.
 TEXT_LIMIT = 100
 
-# The side table that records which result sets are stored.
+# The side table that records which result sets are stored. `loaded` marks history that was brought along.
 RESULT_SET_COLUMNS = {
     "metric": "string",
     "ts": "timestamp_ntz",
     "guid": "string",
     "stored_rows": "bigint",
     "rejected_rows": "bigint",
+    "loaded": "boolean",
 }
 
 # The side table that records how each metric of each collector run went.

@@ -13,6 +13,7 @@ that reached that last step, so a result set is either there in full or not at a
 import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from loadledger.repository.schema import COLUMN_DEFAULTS, REPOSITORY_COLUMNS, RE
 from loadledger.sources import files
 from loadledger.sources.delimited import MALFORMED_LINE, read_delimited
 from loadledger.sources.scratch import ScratchFolder
-from loadledger.sources.tables import Batch, BatchTable
+from loadledger.sources.tables import WHOLE_TABLE, Batch, BatchTable
 
 # How a batch came about; the first word of its label.
 _APPENDED = "appended"
@@ -34,7 +35,7 @@ _LOADED = "loaded"
 
 
 class MetricRepository:
-    """An existing repository. It has one writer at a time and any number of readers."""
+    """An existing `Repository` in a folder. It has one writer at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -44,9 +45,7 @@ class MetricRepository:
         self._load_columns()
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, path: str, columns: Mapping[str, str] = REPOSITORY_COLUMNS
-    ) -> "MetricRepository":
+    def create(cls, spark: SparkSession, path: str, columns: Mapping[str, str] = REPOSITORY_COLUMNS) -> Self:
         """Open the repository at `path`, first creating it empty if there is none."""
         if not _column_files(spark, path):
             _record_columns(spark, path, columns, first_batch=0)
@@ -59,14 +58,15 @@ class MetricRepository:
         """
         added = {name: kind for name, kind in columns.items() if name not in self.columns}
         if added:
-            _record_columns(self.spark, self.path, added, self._rows.next_batch(_APPENDED).number)
+            _record_columns(self.spark, self.path, added, self._next_batch(_APPENDED).number)
             self._load_columns()
         return list(added)
 
     def append(self, results: Mapping[str, DataFrame], ticks: DataFrame) -> None:
         """Stamp, clean and store each metric's result, whose rows carry a `tick`.
 
-        Every metric is recorded as stored at each `tick` of `ticks`, even where it has no rows.
+        Every metric is recorded as stored at each `tick` of `ticks`, even where it has no rows. A result
+        with text is read twice, for the rows that fit and for the rejects.
         """
         self._store(results, ticks, _APPENDED)
 
@@ -87,7 +87,8 @@ class MetricRepository:
         """
         if MALFORMED_LINE not in history.columns:
             history = history.withColumn(MALFORMED_LINE, F.lit(None).cast("string"))
-        ids = history.select("id").union(self._rows.scan(self._result_sets.batches()).select("id"))
+        ids = history.select("id").union(self._rows.scan(self._result_sets.live_batches()).select("id"))
+        limited = result_rows.of_type(self.columns, "string") if limit_text else []
         with ScratchFolder(self.spark, "load") as scratch:
             # Written out, this usually empty list has a known size, so the wide rows are not shuffled to meet it.
             clashes = scratch.keep(ids.groupBy("id").agg(F.count("*").alias("uses")).where("uses > 1"))
@@ -95,7 +96,7 @@ class MetricRepository:
                 F.when(F.col(MALFORMED_LINE).isNotNull(), "malformed")
                 .when(result_rows.any_null(), "no_stamp")
                 .when(F.col("uses").isNotNull(), "duplicate_id")
-                .when(self._too_long() & limit_text, "too_long")
+                .when(result_rows.too_long(limited), "too_long")
             )
             labelled = history.join(clashes, "id", "left").withColumns(
                 {"metric": result_rows.recovered_metric(self.columns), "reason": reason}
@@ -111,38 +112,58 @@ class MetricRepository:
         """Add one run's entries to the run log."""
         self._runs.append(entries.hint("rebalance"))
 
+    def compact(self) -> list[str]:
+        """Rewrite the current contents as one batch, and return the folders that are no longer read.
+
+        Hourly runs leave many small files, and replaced result sets must be filtered out on every read.
+        Nothing is deleted, since a reader may still be using the old folders.
+        """
+        self._load_columns()
+        batches = self._result_sets.live_batches()
+        if len(batches) < 2:
+            return []
+        whole = self._next_batch(WHOLE_TABLE)
+        rows = self._current(self._rows, batches).withColumn("run_date", F.expr("date(ts)"))
+        self._write(self._rows.arrange(rows), self._current(self._rejects, batches).hint("rebalance"), whole)
+        # The greatest id may have belonged to a replaced row, and must not be handed out again.
+        entries = self._current(self._result_sets, batches).withColumn("max_id", F.lit(self._last_id(batches)))
+        self._publish(entries.hint("rebalance"), whole, batches)
+        tables = (self._rows, self._rejects, self._result_sets)
+        return [f"{table.path}/{batch.folder}" for table in tables for batch in batches]
+
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with `ts` in [start, end), each with its `metric`. Only those dates' files are opened."""
-        return self._current(self._rows, self._result_sets.batches(), start, end)
+        return self._current(self._rows, self._result_sets.live_batches(), start, end)
 
-    def collected_at(self, tick: datetime) -> DataFrame:
-        """The rows that were computed for one tick, leaving out loaded history."""
-        return self._current(self._rows, self._computed_batches(), tick, tick + clock.MICROSECOND)
+    def result_sets(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """One entry per result set with `ts` in [start, end), empty ones included."""
+        return self._current(self._result_sets, self._result_sets.live_batches(), start, end).drop("max_id")
 
     def result_set(self, guid: str) -> DataFrame:
         """The rows with one guid. The list of result sets tells which dates to open."""
         has_guid = F.col("guid") == guid
         first, last = self._result_sets.read().where(has_guid).agg(F.min("ts"), F.max("ts")).first()
         if first is None:
-            return self._current(self._rows, [], None, None)
+            return self._current(self._rows, [])
         return self.read(first, last + clock.MICROSECOND).where(has_guid)
 
+    def collected_at(self, tick: datetime) -> DataFrame:
+        """The rows that were computed for one tick, leaving out loaded history."""
+        guids = self._computed_at(tick, "guid")
+        return self.read(tick, tick + clock.MICROSECOND).where(F.col("guid").isin(guids))
+
+    def stored_metrics(self, tick: datetime) -> set[str]:
+        """The metrics whose result set for `tick` is stored."""
+        return set(self._computed_at(tick, "metric"))
+
     def rejects(self) -> DataFrame:
         """The rows that were not stored, each with its `reason`."""
-        return self._current(self._rejects, self._result_sets.batches(), None, None)
+        return self._current(self._rejects, self._result_sets.live_batches())
 
     def run_log(self) -> DataFrame:
         """One entry for each metric of each collector run."""
         return self._runs.read()
 
-    def stored_metrics(self, tick: datetime) -> set[str]:
-        """The metrics whose result set for `tick` is stored."""
-        batches = self._computed_batches()
-        if not batches:
-            return set()
-        entries = self._result_sets.scan(batches).where(F.col("ts") == clock.moment(tick))
-        return set(entries.agg(F.collect_set("metric")).first()[0])
-
     def _load_columns(self) -> None:
         names = _column_files(self.spark, self.path)
         if not names:
@@ -155,20 +176,22 @@ class MetricRepository:
             if version["first_batch"]:
                 for column, default in version["defaults"].items():
                     self._values_on_read[column] = f"if(batch < {version['first_batch']}, {default}, {column})"
-        stored = {"metric": "string", **self.columns, "run_date": "date"}
+        stored = {"metric": "string", **self.columns}
         rejected = stored | {"reason": "string", MALFORMED_LINE: "string"}
-        self._rows = BatchTable(self.spark, f"{self.path}/rows", stored, "run_date")
+        self._rows = BatchTable(self.spark, f"{self.path}/rows", stored | {"run_date": "date"}, "run_date")
         self._rejects = BatchTable(self.spark, f"{self.path}/rejects", rejected)
 
-    def _computed_batches(self) -> list[Batch]:
-        return [batch for batch in self._result_sets.batches() if batch.label != _LOADED]
-
-    def _too_long(self):
-        return result_rows.too_long(result_rows.of_type(self.columns, "string"))
+    def _computed_at(self, tick: datetime, column: str) -> list[str]:
+        """One column of the tick's computed result sets, of which there is one per metric."""
+        if not self._result_sets.batches():
+            return []
+        computed = self.result_sets(tick, tick + clock.MICROSECOND).where("NOT loaded")
+        return computed.agg(F.collect_set(column)).first()[0]
 
     def _current(
-        self, table: BatchTable, batches: Sequence[Batch], start: datetime | None, end: datetime | None
+        self, table: BatchTable, batches: Sequence[Batch], start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
+        """The rows that `batches` put in a table, without those that a later one of them replaced."""
         rows = between(table.scan(batches), "ts", start, end, "run_date")
         if replacing := [batch for batch in batches if batch.label.startswith(_REPLACING)]:
             newer = between(self._result_sets.scan(replacing), "ts", start, end).selectExpr(
@@ -180,23 +203,20 @@ class MetricRepository:
 
     def _store(self, results: Mapping[str, DataFrame], ticks: DataFrame, label: str) -> None:
         guids = result_rows.new_guids()
+        too_long = result_rows.too_long(result_rows.text_columns(results, self.columns))
         rows = result_rows.repository_rows(results, self.columns, guids).withColumns(
-            {"reason": F.when(self._too_long(), "too_long"), "id": F.lit(None), MALFORMED_LINE: F.lit(None)}
+            {"reason": F.when(too_long, "too_long"), "id": F.lit(None), MALFORMED_LINE: F.lit(None)}
         )
         self._commit(rows, label, result_rows.result_set_stamps(results, ticks, guids))
 
     def _commit(self, rows: DataFrame, label: str, stamps: DataFrame | None = None) -> None:
         """Write one batch. Rows that come with `stamps` are new and get their ids here."""
-        batch = max(self._rows.next_batch(label), self._rejects.next_batch(label))
-        rows = rows.withColumn("run_date", F.expr("date(ts)"))
-        accepted = self._rows.arrange(rows.where("reason IS NULL"))
+        earlier, batch = self._result_sets.live_batches(), self._next_batch(label)
+        accepted = self._rows.arrange(rows.where("reason IS NULL").withColumn("run_date", F.expr("date(ts)")))
         if stamps is not None:
             # Numbered inside the writing task, so a retry can only reuse that same task's ids.
-            accepted = accepted.withColumn("id", F.monotonically_increasing_id() + self._last_id() + 1)
-        with JobPool(self.spark) as pool:
-            rejecting = pool.submit(self._rejects.write, rows.where("reason IS NOT NULL"), batch)
-            self._rows.write(accepted, batch)
-            rejecting.result()
+            accepted = accepted.withColumn("id", F.monotonically_increasing_id() + self._last_id(earlier) + 1)
+        self._write(accepted, rows.where("reason IS NOT NULL"), batch)
 
         written = [
             self._rows.scan([batch]).selectExpr("metric", "ts", "guid", "id"),
@@ -205,12 +225,31 @@ class MetricRepository:
         entries = (
             stack(written if stamps is None else [*written, stamps])
             .groupBy("metric", "ts", "guid")
-            .agg(F.count("id").alias("stored_rows"), F.count("reason").alias("rejected_rows"), F.max("id").alias("max_id"))
+            .agg(
+                F.count("id").alias("stored_rows"),
+                F.count("reason").alias("rejected_rows"),
+                F.max("id").alias("max_id"),
+                F.lit(stamps is None).alias("loaded"),
+            )
         )
+        self._publish(entries, batch, earlier)
+
+    def _next_batch(self, label: str) -> Batch:
+        return max(self._rows.next_batch(label), self._rejects.next_batch(label))
+
+    def _write(self, accepted: DataFrame, rejected: DataFrame, batch: Batch) -> None:
+        with JobPool(self.spark) as pool:
+            rejecting = pool.submit(self._rejects.write, rejected, batch)
+            self._rows.write(accepted, batch)
+            rejecting.result()
+
+    def _publish(self, entries: DataFrame, batch: Batch, earlier: Sequence[Batch]) -> None:
+        """Make a written batch visible, unless its ids or its contents rest on a state that is gone."""
+        if self._result_sets.live_batches() != earlier:
+            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write was left out, so run it again")
         self._result_sets.write(entries, batch)
 
-    def _last_id(self) -> int:
-        batches = self._result_sets.batches()
+    def _last_id(self, batches: Sequence[Batch]) -> int:
         return (self._result_sets.scan(batches).agg(F.max("max_id")).first()[0] or 0) if batches else 0
 
 

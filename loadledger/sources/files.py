@@ -20,6 +20,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is no folder."""
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.sources import files
 from loadledger.sources.schemas import LOG_COLUMNS, SOURCE_COLUMNS, ddl
 
 
@@ -75,5 +76,9 @@ class ArrivingLogs(ParquetLogs):
         location = self.locations[name]
         if name not in LOG_COLUMNS or isinstance(location, DataFrame):
             return super().__getitem__(name)
+        if files.is_file(self.spark, location):
+            # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
+            folder, slash, file_name = location.rpartition("/")
+            location = f"{folder}{slash}{{{file_name}}}"
         reader = self.spark.readStream.schema(ddl(LOG_COLUMNS[name]))
         return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(location)

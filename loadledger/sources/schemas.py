@@ -111,7 +111,16 @@ STATE_COLUMNS = {
 
 SOURCE_COLUMNS = LOG_COLUMNS | STATE_COLUMNS
 
-# A log may be stored in folders named after this column: the date of each row's start or event time.
+# The time by which a row of each log belongs to an hour or a day. The two plan logs have none.
+EVENT_TIMES = {
+    "query_log": "starttime",
+    "queue_log": "queue_start_time",
+    "step_log": "starttime",
+    "alert_log": "event_time",
+    "vacuum_log": "eventtime",
+}
+
+# A log may be stored in folders named after this column, which holds the date of each row's event time.
 # Jobs that cover a span of time then open only the folders of that span.
 LOG_DATE = "log_date"
 

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from loadledger.sources import files
 from loadledger.sources.schemas import ddl
 
+# The label of a batch that restates the whole table, so that readers need none of the earlier ones.
+WHOLE_TABLE = "whole-table"
+
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: list[dict]) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame that needs no Python worker."""
@@ -53,6 +56,12 @@ class BatchTable:
         parts = (re.fullmatch(r"batch=(\d+)/label=(.+)/_SUCCESS", marker).groups() for marker in markers)
         return sorted(Batch(int(number), label) for number, label in parts)
 
+    def live_batches(self) -> list[Batch]:
+        """The complete batches that no later `WHOLE_TABLE` batch has made redundant."""
+        batches = self.batches()
+        start = max((index for index, batch in enumerate(batches) if batch.label == WHOLE_TABLE), default=0)
+        return batches[start:]
+
     def labelled(self, label: str) -> Batch | None:
         """The complete batch with this label, if there is one."""
         return next((batch for batch in self.batches() if batch.label == label), None)
@@ -94,7 +103,7 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """All rows of the table."""
-        return self.scan(self.batches()).drop("batch")
+        return self.scan(self.live_batches()).drop("batch")
 
 
 class KeyedTable:
@@ -104,8 +113,6 @@ class KeyedTable:
     batches before that point are no longer read, but their labels still guard against repeats.
     """
 
-    _WHOLE = "whole-table"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -132,23 +139,18 @@ class KeyedTable:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
         batch = self.versions.append(rows, label)
-        if label != self._WHOLE and len(self._live_batches()) > self.compact_after:
-            self.upsert(self.read(), self._WHOLE)
+        if label != WHOLE_TABLE and len(self.versions.live_batches()) > self.compact_after:
+            self.upsert(self.read(), WHOLE_TABLE)
         return self.versions.scan([batch])
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
         values = ", ".join(name for name in self.versions.columns if name not in self.keys)
         return (
-            self.versions.scan(self._live_batches())
+            self.versions.scan(self.versions.live_batches())
             .groupBy(*self.keys)
             .agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
             .select(*self.keys, "newest.*")
             .where("NOT deleted")
             .selectExpr(*self.columns)
         )
-
-    def _live_batches(self) -> list[Batch]:
-        batches = self.versions.batches()
-        start = max((index for index, batch in enumerate(batches) if batch.label == self._WHOLE), default=0)
-        return batches[start:]

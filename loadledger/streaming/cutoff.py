@@ -10,12 +10,11 @@ from loadledger.metrics.hourly import run_millis
 from loadledger.operators.combine import stack
 from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import LogSource
-from loadledger.sources.schemas import LOG_COLUMNS
+from loadledger.sources.schemas import EVENT_TIMES, LOG_COLUMNS
 from loadledger.sources.tables import BatchTable
 from loadledger.streaming.job import StreamJob
 
-# The logs that are read, with the time by which each row belongs to an hour.
-_EVENT_TIMES = {"query_log": "starttime", "queue_log": "queue_start_time"}
+_EVENT_TIMES = {log: EVENT_TIMES[log] for log in ("query_log", "queue_log")}
 
 # What is kept per log and hour, and how two such summaries combine.
 _TOTALS = {
@@ -48,7 +47,9 @@ class HourlyPublisher(StreamJob):
         self._late = BatchTable(spark, f"{path}/late", origin | LOG_COLUMNS["query_log"] | LOG_COLUMNS["queue_log"])
 
     def changes(self, logs: LogSource) -> DataFrame:
-        return stack(EveryTick().last_hour(logs[log], time).withColumn("log", F.lit(log)) for log, time in _EVENT_TIMES.items())
+        return stack(
+            EveryTick().last_hour(logs[log], time).withColumn("log", F.lit(log)) for log, time in _EVENT_TIMES.items()
+        )
 
     def store(self, batch: DataFrame, label: str) -> None:
         before = self._pending.scan([other for other in self._pending.batches() if other.label != label][-1:])
@@ -77,7 +78,7 @@ class HourlyPublisher(StreamJob):
 
     def status(self) -> DataFrame:
         """Every hour seen so far: whether it is `closed`, its figures, and how many rows came too late."""
-        hours = self.read().withColumn("closed", F.lit(True)).union(self.open_hours().withColumn("closed", F.lit(False)))
+        hours = stack([self.read(), self.open_hours().withColumn("closed", F.lit(False))])
         late = self._late.read().groupBy("tick").agg(F.count("*").alias("late_rows"))
         return hours.join(late, "tick", "full").fillna({"log_rows": 0, "closed": True, "late_rows": 0})
 

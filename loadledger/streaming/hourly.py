@@ -117,11 +117,12 @@ class HeavyDistribution(UpsertJob):
             if not days:
                 return
             self.queries.upsert(changed, label)
+            heavy_steps = F.expr(f"sum(steps) FILTER (WHERE packets > {hourly.HEAVY_PACKETS})")
             hours = (
                 self.queries.read()
                 .where(F.col("day").isin(days))
                 .groupBy("tick")
-                .agg(F.expr(f"sum(steps) FILTER (WHERE packets > {hourly.HEAVY_PACKETS}) AS lasthour_internal_broadcasting"))
+                .agg(heavy_steps.alias("lasthour_internal_broadcasting"))
                 .join(changed.select("tick").distinct(), "tick", "semi")
             )
             self.table.upsert(hours.withColumn("deleted", F.isnull("lasthour_internal_broadcasting")), label)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.metrics.hourly import user_spills
@@ -85,15 +85,16 @@ class DiskSpillByQueue(UpsertJob):
         )
         spills = merged.where("tick IS NOT NULL").selectExpr("query_id", "tick", "struct(now, before) AS spill")
         stays = merged.where("tick IS NULL").selectExpr("query_id", "wlm_queue_id", "struct(now, before) AS stay")
-
-        def matched(when: str):
-            distance = f"INTERVAL {_MATCH_DAYS} DAYS"
-            near = f"stay.{when}.first - {distance} <= spill.{when}.last AND spill.{when}.first - {distance} <= stay.{when}.last"
-            return F.expr(f"any({near}) IS TRUE AS matched_{when}")
-
         return (
             spills.join(stays, "query_id")
             .groupBy("query_id", *self.keys)
-            .agg(matched("now"), matched("before"))
-            .where("matched_now AND NOT matched_before")
+            .agg(_any_match("now").alias("matches_now"), _any_match("before").alias("matched_before"))
+            .where("matches_now AND NOT matched_before")
         )
+
+
+def _any_match(when: str) -> Column:
+    """Whether some span of spills and some span of stays lie within the matching distance of each other."""
+    spill, stay, distance = f"spill.{when}", f"stay.{when}", f"INTERVAL {_MATCH_DAYS} DAYS"
+    near = f"{stay}.first - {distance} <= {spill}.last AND {spill}.first - {distance} <= {stay}.last"
+    return F.expr(f"any({near}) IS TRUE")

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.operators.combine import JobPool
-from loadledger.sources.jdbc import SYSTEM_VIEWS, Database, DatabaseUnreachable, SystemView
+from loadledger.sources.jdbc import Database, DatabaseUnreachable
 from loadledger.sources.logs import LogSource
+from loadledger.sources.warehouse import SYSTEM_VIEWS, SystemView
 
 
 @contextmanager
@@ -41,7 +42,8 @@ def fill_system_views(warehouse: Database, logs: LogSource) -> None:
         warehouse.write(rows, f"{view.name}_rows", connections=4)
         # Spark stores text in Derby as large objects, which Derby cannot compare.
         columns = ", ".join(
-            f'CAST("{name}" AS VARCHAR(32000)) AS "{name}"' if kind == "string" else f'"{name}"' for name, kind in rows.dtypes
+            f'CAST("{name}" AS VARCHAR(32000)) AS "{name}"' if kind == "string" else f'"{name}"'
+            for name, kind in rows.dtypes
         )
         warehouse.execute(f"CREATE VIEW {view.name} AS SELECT {columns} FROM {view.name}_rows")
 

@@ -62,6 +62,11 @@ def records(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return result if isinstance(result, list) else result.to_pylist()
 
 
+def values(result: DataFrame) -> list[tuple]:
+    """Rows as tuples."""
+    return [tuple(row.values()) for row in records(result)]
+
+
 def _sort_key(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = [repr(None if isinstance(value, float) else value) for value in values]

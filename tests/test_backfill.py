@@ -56,7 +56,10 @@ def test_a_range_must_be_whole_hours_in_order(spark, empty_dir, tmp_path, first,
 
 def test_a_repair_writes_only_the_ticks_it_touches_and_only_once(spark, tmp_path):
     def queries(*spans):
-        rows = [{"userid": 2, "starttime": at(f"2024-01-01 {start}"), "endtime": at(f"2024-01-01 {end}")} for start, end in spans]
+        rows = [
+            {"userid": 2, "starttime": at(f"2024-01-01 {start}"), "endtime": at(f"2024-01-01 {end}")}
+            for start, end in spans
+        ]
         return frame(spark, "query_log", rows)
 
     runtimes = HourlyRuntimes(spark, str(tmp_path))
@@ -66,5 +69,6 @@ def test_a_repair_writes_only_the_ticks_it_touches_and_only_once(spark, tmp_path
 
     _, repair = runtimes.table.versions.batches()
     assert runtimes.table.versions.scan([repair]).count() == 2
-    figures = {row["tick"].hour: (row["lasthour_avgqueryexecutiontime_sec"], row["outcome"]) for row in records(runtimes.read())}
+    hours = records(runtimes.read())
+    figures = {row["tick"].hour: (row["lasthour_avgqueryexecutiontime_sec"], row["outcome"]) for row in hours}
     assert figures == {1: (60, "kept"), 2: (120, "updated"), 3: (120, "inserted")}

@@ -18,8 +18,8 @@ def verdict(row: dict) -> str:
 
 
 def test_delimited_text_round_trips_every_value(spark, tmp_path):
-    columns = {"n": "bigint", "text": "string", "x": "double", "t": "timestamp_ntz", "flag": "boolean", "line": "string"}
-    pieces = ["\\", "\\", "n", "N", "t", "134", "\n", "\r", "\t", "\0", "\b", "\f", "\v", " ", '"', "'", "𝒳", chr(0x2028)]
+    columns = dict(n="bigint", text="string", x="double", t="timestamp_ntz", flag="boolean", line="string")
+    pieces = [*"\\\\nNt", "134", *"\n\r\t\0\b\f\v \"'𝒳", chr(0x2028)]
     rng = random.Random(3)
     rows = [
         {

@@ -5,7 +5,8 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from loadledger.learning import forecast, routing, workload_classes
+from loadledger.learning import backtests, workload_classes
+from loadledger.learning.routing import RuntimeEstimate, SpillRisk
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, at, records, run_sql, write_tables
 
@@ -14,7 +15,7 @@ LATER_QUERIES = """SELECT DISTINCT query_id, {} FROM query_log
 
 
 def test_spill_risk_scores_every_later_query(spark, data_dir):
-    scored = routing.spill_risk(spark, data_dir)
+    scored = backtests.spill_risk(spark, data_dir)
     spilled = """query_id IN (
         SELECT query_id FROM step_log WHERE is_diskbased = 't' AND left(step_label, 4) IN ('hash', 'sort', 'aggr')
     ) AS spilled"""
@@ -23,36 +24,47 @@ def test_spill_risk_scores_every_later_query(spark, data_dir):
 
 
 def test_spill_risk_ranks_spills_first(spark, sample_dir):
-    scored = routing.spill_risk(spark, sample_dir).toPandas()
+    predictions = backtests.spill_risk(spark, sample_dir)
+    scored = predictions.toPandas()
     spills, others = scored.spilled.sum(), (~scored.spilled).sum()
     rank_sum = scored.spill_probability.rank()[scored.spilled].sum()
-    assert (rank_sum - spills * (spills + 1) / 2) / (spills * others) >= 0.9
+    area = (rank_sum - spills * (spills + 1) / 2) / (spills * others)
+    assert area >= 0.9
+    assert SpillRisk.quality(predictions) == {"area_under_roc": pytest.approx(area, abs=1e-3)}
+
+
+def test_a_saved_model_loads_only_as_its_own_kind(spark, tmp_path):
+    model, path = SpillRisk(-1.5, {"peak_cost": 0.1}), str(tmp_path / "model.json")
+    model.save(spark, path)
+    assert SpillRisk.load(spark, path) == model
+    with pytest.raises(ValueError, match="SpillRisk"):
+        RuntimeEstimate.load(spark, path)
 
 
 def test_runtime_estimate_scores_every_later_query(spark, data_dir):
-    scored = routing.runtime_estimate(spark, data_dir)
+    scored = backtests.runtime_estimate(spark, data_dir)
     actual = "if(endtime > starttime, (epoch_us(endtime) - epoch_us(starttime)) / 1e6, NULL) AS actual_sec"
     assert_same_rows(scored.drop("predicted_sec"), run_sql(LATER_QUERIES.format(actual), data_dir))
     assert all(0 < row["predicted_sec"] < np.inf for row in records(scored))
 
 
 def test_runtime_estimate_beats_the_best_constant(spark, sample_dir):
-    scored = routing.runtime_estimate(spark, sample_dir).toPandas().dropna()
+    scored = backtests.runtime_estimate(spark, sample_dir).toPandas().dropna()
     error = np.sqrt(np.mean(np.log(scored.predicted_sec / scored.actual_sec) ** 2))
     assert error <= 0.75 * np.log(scored.actual_sec).std()
 
 
 def test_predictions_ignore_what_happened_after_the_cutoff(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
-    later = {row["query_id"] for row in tables["query_log"] if row["starttime"] >= routing.DEFAULT_CUTOFF}
+    later = {row["query_id"] for row in tables["query_log"] if row["starttime"] >= at("2024-01-23")}
     tables["step_log"] = [row for row in tables["step_log"] if row["query_id"] not in later]
     tables["query_log"] = [row | {"endtime": None} if row["query_id"] in later else row for row in tables["query_log"]]
     tables["queue_log"] = [row for row in tables["queue_log"] if row["queue_start_time"] < at("2024-01-22")]
     blind_dir = write_tables(tmp_path, tables)
     for model, outcome in (
-        (routing.spill_risk, "spilled"),
-        (routing.runtime_estimate, "actual_sec"),
-        (forecast.queue_load, "actual_queries"),
+        (backtests.spill_risk, "spilled"),
+        (backtests.runtime_estimate, "actual_sec"),
+        (backtests.queue_load, "actual_queries"),
     ):
         assert_same_rows(model(spark, blind_dir).drop(outcome), model(spark, awkward_dir).drop(outcome))
 
@@ -69,9 +81,9 @@ def test_models_cope_with_next_to_no_training_data(spark, tmp_path, training_que
         "step_log": [{"query_id": 1, "kind": "other", "is_diskbased": "t", "step_label": "sort"}],
     }
     data_dir = write_tables(tmp_path, tables)
-    assert 0 <= routing.spill_risk(spark, data_dir).first().spill_probability <= 1
-    assert 1 <= routing.runtime_estimate(spark, data_dir).first().predicted_sec <= 3
-    assert workload_classes.cluster_statements(spark, data_dir).where("cluster_id BETWEEN 0 AND 5").count() == len(starts)
+    assert 0 <= backtests.spill_risk(spark, data_dir).first().spill_probability <= 1
+    assert 1 <= backtests.runtime_estimate(spark, data_dir).first().predicted_sec <= 3
+    assert backtests.statement_classes(spark, data_dir).where("cluster_id BETWEEN 0 AND 5").count() == len(starts)
 
 
 def test_forecast_covers_every_hour_of_every_known_queue(spark, data_dir):
@@ -83,7 +95,7 @@ def test_forecast_covers_every_hour_of_every_known_queue(spark, data_dir):
             SELECT DISTINCT service_class FROM queue_log
             WHERE service_class IS NOT NULL AND queue_start_time >= '2024-01-01' AND queue_start_time < '2024-01-22'
         ) known, range(TIMESTAMP '2024-01-22', TIMESTAMP '2024-01-29', INTERVAL 1 HOUR) hours(hour_start)"""
-    result = forecast.queue_load(spark, data_dir)
+    result = backtests.queue_load(spark, data_dir)
     assert_same_rows(result.drop("forecast_queries"), run_sql(sql, data_dir))
     assert all(0 <= row["forecast_queries"] < np.inf for row in records(result))
 
@@ -91,7 +103,7 @@ def test_forecast_covers_every_hour_of_every_known_queue(spark, data_dir):
 def test_forecast_beats_each_queues_mean_load(spark, large_dir):
     sql = """SELECT service_class, count(DISTINCT (query_id, date_trunc('hour', queue_start_time))) / 504 AS mean_load
         FROM queue_log WHERE queue_start_time < '2024-01-22' GROUP BY ALL"""
-    rows = forecast.queue_load(spark, large_dir).toPandas().merge(run_sql(sql, large_dir).to_pandas())
+    rows = backtests.queue_load(spark, large_dir).toPandas().merge(run_sql(sql, large_dir).to_pandas())
     errors = {name: ((rows[name] - rows.actual_queries) ** 2).sum() for name in ("forecast_queries", "mean_load")}
     assert errors["forecast_queries"] <= 0.4 * errors["mean_load"]
 
@@ -108,11 +120,11 @@ def test_statement_profiles_match_sql(spark, data_dir):
             avg(ifnull(scanned, 0)) AS avg_scanned_rows, avg(ifnull(sent, 0)) AS avg_packets
         FROM (SELECT DISTINCT * FROM query_log) LEFT JOIN work USING (query_id)
         WHERE querytxt IS NOT NULL AND endtime >= starttime GROUP BY ALL"""
-    assert_same_rows(workload_classes.cluster_statements(spark, data_dir).drop("cluster_id"), run_sql(sql, data_dir))
+    assert_same_rows(backtests.statement_classes(spark, data_dir).drop("cluster_id"), run_sql(sql, data_dir))
 
 
 def test_workload_classes_explain_most_of_the_variance(spark, sample_dir):
-    rows = workload_classes.cluster_statements(spark, sample_dir).toPandas()
+    rows = backtests.statement_classes(spark, sample_dir).toPandas()
     points = np.log1p(rows[list(workload_classes.MEASURES)])
     points = (points - points.mean()) / points.std(ddof=0)
     within = (points - points.groupby(rows.cluster_id).transform("mean")) ** 2

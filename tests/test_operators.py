@@ -49,7 +49,8 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, monkeypatch):
 
 def test_medians_are_exact_within_and_across_blocks(spark):
     rng = random.Random(1)
-    groups = {size: [rng.randrange(-5, 9) * rng.choice([1, 10**6, 10**10]) for _ in range(size)] for size in range(1, 60)}
+    scales = [1, 10**6, 10**10]
+    groups = {size: [rng.randrange(-5, 9) * rng.choice(scales) for _ in range(size)] for size in range(1, 60)}
     rows = numbers(spark, "key value", [(key, value) for key, values in groups.items() for value in values])
     expected = [{"key": key, "size": key, "median": float(statistics.median(values))} for key, values in groups.items()]
     assert_same_rows(exact_medians(rows, ["key"], "value"), expected)
@@ -67,7 +68,11 @@ def test_overlaps_equal_those_of_all_pairs(spark, unit):
     spans = {(rng.randrange(3), rng.randrange(25), *interval()): rng.choice([1, 3]) for _ in range(400)}
     expected = []
     for key, start, end in probes:
-        hits = [(owner, min(end, e) - max(start, s), n) for (k, owner, s, e), n in spans.items() if k == key and s < end and e > start]
+        hits = [
+            (owner, min(end, span_end) - max(start, span_start), n)
+            for (span_key, owner, span_start, span_end), n in spans.items()
+            if span_key == key and span_start < end and span_end > start
+        ]
         expected.append(
             {
                 "key": key,
@@ -106,7 +111,11 @@ def route_edges(spark, links, targets):
 def test_routes_equal_breadth_first_search(spark, monkeypatch, every_target):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
     rng = random.Random(4)
-    links = [(node, rng.choice([7, rng.randrange(150), rng.randrange(150)])) for node in range(150) for _ in range(rng.choice([1, 1, 2]))]
+    links = [
+        (node, rng.choice([7, rng.randrange(150), rng.randrange(150)]))
+        for node in range(150)
+        for _ in range(rng.choice([1, 1, 2]))
+    ]
     targets = [3, 30, 31, 90]
     onward = defaultdict(set)
     for src, dst in links:

@@ -3,20 +3,12 @@
 import pytest
 
 from loadledger import plain_sql
-from loadledger.plans import repair
-from loadledger.reports import REPORTS
-from loadledger.repository import archive
+from tests.named_reports import report_named
 from tests.support import assert_matches_sql
 
 SQL = plain_sql.statements()
 
 
-def report_named(name: str):
-    if name == "repository_late_repair":
-        return repair.late_repair
-    return REPORTS.get(name) or getattr(archive, name.removeprefix("repository_"))
-
-
 @pytest.mark.parametrize("name", SQL)
 def test_report_matches_sql(spark, data_dir, name):
     assert_matches_sql(report_named(name)(spark, data_dir), SQL[name], data_dir)

@@ -1,17 +1,27 @@
+import shutil
+
 import pytest
 
 from loadledger.repository import archive, dashboards
 from loadledger.repository.schema import METRIC_COLUMNS, PER_QUEUE_COLUMNS, REPOSITORY_COLUMNS
 from loadledger.repository.store import MetricRepository
 from loadledger.sources.delimited import write_delimited
+from loadledger.sources.tables import BatchTable
 from tests.expected_rows import fits
-from tests.support import assert_same_rows, at, frame, records
+from tests.support import assert_same_rows, at, frame, records, values
 
 NOON = at("2024-01-05 12:00")
 
 
-def stamped(row_id, **values) -> dict:
-    return {"id": row_id, "guid": "g", "ts": NOON, **values}
+def stamped(row_id, **filled) -> dict:
+    return {"id": row_id, "guid": "g", "ts": NOON, **filled}
+
+
+def vacuums_at_noon(spark, *tables: str) -> tuple:
+    """The arguments that store one result set."""
+    rows = [{"tick": NOON, "vacuum_table": table} for table in tables]
+    result = frame(spark, {"tick": "timestamp_ntz", "vacuum_table": "string"}, rows)
+    return {"vacuum_events": result}, frame(spark, {"tick": "timestamp_ntz"}, [{"tick": NOON}])
 
 
 def test_a_new_repository_is_empty_and_an_absent_one_is_an_error(spark, tmp_path):
@@ -88,3 +98,43 @@ def test_a_time_range_keeps_long_text_and_both_edges_right(spark, awkward_dir):
 def test_metric_views_share_out_the_archive(spark, sample_dir):
     rows = archive.read_archive(spark, sample_dir)
     assert sum(dashboards.metric_view(rows, metric).count() for metric in METRIC_COLUMNS) == rows.count()
+
+
+def test_compaction_changes_nothing_that_readers_see(spark, tmp_path):
+    old_columns = {name: kind for name, kind in REPOSITORY_COLUMNS.items() if name not in PER_QUEUE_COLUMNS}
+    opened_early = MetricRepository.create(spark, str(tmp_path), old_columns)
+    opened_early.load(frame(spark, old_columns, [stamped(1, lasthour_wlm_queuetime=2.5), stamped(None)]))
+    repository = MetricRepository(spark, str(tmp_path))
+    repository.upgrade()
+    repository.load(frame(spark, "metric_archive", [stamped(2, wlm_queue_id=7)]))
+    repository.append(*vacuums_at_noon(spark, "a", "b"))
+    greatest_id = max(row["id"] for row in records(repository.read()))
+    repository.replace(*vacuums_at_noon(spark, "x" * 101))
+    readers = (repository.read, repository.rejects, repository.result_sets)
+    before = [records(read()) for read in readers]
+
+    for redundant in opened_early.compact():
+        shutil.rmtree(redundant)
+
+    for read, rows in zip(readers, before):
+        assert_same_rows(read(), rows)
+    assert repository.stored_metrics(NOON) == {"vacuum_events"}
+    assert repository.compact() == []
+    repository.replace(*vacuums_at_noon(spark, "c"))
+    assert values(repository.read().where(f"id > {greatest_id}").select("vacuum_table")) == [("c",)]
+    assert values(repository.rejects().select("reason")) == [("no_stamp",)]
+
+
+def test_a_write_that_another_overtook_is_left_out(spark, tmp_path, monkeypatch):
+    repository = MetricRepository.create(spark, str(tmp_path))
+    write = BatchTable.write
+
+    def write_and_be_overtaken(table, rows, batch):
+        write(table, rows, batch)
+        if table.path.endswith("rows") and batch.number == 1:
+            MetricRepository(spark, str(tmp_path)).append(*vacuums_at_noon(spark, "faster"))
+
+    monkeypatch.setattr(BatchTable, "write", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="another job"):
+        repository.append(*vacuums_at_noon(spark, "slower"))
+    assert values(repository.read().select("vacuum_table")) == [("faster",)]

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
-from loadledger.analysis import sketches
+from loadledger.analysis import reports, sketches
 from loadledger.sources.logs import ParquetLogs
 from tests.support import assert_same_rows, records, run_sql
 
@@ -15,7 +15,7 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, data_dir
         data_dir,
     )
     groups = {(row["run_date"], row["service_class"]): row["durations"] for row in records(exact)}
-    for row in records(sketches.queue_percentiles(spark, data_dir)):
+    for row in records(reports.approx_queue_percentiles(spark, data_dir)):
         durations = groups.pop((row["run_date"], row["service_class"]))
         assert row["log_rows"] == len(durations)
         assert row["p50_sec"] <= row["p95_sec"] <= row["p99_sec"]
@@ -36,7 +36,7 @@ def test_weekly_readers_are_close_to_the_exact_counts(spark, large_dir, awkward_
         GROUP BY ALL"""
     for data_dir in (large_dir, awkward_dir, empty_dir):
         exact = {(row["tbl"], row["run_date"]): row for row in records(run_sql(sql, data_dir))}
-        for row in records(sketches.weekly_table_readers(spark, data_dir)):
+        for row in records(reports.approx_weekly_table_readers(spark, data_dir)):
             truth = exact.pop((row["tbl"], row["run_date"]))
             for name in ("approx_queries", "approx_users"):
                 assert abs(row[name] - truth[name]) <= max(0.05 * truth[name], 2)
@@ -48,7 +48,7 @@ def test_reader_sketches_merge_overlapping_additions(spark, awkward_dir, tmp_pat
     stored = sketches.ReaderSketches(spark, str(tmp_path))
     stored.add(steps.where("query_id < 50"))
     stored.add(steps.where("query_id > 20"))
-    assert_same_rows(stored.rolling(), sketches.weekly_table_readers(spark, awkward_dir))
+    assert_same_rows(stored.rolling(), reports.approx_weekly_table_readers(spark, awkward_dir))
 
 
 def test_frequent_statements_are_exactly_those_above_the_share(spark, large_dir, awkward_dir, empty_dir):
@@ -57,7 +57,7 @@ def test_frequent_statements_are_exactly_those_above_the_share(spark, large_dir,
         FROM query_log WHERE userid <> 1 AND querytxt IS NOT NULL
         GROUP BY 1 QUALIFY approx_runs * 200 >= total_runs"""
     for data_dir in (large_dir, awkward_dir, empty_dir):
-        assert_same_rows(sketches.frequent_statements(spark, data_dir), run_sql(sql, data_dir))
+        assert_same_rows(reports.approx_frequent_statements(spark, data_dir), run_sql(sql, data_dir))
 
 
 def test_a_borderline_statement_is_found_among_many_rare_ones(spark, tmp_path):
@@ -65,4 +65,4 @@ def test_a_borderline_statement_is_found_among_many_rare_ones(spark, tmp_path):
     log = spark.range(0, 400_000, numPartitions=16).selectExpr("2L AS userid", f"{text} AS querytxt")
     log.write.parquet(str(tmp_path / "query_log.parquet"))
     expected = [{"statement_text": "just enough", "approx_runs": 2_000, "total_runs": 400_000}]
-    assert records(sketches.frequent_statements(spark, str(tmp_path))) == expected
+    assert records(reports.approx_frequent_statements(spark, str(tmp_path))) == expected

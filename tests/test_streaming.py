@@ -80,11 +80,13 @@ def distinct(rows: list[dict]) -> list[dict]:
 
 
 def query(query_id: int, start: str, seconds: int = 1) -> dict:
-    return {"query_id": query_id, "userid": 2, "starttime": at(start), "endtime": at(start) + timedelta(seconds=seconds)}
+    end = at(start) + timedelta(seconds=seconds)
+    return {"query_id": query_id, "userid": 2, "starttime": at(start), "endtime": end}
 
 
 def stay(query_id: int, start: str) -> dict:
-    return {"query_id": query_id, "userid": 2, "service_class": 5, "queue_start_time": at(start), "total_queue_time": 10**6}
+    a_seconds_wait = {"userid": 2, "service_class": 5, "total_queue_time": 10**6}
+    return a_seconds_wait | {"query_id": query_id, "queue_start_time": at(start)}
 
 
 BATCH_FORMS = {
@@ -159,9 +161,13 @@ def test_a_spill_between_two_stays_at_the_limit_counts_once(spark, inbox):
 
 
 def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox):
-    waits = [row for row in distinct(TABLES["queue_log"]) if row["service_class"] and (row["total_queue_time"] or 0) >= 10**6]
+    waits = sorted(
+        (row["service_class"], row["queue_start_time"], row["total_queue_time"])
+        for row in distinct(TABLES["queue_log"])
+        if row["service_class"] and (row["total_queue_time"] or 0) >= 10**6
+    )
     episodes = []
-    for queue, start, micros in sorted((row["service_class"], row["queue_start_time"], row["total_queue_time"]) for row in waits):
+    for queue, start, micros in waits:
         last = episodes[-1] if episodes else {}
         if last.get("service_class") != queue or start - last["last_start"] > timedelta(minutes=10):
             last = {"service_class": queue, "first_start": start, "waits": 0, "total_wait_sec": 0, "max_wait_sec": 0}
@@ -190,7 +196,8 @@ def test_statement_totals_count_each_query_once(spark, inbox):
             runs[tuple(text and text.strip(" ") for text in (row["db_name"], row["querytxt"]))].append(row)
     expected = []
     for (db_name, text), rows in runs.items():
-        spans = [row["endtime"].replace(microsecond=0) - row["starttime"].replace(microsecond=0) for row in rows if row["endtime"]]
+        ended = [row for row in rows if row["endtime"]]
+        spans = [row["endtime"].replace(microsecond=0) - row["starttime"].replace(microsecond=0) for row in ended]
         seconds = [int(span.total_seconds()) for span in spans]
         expected.append(
             {
@@ -212,7 +219,8 @@ def test_statement_totals_count_each_query_once(spark, inbox):
 def test_the_repository_feed_stores_each_hourly_result_once(spark, inbox, awkward_dir, tmp_path):
     repository = MetricRepository.create(spark, str(tmp_path / "repository"))
     inbox.feed_everything(lambda: RepositoryFeed(spark, inbox.job_path, repository))
-    assert_repository_rows(repository.read(), history_rows("queue_wait", awkward_dir) + history_rows("runtime_by_queue", awkward_dir))
+    expected = history_rows("queue_wait", awkward_dir) + history_rows("runtime_by_queue", awkward_dir)
+    assert_repository_rows(repository.read(), expected)
     assert len(list(tmp_path.glob("repository/rows/batch=*"))) == 3
 
 
@@ -226,7 +234,8 @@ def test_an_hour_is_published_once_both_logs_have_passed_the_allowance(spark, in
 
     ahead = [query(1, "2024-01-01 00:10", 5), query(2, "2024-01-01 09:00")]
     assert published_after(query_log=ahead, queue_log=[stay(1, "2024-01-01 01:59:59")]) == {}
-    assert published_after(query_log=[query(3, "2024-01-01 00:20", 7)], queue_log=[stay(3, "2024-01-01 02:00")]) == {1: 7}
+    just_in_time = [query(3, "2024-01-01 00:20", 7)]
+    assert published_after(query_log=just_in_time, queue_log=[stay(3, "2024-01-01 02:00")]) == {1: 7}
     assert published_after(query_log=[query(4, "2024-01-01 00:30", 9), query(5, "2024-01-01 01:00")]) == {1: 7}
 
     assert [row["query_id"] for row in records(job.late_rows("query_log"))] == [4]
