@@ -127,6 +127,6 @@ def build_parser() -> ArgumentParser:
     forecast.add_argument("--weeks", type=int, default=3, help="how many weeks to learn from")
 
     stream = command("stream", commands.stream, _exports, _streaming, _output)
-    stream.add_argument("name", choices=menu.STATEFUL_STREAMS | menu.STATELESS_STREAMS)
+    stream.add_argument("name", choices=menu.STREAMS)
     command("feed", commands.feed, _exports, _repository_folder, _streaming)
     return parser

@@ -130,10 +130,10 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that arrive in the logs' folders."""
-    if args.name in menu.STATEFUL_STREAMS:
-        job = menu.STATEFUL_STREAMS[args.name](spark, args.path, args.retention)
-    else:
-        job = menu.STATELESS_STREAMS[args.name](spark, args.path)
+    if args.retention and args.name not in menu.STREAMS_WITH_RETENTION:
+        raise SystemExit(f"{args.name} takes no --retention")
+    options = {"retention": args.retention} if args.retention else {}
+    job = menu.STREAMS[args.name](spark, args.path, **options)
     _run_stream(job, args)
     _emit(job.read(), args)
 

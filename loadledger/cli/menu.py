@@ -5,7 +5,7 @@ from loadledger.learning import backtests, routing
 from loadledger.metrics import history
 from loadledger.plans import relational_export, schedule
 from loadledger.repository import dashboards
-from loadledger.streaming import congestion, cutoff, hourly, spills, statements
+from loadledger.streaming import congestion, cutoff, hourly, notes, spills, statements
 
 # Functions of a folder of Parquet exports.
 REPORTS = {
@@ -54,8 +54,8 @@ DASHBOARDS = {
 
 MODELS = {"spill_risk": routing.SpillRisk, "runtime_estimate": routing.RuntimeEstimate}
 
-# Streams that hold state in Spark, which a retention can bound.
-STATEFUL_STREAMS = {
+# Streams whose state a retention can bound.
+STREAMS_WITH_RETENTION = {
     "query_runtime": hourly.QueryRuntime,
     "queue_wait_by_queue": hourly.QueueWaitByQueue,
     "queue_load": hourly.QueueLoad,
@@ -65,5 +65,8 @@ STATEFUL_STREAMS = {
     "statement_totals": statements.StatementTotals,
 }
 
-# Streams that keep what they must remember in tables.
-STATELESS_STREAMS = {"disk_spill_by_queue": spills.DiskSpillByQueue, "hourly_publisher": cutoff.HourlyPublisher}
+STREAMS = STREAMS_WITH_RETENTION | {
+    "disk_spill_by_queue": spills.DiskSpillByQueue,
+    "missing_statistics": notes.MissingStatistics,
+    "hourly_publisher": cutoff.HourlyPublisher,
+}

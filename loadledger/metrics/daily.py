@@ -45,8 +45,10 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
         terms.alert_kind().alias("alerted_event"),
         terms.caption("solution", 60).alias("solution"),
     ).agg(F.count("*").alias("alerts"))
+    steps = ticks.any_time(step_log, raised)
     segments = (
-        alerts.join(_step_tallies(ticks.any_time(step_log, raised)), terms.SEGMENT_ON_SLICE, "left")
+        alerts.join(_scan_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
+        .join(_network_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
         .fillna("NA", ["alerted_table"])
         .fillna(1, ["scan_steps", "dist_steps", "bcast_steps"])
         .fillna(0, ["scan_rows", "dist_rows", "bcast_rows", "dist_counted", "bcast_counted"])
@@ -61,13 +63,17 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
     )
 
 
-def _step_tallies(step_log: DataFrame) -> DataFrame:
-    """Per segment and scanned table: each kind's `steps`, how many of them `counted` rows, and those `rows`."""
-    scans = (
+def _scan_tallies(step_log: DataFrame) -> DataFrame:
+    """The number of scan steps, and their rows, per segment and table."""
+    return (
         step_log.where(terms.SCAN)
         .groupBy(*terms.SEGMENT_ON_SLICE, F.trim("perm_table_name").alias("alerted_table"))
         .agg(F.count("*").alias("scan_steps"), F.sum("row_count").alias("scan_rows"))
     )
+
+
+def _network_tallies(step_log: DataFrame) -> DataFrame:
+    """Per segment and kind of network step: the steps, how many of them counted their rows, and those rows."""
     tallies = [
         F.expr(tally)
         for kind in ("dist", "bcast")
@@ -77,29 +83,21 @@ def _step_tallies(step_log: DataFrame) -> DataFrame:
             f"sum(if(kind = '{kind}', row_count, 0)) AS {kind}_rows",
         )
     ]
-    network = step_log.where(terms.NETWORK_STEP).groupBy(*terms.SEGMENT_ON_SLICE).agg(*tallies)
-    return scans.join(network, terms.SEGMENT_ON_SLICE, "full")
+    return step_log.where(terms.NETWORK_STEP).groupBy(*terms.SEGMENT_ON_SLICE).agg(*tallies)
 
 
 def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: DataFrame, ticks: Ticks) -> DataFrame:
     """The week's scan filters per table, with the seconds spent in them: leads for sort keys."""
-    table_scans = ticks.last_week(
-        step_log.where(f"{terms.SCAN} AND NOT startswith(perm_table_name, 'Internal Worktable')"),
-        "starttime",
-        open_start=True,
-    )
+    steps = ticks.last_week(step_log, "starttime", open_start=True)
     scans = (
-        table_scans.withColumn("seconds", clock.boundaries_crossed("starttime", "endtime", "SECOND"))
+        steps.where(f"{terms.SCAN} AND NOT startswith(perm_table_name, 'Internal Worktable')")
+        .withColumn("seconds", clock.boundaries_crossed("starttime", "endtime", "SECOND"))
         .groupBy(*_PLAN_STEP, *ticks.reach, F.trim("perm_table_name").alias("filters_table_name"))
         .agg(F.expr("sum(if(seconds < 0, 0, seconds)) AS seconds"))
     )
-    links = (
-        ticks.any_time(plan_step_log, table_scans)
-        .groupBy(*_PLAN_STEP, "nodeid")
-        .agg(F.count("*").alias("link_copies"))
-    )
+    links = ticks.any_time(plan_step_log, steps).groupBy(*_PLAN_STEP, "nodeid").agg(F.count("*").alias("link_copies"))
     filters = (
-        ticks.any_time(explain_log.where(terms.FILTER_NODE), table_scans)
+        ticks.any_time(explain_log.where(terms.FILTER_NODE), steps)
         .groupBy(*_PLAN_NODE, terms.caption("info", 100).alias("filters_filter"))
         .agg(F.count("*").alias("filter_copies"))
     )
@@ -120,20 +118,20 @@ def longest_running(query_log: DataFrame, alert_log: DataFrame, ticks: Ticks, to
     A query that raised several kinds of alert counts under each. Over several ticks, `position_no`
     gives a row's rank within its tick.
     """
-    statement = ["longest_database_name", "query_label", "text_digest", "longest_query_text", "longest_aborted"]
+    statement = {
+        "longest_database_name": F.trim("db_name"),
+        "query_label": F.col("query_label"),
+        "text_digest": terms.digest("trim(querytxt)"),
+        "longest_query_text": terms.caption("querytxt", 80),
+        "longest_aborted": F.col("aborted"),
+    }
+    # Rows with the same query id are copies. Grouping by the id alone leaves them ready for the join.
+    alike = (F.first(name).alias(name) for name in (*statement, "starttime", "seconds", *ticks.reach))
     runs = (
         ticks.last_week(query_log.where(terms.NOT_BY_WAREHOUSE), "starttime")
-        .withColumns(
-            {
-                "longest_database_name": F.trim("db_name"),
-                "text_digest": terms.digest("trim(querytxt)"),
-                "longest_query_text": terms.caption("querytxt", 80),
-                "longest_aborted": F.col("aborted"),
-                "seconds": clock.boundaries_crossed("starttime", "endtime", "SECOND"),
-            }
-        )
-        .groupBy("query_id", "starttime", "seconds", *statement, *ticks.reach)
-        .agg(F.count("*").alias("copies"))
+        .withColumns(statement | {"seconds": clock.boundaries_crossed("starttime", "endtime", "SECOND")})
+        .groupBy("query_id")
+        .agg(F.count("*").alias("copies"), *alike)
     )
     alerts = ticks.last_week(alert_log, "event_time").select("query_id", terms.alert_kind().alias("kind"), *ticks.reach)
     totals = (

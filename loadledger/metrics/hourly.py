@@ -85,11 +85,11 @@ def disk_spill(step_log: DataFrame, ticks: Ticks) -> DataFrame:
 
 def disk_spill_by_queue(step_log: DataFrame, queue_log: DataFrame, ticks: Ticks) -> DataFrame:
     """How many user queries spilled to disk, counted in every queue that the query ever entered."""
-    spills = ticks.last_hour(user_spills(step_log), "starttime").select(*ticks.keys, "query_id")
-    stays = ticks.any_time(queue_log, spills).selectExpr("query_id", "service_class AS wlm_queue_id")
+    steps = ticks.last_hour(step_log, "starttime")
+    spilled = user_spills(steps).select(*ticks.keys, "query_id").distinct()
+    stays = ticks.any_time(queue_log, steps).selectExpr("query_id", "service_class AS wlm_queue_id")
     return (
-        spills.distinct()
-        .join(stays.distinct(), "query_id")
+        spilled.join(stays.distinct(), "query_id")
         .groupBy(*ticks.keys, "wlm_queue_id")
         .agg(F.count("*").alias("lashour_wlm_queries_spilled_to_disk_count"))
     )

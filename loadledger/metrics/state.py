@@ -38,13 +38,15 @@ def vacuum_in_process(live_state: DataFrame, vacuum_log: DataFrame) -> DataFrame
     return its_locks.selectExpr("int(count(*) > 0) AS current_is_vacuum_in_process")
 
 
-def missing_statistics(explain_log: DataFrame) -> DataFrame:
-    """The distinct plan notes about missing statistics, without the warehouse's own health checks.
+def statistics_notes(explain_log: DataFrame) -> DataFrame:
+    """The plan notes about missing statistics, without the warehouse's own health checks."""
+    return explain_log.where("contains(plannode, 'missing statistics') AND plannode NOT LIKE '%auto_health_check_%'")
+
 
-    Notes are told apart by their whole text, so two of them may show the same caption.
-    """
-    notes = explain_log.where("contains(plannode, 'missing statistics') AND plannode NOT LIKE '%auto_health_check_%'")
-    return notes.select("plannode").distinct().select(terms.caption("plannode", 100).alias("missingstats_plan_node"))
+def missing_statistics(explain_log: DataFrame) -> DataFrame:
+    """The distinct notes. They are told apart by their whole text, so two of them may show the same caption."""
+    notes = statistics_notes(explain_log).select("plannode").distinct()
+    return notes.select(terms.caption("plannode", 100).alias("missingstats_plan_node"))
 
 
 def table_skew(table_info: DataFrame, block_list: DataFrame, cluster_config: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def _sweep(probes: DataFrame, spans: DataFrame, extents: DataFrame, key: str) ->
         both_ends = intervals.selectExpr("*", "stack(2, start, true, end, false) AS (at, opens)")
         return both_ends.selectExpr(key, "at", *columns)
 
-    tallies = ["spans_opened", "spans_closed", "owners_opened", "owners_closed"]
+    tallies = ["spans_opened", "spans_closed", "owners_opened", "owners_closed", "probed"]
     events = [
         ends_of(spans, "if(opens, copies, 0) AS spans_opened", "if(opens, 0, copies) AS spans_closed"),
         ends_of(extents, "int(opens) AS owners_opened", "int(NOT opens) AS owners_closed"),
@@ -69,7 +69,7 @@ def _sweep(probes: DataFrame, spans: DataFrame, extents: DataFrame, key: str) ->
     instants = (
         stack(events)
         .groupBy(key, "at")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in [*tallies, "probed"]))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies))
         .withColumn("moments", F.expr("CAST(at AS decimal(18)) * (spans_opened - spans_closed)"))
     )
     totals = with_sums_before(instants, [key], "at", [*tallies, "moments"]).where("probed > 0")

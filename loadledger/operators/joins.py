@@ -18,8 +18,7 @@ def within_key_range(rows: DataFrame, partners: DataFrame, key: str) -> DataFram
     Query and transaction ids grow with time. Where a job joins one hour or week of a log to another
     log "at any time", this lets Parquet statistics skip the rest of that other log.
     """
-    bounds = partners.agg(F.struct(F.min(key).alias("low"), F.max(key).alias("high")).alias("bounds"))
-    low, high = (bounds.select(f"bounds.{end}").scalar() for end in ("low", "high"))
+    low, high = (partners.agg(end(key)).scalar() for end in (F.min, F.max))
     return rows.where(F.col(key).between(low, high))
 
 

@@ -19,8 +19,10 @@ def preceding(keys: Sequence[str], *order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _in_blocks(points: DataFrame, position: str) -> DataFrame:
-    return points.withColumn("block", F.shiftright(position, _BLOCK_BITS))
+def _in_blocks(points: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    # A later join implies this condition for only one of the two readers; stated here, they share a shuffle.
+    not_null = " AND ".join(f"{name} IS NOT NULL" for name in (*keys, position, "block"))
+    return points.withColumn("block", F.shiftright(position, _BLOCK_BITS)).where(not_null)
 
 
 def _accumulate(
@@ -32,7 +34,7 @@ def _accumulate(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Add `<column>_before`, by combining the aggregate of earlier blocks with that of the block so far."""
-    points = _in_blocks(points, position)
+    points = _in_blocks(points, keys, position)
     block_keys = [*keys, "block"]
     earlier_blocks, earlier_in_block = preceding(keys, "block"), preceding(block_keys, position)
     carried = (
@@ -65,7 +67,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Block counts show which one or two blocks hold the middle, and only those are put in order.
     """
     block_keys = [*keys, "block"]
-    counts = _in_blocks(rows.groupBy(*keys, value).agg(F.count("*").alias("n")), value)
+    counts = _in_blocks(rows.groupBy(*keys, value).agg(F.count("*").alias("n")), keys, value)
     holds_a_middle_rank = "below <= size div 2 AND below + n > (size - 1) div 2"
     middle_blocks = (
         counts.groupBy(*block_keys)

@@ -44,15 +44,16 @@ def result_sets(rows: DataFrame) -> DataFrame:
 
 def daily_inventory(rows: DataFrame) -> DataFrame:
     """How much is stored per date, down to filled cells and code points: a check on a migration."""
-    cells = " + ".join(f"int({name} IS NOT NULL)" for name in REPOSITORY_COLUMNS)
-    text = " + ".join(f"coalesce(length({name}), 0)" for name in of_type(REPOSITORY_COLUMNS, "string"))
-    return rows.groupBy(F.expr("date(ts) AS run_date")).agg(
+    cells = F.array(*(F.isnotnull(name) for name in REPOSITORY_COLUMNS))
+    text = F.concat_ws("", *of_type(REPOSITORY_COLUMNS, "string"))
+    sizes = rows.withColumns({"cells": F.size(F.filter(cells, lambda filled: filled)), "text": F.length(text)})
+    return sizes.groupBy(F.expr("date(ts) AS run_date")).agg(
         F.count("*").alias("stored_rows"),
         F.count_distinct("guid").alias("result_sets"),
         F.min("id").alias("min_id"),
         F.max("id").alias("max_id"),
-        F.expr(f"sum({cells}) AS filled_cells"),
-        F.expr(f"sum({text}) AS text_length"),
+        F.sum("cells").alias("filled_cells"),
+        F.sum("text").alias("text_length"),
     )
 
 

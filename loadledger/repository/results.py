@@ -1,6 +1,6 @@
 """Turning metric results into repository rows: cleaning, stamping, widening and checking them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -84,9 +84,12 @@ def text_columns(results: Mapping[str, DataFrame], columns: Mapping[str, str]) -
     return [name for name in of_type(columns, "string") if name in filled]
 
 
-def too_long(texts: Iterable[str]) -> Column:
+def too_long(texts: Sequence[str]) -> Column:
     """Whether any of the texts exceeds the repository's limit."""
-    return _any(f"length({name}) > {TEXT_LIMIT}" for name in texts)
+    if not texts:
+        return F.lit(False)
+    # One condition per column would make the generated code for a wide row too long for the JVM to compile.
+    return F.expr(f"exists(array({', '.join(texts)}), text -> length(text) > {TEXT_LIMIT}) IS TRUE")
 
 
 def out_of_range(integer_columns: Iterable[str]) -> Column:

@@ -3,6 +3,9 @@ r"""Delimited text files in the style of a database's `COPY` command.
 One record per line, tabs between fields, `\N` for null, and backslash escapes for control characters.
 Unlike quoted CSV this keeps null, empty text and every kind of line break apart, and Spark can split
 a large file between tasks.
+
+Escapes are handled for all fields of a line in one array function. Spelled out for each column of a wide
+table, they would give Spark's generated code methods too long for the JVM to compile.
 """
 
 from collections.abc import Mapping
@@ -13,16 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 MALFORMED_LINE = "malformed_line"
 
 _NULL = r"r'\N'"
+_BACKSLASH = "chr(92)"
+_TAB = "chr(9)"
 
 # Escape letters and the control characters they stand for.
 _ESCAPES = {"b": 8, "t": 9, "n": 10, "v": 11, "f": 12, "r": 13}
 
 
 def _escaped(text: str) -> str:
-    text = rf"replace({text}, chr(92), r'\\')"
+    escaped = rf"replace({text}, {_BACKSLASH}, r'\\')"
     for letter, code in _ESCAPES.items():
-        text = rf"replace({text}, chr({code}), r'\{letter}')"
-    return text
+        escaped = rf"replace({escaped}, chr({code}), r'\{letter}')"
+    return f"if({text} IS NULL, {_NULL}, {escaped})"
 
 
 def _unescaped(field: str) -> str:
@@ -30,32 +35,32 @@ def _unescaped(field: str) -> str:
     text = rf"replace({field}, r'\\', r'\134')"
     for letter, code in _ESCAPES.items():
         text = rf"replace({text}, r'\{letter}', chr({code}))"
-    return rf"if(contains({field}, chr(92)), replace({text}, r'\134', chr(92)), {field})"
+    text = rf"replace({text}, r'\134', {_BACKSLASH})"
+    return f"CASE WHEN {field} = {_NULL} THEN NULL WHEN contains({field}, {_BACKSLASH}) THEN {text} ELSE {field} END"
 
 
 def write_delimited(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder of text files."""
-    texts = [_escaped(f"`{name}`") if kind == "string" else f"string(`{name}`)" for name, kind in rows.dtypes]
-    fields = ", ".join(f"coalesce({text}, {_NULL})" for text in texts)
-    rows.selectExpr(f"concat_ws(chr(9), {fields}) AS value").write.text(path)
+    texts = ", ".join(f"string(`{name}`)" for name in rows.columns)
+    fields = f"transform(array({texts}), text -> {_escaped('text')})"
+    rows.selectExpr(f"array_join({fields}, {_TAB}) AS value").write.text(path)
 
 
 def read_delimited(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """Read text files as the declared columns, followed by `MALFORMED_LINE`."""
-    texts = (
+    texts = f"transform(split(value, {_TAB}), field -> {_unescaped('field')})"
+    values = (f"try_cast(get(texts, {at}) AS {kind}) AS `{name}`" for at, (name, kind) in enumerate(columns.items()))
+    records = (
         spark.read.text(path)
-        .selectExpr("value AS line", "split(value, chr(9)) AS fields")
+        .selectExpr("value", f"{texts} AS texts")
         .selectExpr(
-            "line",
-            "size(fields) AS field_count",
-            *(f"nullif(get(fields, {index}), {_NULL}) AS text_{index}" for index in range(len(columns))),
+            *values,
+            "value AS _line",
+            "size(texts) AS _fields",
+            "size(filter(texts, text -> text IS NULL)) AS _null_fields",
         )
     )
-    values, faults = [], [f"field_count <> {len(columns)}"]
-    for index, (name, kind) in enumerate(columns.items()):
-        if kind == "string":
-            values.append(f"{_unescaped(f'text_{index}')} AS `{name}`")
-        else:
-            values.append(f"try_cast(text_{index} AS {kind}) AS `{name}`")
-            faults.append(f"text_{index} IS NOT NULL AND try_cast(text_{index} AS {kind}) IS NULL")
-    return texts.selectExpr(*values, f"if({' OR '.join(faults)}, line, NULL) AS {MALFORMED_LINE}")
+    # A field that cannot be read as its type shows as one null too many.
+    nulls = " + ".join(f"int(`{name}` IS NULL)" for name in columns)
+    sound = f"_fields = {len(columns)} AND _null_fields = {nulls}"
+    return records.selectExpr(*(f"`{name}`" for name in columns), f"if({sound}, NULL, _line) AS {MALFORMED_LINE}")

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +23,18 @@ def _checkpoint_root(spark: SparkSession) -> str:
 class ScratchFolder:
     """A new, uniquely named folder for one job.
 
-    Used in a `with` block it is removed at the end. Otherwise it stays, because a lazy result may
-    still read from it.
+    Used in a `with` block it is removed at the end. Otherwise it stays until the application ends,
+    because a lazy result may still read from it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
         self.path = f"{_checkpoint_root(spark)}/loadledger-{purpose}-{uuid4().hex}"
+        self._system, self._location = files.resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
-    def __enter__(self) -> "ScratchFolder":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
@@ -43,8 +47,8 @@ class ScratchFolder:
 
     def remove(self) -> None:
         """Delete this folder and what was written to it."""
-        system, location = files.resolve(self.spark, self.path)
-        system.delete(location, True)
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

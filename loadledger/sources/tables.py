@@ -21,6 +21,9 @@ from loadledger.sources.schemas import ddl
 # The label of a batch that restates the whole table, so that readers need none of the earlier ones.
 WHOLE_TABLE = "whole-table"
 
+# Spark merges a date's parts again where they are small, and splits them further where they are large.
+_PARTS_PER_DATE = 8
+
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: list[dict]) -> DataFrame:
     """A few rows of bookkeeping as a DataFrame that needs no Python worker."""
@@ -75,7 +78,12 @@ class BatchTable:
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that each date gets few, evenly sized files; a heavy date is split."""
-        return rows.hint("rebalance", self.date_column) if self.date_column else rows
+        if not self.date_column:
+            return rows
+        # A recomputed average may differ in its last bit, and must not send its row to another task.
+        stable = ", ".join(f"`{name}`" for name, kind in self.columns.items() if kind != "double")
+        salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({stable}), {_PARTS_PER_DATE})"))
+        return salted.hint("rebalance", self.date_column, "salt").drop("salt")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Write rows, partitioned as they come, as the given batch."""

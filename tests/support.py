@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import Future
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -8,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.operators.combine import JobPool
 from loadledger.repository.schema import REPOSITORY_COLUMNS
 from loadledger.sources.schemas import SOURCE_COLUMNS, ddl
 
@@ -88,9 +92,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} != {expected.schema.names}"
     assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
     assert_same_rows(actual, expected)
@@ -114,3 +119,14 @@ def settings(spark: SparkSession, changes: dict[str, str]):
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def side_by_side(spark: SparkSession, request: pytest.FixtureRequest, compute: Callable) -> dict[str, Future]:
+    """`compute(name)` for each `name` that the requesting module's selected tests have as a parameter.
+
+    A job on a few rows spends its time in planning, on one core, so running several at once is much faster.
+    """
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if "name" in test.callspec.params)
+    with JobPool(spark) as pool:
+        return {name: pool.submit(compute, name) for name in names}

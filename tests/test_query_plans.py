@@ -4,31 +4,55 @@ import re
 
 import pytest
 
-from loadledger import plain_sql
 from loadledger.metrics import history, snapshots
+from loadledger.operators import joins
 from loadledger.repository import archive
+from tests.awkward import awkward_tables
+from tests.expected_rows import SQL
 from tests.named_reports import report_named
-from tests.support import physical_plan, settings
+from tests.support import assert_matches_sql, physical_plan, settings, write_tables
 
 
-@pytest.fixture(autouse=True)
-def no_table_is_small(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+@pytest.fixture(scope="module", autouse=True)
+def as_if_large(spark):
+    """No table is small enough to broadcast, and a handful of rows makes a key hot."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        patch.setattr(joins, "ROWS_PER_TASK", 3)
         yield
 
 
+@pytest.fixture(scope="module")
+def other_awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
+
+
+@pytest.fixture(scope="module")
+def plans_and_rows(spark, other_awkward_dir, request):
+    def run(name: str):
+        result = report_named(name)(spark, other_awkward_dir)
+        return physical_plan(result), result.toArrow()
+
+    return side_by_side(spark, request, run)
+
+
 def scans_of(table: str, plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
-@pytest.mark.parametrize("name", plain_sql.statements())
-def test_no_plan_pairs_all_rows_orders_them_in_one_task_or_leaves_the_jvm(spark, empty_dir, name):
-    plan = physical_plan(report_named(name)(spark, empty_dir))
+@pytest.mark.parametrize("name", SQL)
+def test_no_plan_pairs_all_rows_orders_them_in_one_task_or_leaves_the_jvm(plans_and_rows, name):
+    plan, _ = plans_and_rows[name].result()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
     assert not re.search(r"(Window|Sort) \[.*\n.*Exchange SinglePartition", plan)
     assert plan.count("BroadcastExchange") <= plan.count("TakeOrderedAndProject(limit=")
 
 
+@pytest.mark.parametrize("name", SQL)
+def test_the_plans_for_large_logs_give_the_same_rows(plans_and_rows, other_awkward_dir, name):
+    _, rows = plans_and_rows[name].result()
+    assert_matches_sql(rows, SQL[name], other_awkward_dir)
+
+
 def test_a_metric_reads_only_its_columns_and_pushes_its_conditions(spark, sample_dir):
     (scan,) = scans_of("step_log", physical_plan(snapshots.disk_spill(spark, sample_dir)))
     columns = re.findall(r"(\w+):", scan.partition("ReadSchema: struct<")[2])

@@ -2,13 +2,21 @@
 
 import pytest
 
-from loadledger import plain_sql
+from tests.expected_rows import SQL
 from tests.named_reports import report_named
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
-SQL = plain_sql.statements()
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    return side_by_side(spark, request, lambda name: report_named(name)(spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_report_matches_sql(spark, data_dir, name):
-    assert_matches_sql(report_named(name)(spark, data_dir), SQL[name], data_dir)
+def test_report_matches_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), SQL[name], data_dir)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadledger.functions.clock import HOUR
-from loadledger.metrics import history
+from loadledger.metrics import history, snapshots
 from loadledger.repository.store import MetricRepository
 from loadledger.session import LARGE_STATE_SETTINGS
 from loadledger.sources.logs import ArrivingLogs
@@ -17,6 +17,7 @@ from loadledger.sources.schemas import LOG_COLUMNS
 from loadledger.streaming import hourly
 from loadledger.streaming.congestion import QueueCongestion
 from loadledger.streaming.cutoff import HourlyPublisher
+from loadledger.streaming.notes import MissingStatistics
 from loadledger.streaming.repository_feed import RepositoryFeed
 from loadledger.streaming.spills import DiskSpillByQueue
 from loadledger.streaming.statements import StatementTotals
@@ -66,6 +67,13 @@ class Inbox:
             job.catch_up(self.logs)
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(spark):
+    """Each state partition writes files for every batch, which dwarfs the work on a few rows."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture
 def inbox(spark, tmp_path, awkward_dir) -> Inbox:
     return Inbox(spark, tmp_path, awkward_dir)
@@ -112,6 +120,11 @@ def test_an_hourly_stream_ends_as_its_batch_history(spark, inbox, awkward_dir, j
     assert_same_rows(job.read(), BATCH_FORMS[job_class](spark, awkward_dir))
 
 
+def test_streamed_notes_equal_those_of_the_whole_plan_log(spark, inbox, awkward_dir):
+    job = inbox.feed_everything(lambda: MissingStatistics(spark, inbox.job_path))
+    assert_same_rows(job.read(), snapshots.missing_statistics(spark, awkward_dir))
+
+
 def test_retention_frees_state_and_ignores_rows_beyond_it(spark, inbox):
     job = hourly.QueueLoad(spark, inbox.job_path, retention="1 day")
     inbox.deliver(queue_log=[stay(1, "2024-01-01 00:10"), stay(2, "2024-01-09 00:10")])
