@@ -10,7 +10,7 @@ from loadledger.repository import archive
 from tests.awkward import awkward_tables
 from tests.expected_rows import SQL
 from tests.named_reports import report_named
-from tests.support import assert_matches_sql, physical_plan, settings, write_tables
+from tests.support import assert_matches_sql, physical_plan, settings, side_by_side, write_tables
 
 
 @pytest.fixture(scope="module", autouse=True)
