@@ -23,7 +23,7 @@ def scans_below_loops(explain_log: DataFrame) -> DataFrame:
         F.expr("max(parentid) AS last_parent"),
     )
     loops = rows.where("contains(plannode, 'Nested Loop')").select("query_id", "nodeid")
-    scans = _climb(lookup_join(nodes, loops.select("query_id").distinct(), ["query_id"], "semi"))
+    scans = _climb(lookup_join(nodes, loops.select("query_id").distinct(), ["query_id"], "semi", origin=rows))
     in_trees = scans.where(f"NOT {_TANGLED} AND loops_above > 0").select(
         "query_id", "nodeid", "loop_nodeid", "levels_up", "loops_above"
     )

@@ -7,7 +7,7 @@ from datetime import datetime
 from loadledger.cli import commands, menu
 from loadledger.functions import clock
 from loadledger.metrics import catalog
-from loadledger.settings import DAILY_HOUR
+from loadledger.settings import COLLECTOR_PID, DAILY_HOUR
 
 _EXPORTS_HELP = "folder that holds <table>.parquet for each source table"
 _FILED_HELP = "folder of the logs that are filed by date"
@@ -52,7 +52,7 @@ def _daily_hour(parser: ArgumentParser) -> None:
 
 
 def _own_pid(parser: ArgumentParser) -> None:
-    parser.add_argument("--own-pid", type=int, help="the session that exported the state; its locks do not count")
+    parser.add_argument("--own-pid", type=int, default=COLLECTOR_PID, help="exporting session; its locks do not count")
 
 
 def _time_range(parser: ArgumentParser) -> None:

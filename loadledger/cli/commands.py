@@ -37,7 +37,7 @@ def collect(spark: SparkSession, args: Namespace) -> int:
     stop = threading.Event()
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: stop.set())
     try:
-        outcomes = collector.collect(logs, repository, args.tick, args.daily_hour, args.own_pid, stop.is_set)
+        outcomes = collector.collect(logs, repository, args.tick, args.daily_hour, _own_pid(args), stop.is_set)
     finally:
         signal.signal(signal.SIGTERM, previous_handler)
     for name, outcome in outcomes.items():
@@ -92,7 +92,7 @@ def file_logs(spark: SparkSession, args: Namespace) -> None:
 
 def metric(spark: SparkSession, args: Namespace) -> None:
     """Compute one metric as of a tick, without storing it."""
-    _emit(catalog.BY_NAME[args.name].evaluate(_logs(spark, args), OneTick(args.tick), args.own_pid), args)
+    _emit(catalog.BY_NAME[args.name].evaluate(_logs(spark, args), OneTick(args.tick), _own_pid(args)), args)
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
@@ -155,6 +155,11 @@ def _logs(spark: SparkSession, args: Namespace) -> LogSource:
     return ParquetLogs(spark, args.logs, filed_locations(args.filed) if args.filed else None)
 
 
+def _own_pid(args: Namespace) -> int | None:
+    """A running warehouse leaves out the collector's locks itself."""
+    return None if args.warehouse else args.own_pid
+
+
 def _repository(spark: SparkSession, args: Namespace, create: bool = False) -> Repository:
     if args.database:
         repository = DatabaseRepository(_connect(spark, args.database), args.table, args.time_column)

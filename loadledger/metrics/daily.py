@@ -13,6 +13,8 @@ from loadledger.operators.ticks import Ticks
 
 TOP_STATEMENTS = 50
 
+PERFORMANCE_ALERTS_COLUMNS = ("alerted_table", "alerted_rows", "alerted_event", "solution", "alerted_sample_query")
+
 LONGEST_RUNNING_COLUMNS = (
     "longest_database_name",
     "longest_query_count",
@@ -55,12 +57,13 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
     )
     without_broadcast = "dist_rows * scan_steps + (dist_steps - dist_counted) * scan_rows"
     per_alert = f"bcast_rows * dist_steps * scan_steps + (bcast_steps - bcast_counted) * ({without_broadcast})"
-    return (
-        ticks.spread(segments.withColumn("affected_rows", F.expr(f"alerts * ({per_alert})")))
-        .groupBy(*ticks.keys, "alerted_table", "alerted_event", "solution")
-        .agg(F.sum("affected_rows").alias("alerted_rows"), F.max("query_id").alias("alerted_sample_query"))
-        .select(*ticks.keys, "alerted_table", "alerted_rows", "alerted_event", "solution", "alerted_sample_query")
+    affected = segments.withColumns(
+        {"alerted_rows": F.expr(f"alerts * ({per_alert})"), "alerted_sample_query": F.col("query_id")}
+    )
+    totals = ticks.week_totals(
+        affected, ["alerted_table", "alerted_event", "solution"], {"alerted_rows": F.sum, "alerted_sample_query": F.max}
     )
+    return totals.select(*ticks.keys, *PERFORMANCE_ALERTS_COLUMNS)
 
 
 def _scan_tallies(step_log: DataFrame) -> DataFrame:
@@ -101,15 +104,15 @@ def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: Dat
         .groupBy(*_PLAN_NODE, terms.caption("info", 100).alias("filters_filter"))
         .agg(F.count("*").alias("filter_copies"))
     )
-    return (
-        ticks.spread(filters.join(links, _PLAN_NODE).join(scans, _PLAN_STEP))
-        .groupBy(*ticks.keys, "filters_table_name", "filters_filter")
-        .agg(
-            F.expr("sum(seconds * link_copies * filter_copies) AS filters_secs"),
-            F.count_distinct("query_id").alias("filters_num"),
-            F.max("query_id").alias("filters_query"),
-        )
+    filtered_scans = (
+        filters.join(links, _PLAN_NODE)
+        .join(scans, _PLAN_STEP)
+        .withColumn("filters_secs", F.expr("seconds * link_copies * filter_copies"))
+        .withColumn("filters_query", F.col("query_id"))
     )
+    group = ["filters_table_name", "filters_filter"]
+    totals = ticks.week_totals_with_queries(filtered_scans, group, {"filters_secs": F.sum, "filters_query": F.max})
+    return totals.selectExpr(*ticks.keys, *group, "filters_secs", "queries AS filters_num", "filters_query")
 
 
 def longest_running(query_log: DataFrame, alert_log: DataFrame, ticks: Ticks, top: int = TOP_STATEMENTS) -> DataFrame:
@@ -133,21 +136,29 @@ def longest_running(query_log: DataFrame, alert_log: DataFrame, ticks: Ticks, to
         .groupBy("query_id")
         .agg(F.count("*").alias("copies"), *alike)
     )
-    alerts = ticks.last_week(alert_log, "event_time").select("query_id", terms.alert_kind().alias("kind"), *ticks.reach)
-    totals = (
-        ticks.spread(runs)
-        .join(ticks.spread(alerts).distinct(), [*ticks.keys, "query_id"], "left")
-        .groupBy(*ticks.keys, *statement, terms.alert_short_name("kind").alias("longest_event"))
-        .agg(
-            F.expr("sum(copies) AS longest_query_count"),
-            F.expr("double(min(seconds)) AS longest_min_execution_time"),
-            F.expr("double(max(seconds)) AS longest_max_execution_time"),
-            F.expr("sum(seconds * copies) / sum(nvl2(seconds, copies, NULL)) AS longest_average_execution_time"),
-            F.expr("double(sum(seconds * copies)) AS longest_total_execution_time"),
-            F.expr("max(query_id) AS longest_max_query_id"),
-            F.expr("max(starttime) AS longest_last_run_date"),
-        )
+    alerts = ticks.last_week(alert_log, "event_time").withColumn("kind", terms.alert_kind())
+    # Each figure: what one query contributes, and how contributions combine.
+    figures = {
+        "longest_query_count": ("copies", F.sum),
+        "timed_runs": ("nvl2(seconds, copies, NULL)", F.sum),
+        "longest_min_execution_time": ("double(seconds)", F.min),
+        "longest_max_execution_time": ("double(seconds)", F.max),
+        "longest_total_execution_time": ("double(seconds * copies)", F.sum),
+        "longest_max_query_id": ("query_id", F.max),
+        "longest_last_run_date": ("starttime", F.max),
+    }
+    contributions = (
+        ticks.with_week_marks(runs, alerts, "kind")
+        .withColumn("longest_event", terms.alert_short_name("kind"))
+        .withColumns({name: F.expr(value) for name, (value, _) in figures.items()})
     )
+    totals = ticks.week_totals(
+        contributions, [*statement, "longest_event"], {name: merge for name, (_, merge) in figures.items()}
+    ).withColumn("longest_average_execution_time", F.expr("longest_total_execution_time / timed_runs"))
+    return _top_statements(totals, ticks, top)
+
+
+def _top_statements(totals: DataFrame, ticks: Ticks, top: int) -> DataFrame:
     order = [F.desc("longest_total_execution_time"), F.desc("longest_max_query_id"), F.asc_nulls_last("longest_event")]
     if not ticks.keys:
         return totals.select(*LONGEST_RUNNING_COLUMNS).orderBy(*order).limit(top)

@@ -23,20 +23,27 @@ def within_key_range(rows: DataFrame, partners: DataFrame, key: str) -> DataFram
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", row_count: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_count: int | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, in which some keys may be very frequent, to a `lookup` with few rows per key.
 
     Each hot key is split over as many tasks as its size calls for, and only its lookup rows are
     repeated. Spark's adaptive skew handling does not apply when the lookup was just aggregated on
     the join key, which is the usual case here. Rows are spread by content, so collapse exact copies
-    first. A caller that knows `row_count` saves the search for hot keys on small inputs.
+    first. A caller that knows `row_count` saves the search for hot keys on small inputs. Where `rows`
+    is costly to compute, the search can run on the `origin` that it was aggregated from.
     """
     keys = list(keys)
     if row_count is not None and row_count <= ROWS_PER_TASK:
         return rows.join(lookup, keys, how)
     hot_keys = F.broadcast(
-        rows.groupBy(*keys)
+        (rows if origin is None else origin)
+        .groupBy(*keys)
         .agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS salts"))
         .where("salts > 1")
         .orderBy(F.desc("salts"), *keys)

@@ -4,18 +4,23 @@ A tick is the moment of a collector run. A metric says how far it looks back; a
 from which ticks. One definition of the metric thus serves a single run, the whole history and a stream.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.functions.clock import DAY, HOUR, MICROSECOND, WEEK
 from loadledger.operators.joins import within_key_range
+from loadledger.operators.reach import REACH, last_tick_of_earlier_rows, spread, with_marks, with_reach
 from loadledger.settings import DAILY_HOUR
 from loadledger.sources.schemas import LOG_DATE
 
+# Columns with the aggregate for each. It must be one that can be applied in stages, such as sum or max.
+Merges = Mapping[str, Callable[[str], Column]]
+
 
 def between(
     rows: DataFrame, column: str, start: datetime | None, end: datetime | None, date_column: str = LOG_DATE
@@ -41,6 +46,10 @@ def _week_start(tick: datetime) -> datetime:
     return clock.midnight(clock.wall_time(tick)) - WEEK
 
 
+def _merged(merges: Merges) -> list[Column]:
+    return [merge(name).alias(name) for name, merge in merges.items()]
+
+
 @dataclass(frozen=True)
 class OneTick:
     """A single run. Look-backs are plain filters and results carry no tick."""
@@ -67,9 +76,17 @@ class OneTick:
         """The part of `log` that may share a `query_id` with rows `selected` by one of the look-backs."""
         return within_key_range(log, selected, "query_id")
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """With one tick there is nothing to repeat."""
-        return rows
+    def with_week_marks(self, queries: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+        """Each query once for each distinct `mark` it has, or once with null. Both come from `last_week`."""
+        return queries.join(marks.select("query_id", mark).distinct(), "query_id", "left")
+
+    def week_totals(self, rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+        """Aggregate rows that come from `last_week` by `keys`."""
+        return rows.groupBy(*keys).agg(*_merged(merges))
+
+    def week_totals_with_queries(self, rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+        """Like `week_totals`, with the number of distinct `queries` added."""
+        return rows.groupBy(*keys).agg(*_merged(merges), F.count_distinct("query_id").alias("queries"))
 
 
 @dataclass(frozen=True)
@@ -77,8 +94,7 @@ class EveryTick:
     """All runs from `first` through `last`, or as far as the log reaches. Results are keyed by `tick`.
 
     A row lies in the last hour or day of exactly one tick, but in the last week of up to eight.
-    `last_week` only notes which, in the `reach` columns, so that a metric can join and pre-aggregate
-    before `spread` repeats the rows per tick.
+    `last_week` only notes which, in the `reach` columns. A metric carries them along until `week_totals`.
     """
 
     first: datetime | None = None
@@ -86,7 +102,7 @@ class EveryTick:
     daily_hour: int = DAILY_HOUR
 
     keys = ("tick",)
-    reach = ("first_tick", "further_days")
+    reach = REACH
 
     def last_hour(self, rows: DataFrame, column: str) -> DataFrame:
         """Each row with the hourly `tick` that covers its `column`."""
@@ -99,23 +115,44 @@ class EveryTick:
         return self._in_range(rows.withColumn("tick", clock.daily_tick(column, self.daily_hour)))
 
     def last_week(self, rows: DataFrame, column: str, open_start: bool = False) -> DataFrame:
-        """Each row with the `first_tick` whose week holds it, and on how many `further_days` that is so."""
+        """Each row with the reach of the daily ticks whose week holds its `column`."""
         latest_start = f"date({column} - INTERVAL 1 MICROSECOND)" if open_start else f"date({column})"
-        return (
-            between(rows, column, self.first and _week_start(self.first), self.last)
-            .withColumn("first_tick", clock.daily_tick(column, self.daily_hour))
-            .withColumn("further_days", F.expr(f"datediff({latest_start}, date(first_tick)) + {WEEK.days}"))
-        )
+        rows = between(rows, column, self.first and _week_start(self.first), self.last)
+        return with_reach(rows, clock.daily_tick(column, self.daily_hour), f"date_add({latest_start}, {WEEK.days})")
 
     def any_time(self, log: DataFrame, selected: DataFrame) -> DataFrame:
         """As for `OneTick`. Over the whole history nothing could be skipped, so the search is left out."""
         return within_key_range(log, selected, "query_id") if self.first or self.last else log
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows that come from `last_week` for each `tick` they reach."""
-        repeated = rows.withColumn("day_no", F.expr("explode(sequence(0, further_days))"))
-        ticked = repeated.withColumn("tick", F.expr("first_tick + INTERVAL 1 DAY * day_no"))
-        return self._in_range(ticked.drop("day_no", *self.reach))
+    def with_week_marks(self, queries: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+        """As for `OneTick`, at each tick."""
+        return with_marks(queries, marks, "query_id", mark)
+
+    def week_totals(self, rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+        """Aggregate rows that come from `last_week` by tick and `keys`."""
+        return self._spread_totals(rows, keys, merges).groupBy("tick", *keys).agg(*_merged(merges))
+
+    def week_totals_with_queries(self, rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
+        """Like `week_totals`, with the number of distinct `queries` added.
+
+        Distinct counts do not add up over days. Where a query has rows on several, each day therefore
+        counts it only at the ticks that its earlier days do not reach.
+        """
+        query_days = (
+            rows.groupBy(*keys, "query_id", *self.reach)
+            .agg(*_merged(merges), F.lit(1).alias("queries"))
+            .withColumn("counted_through", last_tick_of_earlier_rows([*keys, "query_id"]))
+        )
+        return (
+            self._spread_totals(query_days, keys, {**merges, "queries": F.sum}, "counted_through")
+            .groupBy("tick", *keys)
+            .agg(*_merged(merges), F.expr("sum(if(tick <= counted_through, 0, queries)) AS queries"))
+        )
+
+    def _spread_totals(self, rows: DataFrame, keys: Sequence[str], merges: Merges, *kept: str) -> DataFrame:
+        # A group has only a few totals per day, so it fits one task and its repeated rows need no shuffle.
+        per_day = rows.groupBy(*keys, *self.reach, *kept).agg(*_merged(merges))
+        return self._in_range(spread(per_day.repartition(*keys)))
 
     def _in_range(self, rows: DataFrame) -> DataFrame:
         return between(rows.drop(LOG_DATE), "tick", self.first, self.last and self.last + MICROSECOND)

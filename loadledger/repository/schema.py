@@ -1,6 +1,6 @@
 """The repository's columns. A row fills the stamp and its own metric's columns; the rest stay null."""
 
-from loadledger.metrics.daily import LONGEST_RUNNING_COLUMNS
+from loadledger.metrics.daily import LONGEST_RUNNING_COLUMNS, PERFORMANCE_ALERTS_COLUMNS
 
 REPOSITORY_COLUMNS = {
     "id": "bigint",
@@ -131,7 +131,7 @@ METRIC_COLUMNS = CLUSTER_WIDE_COLUMNS | {
         "lasthour_wlm_avgqueryexecutiontime_sec",
     ),
     "queries_by_queue": ("wlm_queue_id", "lasthour_wlm_query_count"),
-    "performance_alerts": (*_starting_with("alerted_"), "solution"),
+    "performance_alerts": PERFORMANCE_ALERTS_COLUMNS,
     "scan_filters": _starting_with("filters_"),
     "longest_running": LONGEST_RUNNING_COLUMNS,
     "table_skew": _starting_with("skew_"),

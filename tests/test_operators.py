@@ -7,10 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loadledger.operators import graph, joins
-from loadledger.operators.intervals import measure_overlaps
+from loadledger.operators import graph, joins, reach
+from loadledger.operators.intervals import measure_overlaps, near_probes
 from loadledger.operators.ordered import exact_medians
-from tests.support import assert_same_rows, frame, records, settings
+from tests.support import assert_same_rows, frame, records, settings, values
 
 
 def numbers(spark, names: str, rows):
@@ -92,6 +92,35 @@ def test_overlaps_equal_those_of_all_pairs(spark, unit):
     assert_same_rows(measured.withColumn("shared", F.col("shared").cast("bigint")), expected)
 
 
+def test_the_first_cut_keeps_every_overlapping_span_and_drops_most_others(spark):
+    rng = random.Random(5)
+
+    def intervals(count: int, keys: int, lengths: list[int]) -> set[tuple]:
+        starts = (rng.randrange(2**43) for _ in range(count))
+        return {(rng.randrange(keys), start, start + rng.choice(lengths)) for start in starts}
+
+    probes = intervals(150, 2, [1, 2**30, 2**32]) | {(2, 2**41, 2**62)}
+    spans = intervals(3_000, 4, [1] * 9 + [2**31])
+    overlapping = {s for s in spans if any(s[0] == key and s[1] < end and s[2] > start for key, start, end in probes)}
+    kept = near_probes(numbers(spark, "key start end", spans), numbers(spark, "key start end", probes), "key")
+    assert overlapping <= set(values(kept))
+    assert kept.count() - len(overlapping) < len(spans) / 5
+
+
+def test_marking_by_reach_equals_a_left_join_at_each_tick(spark):
+    rng = random.Random(6)
+
+    def reaching(names: str, rows: list[tuple]):
+        days = numbers(spark, f"{names} day length", [(*row, rng.randrange(20), rng.randrange(8)) for row in rows])
+        first_tick = F.expr("TIMESTAMP_NTZ '2024-03-01 02:00:00' + INTERVAL 1 DAY * day")
+        return reach.with_reach(days, first_tick, "date_add(date(first_tick), int(length))").drop("day", "length")
+
+    rows = reaching("key", [(key,) for key in range(100)])
+    marks = reaching("key mark", [(rng.randrange(10, 110), rng.choice([None, 1, 2])) for _ in range(400)])
+    expected = reach.spread(rows).join(reach.spread(marks).distinct(), ["key", "tick"], "left")
+    assert_same_rows(reach.spread(reach.with_marks(rows, marks, "key", "mark")), expected)
+
+
 def test_components_of_long_chains_and_stars_take_few_passes(spark, passes):
     rng = random.Random(2)
     shuffled = rng.sample(range(1000, 1600), 600)
