@@ -1,6 +1,8 @@
 """What the streaming jobs share: saved progress, an output table, and how long hours stay open."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -51,6 +53,23 @@ class OpenTicks(EveryTick):
         return rows.withColumn("tick_instant", instant).withWatermark("tick_instant", self.retention)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, give a new stream one state partition per core unless the session names a number.
+
+    A stream keeps the number it first started with and writes files for each partition in every batch.
+    """
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(setting, None) or not context.master.startswith("local"):
+        yield
+        return
+    spark.conf.set(setting, context.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 class StreamJob(ABC):
     """A stream whose progress and output lie together under `path`, so that it can resume from there."""
 
@@ -81,7 +100,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.progress_path)
             .foreachBatch(lambda batch, batch_id: self.store(batch, f"micro-batch-{batch_id}"))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_partitions(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, logs: LogSource) -> None:
         """Process whatever has arrived since the last run, then stop."""

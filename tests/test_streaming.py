@@ -125,6 +125,15 @@ def test_streamed_notes_equal_those_of_the_whole_plan_log(spark, inbox, awkward_
     assert_same_rows(job.read(), snapshots.missing_statistics(spark, awkward_dir))
 
 
+def test_a_local_stream_sizes_its_state_to_the_machine_and_leaves_the_session_as_it_was(spark, inbox):
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    inbox.deliver(query_log=[query(1, "2024-01-01 00:10")])
+    stream = hourly.QueryRuntime(spark, inbox.job_path).start(inbox.logs, availableNow=True)
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_retention_frees_state_and_ignores_rows_beyond_it(spark, inbox):
     job = hourly.QueueLoad(spark, inbox.job_path, retention="1 day")
     inbox.deliver(queue_log=[stay(1, "2024-01-01 00:10"), stay(2, "2024-01-09 00:10")])
