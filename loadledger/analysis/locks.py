@@ -18,19 +18,18 @@ def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
 
     A session from which every chain ends in a cycle has no such root and is `deadlocked`.
     """
-    locks = foreign_locks(live_state, own_pid).where("relation_id IS NOT NULL")
-    claims = locks.groupBy("pid", "relation_id").agg(
-        F.expr("any(is_granted IS TRUE) AS holds"), F.expr("any(is_granted IS FALSE) AS waits")
-    )
+    claims = materialize(_claims(foreign_locks(live_state, own_pid)), "claims")
+    # No table that is joined below has more rows than this.
+    row_count = claims.count()
     holds = claims.where("holds").select("pid", "relation_id")
     holder_counts = holds.groupBy("relation_id").agg(F.count("*").alias("holders"))
+    requests = lookup_join(claims.where("waits"), holder_counts, ["relation_id"], row_count=row_count)
     # Waiting for a table that only the session itself holds is waiting for nobody.
-    waits = lookup_join(claims.where("waits"), holder_counts, ["relation_id"]).where("holders > int(holds)")
-    waits = materialize(waits, "waits")
+    waits = materialize(requests.where("holders > int(holds)"), "waits")
 
     session, relation = "struct(false AS is_table, pid AS id)", "struct(true AS is_table, relation_id AS id)"
     blocked = waits.groupBy("pid").agg(F.lit(True).alias("blocked"))
-    to_holders = lookup_join(holds, blocked, ["pid"], "left").selectExpr(
+    to_holders = lookup_join(holds, blocked, ["pid"], "left", row_count).selectExpr(
         f"{relation} AS src", f"{session} AS dst", "0 AS length", "blocked IS NULL AS to_target"
     )
     to_tables = waits.selectExpr(f"{session} AS src", f"{relation} AS dst", "1 AS length", "false AS to_target")
@@ -39,10 +38,20 @@ def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
         .where("NOT src.is_table")
         .selectExpr("src.id AS pid", "dst.id AS root_pid", "int(length) AS hops")
     )
-    return _direct_blockers(waits, holds).join(roots, "pid", "left").withColumn("deadlocked", F.expr("hops IS NULL"))
+    chains = _direct_blockers(waits, holds, row_count).join(roots, "pid", "left")
+    return chains.withColumn("deadlocked", F.expr("hops IS NULL"))
+
+
+def _claims(locks: DataFrame) -> DataFrame:
+    """Whether each session `holds` and whether it `waits` for each table; it may do both."""
+    return (
+        locks.where("relation_id IS NOT NULL")
+        .groupBy("pid", "relation_id")
+        .agg(F.expr("any(is_granted IS TRUE) AS holds"), F.expr("any(is_granted IS FALSE) AS waits"))
+    )
 
 
-def _direct_blockers(waits: DataFrame, holds: DataFrame) -> DataFrame:
+def _direct_blockers(waits: DataFrame, holds: DataFrame, row_count: int) -> DataFrame:
     """How many distinct other sessions hold a table that each session waits for.
 
     The holders of its most widely held table are simply counted. Holders of any further tables must
@@ -54,7 +63,7 @@ def _direct_blockers(waits: DataFrame, holds: DataFrame) -> DataFrame:
         F.expr("struct(bit_xor(xxhash64(1, relation_id)) AS a, bit_xor(xxhash64(2, relation_id)) AS b) AS table_set"),
     )
     further_tables = (
-        lookup_join(waits, sessions, ["pid"])
+        lookup_join(waits, sessions, ["pid"], row_count=row_count)
         .where("relation_id <> main_table")
         .select("table_set", "main_table", "relation_id")
         .distinct()
@@ -67,6 +76,6 @@ def _direct_blockers(waits: DataFrame, holds: DataFrame) -> DataFrame:
         .groupBy("table_set")
         .agg(F.count("*").alias("further"))
     )
-    return lookup_join(sessions, further_blockers, ["table_set"], "left").selectExpr(
+    return lookup_join(sessions, further_blockers, ["table_set"], "left", row_count).selectExpr(
         "pid", "main_blockers + coalesce(further, 0) AS direct_blockers"
     )

@@ -89,7 +89,7 @@ def build_parser() -> ArgumentParser:
 
     command("collect", commands.collect, _any_source, _any_repository, _tick, _daily_hour, _own_pid)
 
-    backfill = command("backfill", commands.rebuild, _any_source, _repository_folder)
+    backfill = command("backfill", commands.rebuild, _any_source, _any_repository)
     backfill.add_argument("first_tick", type=_time)
     backfill.add_argument("last_tick", type=_time)
     backfill.add_argument("--daily-hour", type=int, help="also rebuild the daily metrics, at this hour")

@@ -48,8 +48,8 @@ def collect(spark: SparkSession, args: Namespace) -> int:
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the log metrics for a range of ticks, replacing what is stored for them."""
-    repository = MetricRepository.create(spark, args.repository)
-    backfill(_logs(spark, args), repository, args.first_tick, args.last_tick, args.daily_hour)
+    logs, repository = _logs(spark, args), _repository(spark, args, create=True)
+    backfill(logs, repository, args.first_tick, args.last_tick, args.daily_hour)
 
 
 def load_dump(spark: SparkSession, args: Namespace) -> None:

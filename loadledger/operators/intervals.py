@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators.combine import stack
+from loadledger.operators.joins import distinct_matches
 from loadledger.operators.ordered import with_max_before, with_sums_before
-from loadledger.sources.scratch import materialize
 
 # `near_probes` cuts the time line into cells, of about 18 minutes when the integers are microseconds.
 # Cell numbers wrap around, after about seven weeks, which bounds the cells of even the longest probe.
@@ -19,16 +19,15 @@ _ANY_CELL = -1
 
 
 def near_probes(spans: DataFrame, probes: DataFrame, key: str) -> DataFrame:
-    """A cheap first cut: every span that overlaps a probe with its `key`, and few of the others.
+    """A cheap first cut: every distinct span that overlaps a probe with its `key`, and few of the others.
 
     A span within one cell stays if a probe touches that cell, and a longer one if its key has any probe.
     """
     first, last = f"shiftright(start, {_CELL_BITS})", f"shiftright(end, {_CELL_BITS})"
     touched = f"transform(sequence({first}, least({last}, {first} + {_CELLS - 1})), cell -> pmod(cell, {_CELLS}))"
-    cells = probes.selectExpr(key, f"explode(array_append({touched}, {_ANY_CELL}L)) AS cell").distinct()
+    cells = probes.selectExpr(key, f"explode(array_append({touched}, {_ANY_CELL}L)) AS cell")
     own_cell = F.expr(f"if({first} = {last}, pmod({first}, {_CELLS}), {_ANY_CELL})")
-    # Written out, the cells have a known size: Spark broadcasts a few, and splits a crowded cell among many.
-    return spans.withColumn("cell", own_cell).join(materialize(cells, "cells"), [key, "cell"], "semi").drop("cell")
+    return distinct_matches(spans.withColumn("cell", own_cell), cells).drop("cell")
 
 
 def measure_overlaps(probes: DataFrame, spans: DataFrame, key: str, owner: str) -> DataFrame:

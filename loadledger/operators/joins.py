@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadledger.sources.scratch import materialize
+
+# A key with more rows than this is hot.
 ROWS_PER_TASK = 2_000_000
 
+# The most rows of a few numbers each that are ever broadcast.
+BROADCAST_ROWS = 500_000
+
 # Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the
 # rows and is joined unsalted, with the same result.
 _HOT_KEYS_LISTED = 1_000
@@ -53,3 +59,15 @@ def lookup_join(
     salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")
+
+
+def distinct_matches(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct `rows` that agree with some row of `wanted` in all its columns, which hold numbers.
+
+    If `wanted` is counted to be small it is broadcast, and only the matches are shuffled. Otherwise
+    copies are collapsed first, so that hot keys can be split.
+    """
+    wanted = materialize(wanted.distinct(), "wanted")
+    if wanted.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), wanted.columns, "semi").distinct()
+    return lookup_join(rows.distinct(), wanted, wanted.columns, "semi", origin=rows)

@@ -5,7 +5,9 @@ from collections import defaultdict
 from datetime import datetime
 
 from loadledger import plain_sql
-from loadledger.repository.schema import REPOSITORY_COLUMNS
+from loadledger.functions.clock import HOUR
+from loadledger.metrics import catalog
+from loadledger.repository.schema import METRIC_COLUMNS, REPOSITORY_COLUMNS
 from loadledger.settings import DEFAULT_TICK
 from tests.support import assert_same_rows, records, run_sql
 
@@ -45,6 +47,17 @@ def history_rows(metric: str, data_dir: str) -> list[dict]:
     return [stored_form(metric, row["tick"], row) for row in records(run_sql(sql, data_dir))]
 
 
+def backfilled_rows(data_dir, first, last, metrics=(*catalog.CLUSTER_WIDE, *catalog.PER_QUEUE)) -> list[dict]:
+    """The rows of a range of ticks, with zeros for the cluster-wide metrics of idle hours."""
+    ticks = {first + HOUR * number for number in range((last - first) // HOUR + 1)}
+    rows = []
+    for metric in metrics:
+        busy = [row for row in history_rows(metric.name, data_dir) if row["ts"] in ticks]
+        idle = ticks - {row["ts"] for row in busy} if metric in catalog.CLUSTER_WIDE else ()
+        rows += busy + [stored_form(metric.name, tick, dict.fromkeys(METRIC_COLUMNS[metric.name])) for tick in idle]
+    return rows
+
+
 def assert_repository_rows(actual, expected: list[dict]) -> None:
     """The rows match in the columns that `actual` has, and their ids and guids are sound."""
     actual = records(actual)

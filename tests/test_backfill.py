@@ -5,24 +5,13 @@ from loadledger.metrics import catalog
 from loadledger.plans import trials
 from loadledger.plans.backfill import backfill
 from loadledger.plans.repair import HourlyRuntimes
-from loadledger.repository.schema import METRIC_COLUMNS
 from loadledger.repository.store import MetricRepository
 from loadledger.settings import DEFAULT_TICK
 from loadledger.sources.logs import ParquetLogs
-from tests.expected_rows import assert_repository_rows, fits, history_rows, stored_form
+from tests.expected_rows import assert_repository_rows, backfilled_rows, fits
 from tests.support import assert_same_rows, at, frame, records
 
 
-def backfilled_rows(data_dir, first, last, metrics=(*catalog.CLUSTER_WIDE, *catalog.PER_QUEUE)) -> list[dict]:
-    ticks = {first + HOUR * number for number in range((last - first) // HOUR + 1)}
-    rows = []
-    for metric in metrics:
-        busy = [row for row in history_rows(metric.name, data_dir) if row["ts"] in ticks]
-        idle = ticks - {row["ts"] for row in busy} if metric in catalog.CLUSTER_WIDE else ()
-        rows += busy + [stored_form(metric.name, tick, dict.fromkeys(METRIC_COLUMNS[metric.name])) for tick in idle]
-    return rows
-
-
 def test_overlapping_backfills_store_each_result_once(spark, sample_dir):
     expected = backfilled_rows(sample_dir, at("2024-01-01 01:00"), at("2024-01-31"))
     assert_repository_rows(trials.overlapping_backfills(spark, sample_dir), expected)

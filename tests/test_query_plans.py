@@ -18,6 +18,7 @@ def as_if_large(spark):
     """No table is small enough to broadcast, and a handful of rows makes a key hot."""
     with pytest.MonkeyPatch.context() as patch, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         patch.setattr(joins, "ROWS_PER_TASK", 3)
+        patch.setattr(joins, "BROADCAST_ROWS", 0)
         yield
 
 
