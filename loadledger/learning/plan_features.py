@@ -13,12 +13,11 @@ _ROWS = "double(greatest(est_rows, 0))"
 _BYTES = f"{_ROWS} * greatest(coalesce(est_width, {_TYPICAL_WIDTH}), 0)"
 _COST = "least(greatest(nanvl(totalcost, 0), 0), 1e30)"
 
-# The kinds of plan node that hold their input in memory, and how to recognise them.
-_BUFFERS = {
-    "hash": "contains(plannode, 'Hash') AND NOT contains(plannode, 'Hash Join')",
-    "sort": "contains(plannode, 'Sort')",
-    "aggregate": "contains(plannode, 'Aggregate')",
-}
+# The kinds of plan node that hold their input in memory, and how to recognise them. `buffer` is any of them.
+_HASH = "contains(plannode, 'Hash') AND NOT contains(plannode, 'Hash Join')"
+_SORT = "contains(plannode, 'Sort')"
+_AGGREGATE = "contains(plannode, 'Aggregate')"
+_BUFFERS = {"hash": _HASH, "sort": _SORT, "aggregate": _AGGREGATE, "buffer": f"{_HASH} OR {_SORT} OR {_AGGREGATE}"}
 
 SIZE_FEATURES = ["peak_cost", "peak_rows", "peak_bytes"]
 MEMORY_FEATURES = [name for kind in _BUFFERS for name in (f"has_{kind}", f"{kind}_bytes")]
@@ -37,7 +36,7 @@ def planned_memory(plan_step_log: DataFrame, explain_log: DataFrame) -> DataFram
     """One row per `query_id` that hashes, sorts or aggregates, with `MEMORY_FEATURES`."""
     node = ["query_id", "nodeid"]
     buffers = (
-        explain_log.where(" OR ".join(_BUFFERS.values()))
+        explain_log.where(_BUFFERS["buffer"])
         .groupBy(*node)
         .agg(*(F.expr(f"any({condition}) AS is_{kind}") for kind, condition in _BUFFERS.items()))
     )

@@ -22,7 +22,8 @@ from loadledger.learning.plan_features import MEMORY_FEATURES, SIZE_FEATURES, pl
 from loadledger.sources import files
 from loadledger.sources.logs import LogSource
 
-_REGULARISATION = 1e-3
+# Just enough to keep the weights finite when features repeat each other or separate the outcomes.
+_REGULARISATION = 1e-5
 
 # Estimates are kept between a microsecond and a year.
 _LOG_SECONDS_RANGE = (math.log(1e-6), math.log(365 * 86_400))

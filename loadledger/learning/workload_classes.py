@@ -1,11 +1,14 @@
 """Sort statements into workload classes, as a basis for designing queues."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
+from loadledger.operators.combine import JobPool
 from loadledger.sources.scratch import materialize
 
 MEASURES = ("runs", "avg_sec", "avg_scanned_rows", "avg_packets")
@@ -45,8 +48,11 @@ def statement_profiles(query_log: DataFrame, step_log: DataFrame) -> DataFrame:
     )
 
 
-def classify(profiles: DataFrame, classes: int = 6, seed: int = 1) -> DataFrame:
-    """Add each profile's `cluster_id`, by k-means on the standardised logarithms of its `MEASURES`."""
+def classify(profiles: DataFrame, classes: int = 6, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Add each profile's `cluster_id`, by k-means on the standardised logarithms of its `MEASURES`.
+
+    K-means can settle in a poor optimum, so it starts once from each seed and the tightest result wins.
+    """
     profiles = materialize(profiles, "profiles")
     scales = profiles.select(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES))
     coordinates = [
@@ -57,5 +63,7 @@ def classify(profiles: DataFrame, classes: int = 6, seed: int = 1) -> DataFrame:
     if not coordinates:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=classes, seed=seed, maxIter=15, tol=1e-2, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    starts = [KMeans(k=classes, seed=seed, maxIter=15, tol=1e-2, predictionCol="cluster_id") for seed in seeds]
+    with JobPool(profiles.sparkSession) as pool:
+        models = list(pool.map(lambda start: start.fit(points), starts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -47,7 +47,7 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
         terms.alert_kind().alias("alerted_event"),
         terms.caption("solution", 60).alias("solution"),
     ).agg(F.count("*").alias("alerts"))
-    steps = ticks.any_time(step_log, raised)
+    steps = step_log.where(ticks.query_range(raised))
     segments = (
         alerts.join(_scan_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
         .join(_network_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
@@ -92,15 +92,18 @@ def _network_tallies(step_log: DataFrame) -> DataFrame:
 def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: DataFrame, ticks: Ticks) -> DataFrame:
     """The week's scan filters per table, with the seconds spent in them: leads for sort keys."""
     steps = ticks.last_week(step_log, "starttime", open_start=True)
+    in_range = ticks.query_range(steps)
     scans = (
-        steps.where(f"{terms.SCAN} AND NOT startswith(perm_table_name, 'Internal Worktable')")
+        steps.where(in_range)
+        .where(f"{terms.SCAN} AND NOT startswith(perm_table_name, 'Internal Worktable')")
         .withColumn("seconds", clock.boundaries_crossed("starttime", "endtime", "SECOND"))
         .groupBy(*_PLAN_STEP, *ticks.reach, F.trim("perm_table_name").alias("filters_table_name"))
         .agg(F.expr("sum(if(seconds < 0, 0, seconds)) AS seconds"))
     )
-    links = ticks.any_time(plan_step_log, steps).groupBy(*_PLAN_STEP, "nodeid").agg(F.count("*").alias("link_copies"))
+    links = plan_step_log.where(in_range).groupBy(*_PLAN_STEP, "nodeid").agg(F.count("*").alias("link_copies"))
     filters = (
-        ticks.any_time(explain_log.where(terms.FILTER_NODE), steps)
+        explain_log.where(in_range)
+        .where(terms.FILTER_NODE)
         .groupBy(*_PLAN_NODE, terms.caption("info", 100).alias("filters_filter"))
         .agg(F.count("*").alias("filter_copies"))
     )

@@ -86,8 +86,9 @@ def disk_spill(step_log: DataFrame, ticks: Ticks) -> DataFrame:
 def disk_spill_by_queue(step_log: DataFrame, queue_log: DataFrame, ticks: Ticks) -> DataFrame:
     """How many user queries spilled to disk, counted in every queue that the query ever entered."""
     steps = ticks.last_hour(step_log, "starttime")
-    spilled = user_spills(steps).select(*ticks.keys, "query_id").distinct()
-    stays = ticks.any_time(queue_log, steps).selectExpr("query_id", "service_class AS wlm_queue_id")
+    in_range = ticks.query_range(steps)
+    spilled = user_spills(steps.where(in_range)).select(*ticks.keys, "query_id").distinct()
+    stays = queue_log.where(in_range).selectExpr("query_id", "service_class AS wlm_queue_id")
     return (
         spilled.join(stays.distinct(), "query_id")
         .groupBy(*ticks.keys, "wlm_queue_id")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.sources.scratch import materialize
@@ -18,14 +18,20 @@ BROADCAST_ROWS = 500_000
 _HOT_KEYS_LISTED = 1_000
 
 
-def within_key_range(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    """Drop the rows that cannot join `partners`, because their `key` lies outside the partners' range.
+def key_range(partners: DataFrame, key: str) -> Column:
+    """Whether `key` lies within the range that it has in `partners`. Other rows cannot join them.
 
-    Query and transaction ids grow with time. Where a job joins one hour or week of a log to another
-    log "at any time", this lets Parquet statistics skip the rest of that other log.
+    Query ids grow with time. Where a job joins one hour or week of a log to another log "at any time",
+    this lets Parquet statistics, or the database, skip the rest of that other log. The two bounds are
+    computed right away: as subqueries, Spark would merge them into a struct that reaches no scan.
     """
-    low, high = (partners.agg(end(key)).scalar() for end in (F.min, F.max))
-    return rows.where(F.col(key).between(low, high))
+    low, high = partners.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(F.lit(low), F.lit(high))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Count a narrow table that is cheap to read, and mark it for broadcast if it is within the bound."""
+    return F.broadcast(lookup) if lookup.count() <= BROADCAST_ROWS else lookup
 
 
 def lookup_join(

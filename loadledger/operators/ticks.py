@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.functions.clock import DAY, HOUR, MICROSECOND, WEEK
-from loadledger.operators.joins import within_key_range
+from loadledger.operators.joins import key_range
 from loadledger.operators.reach import REACH, last_tick_of_earlier_rows, spread, with_marks, with_reach
 from loadledger.settings import DAILY_HOUR
 from loadledger.sources.schemas import LOG_DATE
@@ -72,9 +72,9 @@ class OneTick:
         start = _week_start(self.tick)
         return between(rows, column, start + MICROSECOND if open_start else start, self.tick)
 
-    def any_time(self, log: DataFrame, selected: DataFrame) -> DataFrame:
-        """The part of `log` that may share a `query_id` with rows `selected` by one of the look-backs."""
-        return within_key_range(log, selected, "query_id")
+    def query_range(self, selected: DataFrame) -> Column:
+        """A condition that narrows any log to the query ids spanned by rows `selected` by a look-back."""
+        return key_range(selected, "query_id")
 
     def with_week_marks(self, queries: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
         """Each query once for each distinct `mark` it has, or once with null. Both come from `last_week`."""
@@ -120,9 +120,9 @@ class EveryTick:
         rows = between(rows, column, self.first and _week_start(self.first), self.last)
         return with_reach(rows, clock.daily_tick(column, self.daily_hour), f"date_add({latest_start}, {WEEK.days})")
 
-    def any_time(self, log: DataFrame, selected: DataFrame) -> DataFrame:
+    def query_range(self, selected: DataFrame) -> Column:
         """As for `OneTick`. Over the whole history nothing could be skipped, so the search is left out."""
-        return within_key_range(log, selected, "query_id") if self.first or self.last else log
+        return key_range(selected, "query_id") if self.first or self.last else F.lit(True)
 
     def with_week_marks(self, queries: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
         """As for `OneTick`, at each tick."""

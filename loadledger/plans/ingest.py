@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.operators.joins import within_key_range
+from loadledger.operators.joins import key_range
 from loadledger.sources.delimited import MALFORMED_LINE, read_delimited
 from loadledger.sources.schemas import LOG_COLUMNS, LOG_DATE
 from loadledger.sources.scratch import ScratchFolder
@@ -69,7 +69,7 @@ class QueryLogStore:
         sound = (
             delivered.where(~malformed)
             .dropDuplicates(["query_id"])
-            .join(within_key_range(known_ids, delivered, "query_id"), "query_id", "anti")
+            .join(known_ids.where(key_range(delivered, "query_id")), "query_id", "anti")
         )
         known_lines = quarantine.where(malformed).select(*delivered.columns)
         return sound.unionByName(delivered.where(malformed).distinct().subtract(known_lines))

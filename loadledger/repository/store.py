@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import clock
 from loadledger.operators.combine import JobPool, stack
+from loadledger.operators.joins import broadcast_if_small
 from loadledger.operators.ticks import between
 from loadledger.repository import results as result_rows
 from loadledger.repository.schema import COLUMN_DEFAULTS, REPOSITORY_COLUMNS, RESULT_SET_COLUMNS, RUN_LOG_COLUMNS
@@ -90,7 +91,6 @@ class MetricRepository:
         ids = history.select("id").union(self._rows.scan(self._result_sets.live_batches()).select("id"))
         limited = result_rows.of_type(self.columns, "string") if limit_text else []
         with ScratchFolder(self.spark, "load") as scratch:
-            # Written out, this usually empty list has a known size, so the wide rows are not shuffled to meet it.
             clashes = scratch.keep(ids.groupBy("id").agg(F.count("*").alias("uses")).where("uses > 1"))
             reason = (
                 F.when(F.col(MALFORMED_LINE).isNotNull(), "malformed")
@@ -98,7 +98,7 @@ class MetricRepository:
                 .when(F.col("uses").isNotNull(), "duplicate_id")
                 .when(result_rows.too_long(limited), "too_long")
             )
-            labelled = history.join(clashes, "id", "left").withColumns(
+            labelled = history.join(broadcast_if_small(clashes), "id", "left").withColumns(
                 {"metric": result_rows.recovered_metric(self.columns), "reason": reason}
             )
             self._commit(labelled, _LOADED)

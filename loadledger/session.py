@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Logs compress so well that their file size alone would let Spark broadcast far too much.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # One collector run generates more classes than the default of 100, so each run would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import terms
 from loadledger.metrics import hourly
 from loadledger.operators.combine import stack
+from loadledger.operators.joins import broadcast_if_small
 from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import LogSource
 from loadledger.sources.scratch import ScratchFolder
@@ -34,7 +35,7 @@ class QueueWaitByQueue(UpsertJob):
     columns = {"tick": "timestamp_ntz", "wlm_queue_id": "bigint", "lasthour_wlm_total_queuetime_by_queue": "double"}
 
     def changes(self, logs: LogSource) -> DataFrame:
-        waits = hourly.in_user_queues(logs["queue_log"].where(terms.WAITED), logs["cluster_config"])
+        waits = hourly.in_user_queues(logs["queue_log"].where(terms.WAITED), broadcast_if_small(logs["cluster_config"]))
         return hourly.wait_per_queue(self.ticks.last_hour(waits, "queue_start_time"), self.ticks)
 
 

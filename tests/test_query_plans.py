@@ -62,6 +62,15 @@ def test_a_metric_reads_only_its_columns_and_pushes_its_conditions(spark, sample
         assert condition in scan
 
 
+def test_a_key_range_lets_the_scan_skip_row_groups(spark, tmp_path):
+    spark.range(10_000, numPartitions=10).write.parquet(str(tmp_path / "log"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        narrowed = spark.read.parquet(str(tmp_path / "log")).where(joins.key_range(spark.range(4_500, 5_500), "id"))
+        assert len(narrowed.collect()) == 1_000
+    scan = narrowed._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert scan.metrics().apply("numOutputRows").value() == 2_000
+
+
 def test_a_whole_history_reads_each_log_once(spark, sample_dir):
     plan = physical_plan(history.scan_filters(spark, sample_dir))
     assert [len(scans_of(table, plan)) for table in ("explain_log", "plan_step_log", "step_log")] == [1, 1, 1]
