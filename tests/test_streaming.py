@@ -182,7 +182,8 @@ def test_a_spill_between_two_stays_at_the_limit_counts_once(spark, inbox):
     assert [row["lashour_wlm_queries_spilled_to_disk_count"] for row in records(job.read())] == [1]
 
 
-def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox):
+@pytest.mark.parametrize("retention", [None, "365 days"])
+def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox, retention):
     waits = sorted(
         (row["service_class"], row["queue_start_time"], row["total_queue_time"])
         for row in distinct(TABLES["queue_log"])
@@ -198,7 +199,7 @@ def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox):
         last["waits"] += 1
         last["total_wait_sec"] += micros / 1e6
         last["max_wait_sec"] = max(last["max_wait_sec"], micros / 1e6)
-    assert_same_rows(inbox.feed_everything(lambda: QueueCongestion(spark, inbox.job_path)).read(), episodes)
+    assert_same_rows(inbox.feed_everything(lambda: QueueCongestion(spark, inbox.job_path, retention)).read(), episodes)
 
 
 def test_a_late_wait_unites_two_episodes(spark, inbox):
@@ -211,7 +212,8 @@ def test_a_late_wait_unites_two_episodes(spark, inbox):
     assert [(row["first_start"], row["waits"]) for row in records(job.read())] == [(at("2024-01-01 23:50"), 3)]
 
 
-def test_statement_totals_count_each_query_once(spark, inbox):
+@pytest.mark.parametrize("retention", [None, "365 days"])
+def test_statement_totals_count_each_query_once(spark, inbox, retention):
     runs = defaultdict(list)
     for row in distinct(TABLES["query_log"]):
         if row["userid"] not in (None, 1):
@@ -233,7 +235,7 @@ def test_statement_totals_count_each_query_once(spark, inbox):
             }
         )
     with settings(spark, LARGE_STATE_SETTINGS):
-        job = inbox.feed_everything(lambda: StatementTotals(spark, inbox.job_path))
+        job = inbox.feed_everything(lambda: StatementTotals(spark, inbox.job_path, retention))
     assert_same_rows(job.read(), expected)
     assert job.longest_running(1).first().total_sec == max(row["total_sec"] or 0 for row in expected)
 
