@@ -119,17 +119,13 @@ class MetricRepository:
         Nothing is deleted, since a reader may still be using the old folders.
         """
         self._load_columns()
-        batches = self._result_sets.live_batches()
-        if len(batches) < 2:
-            return []
-        whole = self._next_batch(WHOLE_TABLE)
-        rows = self._current(self._rows, batches).withColumn("run_date", F.expr("date(ts)"))
-        self._write(self._rows.arrange(rows), self._current(self._rejects, batches).hint("rebalance"), whole)
-        # The greatest id may have belonged to a replaced row, and must not be handed out again.
-        entries = self._current(self._result_sets, batches).withColumn("max_id", F.lit(self._last_id(batches)))
-        self._publish(entries.hint("rebalance"), whole, batches)
+        if len(batches := self._result_sets.live_batches()) > 1:
+            self._restate(batches)
+        if len(self._runs.live_batches()) > 1:
+            self._runs.append(self._runs.read().hint("rebalance"), WHOLE_TABLE)
         tables = (self._rows, self._rejects, self._result_sets)
-        return [f"{table.path}/{batch.folder}" for table in tables for batch in batches]
+        merged = [table.folder_of(batch) for table in tables for batch in self._result_sets.redundant_batches()]
+        return merged + [self._runs.folder_of(batch) for batch in self._runs.redundant_batches()]
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with `ts` in [start, end), each with its `metric`. Only those dates' files are opened."""
@@ -234,6 +230,15 @@ class MetricRepository:
         )
         self._publish(entries, batch, earlier)
 
+    def _restate(self, batches: Sequence[Batch]) -> None:
+        """Write what `batches` add up to as one batch."""
+        whole = self._next_batch(WHOLE_TABLE)
+        rows = self._current(self._rows, batches).withColumn("run_date", F.expr("date(ts)"))
+        self._write(self._rows.arrange(rows), self._current(self._rejects, batches).hint("rebalance"), whole)
+        # The greatest id may have belonged to a replaced row, and must not be handed out again.
+        entries = self._current(self._result_sets, batches).withColumn("max_id", F.lit(self._last_id(batches)))
+        self._publish(entries.hint("rebalance"), whole, batches)
+
     def _next_batch(self, label: str) -> Batch:
         return max(self._rows.next_batch(label), self._rejects.next_batch(label))
 

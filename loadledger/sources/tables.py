@@ -44,6 +44,10 @@ class Batch(NamedTuple):
         return f"batch={self.number}/label={self.label}"
 
 
+def _first_live(batches: Sequence[Batch]) -> int:
+    return max((index for index, batch in enumerate(batches) if batch.label == WHOLE_TABLE), default=0)
+
+
 class BatchTable:
     """An append-only table, optionally split into one folder per value of `date_column`."""
 
@@ -62,8 +66,16 @@ class BatchTable:
     def live_batches(self) -> list[Batch]:
         """The complete batches that no later `WHOLE_TABLE` batch has made redundant."""
         batches = self.batches()
-        start = max((index for index, batch in enumerate(batches) if batch.label == WHOLE_TABLE), default=0)
-        return batches[start:]
+        return batches[_first_live(batches) :]
+
+    def redundant_batches(self) -> list[Batch]:
+        """The complete batches that are no longer read."""
+        batches = self.batches()
+        return batches[: _first_live(batches)]
+
+    def folder_of(self, batch: Batch) -> str:
+        """The folder that holds a batch and nothing else."""
+        return f"{self.path}/batch={batch.number}"
 
     def labelled(self, label: str) -> Batch | None:
         """The complete batch with this label, if there is one."""

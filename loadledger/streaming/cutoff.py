@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.metrics.hourly import run_millis
+from loadledger.metrics.hourly import run_millis, stay_millis
 from loadledger.operators.combine import stack
 from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import LogSource
@@ -16,7 +16,7 @@ from loadledger.streaming.job import StreamJob
 
 _EVENT_TIMES = {log: EVENT_TIMES[log] for log in ("query_log", "queue_log")}
 
-# What is kept per log and hour, and how two such summaries combine.
+# What is kept per log, hour and queue, and how two such summaries combine.
 _TOTALS = {
     "newest": ("timestamp_ntz", F.max),
     "log_rows": ("bigint", F.sum),
@@ -28,7 +28,7 @@ _TOTALS = {
 
 
 class HourlyPublisher(StreamJob):
-    """Query run times and queue wait per hour, never changed once published.
+    """Run times and queue wait per hour, for the cluster and for each queue, never changed once published.
 
     An hour is published when both logs have moved `allowance` past its end. Spark's own watermark
     would close hours the same way but discard the later rows unseen, so the job keeps the clock
@@ -41,7 +41,7 @@ class HourlyPublisher(StreamJob):
         super().__init__(spark, path)
         self.allowance = allowance
         origin = {"log": "string", "tick": "timestamp_ntz"}
-        totals = origin | {name: kind for name, (kind, _) in _TOTALS.items()}
+        totals = origin | {"wlm_queue_id": "bigint"} | {name: kind for name, (kind, _) in _TOTALS.items()}
         self._pending = BatchTable(spark, f"{path}/pending", totals)
         self._published = BatchTable(spark, f"{path}/published", totals)
         self._late = BatchTable(spark, f"{path}/late", origin | LOG_COLUMNS["query_log"] | LOG_COLUMNS["queue_log"])
@@ -63,6 +63,15 @@ class HourlyPublisher(StreamJob):
         """The published hours."""
         return _figures(self._published.read())
 
+    def read_by_queue(self) -> DataFrame:
+        """Each queue's figures in the published hours."""
+        return (
+            self._published.read()
+            .where("log = 'queue_log'")
+            .groupBy("tick", "wlm_queue_id")
+            .agg(*_run_times("queue_log", "lasthour_wlm"), F.expr("sum(waited_micros) / 1e6 AS wait_sec"))
+        )
+
     def open_hours(self) -> DataFrame:
         """Provisional figures of the hours that are not published yet."""
         latest = self._pending.scan(self._pending.batches()[-1:])
@@ -91,9 +100,12 @@ class HourlyPublisher(StreamJob):
 
 
 def _as_totals(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("millis", F.when(F.expr(terms.NOT_BY_WAREHOUSE), run_millis())).selectExpr(
+    """Each row as a summary of itself. It has its own log's columns, and nulls in the other's."""
+    millis = F.when(F.expr(terms.NOT_BY_WAREHOUSE), F.coalesce(run_millis(), stay_millis()))
+    return rows.withColumn("millis", millis).selectExpr(
         "log",
         "tick",
+        "service_class AS wlm_queue_id",
         f"coalesce({', '.join(_EVENT_TIMES.values())}) AS newest",
         "1L AS log_rows",
         "bigint(millis IS NOT NULL) AS timed_rows",
@@ -104,13 +116,22 @@ def _as_totals(rows: DataFrame) -> DataFrame:
 
 
 def _combine(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("log", "tick").agg(*(merge(name).alias(name) for name, (_, merge) in _TOTALS.items()))
+    merged = (merge(name).alias(name) for name, (_, merge) in _TOTALS.items())
+    return totals.groupBy("log", "tick", "wlm_queue_id").agg(*merged)
+
+
+def _run_times(log: str, prefix: str) -> list[Column]:
+    of_log = f"FILTER (WHERE log = '{log}')"
+    average = f"try_divide(sum(total_millis) {of_log}, sum(timed_rows) {of_log})"
+    return [
+        F.expr(f"max(max_millis) {of_log} / 1000 AS {prefix}_maxqueryexecutiontime_sec"),
+        F.expr(f"{average} / 1000 AS {prefix}_avgqueryexecutiontime_sec"),
+    ]
 
 
 def _figures(totals: DataFrame) -> DataFrame:
     return totals.groupBy("tick").agg(
         F.expr("sum(log_rows) AS log_rows"),
-        F.expr("max(max_millis) / 1000 AS lasthour_maxqueryexecutiontime_sec"),
-        F.expr("try_divide(sum(total_millis), sum(timed_rows)) / 1000 AS lasthour_avgqueryexecutiontime_sec"),
+        *_run_times("query_log", "lasthour"),
         F.expr("sum(waited_micros) / 1e6 AS lasthour_wlm_queuetime"),
     )

@@ -3,7 +3,7 @@ import shutil
 import pytest
 
 from loadledger.repository import archive, dashboards
-from loadledger.repository.schema import METRIC_COLUMNS, PER_QUEUE_COLUMNS, REPOSITORY_COLUMNS
+from loadledger.repository.schema import METRIC_COLUMNS, PER_QUEUE_COLUMNS, REPOSITORY_COLUMNS, RUN_LOG_COLUMNS
 from loadledger.repository.store import MetricRepository
 from loadledger.sources.delimited import write_delimited
 from loadledger.sources.tables import BatchTable
@@ -110,7 +110,9 @@ def test_compaction_changes_nothing_that_readers_see(spark, tmp_path):
     repository.append(*vacuums_at_noon(spark, "a", "b"))
     greatest_id = max(row["id"] for row in records(repository.read()))
     repository.replace(*vacuums_at_noon(spark, "x" * 101))
-    readers = (repository.read, repository.rejects, repository.result_sets)
+    for run_id in ("first", "second"):
+        repository.log_run(frame(spark, RUN_LOG_COLUMNS, [{"run_id": run_id}]))
+    readers = (repository.read, repository.rejects, repository.result_sets, repository.run_log)
     before = [records(read()) for read in readers]
 
     for redundant in opened_early.compact():

@@ -276,3 +276,13 @@ def test_published_late_and_open_rows_add_up_to_the_history(spark, inbox, awkwar
     everything = job.repaired().union(job.open_hours()).drop("log_rows")
     expected = history.query_runtime(spark, awkward_dir).join(history.queue_wait(spark, awkward_dir), "tick", "full")
     assert_same_rows(everything.dropna(thresh=2), expected.dropna(thresh=2))
+
+
+def test_without_late_rows_the_published_queues_equal_their_history(spark, inbox, awkward_dir):
+    job = HourlyPublisher(spark, inbox.job_path)
+    inbox.deliver(query_log=TABLES["query_log"], queue_log=TABLES["queue_log"])
+    job.catch_up(inbox.logs)
+
+    expected = records(history.runtime_by_queue(spark, awkward_dir).join(job.read(), "tick", "semi").dropna(thresh=3))
+    assert expected
+    assert_same_rows(job.read_by_queue().drop("wait_sec").dropna(thresh=3), expected)
