@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import terms
 from loadledger.metrics.hourly import run_millis
+from loadledger.operators.combine import stack
 from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import ParquetLogs
 from loadledger.sources.scratch import ScratchFolder
@@ -51,26 +52,27 @@ class HourlyRuntimes:
     def _merge(self, query_log: DataFrame, delivery: str, late: bool) -> None:
         if self.table.has(delivery):
             return
-        arrived = _totals(
+        arrived = (
             EveryTick()
             .last_hour(query_log.where(terms.NOT_BY_WAREHOUSE), "starttime")
             .withColumn("millis", run_millis())
             .selectExpr(
                 "tick",
-                "1 AS log_rows",
-                f"{late:d} AS late_rows",
-                "int(millis IS NOT NULL) AS timed_rows",
+                "1L AS log_rows",
+                f"{late:d}L AS late_rows",
+                "bigint(millis IS NOT NULL) AS timed_rows",
                 "millis AS total_millis",
                 "millis AS max_millis",
+                "true AS touched",
             )
         )
-        touched = self.table.read().join(arrived, "tick", "semi")
-        self.table.upsert(_totals(arrived.unionByName(touched)), delivery)
-
-
-def _totals(parts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("log_rows", "late_rows", "timed_rows", "total_millis"))
-    return parts.groupBy("tick").agg(*sums, F.max("max_millis").alias("max_millis"))
+        sums = (F.sum(name).alias(name) for name in ("log_rows", "late_rows", "timed_rows", "total_millis"))
+        merged = (
+            stack([arrived, self.table.read()])
+            .groupBy("tick")
+            .agg(*sums, F.max("max_millis").alias("max_millis"), F.bool_or("touched").alias("touched"))
+        )
+        self.table.upsert(merged.where("touched"), delivery)
 
 
 def late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
