@@ -12,18 +12,19 @@ from typing import ClassVar, Self
 
 from pyspark.ml import Estimator
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
 from loadledger.learning.plan_features import MEMORY_FEATURES, SIZE_FEATURES, plan_size, planned_memory
+from loadledger.learning.scaling import scales_of, standardised
 from loadledger.sources import files
 from loadledger.sources.logs import LogSource
 
-# Just enough to keep the weights finite when features repeat each other or separate the outcomes.
-_REGULARISATION = 1e-5
+# Ridge penalties keep the weights stable. The run-time features nearly repeat each other, so they need more.
+_SPILL_RIDGE = 1e-4
+_RUNTIME_RIDGE = 1e-2
 
 # Estimates are kept between a microsecond and a year.
 _LOG_SECONDS_RANGE = (math.log(1e-6), math.log(365 * 86_400))
@@ -70,9 +71,14 @@ class PlanModel(ABC):
         return cls(**saved)
 
     @classmethod
-    def _fitted(cls, estimator: Estimator, labelled: DataFrame) -> Self:
-        fitted = estimator.fit(VectorAssembler(inputCols=cls.features, outputCol="features").transform(labelled))
-        return cls(fitted.intercept, dict(zip(cls.features, fitted.coefficients.toArray().tolist())))
+    def _fitted(cls, estimator: Estimator, labelled: DataFrame) -> Self | None:
+        """The fitted weights, in terms of the unscaled features; None if no feature varies."""
+        scales = scales_of(labelled, cls.features)
+        if not scales:
+            return None
+        fitted = estimator.fit(labelled.withColumn("features", standardised(scales)))
+        weights = {scale.name: float(weight) / scale.spread for scale, weight in zip(scales, fitted.coefficients)}
+        return cls(fitted.intercept - sum(weights[scale.name] * scale.mean for scale in scales), weights)
 
     def _score(self) -> Column:
         return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
@@ -98,12 +104,13 @@ class SpillRisk(PlanModel):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         spills, others = examples.selectExpr("count_if(spilled)", "count_if(NOT spilled)").first()
+        base_rate = cls(math.log((spills + 1) / (others + 1)))
         if not (spills and others):
             # Without examples of both outcomes the plans can teach nothing.
-            return cls(math.log((spills + 1) / (others + 1)))
+            return base_rate
         # Reweighted least squares needs far fewer passes over the examples than gradient methods do.
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_REGULARISATION, tol=1e-2)
-        return cls._fitted(regression, examples.withColumn("label", F.expr("double(spilled)")))
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_SPILL_RIDGE, tol=1e-2)
+        return cls._fitted(regression, examples.withColumn("label", F.expr("double(spilled)"))) or base_rate
 
     def predict(self, examples: DataFrame) -> DataFrame:
         return examples.select("query_id", "spilled", (1 / (1 + F.exp(-self._score()))).alias("spill_probability"))
@@ -134,10 +141,11 @@ class RuntimeEstimate(PlanModel):
     @classmethod
     def fit(cls, examples: DataFrame) -> Self:
         timed = examples.where("actual_sec IS NOT NULL").withColumn("label", F.ln("actual_sec"))
-        shortest, longest = timed.agg(F.min("label"), F.max("label")).first()
+        shortest, longest, mean = timed.agg(F.min("label"), F.max("label"), F.avg("label")).first()
+        typical = cls(mean or 0.0)
         if shortest == longest:
-            return cls(shortest or 0.0)
-        return cls._fitted(GeneralizedLinearRegression(family="gaussian", regParam=_REGULARISATION), timed)
+            return typical
+        return cls._fitted(GeneralizedLinearRegression(family="gaussian", regParam=_RUNTIME_RIDGE), timed) or typical
 
     def predict(self, examples: DataFrame) -> DataFrame:
         low, high = (F.lit(bound) for bound in _LOG_SECONDS_RANGE)

@@ -3,19 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
+from loadledger.learning.scaling import scales_of, standardised
 from loadledger.operators.combine import JobPool
 from loadledger.sources.scratch import materialize
 
 MEASURES = ("runs", "avg_sec", "avg_scanned_rows", "avg_packets")
 
-# A spread this small is floating-point noise around a constant.
-_NO_SPREAD = 1e-12
-
 
 def statement_profiles(query_log: DataFrame, step_log: DataFrame) -> DataFrame:
     """How often each statement ran, and its average time, scan volume and network traffic."""
@@ -53,16 +50,12 @@ def classify(profiles: DataFrame, classes: int = 6, seeds: Sequence[int] = (1, 2
 
     K-means can settle in a poor optimum, so it starts once from each seed and the tightest result wins.
     """
-    profiles = materialize(profiles, "profiles")
-    scales = profiles.select(*(F.struct(F.avg(F.log1p(name)), F.stddev_pop(F.log1p(name))) for name in MEASURES))
-    coordinates = [
-        (F.log1p(name) - mean) / spread
-        for name, (mean, spread) in zip(MEASURES, scales.first())
-        if (spread or 0) > _NO_SPREAD
-    ]
-    if not coordinates:
-        return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
+    logarithms = {f"log_{name}": F.log1p(name) for name in MEASURES}
+    points = materialize(profiles, "profiles").withColumns(logarithms)
+    scales = scales_of(points, list(logarithms))
+    if not scales:
+        return points.drop(*logarithms).withColumn("cluster_id", F.lit(0))
+    points = points.withColumn("features", standardised(scales)).drop(*logarithms)
     starts = [KMeans(k=classes, seed=seed, maxIter=15, tol=1e-2, predictionCol="cluster_id") for seed in seeds]
     with JobPool(profiles.sparkSession) as pool:
         models = list(pool.map(lambda start: start.fit(points), starts))
