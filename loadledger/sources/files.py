@@ -37,12 +37,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, which appears under its name only once it is complete."""
+    """Create a small UTF-8 file, like `write_bytes`."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears under its name only once it is complete."""
     draft = f"{path}.{uuid4().hex}.draft"
     system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename(spark, draft, path)
