@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadledger.operators.joins import lookup_join
@@ -34,22 +34,41 @@ class Workspace(ScratchFolder):
         return Workspace(self.spark, "result").keep(rows)
 
 
-def one_row_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
+def literal_table(spark: SparkSession, names: Sequence[str], rows: Sequence[Sequence[str]]) -> DataFrame:
+    """A few rows of strings as a table that the JVM builds by itself."""
+    table = spark.range(1, numPartitions=1).select(F.explode(F.lit([list(row) for row in rows])).alias("row"))
+    return table.select(*(F.col("row")[at].alias(name) for at, name in enumerate(names)))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a temporary column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def one_row_per_id(rows: DataFrame, key: str | list[str], *content: str) -> DataFrame:
     """Make `key` an identity: rows without one go, and of rows that share one the least in `content` stays.
 
     Null content counts as greatest. Only the ids are read to check for repeats, so that the content of a
     table with unique ids is not shuffled.
     """
-    rows = rows.where(F.col(key).isNotNull())
+    rows = rows.dropna(subset=key)
     if rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").isEmpty():
         return rows
-    rank = "rank_" + max(rows.columns, key=len).encode().hex()
+    rank = unused_name(rows, "rank")
     by_content = Window.partitionBy(key).orderBy(*(F.asc_nulls_last(name) for name in content))
     return rows.withColumn(rank, F.row_number().over(by_content)).where(F.col(rank) == 1).drop(rank)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a stored `lookup` with few rows per key: broadcast if it is counted to be small, else with hot keys split."""
-    if lookup.count() <= BROADCAST_LOOKUP_ROWS:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_rows: int | None = None
+) -> DataFrame:
+    """Join a stored `lookup` with few rows per key: broadcast if it is small, and else with hot keys split.
+
+    The lookup is counted, unless the caller has done so.
+    """
+    if (lookup.count() if lookup_rows is None else lookup_rows) <= BROADCAST_LOOKUP_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return lookup_join(rows, lookup, keys, how)
