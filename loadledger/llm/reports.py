@@ -6,8 +6,9 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.llm import token_store
+from loadledger.llm import embedding_dedup, licenses, mixing, near_dedup, quality, token_store, url_filter
 from loadledger.llm.bpe import BytePairCodec
+from loadledger.llm.frames import literal_table
 from loadledger.llm.suffix_dedup import remove_repeated_passages
 from loadledger.llm.tasks import Step
 from loadledger.llm.token_files import TokenFiles
@@ -15,6 +16,17 @@ from loadledger.sources.scratch import ScratchFolder
 
 END_ID = 1
 
+# The sources, in order, weigh this much in turn, and share so many times all their words.
+MIX_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
+
+# Verdict, host and path.
+SITE_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
@@ -57,3 +69,39 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         .round_trip(_texts(spark, folder), digests)
         .selectExpr("doc_id", "n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
     )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and its distance from its peers let it stay."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    verdicts = quality.assess(read_table(spark, folder, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of texts whose five-word shingles align with a similarity of 0.8 or more."""
+    return near_dedup.find_classes(_texts(spark, folder))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.98 or more, and the group that they form."""
+    return embedding_dedup.find_groups(read_table(spark, folder, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's verdict by `SITE_RULES` or, where none fits, by the patterns for unwanted sites."""
+    sites = url_filter.site_rules(literal_table(spark, ["verdict", "host", "path"], SITE_RULES))
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = url_filter.judge(pages, sites.union(url_filter.unwanted_patterns(spark)))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words a mix by `MIX_WEIGHTS` takes, repeats included."""
+    plan = mixing.plan_mix(read_table(spark, folder, "documents"), mixing.repeating_weights(*MIX_WEIGHTS), MIX_SHARE)
+    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The common licences that each document, or one of its paragraphs or lines, spells out."""
+    return licenses.scan(_texts(spark, folder), licenses.common_licenses(spark))

@@ -48,6 +48,14 @@ def remove_repeated_passages(
     return _cut(documents, Workspace(documents.sparkSession, "passages").keep(found), match_bytes)
 
 
+def shorten(documents: DataFrame, **options) -> DataFrame:
+    """The documents with just their own columns after `remove_repeated_passages`, less those that it emptied."""
+    others = F.struct("*").dropFields("text")
+    cut = remove_repeated_passages(documents.select("doc_id", "text", others.alias("others")), **options)
+    restored = (F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in documents.columns)
+    return cut.where("n_bytes = 0 OR text <> ''").select(*restored)
+
+
 class SuffixIndex:
     """The family of suffix arrays kept in a folder, for a corpus that arrives batch by batch.
 

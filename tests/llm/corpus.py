@@ -1,10 +1,16 @@
 """Small corpora for the tests. All their text is made up."""
 
 import random
+import re
+from collections.abc import Callable
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from loadledger.sources.scratch import ScratchFolder
+from tests.support import assert_same_rows, physical_plan
+
 SYLLABLES = "ka lo mi ne su ra té bü vo shi an el or um".split()
 
 ODD_TEXTS = [
@@ -55,3 +61,27 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     rows = result.toArrow().to_pylist()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
+
+
+def assert_equals_sql(result: DataFrame, sql: str, **tables: DataFrame) -> None:
+    """The result has the columns, types and rows that DuckDB gets from the tables."""
+    with duckdb.connect() as connection:
+        for name, table in tables.items():
+            connection.register(name, table.toArrow())
+        expected = connection.sql(sql).to_arrow_table()
+    actual = result.toArrow()
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert_same_rows(actual, expected)
+
+
+def assert_runs_no_python(monkeypatch, compute: Callable[[], DataFrame]) -> None:
+    """Neither the result nor any table written on the way to it needs Python on an executor."""
+    plans, keep = [], ScratchFolder.keep
+
+    def watched_keep(folder: ScratchFolder, rows: DataFrame, name: str = "rows") -> DataFrame:
+        plans.append(physical_plan(rows))
+        return keep(folder, rows, name)
+
+    monkeypatch.setattr(ScratchFolder, "keep", watched_keep)
+    plans.append(physical_plan(compute()))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
