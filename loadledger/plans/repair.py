@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import terms
 from loadledger.metrics.hourly import run_millis
-from loadledger.operators.combine import stack
 from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import ParquetLogs
 from loadledger.sources.scratch import ScratchFolder
@@ -63,16 +62,10 @@ class HourlyRuntimes:
                 "bigint(millis IS NOT NULL) AS timed_rows",
                 "millis AS total_millis",
                 "millis AS max_millis",
-                "true AS touched",
             )
         )
-        sums = (F.sum(name).alias(name) for name in ("log_rows", "late_rows", "timed_rows", "total_millis"))
-        merged = (
-            stack([arrived, self.table.read()])
-            .groupBy("tick")
-            .agg(*sums, F.max("max_millis").alias("max_millis"), F.bool_or("touched").alias("touched"))
-        )
-        self.table.upsert(merged.where("touched"), delivery)
+        sums = dict.fromkeys(("log_rows", "late_rows", "timed_rows", "total_millis"), F.sum)
+        self.table.accumulate(arrived, sums | {"max_millis": F.max}, delivery)
 
 
 def late_repair(spark: SparkSession, data_dir: str) -> DataFrame:

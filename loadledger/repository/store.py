@@ -6,14 +6,16 @@
     result_sets/  one entry per stored result set, with its row counts
     runs/         the collector's run log
 
-A write puts its rows and rejects first and its `result_sets` entries last. Readers see only batches
-that reached that last step, so a result set is either there in full or not at all.
+A write puts its rows, rejects and entries first, and a commit record in `result_sets` last. Readers see
+only the batches that the newest record names, so a result set is either there in full or not at all.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Mapping
 from datetime import datetime
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +26,10 @@ from loadledger.operators.joins import broadcast_if_small
 from loadledger.operators.ticks import between
 from loadledger.repository import results as result_rows
 from loadledger.repository.schema import COLUMN_DEFAULTS, REPOSITORY_COLUMNS, RESULT_SET_COLUMNS, RUN_LOG_COLUMNS
-from loadledger.sources import files
+from loadledger.sources import files, tables
 from loadledger.sources.delimited import MALFORMED_LINE, read_delimited
 from loadledger.sources.scratch import ScratchFolder
-from loadledger.sources.tables import WHOLE_TABLE, Batch, BatchTable
+from loadledger.sources.tables import MERGED, Batch, BatchTable, TableState
 
 # How a batch came about; the first word of its label.
 _APPENDED = "appended"
@@ -35,6 +37,15 @@ _REPLACING = "replacing"
 _LOADED = "loaded"
 
 
+class Compaction(NamedTuple):
+    """The files that hold a repository's rows, and the rows that a read gives, before and after a compaction."""
+
+    files_before: int
+    files_after: int
+    rows_before: int
+    rows_after: int
+
+
 class MetricRepository:
     """An existing `Repository` in a folder. It has one writer at a time and any number of readers."""
 
@@ -59,7 +70,7 @@ class MetricRepository:
         """
         added = {name: kind for name, kind in columns.items() if name not in self.columns}
         if added:
-            _record_columns(self.spark, self.path, added, self._next_batch(_APPENDED).number)
+            _record_columns(self.spark, self.path, added, self._next_batch(_APPENDED, self._state()).number)
             self._load_columns()
         return list(added)
 
@@ -74,6 +85,7 @@ class MetricRepository:
     def replace(self, results: Mapping[str, DataFrame], ticks: DataFrame, once: str | None = None) -> None:
         """Like `append`, but supersede what is stored for the same metrics at the same ticks.
 
+        Loaded history carries its time of writing, so it belongs to the tick that begins its hour.
         A call that repeats the `once` token of a finished call does nothing.
         """
         label = f"{_REPLACING}-{once}" if once else _REPLACING
@@ -88,7 +100,7 @@ class MetricRepository:
         """
         if MALFORMED_LINE not in history.columns:
             history = history.withColumn(MALFORMED_LINE, F.lit(None).cast("string"))
-        ids = history.select("id").union(self._rows.scan(self._result_sets.live_batches()).select("id"))
+        ids = history.select("id").union(self._rows.scan(self._state().batches).select("id"))
         limited = result_rows.of_type(self.columns, "string") if limit_text else []
         with ScratchFolder(self.spark, "load") as scratch:
             clashes = scratch.keep(ids.groupBy("id").agg(F.count("*").alias("uses")).where("uses > 1"))
@@ -103,6 +115,18 @@ class MetricRepository:
             )
             self._commit(labelled, _LOADED)
 
+    def load_with_new_ids(self, history: DataFrame) -> None:
+        """Store rows that have their `guid` and `ts`, unchanged but for ids above every id ever stored."""
+        reason = F.when(result_rows.any_null(["guid", "ts"]), "no_stamp")
+        labels = {"metric": result_rows.recovered_metric(self.columns), "reason": reason, MALFORMED_LINE: F.lit(None)}
+        self._commit(history.withColumns(labels), _LOADED, new_ids=True)
+
+    def withdraw(self, start: datetime, end: datetime = datetime.max) -> None:
+        """Hide for good what is now stored with `ts` in [start, end). The next compaction drops it from the files."""
+        state = self._state()
+        span = [clock.wall_time(start).isoformat(), clock.wall_time(end).isoformat(), state.last_number]
+        self._result_sets.commit(state, state.batches, withdrawn=[*state.notes.get("withdrawn", []), span])
+
     def load_dump(self, dump_path: str) -> None:
         """`load` the delimited text files of a database dump."""
         with ScratchFolder(self.spark, "dump") as scratch:
@@ -112,35 +136,43 @@ class MetricRepository:
         """Add one run's entries to the run log."""
         self._runs.append(entries.hint("rebalance"))
 
-    def compact(self) -> list[str]:
-        """Rewrite the current contents as one batch, and return the folders that are no longer read.
+    def compact(self) -> Compaction:
+        """Rewrite each date that has small files or superseded rows as one file, or as few as its size allows.
 
-        Hourly runs leave many small files, and replaced result sets must be filtered out on every read.
-        Nothing is deleted, since a reader may still be using the old folders.
+        Other dates stay as they are. Readers change over with a single commit, so an interrupted compaction
+        changes nothing. Nothing is deleted, since a reader may still be using the old files.
         """
         self._load_columns()
-        if len(batches := self._result_sets.live_batches()) > 1:
-            self._restate(batches)
-        if len(self._runs.live_batches()) > 1:
-            self._runs.append(self._runs.read().hint("rebalance"), WHOLE_TABLE)
-        tables = (self._rows, self._rejects, self._result_sets)
-        merged = [table.folder_of(batch) for table in tables for batch in self._result_sets.redundant_batches()]
-        return merged + [self._runs.folder_of(batch) for batch in self._runs.redundant_batches()]
+        state = self._state()
+        stored = self._rows.scan(state.batches)
+        files_before, rows_per_date = stored.inputFiles(), _rows_per_date(self._current(self._rows, state))
+        if state.unmerged or state.notes.get("withdrawn"):
+            thinned = {date for date, count in _rows_per_date(stored).items() if count != rows_per_date.get(date)}
+            self._restate(state, thinned | _scattered_dates(files_before, rows_per_date))
+        self._runs.merge()
+        files_after = self._rows.scan(self._state().batches).inputFiles()
+        return Compaction(len(files_before), len(files_after), sum(rows_per_date.values()), self.read().count())
+
+    def unread_folders(self) -> list[str]:
+        """The folders that compactions and failed writes have left behind. They may go once no read is under way."""
+        batched = (self._rows, self._rejects, self._result_sets)
+        unread = [folder for table in batched for folder in table.unread_folders(self._state())]
+        return unread + self._runs.unread_folders(self._runs.state())
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with `ts` in [start, end), each with its `metric`. Only those dates' files are opened."""
-        return self._current(self._rows, self._result_sets.live_batches(), start, end)
+        return self._current(self._rows, self._state(), start, end)
 
     def result_sets(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """One entry per result set with `ts` in [start, end), empty ones included."""
-        return self._current(self._result_sets, self._result_sets.live_batches(), start, end).drop("max_id")
+        return self._current(self._result_sets, self._state(), start, end).drop("max_id")
 
     def result_set(self, guid: str) -> DataFrame:
         """The rows with one guid. The list of result sets tells which dates to open."""
         has_guid = F.col("guid") == guid
         first, last = self._result_sets.read().where(has_guid).agg(F.min("ts"), F.max("ts")).first()
         if first is None:
-            return self._current(self._rows, [])
+            return self._rows.scan([]).drop("run_date", "batch")
         return self.read(first, last + clock.MICROSECOND).where(has_guid)
 
     def collected_at(self, tick: datetime) -> DataFrame:
@@ -154,12 +186,15 @@ class MetricRepository:
 
     def rejects(self) -> DataFrame:
         """The rows that were not stored, each with its `reason`."""
-        return self._current(self._rejects, self._result_sets.live_batches())
+        return self._current(self._rejects, self._state())
 
     def run_log(self) -> DataFrame:
         """One entry for each metric of each collector run."""
         return self._runs.read()
 
+    def _state(self) -> TableState:
+        return self._result_sets.state()
+
     def _load_columns(self) -> None:
         names = _column_files(self.spark, self.path)
         if not names:
@@ -185,15 +220,24 @@ class MetricRepository:
         return computed.agg(F.collect_set(column)).first()[0]
 
     def _current(
-        self, table: BatchTable, batches: Sequence[Batch], start: datetime | None = None, end: datetime | None = None
+        self, table: BatchTable, state: TableState, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
-        """The rows that `batches` put in a table, without those that a later one of them replaced."""
-        rows = between(table.scan(batches), "ts", start, end, "run_date")
-        if replacing := [batch for batch in batches if batch.label.startswith(_REPLACING)]:
-            newer = between(self._result_sets.scan(replacing), "ts", start, end).selectExpr(
-                "metric AS newer_metric", "ts AS newer_ts", "batch AS newer_batch"
+        """The rows of a table, without those that were replaced or withdrawn after they were stored."""
+        rows = between(table.scan(state.batches, _dates_within(state, start, end)), "ts", start, end, "run_date")
+        for first, until, last_batch in state.notes.get("withdrawn", []):
+            in_span = f"ts >= TIMESTAMP_NTZ '{first}' AND ts < TIMESTAMP_NTZ '{until}'"
+            rows = rows.where(f"({in_span} AND batch <= {last_batch}) IS NOT TRUE")
+        if replacing := [batch for batch in state.unmerged if batch.label.startswith(_REPLACING)]:
+            tick = F.when(F.col("loaded"), clock.cut_to("ts", "HOUR")).otherwise(F.col("ts"))
+            newer = self._result_sets.scan(replacing).selectExpr("metric", "ts AS tick", "batch AS newer_batch")
+            superseded = (
+                between(self._result_sets.scan(state.batches), "ts", start, end)
+                .withColumn("tick", tick)
+                .join(newer, ["metric", "tick"])
+                .selectExpr("metric AS old_metric", "guid AS old_guid", "ts AS old_ts", "newer_batch")
             )
-            rows = rows.join(newer, F.expr("metric = newer_metric AND ts = newer_ts AND batch < newer_batch"), "anti")
+            is_old = "metric = old_metric AND guid = old_guid AND ts = old_ts AND batch < newer_batch"
+            rows = rows.join(superseded, F.expr(is_old), "anti")
         shown = (name for name in table.columns if name != "run_date")
         return rows.selectExpr(*(f"{self._values_on_read.get(name, name)} AS {name}" for name in shown))
 
@@ -203,16 +247,22 @@ class MetricRepository:
         rows = result_rows.repository_rows(results, self.columns, guids).withColumns(
             {"reason": F.when(too_long, "too_long"), "id": F.lit(None), MALFORMED_LINE: F.lit(None)}
         )
-        self._commit(rows, label, result_rows.result_set_stamps(results, ticks, guids))
-
-    def _commit(self, rows: DataFrame, label: str, stamps: DataFrame | None = None) -> None:
-        """Write one batch. Rows that come with `stamps` are new and get their ids here."""
-        earlier, batch = self._result_sets.live_batches(), self._next_batch(label)
+        self._commit(rows, label, new_ids=True, stamps=result_rows.result_set_stamps(results, ticks, guids))
+
+    def _commit(self, rows: DataFrame, label: str, new_ids: bool = False, stamps: DataFrame | None = None) -> None:
+        """Write one batch. Rows that come with `stamps` were computed here; the others are loaded history."""
+        if len(self._state().unmerged) >= tables.MERGE_AFTER:
+            self.compact()
+        state = self._state()
+        batch = self._next_batch(label, state)
         accepted = self._rows.arrange(rows.where("reason IS NULL").withColumn("run_date", F.expr("date(ts)")))
-        if stamps is not None:
+        if new_ids:
             # Numbered inside the writing task, so a retry can only reuse that same task's ids.
-            accepted = accepted.withColumn("id", F.monotonically_increasing_id() + self._last_id(earlier) + 1)
-        self._write(accepted, rows.where("reason IS NOT NULL"), batch)
+            accepted = accepted.withColumn("id", F.monotonically_increasing_id() + self._last_id(state) + 1)
+        with JobPool(self.spark) as pool:
+            rejecting = pool.submit(self._rejects.write, rows.where("reason IS NOT NULL"), batch)
+            self._rows.write(accepted, batch)
+            rejecting.result()
 
         written = [
             self._rows.scan([batch]).selectExpr("metric", "ts", "guid", "id"),
@@ -228,34 +278,60 @@ class MetricRepository:
                 F.lit(stamps is None).alias("loaded"),
             )
         )
-        self._publish(entries, batch, earlier)
-
-    def _restate(self, batches: Sequence[Batch]) -> None:
-        """Write what `batches` add up to as one batch."""
-        whole = self._next_batch(WHOLE_TABLE)
-        rows = self._current(self._rows, batches).withColumn("run_date", F.expr("date(ts)"))
-        self._write(self._rows.arrange(rows), self._current(self._rejects, batches).hint("rebalance"), whole)
-        # The greatest id may have belonged to a replaced row, and must not be handed out again.
-        entries = self._current(self._result_sets, batches).withColumn("max_id", F.lit(self._last_id(batches)))
-        self._publish(entries.hint("rebalance"), whole, batches)
-
-    def _next_batch(self, label: str) -> Batch:
-        return max(self._rows.next_batch(label), self._rejects.next_batch(label))
-
-    def _write(self, accepted: DataFrame, rejected: DataFrame, batch: Batch) -> None:
-        with JobPool(self.spark) as pool:
-            rejecting = pool.submit(self._rejects.write, rejected, batch)
-            self._rows.write(accepted, batch)
-            rejecting.result()
-
-    def _publish(self, entries: DataFrame, batch: Batch, earlier: Sequence[Batch]) -> None:
-        """Make a written batch visible, unless its ids or its contents rest on a state that is gone."""
-        if self._result_sets.live_batches() != earlier:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; this write was left out, so run it again")
         self._result_sets.write(entries, batch)
-
-    def _last_id(self, batches: Sequence[Batch]) -> int:
-        return (self._result_sets.scan(batches).agg(F.max("max_id")).first()[0] or 0) if batches else 0
+        self._result_sets.commit(state, [*state.batches, batch])
+
+    def _restate(self, state: TableState, dates: set[str]) -> None:
+        """Write the current rows of some dates, and both side tables, as one batch."""
+        batch = self._next_batch(MERGED, state)
+        untouched = self._rows.without_parts(state.batches, dates)
+        start = datetime.fromisoformat(min(dates)) if dates else None
+        rows = self._current(self._rows, state, start).withColumn("run_date", F.expr("date(ts)"))
+        with JobPool(self.spark) as pool:
+            jobs = [
+                pool.submit(self._rows.write_compactly, rows.where(F.expr("string(run_date)").isin(dates)), batch),
+                pool.submit(self._rejects.write_compactly, self._current(self._rejects, state), batch),
+                pool.submit(self._result_sets.write_compactly, self._current(self._result_sets, state), batch),
+            ]
+            # The greatest id may have belonged to a row that is now dropped, and must not be handed out again.
+            last_id = self._last_id(state)
+        for job in jobs:
+            job.result()
+        self._result_sets.commit(state, [*untouched, batch], last_id=last_id, withdrawn=[])
+
+    def _next_batch(self, label: str, state: TableState) -> Batch:
+        """A batch whose number no attempt has used in either of the tables that are written first."""
+        batch = self._rows.next_batch(label, state.last_number)
+        while (other := self._rejects.next_batch(label, batch.number - 1)) != batch:
+            batch = self._rows.next_batch(label, other.number - 1)
+        return batch
+
+    def _last_id(self, state: TableState) -> int:
+        since_compaction = state.unmerged and self._result_sets.scan(state.unmerged).agg(F.max("max_id")).first()[0]
+        return max(since_compaction or 0, state.notes.get("last_id", 0))
+
+
+def _dates_within(state: TableState, start: datetime | None, end: datetime | None) -> set[str]:
+    """Those of the dates named in the commit record that [start, end) touches."""
+    first, last = (str(clock.wall_time(bound).date()) for bound in (start or datetime.min, end or datetime.max))
+    return {date for batch in state.batches for date in batch.parts or () if first <= date <= last}
+
+
+def _rows_per_date(rows: DataFrame) -> dict[str, int]:
+    return dict(rows.groupBy(F.expr("string(date(ts))")).count().collect())
+
+
+def _scattered_dates(paths: list[str], rows_per_date: Mapping[str, int]) -> set[str]:
+    """The dates that lie in more files than they need, unless a compaction wrote them so."""
+    labels = defaultdict(list)
+    for path in paths:
+        label, date = re.search(r"/label=([^/]+)/run_date=([^/]+)/[^/]+$", path).groups()
+        labels[date].append(label)
+    return {
+        date
+        for date, of_files in labels.items()
+        if len(of_files) > rows_per_date.get(date, 0) // tables.ROWS_PER_FILE + 1 and set(of_files) != {MERGED}
+    }
 
 
 def _column_files(spark: SparkSession, path: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system Spark is configured for."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -7,17 +8,36 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves `path`, and `path` in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only `path`."""
+    return "".join(f"\\{char}" if char in "*?[]{}" else char for char in path)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, location = resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    return system.globStatus(location) or []
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under `folder` that match a glob pattern, relative to `folder` and sorted."""
-    literal_folder = "".join(f"\\{char}" if char in "*?[]{}" else char for char in folder)
-    system, location = resolve(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    found = system.globStatus(location) or []
-    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+    return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in _glob(spark, folder, pattern))
+
+
+def last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in `folder` that match a glob pattern, in descending order, fetched from the JVM one by one."""
+    found = _glob(spark, folder, pattern)
+    return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -26,6 +46,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is a folder."""
+    system, location = resolve(spark, path)
+    return system.isDirectory(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = resolve(spark, path)

@@ -1,28 +1,37 @@
 """Output tables: Parquet folders that grow by whole batches and are never overwritten.
 
-A batch is one Spark write into a folder of its own. It counts once Spark has left its `_SUCCESS`
-marker there, so a job that dies mid-write leaves nothing that readers see. A table has one writer
-at a time.
+A batch is one Spark write into a folder of its own. It counts once a commit record names it, so a job
+that dies mid-write leaves nothing that readers see. The newest record names all batches that are still
+read, so no read or commit looks at the others. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadledger.sources import files
+from loadledger.sources.commits import CommitLog
 from loadledger.sources.schemas import ddl
 
-# The label of a batch that restates the whole table, so that readers need none of the earlier ones.
-WHOLE_TABLE = "whole-table"
+# The label of a batch that restates earlier ones.
+MERGED = "merged"
 
-# Spark merges a date's parts again where they are small, and splits them further where they are large.
-_PARTS_PER_DATE = 8
+# A table merges its batches by itself once so many have been added.
+MERGE_AFTER = 100
+
+ROWS_PER_FILE = 5_000_000
+
+# Spark merges the pieces of a part again where they are small, and splits them further where they are large.
+_PIECES_PER_PART = 8
+
+# In tables from before there were commit records, the label of a batch that restates all earlier ones.
+_WHOLE_TABLE = "whole-table"
 
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: list[dict]) -> DataFrame:
@@ -34,103 +43,204 @@ def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: list[dic
 
 
 class Batch(NamedTuple):
-    """One write. The label says what was written, so that a repeated job can recognise its own work."""
+    """One write. The label says what was written, so that a repeated job can recognise its own work.
+
+    Once a batch has been through a merge, `parts` names those of its subfolders that are still read.
+    """
 
     number: int
     label: str
+    parts: tuple[str, ...] | None = None
+
+    @classmethod
+    def from_json(cls, fields: list) -> Self:
+        """A batch as a commit record holds it."""
+        number, label, parts = fields
+        return cls(number, label, None if parts is None else tuple(parts))
 
     @property
     def folder(self) -> str:
         return f"batch={self.number}/label={self.label}"
 
 
-def _first_live(batches: Sequence[Batch]) -> int:
-    return max((index for index, batch in enumerate(batches) if batch.label == WHOLE_TABLE), default=0)
+class TableState(NamedTuple):
+    """What commit number `version` says: the batches to read, oldest first, and the writer's own `notes`."""
+
+    version: int
+    batches: list[Batch]
+    last_number: int
+    notes: dict
+
+    @property
+    def unmerged(self) -> list[Batch]:
+        """The batches added since the last merge."""
+        return [batch for batch in self.batches if batch.parts is None and batch.label != MERGED]
 
 
 class BatchTable:
-    """An append-only table, optionally split into one folder per value of `date_column`."""
+    """An append-only table, optionally split into one folder, a *part*, per value of `part_column`."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], date_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], part_column: str | None = None):
         self.spark = spark
         self.path = path
         self.columns = dict(columns)
-        self.date_column = date_column
+        self.part_column = part_column
+        self._log = CommitLog(spark, path)
 
-    def batches(self) -> list[Batch]:
-        """The complete batches, oldest first."""
-        markers = files.find(self.spark, self.path, "batch=*/label=*/_SUCCESS")
-        parts = (re.fullmatch(r"batch=(\d+)/label=(.+)/_SUCCESS", marker).groups() for marker in markers)
-        return sorted(Batch(int(number), label) for number, label in parts)
+    def state(self) -> TableState:
+        """The table as of its newest commit."""
+        version, record = self._log.newest()
+        if not version:
+            return self._state_without_records()
+        batches = [Batch.from_json(fields) for fields in record["batches"]]
+        return TableState(version, batches, record["last_number"], record["notes"])
 
-    def live_batches(self) -> list[Batch]:
-        """The complete batches that no later `WHOLE_TABLE` batch has made redundant."""
-        batches = self.batches()
-        return batches[_first_live(batches) :]
-
-    def redundant_batches(self) -> list[Batch]:
-        """The complete batches that are no longer read."""
-        batches = self.batches()
-        return batches[: _first_live(batches)]
-
-    def folder_of(self, batch: Batch) -> str:
-        """The folder that holds a batch and nothing else."""
-        return f"{self.path}/batch={batch.number}"
+    def batches(self) -> list[Batch]:
+        """The batches that are read, oldest first."""
+        return self.state().batches
+
+    def commit(self, base: TableState, batches: Sequence[Batch], **notes) -> None:
+        """Let the table consist of `batches`. Raises `ConcurrentWrite` if it has changed since `base`."""
+        staying = {batch.number for batch in batches}
+        for label, number in {batch.label: batch.number for batch in base.batches if batch.number not in staying}.items():
+            if not files.exists(self.spark, marker := f"{self.path}/_labels/{label}"):
+                files.write_text(self.spark, marker, str(number))
+        record = {"batches": batches, "last_number": max([base.last_number, *staying]), "notes": base.notes | notes}
+        self._log.add(base.version, record)
 
     def labelled(self, label: str) -> Batch | None:
-        """The complete batch with this label, if there is one."""
-        return next((batch for batch in self.batches() if batch.label == label), None)
-
-    def next_batch(self, label: str) -> Batch:
-        """A batch numbered above every earlier one, abandoned attempts included."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        taken = [int(folder.removeprefix("batch=")) for folder in files.find(self.spark, self.path, "batch=*")]
-        return Batch(max(taken, default=0) + 1, label)
+        """A committed batch with this label, even if it has since been merged."""
+        found = next((batch for batch in self.batches() if batch.label == label), None)
+        if not found and files.is_file(self.spark, marker := f"{self.path}/_labels/{label}"):
+            return Batch(int(files.read_text(self.spark, marker)), label)
+        return found
+
+    def next_batch(self, label: str, after: int | None = None) -> Batch:
+        """A batch numbered above the committed ones, or above `after`, and above any abandoned attempts."""
+        if not re.fullmatch(r"[A-Za-z0-9_-][A-Za-z0-9_.-]*", label):
+            raise ValueError(f"a label may hold only letters, digits, '_', '-' and inner '.': {label!r}")
+        number = (self.state().last_number if after is None else after) + 1
+        while files.exists(self.spark, f"{self.path}/batch={number}"):
+            number += 1
+        return Batch(number, label)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each date gets few, evenly sized files; a heavy date is split."""
-        if not self.date_column:
+        """Shuffle rows so that each part gets few, evenly sized files; a heavy part is split."""
+        if not self.part_column:
             return rows
         # A recomputed average may differ in its last bit, and must not send its row to another task.
         stable = ", ".join(f"`{name}`" for name, kind in self.columns.items() if kind != "double")
-        salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({stable}), {_PARTS_PER_DATE})"))
-        return salted.hint("rebalance", self.date_column, "salt").drop("salt")
+        salted = rows.withColumn("salt", F.expr(f"pmod(xxhash64({stable}), {_PIECES_PER_PART})"))
+        return salted.hint("rebalance", self.part_column, "salt").drop("salt")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        """Write rows, partitioned as they come, as the given batch."""
+        """Write rows, partitioned as they come, as the given batch. It does not count until it is committed."""
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.columns.items()))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{batch.folder}", partitionBy=self.date_column)
-
-    def append(self, rows: DataFrame, label: str = "rows") -> Batch:
-        """Add rows as a new batch."""
-        batch = self.next_batch(label)
+        writer = typed.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(f"{self.path}/{batch.folder}", partitionBy=self.part_column)
+
+    def write_compactly(self, rows: DataFrame, batch: Batch) -> Batch:
+        """Write one file per part, unless the part is large, and return the batch with its `parts`."""
+        self.write(rows.hint("rebalance", *filter(None, [self.part_column])), batch)
+        return batch._replace(parts=self.parts_of(batch)) if self.part_column else batch
+
+    def append(self, rows: DataFrame, label: str = "rows", keep_last: int | None = None) -> Batch:
+        """Add rows as a new batch. With `keep_last`, only so many of the earlier batches stay in the table."""
+        if len(self.state().unmerged) >= MERGE_AFTER:
+            self.merge()
+        state, batch = self.state(), self.next_batch(label)
         self.write(self.arrange(rows), batch)
+        self.commit(state, [*(state.batches[-keep_last:] if keep_last else state.batches), batch])
         return batch
 
-    def append_once(self, rows: DataFrame, label: str) -> Batch:
-        """Add rows unless a batch with this label is already complete."""
-        return self.labelled(label) or self.append(rows, label)
-
-    def scan(self, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of the given batches, each with its `batch` number."""
+    def append_once(self, rows: DataFrame, label: str, keep_last: int | None = None) -> Batch:
+        """Add rows unless a batch with this label has been committed."""
+        return self.labelled(label) or self.append(rows, label, keep_last)
+
+    def merge(self) -> None:
+        """Rewrite, as one batch, the parts that have been added to since the last merge."""
+        state = self.state()
+        if not state.unmerged:
+            return
+        touched = {part for batch in state.unmerged for part in self.parts_of(batch)}
+        merged = self.write_compactly(self.resolve(self.scan(state.batches, touched)), self.next_batch(MERGED))
+        self.commit(state, [*self.without_parts(state.batches, touched), merged])
+
+    def resolve(self, scanned: DataFrame) -> DataFrame:
+        """What the rows of several batches add up to."""
+        return scanned.drop("batch")
+
+    def parts_of(self, batch: Batch) -> tuple[str, ...]:
+        """The parts that are read from a batch."""
+        if batch.parts is not None or not self.part_column:
+            return batch.parts or ()
+        folders = files.find(self.spark, f"{self.path}/{batch.folder}", f"{self.part_column}=*")
+        return tuple(folder.partition("=")[2] for folder in folders)
+
+    def without_parts(self, batches: Sequence[Batch], gone: Collection[str]) -> list[Batch]:
+        """What is left of some batches once these parts have been rewritten."""
+        left = (batch._replace(parts=tuple(sorted(set(self.parts_of(batch)) - set(gone)))) for batch in batches)
+        return [batch for batch in left if batch.parts]
+
+    def folders(self, batches: Sequence[Batch], parts: Collection[str] | None = None) -> list[str]:
+        """The folders to read for some batches. Of merged batches, only the given `parts` are named."""
+        whole = [f"{self.path}/{batch.folder}" for batch in batches if batch.parts is None]
+        return whole + [
+            f"{self.path}/{batch.folder}/{self.part_column}={part}"
+            for batch in batches
+            for part in batch.parts or ()
+            if self.part_column and (parts is None or part in parts)
+        ]
+
+    def unread_folders(self, state: TableState) -> list[str]:
+        """The folders that `state` has left behind. This alone lists the table's whole past."""
+        read = set(self.folders(state.batches))
+        live = {batch.number: batch for batch in state.batches if self.folders([batch])}
+        numbers = (int(name.removeprefix("batch=")) for name in files.find(self.spark, self.path, "batch=*"))
+        dead = [f"{self.path}/batch={number}" for number in numbers if number <= state.last_number and number not in live]
+        in_full = [old._replace(parts=self.parts_of(old._replace(parts=None))) for old in live.values() if old.parts]
+        return dead + [folder for folder in self.folders(in_full) if folder not in read]
+
+    def scan(self, batches: Sequence[Batch], parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given batches, each with its `batch` number: at least those in `parts`, if given."""
         columns = self.columns | {"batch": "bigint"}
-        if not batches:
+        if not (folders := self.folders(batches, parts)):
             return literal_rows(self.spark, columns, [])
         reader = self.spark.read.schema(ddl(columns | {"label": "string"})).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{batch.folder}" for batch in batches)).selectExpr(*columns)
+        return reader.parquet(*folders).selectExpr(*columns)
 
     def read(self) -> DataFrame:
         """All rows of the table."""
-        return self.scan(self.live_batches()).drop("batch")
+        return self.resolve(self.scan(self.batches()))
+
+    def _state_without_records(self) -> TableState:
+        """A new table, or one from before there were commit records, when Spark's markers told what was complete."""
+        markers = files.find(self.spark, self.path, "batch=*/label=*/_SUCCESS")
+        names = (re.fullmatch(r"batch=(\d+)/label=(.+)/_SUCCESS", marker).groups() for marker in markers)
+        batches = sorted(Batch(int(number), label) for number, label in names)
+        first = max((index for index, batch in enumerate(batches) if batch.label == _WHOLE_TABLE), default=0)
+        return TableState(0, batches[first:], batches[-1].number if batches else 0, {})
+
+
+class _Versions(BatchTable):
+    """Batches of changes, of which the newest for each key counts."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: list[str], part_column: str | None):
+        super().__init__(spark, path, {**columns, "deleted": "boolean"}, part_column)
+        self.keys = keys
+
+    def resolve(self, scanned: DataFrame) -> DataFrame:
+        values = ", ".join(name for name in self.columns if name not in self.keys)
+        newest = scanned.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
+        return newest.select(*self.keys, "newest.*").where("NOT deleted")
 
 
 class KeyedTable:
     """A table with one row per key. An upsert writes only the changed rows; the newest version wins.
 
-    Every so often the current rows are written out whole, and readers start from there. Folders of
-    batches before that point are no longer read, but their labels still guard against repeats.
+    Every so often the current rows of the changed parts are written out anew, and readers start from
+    there. The labels of earlier upserts still guard against repeats. `part_column` must be among the keys.
     """
 
     def __init__(
@@ -139,13 +249,11 @@ class KeyedTable:
         path: str,
         columns: Mapping[str, str],
         keys: Sequence[str],
-        date_column: str | None = None,
-        compact_after: int = 100,
+        part_column: str | None = None,
     ):
         self.columns = list(columns)
         self.keys = list(keys)
-        self.compact_after = compact_after
-        self.versions = BatchTable(spark, path, {**columns, "deleted": "boolean"}, date_column)
+        self.versions = _Versions(spark, path, columns, self.keys, part_column)
 
     def has(self, label: str) -> bool:
         """Whether an upsert with this label is complete."""
@@ -158,19 +266,23 @@ class KeyedTable:
         """
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        batch = self.versions.append(rows, label)
-        if label != WHOLE_TABLE and len(self.versions.live_batches()) > self.compact_after:
-            self.upsert(self.read(), WHOLE_TABLE)
-        return self.versions.scan([batch])
+        return self.versions.scan([self.versions.append(rows, label)])
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on key columns reaches the files."""
-        values = ", ".join(name for name in self.versions.columns if name not in self.keys)
-        return (
-            self.versions.scan(self.versions.live_batches())
-            .groupBy(*self.keys)
-            .agg(F.expr(f"max_by(struct({values}), batch) AS newest"))
-            .select(*self.keys, "newest.*")
-            .where("NOT deleted")
-            .selectExpr(*self.columns)
-        )
+    def accumulate(
+        self,
+        gains: DataFrame,
+        merges: Mapping[str, Callable[[str], Column]],
+        label: str,
+        stored: DataFrame | None = None,
+    ) -> None:
+        """Combine rows into those with the same keys, each column by its aggregate. Only those keys are written.
+
+        `stored` may narrow the current rows down to any part of them that holds those keys.
+        """
+        both = gains.withColumn("changed", F.lit(True)).unionByName(stored or self.read(), allowMissingColumns=True)
+        totals = (merge(name).alias(name) for name, merge in {**merges, "changed": F.bool_or}.items())
+        self.upsert(both.groupBy(*self.keys).agg(*totals).where("changed"), label)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda versions: versions) -> DataFrame:
+        """The current rows. A filter on key columns reaches the files, and so does any way to `narrow` the keys."""
+        return self.versions.resolve(narrow(self.versions.scan(self.versions.batches()))).selectExpr(*self.columns)

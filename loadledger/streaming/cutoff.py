@@ -56,7 +56,7 @@ class HourlyPublisher(StreamJob):
         was_closed = self._closed(before)
         self._late.append_once(batch.where(was_closed), label)
         still_open = _combine(stack([before.drop("batch"), _as_totals(batch)]).where(~was_closed))
-        after = self._pending.scan([self._pending.append_once(still_open, label)])
+        after = self._pending.scan([self._pending.append_once(still_open, label, keep_last=1)])
         self._published.append_once(after.where(self._closed(after)), label)
 
     def read(self) -> DataFrame:

@@ -59,12 +59,7 @@ class DiskSpillByQueue(UpsertJob):
             F.min("at").alias("first"), F.max("at").alias("last")
         )
         gains = self._new_matches(self.sightings.append_once(sightings, label))
-        counts = (
-            stack([gains.selectExpr(*self.keys, f"1L AS {_COUNT}", "true AS changed"), self.table.read()])
-            .groupBy(*self.keys)
-            .agg(F.sum(_COUNT).alias(_COUNT), F.bool_or("changed").alias("changed"))
-        )
-        self.table.upsert(counts.where("changed"), label)
+        self.table.accumulate(gains.selectExpr(*self.keys, f"1L AS {_COUNT}"), {_COUNT: F.sum}, label)
 
     def _new_matches(self, added: Batch) -> DataFrame:
         """Each tick, queue and query that match with the added sightings but did not without them."""
@@ -74,7 +69,7 @@ class DiskSpillByQueue(UpsertJob):
         days = {day + timedelta(offset) for day in new.agg(F.collect_set("day")).first()[0] for offset in reach}
         earlier = f"FILTER (WHERE batch < {added.number})"
         merged = (
-            self.sightings.scan(self.sightings.batches())
+            self.sightings.scan(self.sightings.batches(), set(map(str, days)))
             .where(F.col("day").isin(sorted(days)))
             .join(new, "query_id", "semi")
             .groupBy("query_id", "tick", "wlm_queue_id", "day")

@@ -115,18 +115,46 @@ def test_compaction_changes_nothing_that_readers_see(spark, tmp_path):
     readers = (repository.read, repository.rejects, repository.result_sets, repository.run_log)
     before = [records(read()) for read in readers]
 
-    for redundant in opened_early.compact():
+    opened_early.compact()
+    for redundant in opened_early.unread_folders():
         shutil.rmtree(redundant)
 
     for read, rows in zip(readers, before):
         assert_same_rows(read(), rows)
     assert repository.stored_metrics(NOON) == {"vacuum_events"}
-    assert repository.compact() == []
+    assert repository.compact() == (1, 1, 2, 2) and repository.unread_folders() == []
     repository.replace(*vacuums_at_noon(spark, "c"))
     assert values(repository.read().where(f"id > {greatest_id}").select("vacuum_table")) == [("c",)]
     assert values(repository.rejects().select("reason")) == [("no_stamp",)]
 
 
+def test_compaction_rewrites_only_scattered_or_thinned_dates_and_all_at_once(spark, tmp_path, monkeypatch):
+    repository = MetricRepository.create(spark, str(tmp_path))
+    days = {1: "2024-01-01", 2: "2024-01-02", 3: "2024-01-03", 99: "2024-01-03 12:00"}
+    repository.load(frame(spark, "metric_archive", [stamped(row_id, ts=at(day)) for row_id, day in days.items()]))
+    repository.load(frame(spark, "metric_archive", [stamped(4, ts=at("2024-01-02"))]))
+    repository.withdraw(at("2024-01-03 12:00"))
+    before = records(repository.read())
+    assert sorted(row["id"] for row in before) == [1, 2, 3, 4]
+
+    def die(*_, **__):
+        raise OSError("died before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(BatchTable, "commit", die)
+        repository.compact()
+    assert_same_rows(repository.read(), before)
+
+    assert repository.compact() == (4, 3, 4, 4)
+    assert_same_rows(repository.read(), before)
+    assert ["label=loaded" in path for path in sorted(repository.read().inputFiles())] == [True, False, False]
+    files = sorted(tmp_path.rglob("*"))
+    assert repository.compact() == (3, 3, 4, 4) and sorted(tmp_path.rglob("*")) == files
+
+    repository.load_with_new_ids(frame(spark, "metric_archive", [stamped(99, ts=at(days[99]))]))
+    assert [row["id"] > 99 for row in records(repository.read(at(days[99])))] == [True]
+
+
 def test_a_write_that_another_overtook_is_left_out(spark, tmp_path, monkeypatch):
     repository = MetricRepository.create(spark, str(tmp_path))
     write = BatchTable.write

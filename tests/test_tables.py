@@ -1,11 +1,14 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from loadledger.sources import files, tables
+from loadledger.sources.commits import CommitLog
 from loadledger.sources.scratch import ScratchFolder
-from loadledger.sources.tables import BatchTable, KeyedTable
-from tests.support import frame, records
+from loadledger.sources.tables import Batch, BatchTable, KeyedTable
+from tests.support import frame, records, values
 
 COLUMNS = {"key": "bigint", "value": "string"}
 
@@ -28,16 +31,60 @@ def test_a_label_cannot_leave_the_table_folder(spark, tmp_path):
         BatchTable(spark, str(tmp_path), COLUMNS).next_batch("../elsewhere")
 
 
-def test_upserts_and_deletions_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], compact_after=2)
-    expected = {}
-    for changes in ({1: "a", None: "b", 2: "c"}, {1: None}, {2: "gone"}, {None: "d"}, {2: "back", 1: "gone"}):
+def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"]), {}
+    history = {1: "a", None: "b", 2: "c"}, {1: None}, {2: "gone"}, {None: "d"}, {2: "back", 1: "gone"}
+    for number, changes in enumerate(history):
         rows = [{"key": key, "value": value, "deleted": value == "gone"} for key, value in changes.items()]
-        table.upsert(frame(spark, COLUMNS | {"deleted": "boolean"}, rows), f"change-{len(table.versions.batches())}")
+        table.upsert(frame(spark, COLUMNS | {"deleted": "boolean"}, rows), f"change-{number}")
         expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
         assert {row["key"]: row["value"] for row in records(table.read())} == expected
-    assert all("whole-table" in path for path in table.read().inputFiles())
-    assert table.has("change-0")
+    assert all("=merged/" in path or "=change-4/" in path for path in table.read().inputFiles())
+    assert table.has("change-0") and not table.has("change-5")
+
+
+def test_a_merge_rewrites_only_the_parts_that_were_added_to(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), COLUMNS, "key")
+    for keys in ([1, 2, None], [2, None]):
+        table.append(frame(spark, COLUMNS, [{"key": key, "value": "x"} for key in keys]))
+        table.merge()
+    assert [(batch.number, len(batch.parts)) for batch in table.batches()] == [(2, 1), (4, 2)]
+    assert dict(values(table.read().groupBy("key").count())) == {1: 1, 2: 2, None: 2}
+
+
+def test_a_commit_and_a_read_cost_the_same_after_ten_and_ten_thousand_batches(spark, tmp_path, monkeypatch):
+    def file_system_work(dead: int) -> tuple[int, int]:
+        # The folders and records of batches that have all been merged away, made up for the test.
+        path = tmp_path / str(dead)
+        for number in range(1, dead + 1):
+            record = Path(CommitLog(spark, str(path)).location(number))
+            for folder in (record.parent, path / Batch(number, "rows").folder):
+                folder.mkdir(parents=True, exist_ok=True)
+            record.write_text(json.dumps({"batches": [], "last_number": number, "notes": {}}))
+        calls, names, resolve, glob = [], [], files.resolve, files._glob
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "resolve", lambda *arguments: calls.append(1) or resolve(*arguments))
+            patch.setattr(files, "_glob", lambda *arguments: names.append(len(found := glob(*arguments))) or found)
+            batch = BatchTable(spark, str(path), COLUMNS).append_once(frame(spark, COLUMNS, [{"key": 1}]), "new")
+            assert batch.number == dead + 1 and BatchTable(spark, str(path), COLUMNS).read().count() == 1
+        return len(calls), max(names)
+
+    (young, _), (old, longest_listing) = file_system_work(10), file_system_work(10_000)
+    assert young == old and longest_listing <= 100
+
+
+def test_a_commit_that_died_after_making_its_folder_is_passed_over(spark, tmp_path):
+    CommitLog(spark, str(tmp_path)).add(98, {"kept": True})
+    Path(CommitLog(spark, str(tmp_path)).location(100)).parent.mkdir()
+    assert CommitLog(spark, str(tmp_path)).newest() == (99, {"kept": True})
+
+
+def test_a_table_from_before_commit_records_is_taken_over(spark, tmp_path):
+    for number, label in [(1, "rows"), (2, "whole-table"), (3, "rows")]:
+        frame(spark, COLUMNS, [{"key": number}]).write.parquet(str(tmp_path / Batch(number, label).folder))
+    BatchTable(spark, str(tmp_path), COLUMNS).append(frame(spark, COLUMNS, [{"key": 4}]))
+    assert sorted(values(BatchTable(spark, str(tmp_path), COLUMNS).read().select("key"))) == [(2,), (3,), (4,)]
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_only_they_are_removed(spark):
