@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from loadledger.cli.arguments import build_parser
 from loadledger.cli.commands import DATABASE_UNREACHABLE
-from loadledger.session import LARGE_STATE_SETTINGS, build_session
+from loadledger.session import build_session
 from loadledger.sources.jdbc import DatabaseUnreachable
 
 
@@ -15,7 +15,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     try:
-        return args.handler(spark or build_session(LARGE_STATE_SETTINGS), args) or 0
+        return args.handler(spark or build_session(), args) or 0
     except DatabaseUnreachable as error:
         print(f"cannot reach a database: {error}", file=sys.stderr)
         return DATABASE_UNREACHABLE

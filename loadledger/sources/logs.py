@@ -2,12 +2,22 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadledger.sources import files
 from loadledger.sources.schemas import LOG_COLUMNS, SOURCE_COLUMNS, ddl
 
+# A folder of `<name>.parquet` tables, or the location of each table.
+Exports = str | Mapping[str, str]
+
+# Spark skips a new file that is more than this much older than the newest. Moving a file keeps its date.
+_ANY_AGE = "36500d"
+
 
 class SourceError(Exception):
     """A source table cannot be read, or does not have its declared columns and types."""
@@ -25,9 +35,34 @@ def require_columns(name: str, table: DataFrame) -> None:
         raise SourceError("; ".join(problems))
 
 
+def one_file_per_layout(spark: SparkSession, uris: list[str]) -> list[str]:
+    """One of each kind of Parquet files that have the same columns and types. The executors read the footers.
+
+    A file whose footer they cannot read, be it damaged or in a store that only Spark knows, is a kind of its own.
+    """
+
+    def layouts(batches):
+        def layout(uri: str) -> str:
+            try:
+                return pq.read_schema(uri).to_string(show_field_metadata=False, show_schema_metadata=False)
+            except (OSError, pa.ArrowException):
+                return uri
+
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout, batch["uri"].to_pylist()), pa.string()))
+
+    if len(uris) <= 1:
+        return uris
+    listed = spark.createDataFrame(pa.table({"uri": uris})).mapInArrow(layouts, "uri string, layout string")
+    return [uri for _, uri in listed.groupBy("layout").agg(F.min("uri")).collect()]
+
+
 class LogSource(ABC):
     """The logs and state views of one warehouse."""
 
+    # Whether reading a table shows up in `live_state`.
+    sees_its_readers = False
+
     @abstractmethod
     def __getitem__(self, name: str) -> DataFrame:
         """The table of that name."""
@@ -37,15 +72,35 @@ class LogSource(ABC):
         require_columns(name, self[name])
 
 
+class Substituted(LogSource):
+    """Another source, with some of its tables replaced by a part or a copy of them."""
+
+    def __init__(self, source: LogSource, tables: Mapping[str, DataFrame]):
+        self.source = source
+        self.tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.tables[name] if name in self.tables else self.source[name]
+
+    def check(self, name: str) -> None:
+        if name not in self.tables:
+            self.source.check(name)
+
+    @property
+    def sees_its_readers(self) -> bool:
+        return self.source.sees_its_readers and "live_state" not in self.tables
+
+
 class ParquetLogs(LogSource):
     """Tables exported as `<folder>/<name>.parquet`, each a file or a folder of files.
 
     `overrides` gives single tables another location, or replaces them with a DataFrame.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, overrides: Mapping[str, str | DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: Exports, overrides: Mapping[str, str | DataFrame] | None = None):
         self.spark = spark
-        self.locations = {name: f"{folder}/{name}.parquet" for name in SOURCE_COLUMNS} | dict(overrides or {})
+        usual = {name: f"{folder}/{name}.parquet" for name in SOURCE_COLUMNS} if isinstance(folder, str) else folder
+        self.locations = {**usual, **(overrides or {})}
 
     def __getitem__(self, name: str) -> DataFrame:
         location = self.locations[name]
@@ -54,9 +109,25 @@ class ParquetLogs(LogSource):
         return self.spark.read.schema(ddl(SOURCE_COLUMNS[name])).parquet(location)
 
     def check(self, name: str) -> None:
-        # Reading with the declared schema would show a missing column as nulls, so ask the files.
-        location = self.locations[name]
-        require_columns(name, location if isinstance(location, DataFrame) else self.spark.read.parquet(location))
+        """Reading with the declared schema would show a missing column as nulls, so every file is asked."""
+        if isinstance(self.locations[name], DataFrame):
+            super().check(name)
+        elif not self.check_files(name):
+            raise SourceError(f"no Parquet files in {self.locations[name]}")
+
+    def check_files(self, name: str) -> int:
+        """Raise unless each of the table's files has the declared columns, and return how many there are."""
+        uris = ParquetLogs.__getitem__(self, name).inputFiles()
+        for uri in one_file_per_layout(self.spark, uris):
+            # Columns may also come from the names of the folders between the table's and the file.
+            reader = self.spark.read
+            if "=" in uri and files.is_folder(self.spark, self.locations[name]):
+                reader = reader.option("basePath", self.locations[name])
+            try:
+                require_columns(name, reader.parquet(files.literal_pattern(unquote(uri))))
+            except SourceError as error:
+                raise SourceError(f"{error} in {unquote(uri)}") from None
+        return len(uris)
 
 
 class ArrivingLogs(ParquetLogs):
@@ -65,7 +136,7 @@ class ArrivingLogs(ParquetLogs):
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: Exports,
         overrides: Mapping[str, str | DataFrame] | None = None,
         max_batch_bytes: int = 64 << 30,
     ):
@@ -81,4 +152,4 @@ class ArrivingLogs(ParquetLogs):
             folder, slash, file_name = location.rpartition("/")
             location = f"{folder}{slash}{{{file_name}}}"
         reader = self.spark.readStream.schema(ddl(LOG_COLUMNS[name]))
-        return reader.option("maxBytesPerTrigger", self.max_batch_bytes).parquet(location)
+        return reader.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=_ANY_AGE).parquet(location)

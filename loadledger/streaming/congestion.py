@@ -3,28 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.functions.clock import MICROS_PER_SECOND
+from loadledger.functions.clock import MICROS_PER_SECOND, moment
 from loadledger.operators.ordered import preceding
-from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import LogSource
 from loadledger.sources.schemas import LOG_COLUMNS
-from loadledger.sources.scratch import ScratchFolder
-from loadledger.streaming.job import UpsertJob
+from loadledger.streaming.job import DistinctJob
 
 # Waits of at least a second belong to one episode for as long as they start at most ten minutes apart.
 _SHORTEST_WAIT = MICROS_PER_SECOND
 _LONGEST_PAUSE = "10 minutes"
 
 
-class QueueCongestion(UpsertJob):
+class QueueCongestion(DistinctJob):
     """One row per episode. A late row may extend an episode or unite two.
 
     A session window would send all of a queue's rows to one task. Rows in the same ten minutes are
     always of one episode, so each batch is first reduced to at most 144 such pieces per queue and
-    day, and only pieces and stored episodes are put in order.
+    day, and only the pieces and the stored episodes near them are put in order.
     """
 
-    output_mode = "append"
+    identity = LOG_COLUMNS["queue_log"]
     keys = ("service_class", "first_start")
     columns = {
         "service_class": "bigint",
@@ -36,22 +34,22 @@ class QueueCongestion(UpsertJob):
     }
 
     def changes(self, logs: LogSource) -> DataFrame:
-        waits = logs["queue_log"].where(f"service_class IS NOT NULL AND total_queue_time >= {_SHORTEST_WAIT}")
-        return self.ticks.first_sightings(EveryTick().last_hour(waits, "queue_start_time"), *LOG_COLUMNS["queue_log"])
+        return logs["queue_log"].where(f"service_class IS NOT NULL AND total_queue_time >= {_SHORTEST_WAIT}")
 
-    def store(self, batch: DataFrame, label: str) -> None:
-        pieces = batch.groupBy("service_class", F.window("queue_start_time", _LONGEST_PAUSE)).agg(
+    def take_in(self, batch: DataFrame, first_seen: DataFrame, label: str) -> None:
+        earliest, latest = first_seen.agg(F.min("queue_start_time"), F.max("queue_start_time")).first()
+        if earliest is None:
+            return
+        pieces = first_seen.groupBy("service_class", F.window("queue_start_time", _LONGEST_PAUSE)).agg(
             F.min("queue_start_time").alias("first_start"),
             F.max("queue_start_time").alias("last_start"),
             F.count("*").alias("waits"),
             F.sum("total_queue_time").alias("total_wait"),
             F.max("total_queue_time").alias("max_wait"),
         )
-        with ScratchFolder(self.spark, "batch") as scratch:
-            # Even a repeated batch must be run, for the stream to commit its state.
-            pieces = scratch.keep(pieces.drop("window"))
-            if not self.table.has(label):
-                self.table.upsert(_merge(self.table.read(), pieces), label)
+        pause = F.expr(f"INTERVAL {_LONGEST_PAUSE}")
+        nearby = (F.col("last_start") >= moment(earliest) - pause) & (F.col("first_start") <= moment(latest) + pause)
+        self.table.upsert(_merge(self.table.read().where(nearby), pieces.drop("window")), label)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger.operators.combine import stack
+from loadledger.operators.combine import JobPool, stack
 from loadledger.sources.logs import ArrivingLogs, ParquetLogs
 from loadledger.sources.schemas import EVENT_TIMES, LOG_DATE
 from loadledger.sources.scratch import ScratchFolder
@@ -20,7 +20,12 @@ def filed_locations(folder: str) -> dict[str, str]:
 
 
 def file_by_date(logs: ArrivingLogs, folder: str) -> None:
-    """Add the files that have arrived since the last call. Spark's file sink stores each exactly once."""
+    """Add the files that have arrived since the last call. Spark's file sink stores each exactly once.
+
+    Nothing is filed while an export lacks a declared column, because the copy would show it as nulls.
+    """
+    with JobPool(logs.spark) as pool:
+        list(pool.map(logs.check_files, EVENT_TIMES))
     streams = []
     try:
         for name, location in filed_locations(folder).items():

@@ -11,7 +11,7 @@ from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import LogSource
 from loadledger.sources.scratch import ScratchFolder
 from loadledger.sources.tables import KeyedTable
-from loadledger.streaming.job import UpsertJob
+from loadledger.streaming.job import DistinctJob, UpsertJob
 
 
 class QueryRuntime(UpsertJob):
@@ -25,7 +25,7 @@ class QueryRuntime(UpsertJob):
     }
 
     def changes(self, logs: LogSource) -> DataFrame:
-        return hourly.query_runtime(logs["query_log"], self.ticks)
+        return hourly.query_runtime(logs["query_log"], EveryTick())
 
 
 class QueueWaitByQueue(UpsertJob):
@@ -36,58 +36,54 @@ class QueueWaitByQueue(UpsertJob):
 
     def changes(self, logs: LogSource) -> DataFrame:
         waits = hourly.in_user_queues(logs["queue_log"].where(terms.WAITED), broadcast_if_small(logs["cluster_config"]))
-        return hourly.wait_per_queue(self.ticks.last_hour(waits, "queue_start_time"), self.ticks)
+        return hourly.wait_per_queue(EveryTick().last_hour(waits, "queue_start_time"), EveryTick())
 
 
-class QueueLoad(UpsertJob):
+class QueueLoad(DistinctJob):
     """Each queue's exact number of distinct queries per hour, and their longest and average time."""
 
     keys = ("tick", "wlm_queue_id")
-    columns = {
-        "tick": "timestamp_ntz",
-        "wlm_queue_id": "bigint",
-        "lasthour_wlm_query_count": "bigint",
-        "lasthour_wlm_maxqueryexecutiontime_sec": "double",
-        "lasthour_wlm_avgqueryexecutiontime_sec": "double",
-    }
+    identity = {"tick": "timestamp_ntz", "wlm_queue_id": "bigint", "query_id": "bigint"}
+    merges = {"queries": F.sum, "timed_rows": F.sum, "total_millis": F.sum, "max_millis": F.max}
+    columns = {"tick": "timestamp_ntz", "wlm_queue_id": "bigint"} | dict.fromkeys(merges, "bigint")
 
     def changes(self, logs: LogSource) -> DataFrame:
-        stays = hourly.user_stays(logs["queue_log"])
-        entries = EveryTick().last_hour(stays, "queue_start_time").select("tick", "wlm_queue_id", "query_id")
-        durations = self.ticks.last_hour(stays, "queue_start_time").select(
-            *self.ticks.keys, "wlm_queue_id", hourly.stay_millis().alias("millis")
+        stays = EveryTick().last_hour(hourly.user_stays(logs["queue_log"]), "queue_start_time")
+        return stays.select(*self.identity, hourly.stay_millis().alias("millis"))
+
+    def take_in(self, batch: DataFrame, first_seen: DataFrame, label: str) -> None:
+        durations = batch.selectExpr(
+            *self.keys, "bigint(millis IS NOT NULL) AS timed_rows", "millis AS total_millis", "millis AS max_millis"
         )
-        return (
-            stack([self.ticks.first_sightings(entries, "wlm_queue_id", "query_id"), durations])
-            .groupBy(*self.ticks.keys, "wlm_queue_id")
-            .agg(F.count("query_id").alias("lasthour_wlm_query_count"), *hourly.runtime_figures("lasthour_wlm"))
+        self.table.accumulate(stack([first_seen.selectExpr(*self.keys, "1L AS queries"), durations]), self.merges, label)
+
+    def read(self) -> DataFrame:
+        return self.table.read().selectExpr(
+            *self.keys,
+            "queries AS lasthour_wlm_query_count",
+            "max_millis / 1000 AS lasthour_wlm_maxqueryexecutiontime_sec",
+            "try_divide(total_millis, timed_rows) / 1000 AS lasthour_wlm_avgqueryexecutiontime_sec",
         )
 
 
-class AlertsAndSpills(UpsertJob):
+class AlertsAndSpills(DistinctJob):
     """The exact numbers of alerted and of spilled user queries per hour, from two logs."""
 
     keys = ("tick",)
-    columns = {
-        "tick": "timestamp_ntz",
-        "lasthour_perf_alert_count": "bigint",
-        "lasthour_queries_spilled_to_disk_count": "bigint",
-    }
+    identity = {"tick": "timestamp_ntz", "query_id": "bigint", "is_spill": "boolean"}
+    merges = {"lasthour_perf_alert_count": F.sum, "lasthour_queries_spilled_to_disk_count": F.sum}
+    columns = {"tick": "timestamp_ntz"} | dict.fromkeys(merges, "bigint")
 
     def changes(self, logs: LogSource) -> DataFrame:
         alerts = EveryTick().last_hour(logs["alert_log"].where(terms.BY_PERSON), "event_time")
         spills = EveryTick().last_hour(hourly.user_spills(logs["step_log"]), "starttime")
-        incidents = alerts.selectExpr("tick", "query_id", "false AS is_spill").union(
+        return alerts.selectExpr("tick", "query_id", "false AS is_spill").union(
             spills.selectExpr("tick", "query_id", "true AS is_spill")
         )
-        return (
-            self.ticks.first_sightings(incidents, "query_id", "is_spill")
-            .groupBy(*self.ticks.keys)
-            .agg(
-                F.expr("count_if(NOT is_spill) AS lasthour_perf_alert_count"),
-                F.expr("count_if(is_spill) AS lasthour_queries_spilled_to_disk_count"),
-            )
-        )
+
+    def take_in(self, batch: DataFrame, first_seen: DataFrame, label: str) -> None:
+        gains = first_seen.selectExpr("tick", "bigint(NOT is_spill)", "bigint(is_spill)").toDF(*self.columns)
+        self.table.accumulate(gains, self.merges, label)
 
 
 class HeavyDistribution(UpsertJob):
@@ -100,15 +96,15 @@ class HeavyDistribution(UpsertJob):
     keys = ("tick",)
     columns = {"tick": "timestamp_ntz", "lasthour_internal_broadcasting": "bigint"}
 
-    def __init__(self, spark: SparkSession, path: str, retention: str | None = None):
-        super().__init__(spark, path, retention)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         columns = {"day": "date", "tick": "timestamp_ntz", "query_id": "bigint", "steps": "bigint", "packets": "bigint"}
         self.queries = KeyedTable(spark, f"{path}/queries", columns, ["day", "tick", "query_id"], "day")
 
     def changes(self, logs: LogSource) -> DataFrame:
         # The positive part never falls, so a query that a negative count makes light again is still reported.
         ever_sent = F.expr("sum(greatest(packets, 0)) AS ever_sent")
-        totals = hourly.distribution_by_query(logs["step_log"], self.ticks, ever_sent)
+        totals = hourly.distribution_by_query(logs["step_log"], EveryTick(), ever_sent)
         return totals.where(f"ever_sent > {hourly.HEAVY_PACKETS}").withColumn("day", F.expr("date(tick)"))
 
     def store(self, batch: DataFrame, label: str) -> None:

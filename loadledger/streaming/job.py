@@ -1,73 +1,43 @@
-"""What the streaming jobs share: saved progress, an output table, and how long hours stay open."""
+"""What the streaming jobs share: saved progress and an output table. A row counts however late it comes."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadledger.functions import clock
-from loadledger.operators.ticks import EveryTick
 from loadledger.sources.logs import LogSource
+from loadledger.sources.sightings import Sightings
 from loadledger.sources.tables import KeyedTable
 
-
-@dataclass(frozen=True)
-class OpenTicks(EveryTick):
-    """The ticks that a stream still updates.
-
-    By default that is all of them, so a row counts however late it comes, and state is never dropped.
-    With a `retention` such as "14 days", ticks that far behind the newest are closed: their state is
-    freed and later rows for them are ignored.
-    """
-
-    retention: str | None = None
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return ("tick", "tick_instant") if self.retention else ("tick",)
-
-    def last_hour(self, rows: DataFrame, column: str) -> DataFrame:
-        return self._watermarked(super().last_hour(rows, column))
-
-    def first_sightings(self, rows: DataFrame, *identity: str) -> DataFrame:
-        """Pass on a row only the first time that its `tick` and `identity` are seen, in any batch."""
-
-        def without_copies(batches):
-            for batch in batches:
-                yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-        # Streaming de-duplication has no map-side step, so one task would get every copy of a hot key.
-        thinned = rows.mapInArrow(without_copies, rows.schema)
-        return self._watermarked(thinned).dropDuplicates([*self.keys, *identity])
-
-    def _watermarked(self, rows: DataFrame) -> DataFrame:
-        if not self.retention:
-            return rows
-        # A watermark needs a zoned timestamp.
-        instant = F.timestamp_micros(clock.elapsed_micros("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "tick"))
-        return rows.withColumn("tick_instant", instant).withWatermark("tick_instant", self.retention)
+# No hour is ever closed, so state must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, give a new stream one state partition per core unless the session names a number.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts, fill in those settings for its state that the session does not name.
 
-    A stream keeps the number it first started with and writes files for each partition in every batch.
+    On a single machine it gets one state partition per core: a stream keeps the number it first started
+    with, and writes files for each partition in every batch.
     """
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if spark.conf.get(setting, None) or not context.master.startswith("local"):
-        yield
-        return
-    spark.conf.set(setting, context.defaultParallelism)
+    defaults, context = dict(_STATE_ON_DISK), spark.sparkContext
+    if context.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = context.defaultParallelism
+    unnamed = {name: value for name, value in defaults.items() if not spark.conf.get(name, None)}
+    for name, value in unnamed.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for name in unnamed:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -100,7 +70,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.progress_path)
             .foreachBatch(lambda batch, batch_id: self.store(batch, f"micro-batch-{batch_id}"))
         )
-        with _state_partitions(self.spark):
+        with _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, logs: LogSource) -> None:
@@ -114,9 +84,8 @@ class UpsertJob(StreamJob):
     columns: dict[str, str]
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, path: str, retention: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.ticks = OpenTicks(retention=retention)
         self.table = KeyedTable(spark, f"{path}/output", self.columns, self.keys)
 
     def store(self, batch: DataFrame, label: str) -> None:
@@ -124,3 +93,22 @@ class UpsertJob(StreamJob):
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+
+class DistinctJob(UpsertJob):
+    """An `UpsertJob` in which rows that agree in the columns of `identity` count once, across all batches."""
+
+    output_mode = "append"
+    identity: dict[str, str]
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.sightings = Sightings(spark, f"{path}/sightings", self.identity)
+
+    def store(self, batch: DataFrame, label: str) -> None:
+        if not self.table.has(label):
+            self.take_in(batch, self.sightings.add(batch, label), label)
+
+    @abstractmethod
+    def take_in(self, batch: DataFrame, first_seen: DataFrame, label: str) -> None:
+        """Upsert, under `label`, what a batch changes, given the identities that it is the first to have."""

@@ -1,10 +1,10 @@
 """Keep the list of notes about missing statistics current, without rereading the plan log every hour."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.metrics import state
-from loadledger.sources.logs import LogSource
+from loadledger.sources.logs import LogSource, SourceError
 from loadledger.streaming.job import UpsertJob
 
 
@@ -14,11 +14,14 @@ class MissingStatistics(UpsertJob):
     keys = ("plannode",)
     columns = {"plannode": "string", "log_rows": "bigint"}
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-
     def changes(self, logs: LogSource) -> DataFrame:
         return state.statistics_notes(logs["explain_log"]).groupBy("plannode").agg(F.count("*").alias("log_rows"))
 
     def read(self) -> DataFrame:
         return state.missing_statistics(self.table.read())
+
+    def notes(self) -> DataFrame:
+        """The stored notes, from which `missing_statistics` gives what it would from the whole plan log."""
+        if not self.table.versions.batches():
+            raise SourceError(f"no stream has stored notes at {self.path}")
+        return self.table.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import terms
 from loadledger.metrics import hourly
+from loadledger.operators.ticks import EveryTick
 from loadledger.repository.schema import METRIC_COLUMNS
 from loadledger.repository.store import MetricRepository
 from loadledger.sources import files
@@ -31,16 +32,17 @@ class RepositoryFeed(UpsertJob):
         "lasthour_wlm_avgqueryexecutiontime_sec": "double",
     }
 
-    def __init__(self, spark: SparkSession, path: str, repository: MetricRepository, retention: str | None = None):
-        super().__init__(spark, path, retention)
+    def __init__(self, spark: SparkSession, path: str, repository: MetricRepository):
+        super().__init__(spark, path)
         self.repository = repository
 
     def changes(self, logs: LogSource) -> DataFrame:
         stays = logs["queue_log"].where(f"{terms.WAITED} OR {terms.NOT_BY_WAREHOUSE}")
         return (
-            self.ticks.last_hour(stays, "queue_start_time")
+            EveryTick()
+            .last_hour(stays, "queue_start_time")
             .withColumn("millis", F.when(F.expr(terms.NOT_BY_WAREHOUSE), hourly.stay_millis()))
-            .groupBy(*self.ticks.keys, F.col("service_class").alias("wlm_queue_id"))
+            .groupBy("tick", F.col("service_class").alias("wlm_queue_id"))
             .agg(
                 F.expr(f"sum(if({terms.WAITED}, total_queue_time, NULL)) AS waited_micros"),
                 F.expr(f"count_if({terms.NOT_BY_WAREHOUSE}) AS user_stays"),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
 from loadledger.metrics.daily import TOP_STATEMENTS
-from loadledger.operators.ticks import EveryTick
+from loadledger.operators.joins import broadcast_if_small
 from loadledger.sources.logs import LogSource
-from loadledger.streaming.job import UpsertJob
+from loadledger.sources.scratch import ScratchFolder
+from loadledger.streaming.job import DistinctJob
 
 
-class StatementTotals(UpsertJob):
+class StatementTotals(DistinctJob):
     """One row per database and statement. Each query counts once, however late its repeats come."""
 
     keys = ("db_name", "statement_text")
@@ -23,19 +24,23 @@ class StatementTotals(UpsertJob):
         "last_run": "timestamp_ntz",
         "max_query_id": "bigint",
     }
+    identity = {"query_id": "bigint"}
+    merges = {"runs": F.sum, "total_sec": F.sum, "max_sec": F.max, "last_run": F.max, "max_query_id": F.max}
 
     def changes(self, logs: LogSource) -> DataFrame:
-        queries = EveryTick().last_hour(logs["query_log"].where(terms.NOT_BY_WAREHOUSE), "starttime")
-        runs = queries.select(
-            "tick",
+        queries = logs["query_log"].where(terms.NOT_BY_WAREHOUSE)
+        return queries.select(
             "query_id",
             "starttime",
             F.trim("db_name").alias("db_name"),
             F.trim("querytxt").alias("statement_text"),
             clock.boundaries_crossed("starttime", "endtime", "SECOND").alias("seconds"),
         )
-        return (
-            self.ticks.first_sightings(runs, "query_id")
+
+    def take_in(self, batch: DataFrame, first_seen: DataFrame, label: str) -> None:
+        gains = (
+            batch.dropDuplicates(["query_id"])
+            .join(first_seen, "query_id", "semi")
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("runs"),
@@ -45,6 +50,12 @@ class StatementTotals(UpsertJob):
                 F.max("query_id").alias("max_query_id"),
             )
         )
+        with ScratchFolder(self.spark, "batch") as scratch:
+            # The table holds every statement ever seen, so those that cannot have changed are not shuffled.
+            gains, key_hash = scratch.keep(gains), F.xxhash64(*self.keys)
+            changed = broadcast_if_small(gains.select(key_hash.alias("changed")))
+            stored = self.table.read(lambda versions: versions.join(changed, key_hash == F.col("changed"), "semi"))
+            self.table.accumulate(gains, self.merges, label, stored)
 
     def longest_running(self, top: int = TOP_STATEMENTS) -> DataFrame:
         """The statements with the greatest total run time so far."""

@@ -1,11 +1,13 @@
+import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from loadledger.metrics import catalog, hourly
 from loadledger.operators.ticks import EveryTick, OneTick
 from loadledger.settings import DEFAULT_TICK
-from loadledger.sources.logs import ArrivingLogs, ParquetLogs
+from loadledger.sources.logs import ArrivingLogs, ParquetLogs, SourceError
 from loadledger.sources.schemas import EVENT_TIMES, LOG_DATE
 from loadledger.streaming.filing import file_by_date, filed_locations
 from tests.expected_rows import SQL
@@ -33,8 +35,9 @@ def test_filed_logs_give_the_same_metrics(awkward_dir, filed, metric):
 def test_each_export_is_filed_once_and_other_dates_stay_shut(spark, awkward_dir, empty_dir, tmp_path):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "filed")
     inbox.mkdir()
-    for delivery in ("first", "second"):
+    for delivery, dated in (("first", 1_700_000_000), ("dated_a_month_earlier", 1_697_400_000)):
         shutil.copyfile(f"{awkward_dir}/queue_log.parquet", inbox / delivery)
+        os.utime(inbox / delivery, (dated, dated))
         file_by_date(ArrivingLogs(spark, empty_dir, {"queue_log": str(inbox)}), folder)
     exported, filed_log = spark.read.parquet(str(inbox)), ParquetLogs(spark, folder)["queue_log"]
     assert filed_log.count() == exported.count()
@@ -46,3 +49,10 @@ def test_each_export_is_filed_once_and_other_dates_stay_shut(spark, awkward_dir,
         assert_same_rows(hourly.queue_wait(filed_log, ticks), hourly.queue_wait(exported, ticks))
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         hourly.queue_wait(filed_log, EveryTick()).count()
+
+
+def test_an_export_that_lacks_a_column_is_not_filed_as_nulls(spark, awkward_dir, tmp_path):
+    pq.write_table(pq.read_table(f"{awkward_dir}/queue_log.parquet").drop(["userid"]), tmp_path / "stays")
+    with pytest.raises(SourceError, match="userid"):
+        file_by_date(ArrivingLogs(spark, awkward_dir, {"queue_log": str(tmp_path / "stays")}), str(tmp_path / "filed"))
+    assert not (tmp_path / "filed").exists()

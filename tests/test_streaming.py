@@ -1,5 +1,7 @@
 """The streams, fed in random order with restarts and repeated batches, against batch results and brute force."""
 
+import os
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
@@ -8,12 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadledger.cli import menu
 from loadledger.functions.clock import HOUR
 from loadledger.metrics import history, snapshots
 from loadledger.repository.store import MetricRepository
-from loadledger.session import LARGE_STATE_SETTINGS
 from loadledger.sources.logs import ArrivingLogs
 from loadledger.sources.schemas import LOG_COLUMNS
+from loadledger.sources.sightings import Sightings
 from loadledger.streaming import hourly
 from loadledger.streaming.congestion import QueueCongestion
 from loadledger.streaming.cutoff import HourlyPublisher
@@ -23,7 +26,7 @@ from loadledger.streaming.spills import DiskSpillByQueue
 from loadledger.streaming.statements import StatementTotals
 from tests.awkward import awkward_tables
 from tests.expected_rows import assert_repository_rows, history_rows
-from tests.support import arrow_table, assert_same_rows, at, records, settings
+from tests.support import arrow_table, assert_same_rows, at, physical_plan, records, settings
 
 TABLES = awkward_tables(seed=1)
 
@@ -40,9 +43,13 @@ class Inbox:
         self.logs = ArrivingLogs(spark, static_dir, {name: str(folder / name) for name in LOG_COLUMNS})
 
     def deliver(self, **rows_by_log: list[dict]) -> None:
+        """Each file is dated a month before the one before it, like an old export that was moved in late."""
         self.deliveries += 1
+        dated = time.time() - self.deliveries * timedelta(days=30).total_seconds()
         for name, rows in rows_by_log.items():
-            pq.write_table(arrow_table(LOG_COLUMNS[name], rows), self.folder / name / f"{self.deliveries}.parquet")
+            file = self.folder / name / f"{self.deliveries}.parquet"
+            pq.write_table(arrow_table(LOG_COLUMNS[name], rows), file)
+            os.utime(file, (dated, dated))
 
     def feed_everything(self, new_job):
         """Three runs of a job. The second dies after storing its batch, so the third gets that batch again."""
@@ -79,8 +86,8 @@ def inbox(spark, tmp_path, awkward_dir) -> Inbox:
     return Inbox(spark, tmp_path, awkward_dir)
 
 
-def tick_of(time):
-    return time.replace(minute=0, second=0, microsecond=0) + HOUR
+def tick_of(moment):
+    return moment.replace(minute=0, second=0, microsecond=0) + HOUR
 
 
 def distinct(rows: list[dict]) -> list[dict]:
@@ -113,10 +120,9 @@ BATCH_FORMS = {
 }
 
 
-@pytest.mark.parametrize("retention", [None, "365 days"])
 @pytest.mark.parametrize("job_class", BATCH_FORMS)
-def test_an_hourly_stream_ends_as_its_batch_history(spark, inbox, awkward_dir, job_class, retention):
-    job = inbox.feed_everything(lambda: job_class(spark, inbox.job_path, retention))
+def test_an_hourly_stream_ends_as_its_batch_history(spark, inbox, awkward_dir, job_class):
+    job = inbox.feed_everything(lambda: job_class(spark, inbox.job_path))
     assert_same_rows(job.read(), BATCH_FORMS[job_class](spark, awkward_dir))
 
 
@@ -125,25 +131,28 @@ def test_streamed_notes_equal_those_of_the_whole_plan_log(spark, inbox, awkward_
     assert_same_rows(job.read(), snapshots.missing_statistics(spark, awkward_dir))
 
 
-def test_a_local_stream_sizes_its_state_to_the_machine_and_leaves_the_session_as_it_was(spark, inbox):
+def test_state_is_on_disk_and_sized_to_the_machine_and_the_session_is_left_as_it_was(spark, inbox):
     spark.conf.unset("spark.sql.shuffle.partitions")
     inbox.deliver(query_log=[query(1, "2024-01-01 00:10")])
     stream = hourly.QueryRuntime(spark, inbox.job_path).start(inbox.logs, availableNow=True)
     stream.awaitTermination()
     assert stream.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
     assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_retention_frees_state_and_ignores_rows_beyond_it(spark, inbox):
-    job = hourly.QueueLoad(spark, inbox.job_path, retention="1 day")
-    inbox.deliver(queue_log=[stay(1, "2024-01-01 00:10"), stay(2, "2024-01-09 00:10")])
-    job.catch_up(inbox.logs)
-    inbox.deliver(queue_log=[stay(3, "2024-01-01 00:20"), stay(4, "2024-01-09 00:20")])
-    stream = job.start(inbox.logs, availableNow=True)
-    stream.awaitTermination()
+@pytest.mark.parametrize("job_class", menu.STREAMS.values())
+def test_no_stream_leaves_the_jvm_or_has_a_watermark_that_drops_rows(spark, inbox, job_class):
+    plan = job_class(spark, inbox.job_path).changes(inbox.logs)._jdf.queryExecution().analyzed().toString()
+    assert not any(node in plan for node in ("Arrow", "Pandas", "Python", "Watermark"))
+
 
-    assert {row["tick"].day: row["lasthour_wlm_query_count"] for row in records(job.read())} == {1: 1, 9: 2}
-    assert sorted(operator.numRowsTotal for operator in stream.lastProgress.stateOperators) == [1, 2]
+def test_copies_of_a_hot_key_are_thinned_before_the_shuffle(spark, tmp_path):
+    sightings = Sightings(spark, str(tmp_path), {"query_id": "bigint"})
+    copies = spark.range(100_000, numPartitions=4).selectExpr("id % 2 AS query_id")
+    assert "partial_" in physical_plan(sightings.unseen(copies)).partition("Exchange")[2]
+    assert [sightings.add(copies, label).count() for label in ("first", "first", "second")] == [2, 2, 0]
 
 
 def test_an_hour_leaves_the_table_when_its_only_heavy_query_turns_light(spark, inbox):
@@ -182,8 +191,7 @@ def test_a_spill_between_two_stays_at_the_limit_counts_once(spark, inbox):
     assert [row["lashour_wlm_queries_spilled_to_disk_count"] for row in records(job.read())] == [1]
 
 
-@pytest.mark.parametrize("retention", [None, "365 days"])
-def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox, retention):
+def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox):
     waits = sorted(
         (row["service_class"], row["queue_start_time"], row["total_queue_time"])
         for row in distinct(TABLES["queue_log"])
@@ -199,7 +207,7 @@ def test_congestion_episodes_equal_those_of_the_sorted_log(spark, inbox, retenti
         last["waits"] += 1
         last["total_wait_sec"] += micros / 1e6
         last["max_wait_sec"] = max(last["max_wait_sec"], micros / 1e6)
-    assert_same_rows(inbox.feed_everything(lambda: QueueCongestion(spark, inbox.job_path, retention)).read(), episodes)
+    assert_same_rows(inbox.feed_everything(lambda: QueueCongestion(spark, inbox.job_path)).read(), episodes)
 
 
 def test_a_late_wait_unites_two_episodes(spark, inbox):
@@ -212,8 +220,7 @@ def test_a_late_wait_unites_two_episodes(spark, inbox):
     assert [(row["first_start"], row["waits"]) for row in records(job.read())] == [(at("2024-01-01 23:50"), 3)]
 
 
-@pytest.mark.parametrize("retention", [None, "365 days"])
-def test_statement_totals_count_each_query_once(spark, inbox, retention):
+def test_statement_totals_count_each_query_once(spark, inbox):
     runs = defaultdict(list)
     for row in distinct(TABLES["query_log"]):
         if row["userid"] not in (None, 1):
@@ -234,8 +241,7 @@ def test_statement_totals_count_each_query_once(spark, inbox, retention):
                 "max_query_id": max(row["query_id"] for row in rows),
             }
         )
-    with settings(spark, LARGE_STATE_SETTINGS):
-        job = inbox.feed_everything(lambda: StatementTotals(spark, inbox.job_path, retention))
+    job = inbox.feed_everything(lambda: StatementTotals(spark, inbox.job_path))
     assert_same_rows(job.read(), expected)
     assert job.longest_running(1).first().total_sec == max(row["total_sec"] or 0 for row in expected)
 
