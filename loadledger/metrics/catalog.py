@@ -1,14 +1,15 @@
 """The metrics by name: how often each is collected and what it reads."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame
 
-from loadledger.functions import clock
+from loadledger.functions import clock, terms
 from loadledger.metrics import daily, hourly, state
-from loadledger.operators.ticks import Ticks
+from loadledger.operators.ticks import OneTick, Ticks
 from loadledger.settings import COLLECTOR_PID, DAILY_HOUR
 from loadledger.sources.logs import LogSource
 
@@ -59,7 +60,37 @@ COLLECTED = (
     Metric(state.table_skew, DAILY, ("table_info", "block_list", "cluster_config"), settings=()),
 )
 
-# Backfills store this form of the wait per queue, which covers exactly one hour.
+
+@dataclass(frozen=True)
+class Excerpt:
+    """The part of a `source` that some `metrics` would each read, or read twice. A run `cut`s it out once for all."""
+
+    source: str
+    metrics: tuple[str, ...]
+    cut: Callable[[DataFrame, OneTick], DataFrame]
+
+
+def _steps_of_the_hour(step_log: DataFrame, tick: OneTick) -> DataFrame:
+    steps = tick.last_hour(step_log.where(f"kind = 'dist' OR {terms.SPILL}"), "starttime")
+    return steps.select("query_id", "userid", "kind", "step_label", "packets", "is_diskbased", "starttime")
+
+
+def _stays_of_the_hour(queue_log: DataFrame, tick: OneTick) -> DataFrame:
+    return tick.last_hour(queue_log, "queue_start_time")
+
+
+def _scans_of_the_week(step_log: DataFrame, tick: OneTick) -> DataFrame:
+    scans = tick.last_week(step_log.where(terms.SCAN), "starttime")
+    return scans.select(*terms.STEP, "userid", "kind", "perm_table_name", "starttime", "endtime")
+
+
+EXCERPTS = (
+    Excerpt("step_log", ("heavy_distribution", "disk_spill", "disk_spill_by_queue"), _steps_of_the_hour),
+    Excerpt("queue_log", ("queue_wait", "runtime_by_queue", "queries_by_queue"), _stays_of_the_hour),
+    Excerpt("step_log", ("scan_filters",), _scans_of_the_week),
+)
+
+# By default, backfills store this form of the wait per queue, which covers exactly one hour.
 _HOURLY_WAIT_BY_QUEUE = Metric(hourly.queue_wait_by_queue_intended, HOURLY, ("queue_log", "cluster_config"))
 
 BY_NAME = {metric.name: metric for metric in (*COLLECTED, _HOURLY_WAIT_BY_QUEUE)}
@@ -80,3 +111,10 @@ WITH_HISTORY = (*CLUSTER_WIDE, *PER_QUEUE, *DAILY_FROM_LOGS)
 def due_at(tick: datetime, daily_hour: int = DAILY_HOUR) -> list[Metric]:
     """The metrics that a run at `tick` collects."""
     return [metric for metric in COLLECTED if metric.cadence == HOURLY or clock.wall_time(tick).hour == daily_hour]
+
+
+def from_notes(metric: Metric, notes: Callable[[], DataFrame] | None) -> Metric:
+    """The metric as it is or, if it lists missing statistics and there are stored `notes`, reading only those."""
+    if not notes or metric.definition is not state.missing_statistics:
+        return metric
+    return replace(metric, definition=wraps(metric.definition)(lambda: metric.definition(notes())), sources=())

@@ -49,8 +49,7 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
     ).agg(F.count("*").alias("alerts"))
     steps = step_log.where(ticks.query_range(raised))
     segments = (
-        alerts.join(_scan_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
-        .join(_network_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
+        alerts.join(_step_tallies(steps), terms.SEGMENT_ON_SLICE, "left")
         .fillna("NA", ["alerted_table"])
         .fillna(1, ["scan_steps", "dist_steps", "bcast_steps"])
         .fillna(0, ["scan_rows", "dist_rows", "bcast_rows", "dist_counted", "bcast_counted"])
@@ -66,29 +65,32 @@ def performance_alerts(alert_log: DataFrame, step_log: DataFrame, ticks: Ticks)
     return totals.select(*ticks.keys, *PERFORMANCE_ALERTS_COLUMNS)
 
 
-def _scan_tallies(step_log: DataFrame) -> DataFrame:
-    """The number of scan steps, and their rows, per segment and table."""
+def _step_tallies(step_log: DataFrame) -> DataFrame:
+    """Per segment and scanned table, for each kind of step: the steps, how many counted their rows, and those rows.
+
+    The log is read once. Network steps are tallied under no table, then shown on each of their segment's few rows.
+    """
+    tallies = {
+        f"{kind}_{figure}": F.expr(aggregate)
+        for kind in ("scan", "dist", "bcast")
+        for figure, aggregate in {
+            "steps": f"count_if(kind = '{kind}')",
+            "counted": f"count_if(kind = '{kind}' AND row_count IS NOT NULL)",
+            "rows": f"sum(if(kind = '{kind}', row_count, 0))",
+        }.items()
+    }
+    segment = Window.partitionBy(*terms.SEGMENT_ON_SLICE)
+    of_segment = {name: F.sum(name).over(segment) for name in tallies if not name.startswith("scan")}
     return (
-        step_log.where(terms.SCAN)
-        .groupBy(*terms.SEGMENT_ON_SLICE, F.trim("perm_table_name").alias("alerted_table"))
-        .agg(F.count("*").alias("scan_steps"), F.sum("row_count").alias("scan_rows"))
+        step_log.where(f"{terms.SCAN} OR {terms.NETWORK_STEP}")
+        .groupBy(*terms.SEGMENT_ON_SLICE, F.expr(f"if({terms.SCAN}, trim(perm_table_name), NULL) AS alerted_table"))
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .withColumns(of_segment | {"segment_scans": F.sum("scan_steps").over(segment)})
+        .where("scan_steps > 0 OR segment_scans = 0")
+        .withColumns({name: F.greatest(name, F.lit(1)) for name in tallies if name.endswith("steps")})
     )
 
 
-def _network_tallies(step_log: DataFrame) -> DataFrame:
-    """Per segment and kind of network step: the steps, how many of them counted their rows, and those rows."""
-    tallies = [
-        F.expr(tally)
-        for kind in ("dist", "bcast")
-        for tally in (
-            f"greatest(count_if(kind = '{kind}'), 1) AS {kind}_steps",
-            f"count_if(kind = '{kind}' AND row_count IS NOT NULL) AS {kind}_counted",
-            f"sum(if(kind = '{kind}', row_count, 0)) AS {kind}_rows",
-        )
-    ]
-    return step_log.where(terms.NETWORK_STEP).groupBy(*terms.SEGMENT_ON_SLICE).agg(*tallies)
-
-
 def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: DataFrame, ticks: Ticks) -> DataFrame:
     """The week's scan filters per table, with the seconds spent in them: leads for sort keys."""
     steps = ticks.last_week(step_log, "starttime", open_start=True)

@@ -4,6 +4,8 @@ All are aggregations that Spark combines on the map side, so a busy hour or queu
 shuffle than a quiet one.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,10 +139,10 @@ def queue_wait_by_queue(queue_log: DataFrame, cluster_config: DataFrame, ticks:
     return wait_per_queue(counted, ticks)
 
 
-def queue_wait_totals(queue_log: DataFrame, cluster_config: DataFrame) -> DataFrame:
-    """`queue_wait_by_queue` at every tick that the log spans, to continue the series of an existing repository."""
+def queue_wait_totals(queue_log: DataFrame, cluster_config: DataFrame, last_tick: datetime | None = None) -> DataFrame:
+    """`queue_wait_by_queue` at every tick up to `last_tick`, or the log's end, to continue an existing series."""
     waits = (
-        EveryTick()
+        EveryTick(last=last_tick)
         .last_hour(queue_log, "queue_start_time")
         .groupBy("tick", "service_class", F.expr(f"{terms.WAITED} AS waited"))
         .agg(F.sum("total_queue_time").alias("micros"))
@@ -154,6 +156,8 @@ def queue_wait_totals(queue_log: DataFrame, cluster_config: DataFrame) -> DataFr
     # A total stands until the queue's next busy hour. The window holds one row per hour, whatever the load.
     in_order = Window.partitionBy("wlm_queue_id").orderBy("hour_no")
     final_hour = queue_log.select(clock.to_units("max(queue_start_time)", "HOUR") + 1).scalar()
+    if last_tick:
+        final_hour = F.lit((clock.wall_time(last_tick) - datetime.min) // clock.HOUR)
     configured = F.col("wlm_queue_id").isNotNull()
     stands_until = F.coalesce(F.lead("hour_no").over(in_order) - 1, final_hour)
     totals = hours.withColumns(

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadledger.functions import clock
-from loadledger.metrics import catalog
-from loadledger.operators.ticks import EveryTick, hourly_ticks
+from loadledger.metrics import catalog, hourly
+from loadledger.operators.ticks import EveryTick, between, hourly_ticks
 from loadledger.repository.base import Repository
 from loadledger.sources.logs import LogSource
 from loadledger.sources.scratch import ScratchFolder
@@ -18,17 +18,25 @@ def backfill(
     first_tick: datetime,
     last_tick: datetime,
     daily_hour: int | None = None,
+    running_totals: bool = False,
 ) -> None:
     """Store the hourly log metrics for every whole hour from `first_tick` through `last_tick`.
 
     With a `daily_hour`, the ticks at that hour also get the daily log metrics. Result sets already
     stored for those metrics and ticks are replaced; other ticks and other metrics are left alone.
     Metrics of the present state cannot be rebuilt from the logs.
+
+    The wait per queue is stored as that of each hour or, with `running_totals`, in the collector's own form.
+    Use that for a repository that the collector fills, so that its column keeps one meaning.
     """
     ticks = _whole_hours(repository.spark, first_tick, last_tick)
     span = EveryTick(first_tick, last_tick)
     results = {metric.name: ticks.join(metric.evaluate(logs, span), "tick", "left") for metric in catalog.CLUSTER_WIDE}
     results |= {metric.name: metric.evaluate(logs, span) for metric in catalog.PER_QUEUE}
+    if running_totals:
+        del results["queue_wait_by_queue_intended"]
+        totals = hourly.queue_wait_totals(logs["queue_log"], logs["cluster_config"], last_tick)
+        results["queue_wait_by_queue"] = between(totals, "tick", first_tick, None)
     repository.replace(results, ticks)
 
     if daily_hour is not None:

@@ -10,7 +10,58 @@ from pyspark.sql import functions as F
 from loadledger.operators.combine import JobPool
 from loadledger.sources.jdbc import Database, DatabaseUnreachable
 from loadledger.sources.logs import LogSource
-from loadledger.sources.warehouse import SYSTEM_VIEWS, SystemView
+
+_STEP = "query_id AS query, userid, slice, segment, step, row_count AS rows"
+
+# Each system view of the warehouse: the source table that fills it, with which rows, and its columns.
+VIEWS = {
+    "stl_query": (
+        "query_log",
+        "true",
+        "query_id AS query, userid, xid, pid, query_label AS label, db_name AS database, querytxt, starttime, endtime, "
+        "aborted",
+    ),
+    "stl_wlm_query": (
+        "queue_log",
+        "true",
+        "query_id AS query, userid, service_class, queue_start_time, total_queue_time, exec_end_time",
+    ),
+    "stl_scan": ("step_log", "kind = 'scan'", f"{_STEP}, starttime, endtime, tbl, perm_table_name"),
+    "stl_dist": ("step_log", "kind = 'dist'", f"{_STEP}, starttime, endtime, packets"),
+    "stl_bcast": ("step_log", "kind = 'bcast'", f"{_STEP}, starttime, endtime, packets"),
+    "svl_query_report": (
+        "step_log",
+        "true",
+        f"{_STEP}, starttime AS start_time, endtime AS end_time, step_label AS label, is_diskbased",
+    ),
+    "stl_alert_event_log": (
+        "alert_log",
+        "true",
+        "query_id AS query, userid, slice, segment, event_text AS event, solution, event_time",
+    ),
+    "stl_explain": ("explain_log", "true", "query_id AS query, userid, nodeid, parentid, plannode, info"),
+    "stl_plan_info": (
+        "plan_step_log",
+        "true",
+        "query_id AS query, userid, nodeid, segment, step, est_rows AS rows, est_width AS bytes, totalcost",
+    ),
+    "stl_vacuum": ("vacuum_log", "true", "xid, table_id, status, eventtime"),
+    "svv_vacuum_summary": ("vacuum_log", "status = 'Finished'", "xid, table_name, elapsed_time"),
+    "stv_recents": ("live_state", "kind = 'statement'", "pid, userid, starttime, status"),
+    "svv_transactions": (
+        "live_state",
+        "kind = 'lock'",
+        "pid, starttime AS txn_start, xid, lockable_object_type, relation_id AS relation, is_granted AS granted",
+    ),
+    "svv_table_info": (
+        "table_info",
+        "true",
+        "table_id, schema_name AS schema, table_name AS table, size_mb AS size, diststyle, sortkey1, encoded",
+    ),
+    "stv_blocklist": ("block_list", "true", "tbl, slice, col, blocknum, num_values"),
+    "stv_wlm_service_class_config": ("cluster_config", "kind = 'queue'", "service_class, queue_name AS name"),
+    "stv_slices": ("cluster_config", "kind = 'slice'", "slice, node"),
+}
 
 
 @contextmanager
@@ -30,24 +81,20 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 def fill_system_views(warehouse: Database, logs: LogSource) -> None:
     """Lay the source tables out as the system views of a running warehouse."""
 
-    def fill(source: str, view: SystemView) -> None:
-        rows = logs[source].where(view.condition)
-        for column, value in view.constants.items():
-            if view.name != "svl_query_report":
-                rows = rows.where(F.col(column) == value)
-        if "totalcost" in view.columns:
+    def fill(view: str, source: str, condition: str, selection: str) -> None:
+        rows = logs[source].where(condition).selectExpr(*selection.split(", "))
+        if "totalcost" in rows.columns:
             # Derby has neither NaN nor infinity.
             rows = rows.withColumn("totalcost", F.expr("if(abs(totalcost) < double('inf'), totalcost, NULL)"))
-        rows = rows.selectExpr(*(f"`{column}` AS `{view.name_of(column)}`" for column in view.columns))
-        warehouse.write(rows, f"{view.name}_rows", connections=4)
+        warehouse.write(rows, f"{view}_rows", connections=4)
         # Spark stores text in Derby as large objects, which Derby cannot compare.
         columns = ", ".join(
             f'CAST("{name}" AS VARCHAR(32000)) AS "{name}"' if kind == "string" else f'"{name}"'
             for name, kind in rows.dtypes
         )
-        warehouse.execute(f"CREATE VIEW {view.name} AS SELECT {columns} FROM {view.name}_rows")
+        warehouse.execute(f"CREATE VIEW {view} AS SELECT {columns} FROM {view}_rows")
 
     with JobPool(warehouse.spark) as pool:
-        jobs = [pool.submit(fill, source, view) for source, views in SYSTEM_VIEWS.items() for view in views]
+        jobs = [pool.submit(fill, view, *content) for view, content in VIEWS.items()]
     for job in jobs:
         job.result()

@@ -8,8 +8,8 @@ from loadledger.plans.repair import HourlyRuntimes
 from loadledger.repository.store import MetricRepository
 from loadledger.settings import DEFAULT_TICK
 from loadledger.sources.logs import ParquetLogs
-from tests.expected_rows import assert_repository_rows, backfilled_rows, fits
-from tests.support import assert_same_rows, at, frame, records
+from tests.expected_rows import assert_repository_rows, backfilled_rows, fits, snapshot_rows
+from tests.support import assert_same_rows, at, frame, records, values
 
 
 def test_overlapping_backfills_store_each_result_once(spark, sample_dir):
@@ -37,6 +37,30 @@ def test_a_result_that_became_empty_replaces_the_old_one(spark, awkward_dir, emp
     assert_repository_rows(repository.read(DEFAULT_TICK), backfilled_rows(empty_dir, DEFAULT_TICK, DEFAULT_TICK))
 
 
+@pytest.mark.parametrize("compacted", [False, True])
+def test_migrated_history_is_replaced_by_its_hour(spark, empty_dir, tmp_path, compacted):
+    times = ["14:59:59", "15:00:07", "15:30:00", "16:00:07"]
+    rows = [{"ts": at(f"2024-01-30 {time}"), "lasthour_wlm_queuetime": 9.0} for time in times]
+    rows.append({"ts": rows[1]["ts"], "current_queries_running": 3})
+    repository = MetricRepository.create(spark, str(tmp_path))
+    repository.load(frame(spark, "metric_archive", [row | {"id": n, "guid": str(n)} for n, row in enumerate(rows)]))
+    if compacted:
+        repository.compact()
+
+    backfill(ParquetLogs(spark, empty_dir), repository, DEFAULT_TICK, DEFAULT_TICK)
+
+    assert sorted(values(repository.read().where("id < 5").select("id"))) == [(0,), (3,), (4,)]
+    of_hour = repository.result_sets(DEFAULT_TICK, DEFAULT_TICK + HOUR)
+    assert {count for _, count in values(of_hour.groupBy("metric").count())} == {1}
+
+
+def test_running_totals_are_backfilled_as_the_collector_stores_them(spark, awkward_dir, tmp_path):
+    repository = MetricRepository.create(spark, str(tmp_path))
+    backfill(ParquetLogs(spark, awkward_dir), repository, DEFAULT_TICK, DEFAULT_TICK, running_totals=True)
+    waits = repository.read().where("metric LIKE 'queue_wait_by_queue%'")
+    assert_repository_rows(waits, snapshot_rows(["queue_wait_by_queue"], awkward_dir))
+
+
 @pytest.mark.parametrize("first, last", [("2024-01-02", "2024-01-01"), ("2024-01-01 00:30", "2024-01-02")])
 def test_a_range_must_be_whole_hours_in_order(spark, empty_dir, tmp_path, first, last):
     with pytest.raises(ValueError):
