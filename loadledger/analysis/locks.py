@@ -4,6 +4,8 @@ A table may have very many holders and very many waiters. Waiters are therefore
 and the table to its holders, rather than each waiter to each holder.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +14,24 @@ from loadledger.operators.graph import shortest_routes
 from loadledger.operators.joins import lookup_join
 from loadledger.sources.scratch import materialize
 
+# The holders of a table with at most so many are listed for each of its waiters; of others they are counted.
+FEW_HOLDERS = 16
+
+_TABLE_SET = "struct(bit_xor(xxhash64(1, relation_id)) AS a, bit_xor(xxhash64(2, relation_id)) AS b)"
+
 
 def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
     """Trace each blocked session to the nearest session that waits for nobody.
 
     A session from which every chain ends in a cycle has no such root and is `deadlocked`.
     """
-    claims = materialize(_claims(foreign_locks(live_state, own_pid)), "claims")
-    # No table that is joined below has more rows than this.
-    row_count = claims.count()
-    holds = claims.where("holds").select("pid", "relation_id")
-    holder_counts = holds.groupBy("relation_id").agg(F.count("*").alias("holders"))
-    requests = lookup_join(claims.where("waits"), holder_counts, ["relation_id"], row_count=row_count)
+    claims = _claims(foreign_locks(live_state, own_pid))
+    tables = claims.groupBy("relation_id").agg(F.count_if("holds").alias("holders"), F.bool_or("waits").alias("awaited"))
+    claims = materialize(lookup_join(claims, tables.where("awaited AND holders > 0"), ["relation_id"]), "claims")
+    row_count, most_holders = claims.selectExpr("count(*)", "zeroifnull(max(holders))").first()
+    holds = claims.where("holds").select("pid", "relation_id", "holders")
     # Waiting for a table that only the session itself holds is waiting for nobody.
-    waits = materialize(requests.where("holders > int(holds)"), "waits")
+    waits = claims.where("waits AND holders > int(holds)")
 
     session, relation = "struct(false AS is_table, pid AS id)", "struct(true AS is_table, relation_id AS id)"
     blocked = waits.groupBy("pid").agg(F.lit(True).alias("blocked"))
@@ -38,7 +44,12 @@ def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
         .where("NOT src.is_table")
         .selectExpr("src.id AS pid", "dst.id AS root_pid", "int(length) AS hops")
     )
-    chains = _direct_blockers(waits, holds, row_count).join(roots, "pid", "left")
+    blockers = _listed_blockers(waits, holds, row_count)
+    if most_holders > FEW_HOLDERS:
+        blockers = _with_counted_blockers(blockers, waits, holds, row_count * FEW_HOLDERS)
+    itself = waits.where("holds").select("pid").distinct().withColumn("blockers", F.lit(-1))
+    direct = blockers.select(itself.columns).union(itself).groupBy("pid").agg(F.sum("blockers").alias("direct_blockers"))
+    chains = direct.join(roots, "pid", "left")
     return chains.withColumn("deadlocked", F.expr("hops IS NULL"))
 
 
@@ -51,31 +62,45 @@ def _claims(locks: DataFrame) -> DataFrame:
     )
 
 
-def _direct_blockers(waits: DataFrame, holds: DataFrame, row_count: int) -> DataFrame:
-    """How many distinct other sessions hold a table that each session waits for.
+def _listed_blockers(waits: DataFrame, holds: DataFrame, row_count: int) -> DataFrame:
+    """Each waiting `pid` with each `holder` of the tables with few holders that it waits for."""
+    few = F.col("holders") <= FEW_HOLDERS
+    holders = holds.where(few).selectExpr("relation_id", "pid AS holder")
+    pairs = lookup_join(waits.where(few), holders, ["relation_id"], row_count=row_count)
+    return pairs.select("pid", "holder").distinct().withColumn("blockers", F.lit(1))
 
-    The holders of its most widely held table are simply counted. Holders of any further tables must
-    be listed, to count nobody twice; that is done once for all sessions awaiting the same set of tables.
+
+def _with_counted_blockers(listed: DataFrame, waits: DataFrame, holds: DataFrame, row_count: int) -> DataFrame:
+    """Add the holders of widely held tables as numbers of `blockers`, and drop them from the `listed` ones.
+
+    Waiters are grouped by the set of such tables that they await, and holders by the set that they hold, so
+    groups meet groups, and no waiter meets a holder. Of a set's most widely held table not even that is needed.
     """
-    sessions = waits.groupBy("pid").agg(
+    join, many = partial(lookup_join, row_count=row_count), F.col("holders") > FEW_HOLDERS
+    waits, holds = waits.where(many), holds.where(many).withColumnRenamed("pid", "holder")
+    waiters = waits.groupBy("pid").agg(
         F.expr("max_by(relation_id, struct(holders, relation_id)) AS main_table"),
-        F.expr("max(holders) - max(int(holds)) AS main_blockers"),
-        F.expr("struct(bit_xor(xxhash64(1, relation_id)) AS a, bit_xor(xxhash64(2, relation_id)) AS b) AS table_set"),
+        F.expr("max(holders) AS main_holders"),
+        F.expr(f"{_TABLE_SET} AS awaited_set"),
     )
-    further_tables = (
-        lookup_join(waits, sessions, ["pid"], row_count=row_count)
-        .where("relation_id <> main_table")
-        .select("table_set", "main_table", "relation_id")
+    holders = holds.groupBy("holder").agg(F.expr(f"{_TABLE_SET} AS held_set"))
+    groups = join(holds, holders, ["holder"]).groupBy("relation_id", "held_set").agg(F.count("*").alias("members"))
+    groups = materialize(groups, "holders")
+    on_main_table = groups.selectExpr("relation_id AS main_table", "held_set")
+    further_tables = join(waits, waiters, ["pid"]).where("relation_id <> main_table")
+    further_groups = (
+        join(further_tables.select("awaited_set", "main_table", "relation_id").distinct(), groups, ["relation_id"])
+        .drop("relation_id")
         .distinct()
+        .transform(join, on_main_table, on_main_table.columns, "anti")
     )
-    further_blockers = (
-        holds.join(further_tables, "relation_id")
-        .selectExpr("table_set", "main_table AS relation_id", "pid")
-        .distinct()
-        .join(holds, ["pid", "relation_id"], "anti")
-        .groupBy("table_set")
-        .agg(F.count("*").alias("further"))
+    further = further_groups.groupBy("awaited_set").agg(F.sum("members").alias("members"))
+    counted = join(waiters, further, ["awaited_set"], "left").selectExpr(
+        "pid", "main_holders + zeroifnull(members) AS blockers"
     )
-    return lookup_join(sessions, further_blockers, ["table_set"], "left", row_count).selectExpr(
-        "pid", "main_blockers + coalesce(further, 0) AS direct_blockers"
+    not_counted = (
+        join(join(listed, waiters, ["pid"], "left"), holders, ["holder"], "left")
+        .transform(join, on_main_table, on_main_table.columns, "anti")
+        .transform(join, further_groups, ["awaited_set", "held_set"], "anti")
     )
+    return counted.union(not_counted.select(counted.columns))

@@ -13,10 +13,6 @@ ROWS_PER_TASK = 2_000_000
 # The most rows of a few numbers each that are ever broadcast.
 BROADCAST_ROWS = 500_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under a thousandth of the
-# rows and is joined unsalted, with the same result.
-_HOT_KEYS_LISTED = 1_000
-
 
 def key_range(partners: DataFrame, key: str) -> Column:
     """Whether `key` lies within the range that it has in `partners`. Other rows cannot join them.
@@ -53,14 +49,17 @@ def lookup_join(
     keys = list(keys)
     if row_count is not None and row_count <= ROWS_PER_TASK:
         return rows.join(lookup, keys, how)
-    hot_keys = F.broadcast(
+    hot_keys = (
         (rows if origin is None else origin)
         .groupBy(*keys)
         .agg(F.expr(f"ceil(count(*) / {ROWS_PER_TASK}) AS salts"))
         .where("salts > 1")
-        .orderBy(F.desc("salts"), *keys)
-        .limit(_HOT_KEYS_LISTED)
     )
+    hot_count = hot_keys.count()
+    if not hot_count:
+        return rows.join(lookup, keys, how)
+    if hot_count <= BROADCAST_ROWS:
+        hot_keys = F.broadcast(hot_keys)
     salts = F.expr("coalesce(salts, 1)")
     salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = lookup.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -43,9 +43,9 @@ def scans_of(table: str, plan: str) -> list[str]:
 @pytest.mark.parametrize("name", SQL)
 def test_no_plan_pairs_all_rows_orders_them_in_one_task_or_leaves_the_jvm(plans_and_rows, name):
     plan, _ = plans_and_rows[name].result()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InArrow|InPandas", plan)
     assert not re.search(r"(Window|Sort) \[.*\n.*Exchange SinglePartition", plan)
-    assert plan.count("BroadcastExchange") <= plan.count("TakeOrderedAndProject(limit=")
+    assert "BroadcastExchange" not in plan
 
 
 @pytest.mark.parametrize("name", SQL)
