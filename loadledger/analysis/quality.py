@@ -5,49 +5,55 @@ from pyspark.sql import functions as F
 
 from loadledger.functions import terms
 from loadledger.operators.combine import stack
+from loadledger.sources.logs import LogSource
 from loadledger.sources.schemas import EVENT_TIMES, LOG_COLUMNS
 
 _FAULTS = ("no_user", "no_end", "ends_before_start")
 _COUNTS = ("log_rows", "repeats", *_FAULTS)
 
+# How each of the faults shows in each log. A vacuum has no user, and its end is the time that it took.
+_SIGNS = {
+    "query_log": ("userid IS NULL", "endtime IS NULL", "endtime < starttime"),
+    "queue_log": ("userid IS NULL", "exec_end_time IS NULL", "exec_end_time < queue_start_time"),
+    "step_log": ("userid IS NULL", "endtime IS NULL", "endtime < starttime"),
+    "alert_log": ("userid IS NULL", "false", "false"),
+    "explain_log": ("userid IS NULL", "false", "false"),
+    "plan_step_log": ("userid IS NULL", "false", "false"),
+    "vacuum_log": ("false", f"{terms.FINISHED_VACUUM} AND elapsed_time IS NULL", "elapsed_time < 0"),
+}
 
-def daily_log_quality(
-    query_log: DataFrame, queue_log: DataFrame, step_log: DataFrame, alert_log: DataFrame
-) -> DataFrame:
-    """Per `log_name` and date: its rows, and how many of them have each kind of fault.
+# Where fewer than all of a log's columns tell that two rows are copies.
+_IDENTITIES = {"query_log": ["query_id"], "step_log": terms.STEP_IDENTITY}
+
+
+def daily_log_quality(logs: LogSource) -> DataFrame:
+    """For each of the seven logs and each date: its rows, and how many of them have each kind of fault.
 
     Most metrics count every logged row, so `repeats` inflate them, and the reports that go by query
-    leave out `orphans`, whose query is not in the query log. A rise in either points to a broken export.
+    leave out `orphans`, whose query or, for a vacuum, whose transaction is not in the query log. A rise in
+    either points to a broken export. Plans carry no time: they have their query's date, and orphans none.
     """
-    per_query = stack(
-        [
-            _tally("query_log", query_log, ["query_id"], end="endtime"),
-            _tally("queue_log", queue_log, list(LOG_COLUMNS["queue_log"]), end="exec_end_time"),
-            _tally("step_log", step_log, terms.STEP_IDENTITY, end="endtime"),
-            _tally("alert_log", alert_log, list(LOG_COLUMNS["alert_log"]), end="event_time"),
-        ]
-    )
-    known = query_log.groupBy("query_id").agg(F.lit(True).alias("known"))
-    return (
-        per_query.join(known, "query_id", "left")
-        .groupBy("log_name", "run_date")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.expr("sum(if(known, 0, log_rows)) AS orphans"))
+    by_query = stack(_tally(name, logs[name], "query_id") for name in _SIGNS if name != "vacuum_log")
+    vacuums = _tally("vacuum_log", logs["vacuum_log"], "xid")
+    query_date = F.expr("date(min(starttime)) AS query_date")
+    matched = (
+        tallies.join(logs["query_log"].groupBy(key).agg(query_date), key, "left")
+        for tallies, key in ((by_query, "query_id"), (vacuums, "xid"))
     )
+    run_date = F.when(F.col("log_name").isin(*EVENT_TIMES), F.col("own_date")).otherwise(F.col("query_date"))
+    orphans = F.expr("sum(nvl2(query_date, 0, log_rows)) AS orphans")
+    by_date = stack(matched).groupBy("log_name", run_date.alias("run_date"))
+    return by_date.agg(*(F.sum(name).alias(name) for name in _COUNTS), orphans)
 
 
-def _tally(name: str, log: DataFrame, identity: list[str], end: str) -> DataFrame:
-    """The counts per query and date. Rows that agree in `identity` are copies."""
-    start = EVENT_TIMES[name]
+def _tally(name: str, log: DataFrame, key: str) -> DataFrame:
+    """The counts per `key` and date."""
+    signs = {fault: F.expr(sign) for fault, sign in zip(_FAULTS, _SIGNS[name])}
     return (
-        log.groupBy(
-            *identity,
-            F.expr(f"date({start}) AS run_date"),
-            F.expr("userid IS NULL AS no_user"),
-            F.expr(f"{end} IS NULL AS no_end"),
-            F.expr(f"{end} < {start} AS ends_before_start"),
-        )
+        log.withColumns(signs | {"own_date": F.expr(f"date({EVENT_TIMES.get(name, 'NULL')})")})
+        .groupBy(*_IDENTITIES.get(name, LOG_COLUMNS[name]), "own_date", *_FAULTS)
         .agg(F.count("*").alias("copies"))
-        .groupBy("query_id", "run_date")
+        .groupBy(key, "own_date")
         .agg(
             F.expr("sum(copies) AS log_rows"),
             F.expr("sum(copies - 1) AS repeats"),

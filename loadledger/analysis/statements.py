@@ -9,24 +9,43 @@ from loadledger.functions import clock, terms
 from loadledger.functions.clock import WEEK
 from loadledger.operators.ordered import exact_medians
 from loadledger.operators.ticks import between
+from loadledger.sources.scratch import materialize
+
+_WORD_CHARACTER = r"[\p{L}\w$]"
+_QUOTED_NAME = r'("[^"]*+")'
+_STRING = rf"(?:(?<!{_WORD_CHARACTER})[enx])?(')(?:[^'\\]++|\\.|'')*+'"
+_COMMENT = r"/\*.*?\*/|--[^\r\n]*+"
+_NUMBER = rf"(?<!{_WORD_CHARACTER})(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?+(?!{_WORD_CHARACTER})"
+_OPERATOR = r"[-+*/%^&|#@~=<>!]"
+
+# Keywords that a value follows, so that a sign after them belongs to the value.
+_BEFORE_A_VALUE = "and|between|by|case|distinct|else|having|interval|limit|not|offset|on|or|select|then|when|where"
 
 # Patterns and their replacements, applied in order. The first finds quoted names, string literals and
 # comments in a single sweep, because each may hold the others' delimiters. It keeps a name, and leaves
 # a lone quote for a literal.
 _SHAPE_RULES = (
-    (r"""("[^"]*+")|(')[^']*+'(?:'[^']*+')*+|(?s:/\*.*?\*/)|--[^\r\n]*+""", " $1$2 "),
-    (r" ' |(?<![\p{L}\w$])[0-9]++(?:\.[0-9]*+)?+(?:[eE][+-]?[0-9]++)?+(?![\p{L}\w$])", " ? "),
+    (f"(?s){_QUOTED_NAME}|{_STRING}|{_COMMENT}", " $1$2 "),
+    (f" ' |{_NUMBER}", " ? "),
     (r"\s++", " "),
-    (r" ?([-+*/=<>!|,.():;]) ?", "$1"),
+    (rf" ?({_OPERATOR}|[,.():;\[\]]) ?", "$1"),
+    (rf"(^|{_OPERATOR}|[,(\[])[-+]++\?", "$1?"),
+    (rf"(?<!{_WORD_CHARACTER})({_BEFORE_A_VALUE})[-+]++\?", "$1 ?"),
     (r"\?(?:,\?)++", "?"),
+    (r"(\((?:[^()]++|\([^()]*+\))*+\))(?:,\1)++", "$1"),
+    (r";++\z", ""),
 )
 
 
 def shape_of(text: Column) -> Column:
-    """A statement in lower case, without comments and spare spaces, with `?` for each literal or list of them."""
+    """A statement in lower case, without comments, spare spaces and a final semicolon.
+
+    A literal with its sign, or a list of literals, becomes `?`, and a list of like rows becomes one row.
+    """
+    text = F.lower(text)
     for pattern, replacement in _SHAPE_RULES:
         text = F.regexp_replace(text, pattern, replacement)
-    return F.lower(F.trim(text))
+    return F.trim(text)
 
 
 def totals_by_shape(query_log: DataFrame) -> DataFrame:
@@ -71,6 +90,7 @@ def regressions(query_log: DataFrame, tick: datetime) -> DataFrame:
         (F.col("starttime") >= clock.moment(end - WEEK)).alias("recent"),
         clock.elapsed_micros("starttime", "endtime").alias("micros"),
     )
+    runs = materialize(runs, "runs")
     durations = runs.select("query_id", "statement", "recent", "micros").distinct()
     weeks = (
         exact_medians(durations, ["statement", "recent"], "micros")

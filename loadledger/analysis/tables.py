@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock, terms
 from loadledger.operators.graph import connected_components
 from loadledger.operators.intervals import measure_overlaps, near_probes
-from loadledger.operators.joins import lookup_join
+from loadledger.operators.joins import key_range, lookup_join
 from loadledger.operators.ticks import OneTick, between
 from loadledger.sources.scratch import ScratchFolder, materialize
 
@@ -119,16 +119,16 @@ def maintenance_report(
 ) -> DataFrame:
     """Each table's size, its use and alerts in the week before `tick`, and its last vacuum."""
     deleted, stats = terms.ALERT_KINDS["Deleted"], terms.ALERT_KINDS["Stats"]
+    scans = OneTick(tick).last_week(step_log.where(terms.SCAN), "starttime")
     alerts = (
-        alert_log.withColumn("kind", terms.alert_kind())
+        alert_log.where(key_range(scans, "query_id"))
+        .withColumn("kind", terms.alert_kind())
         .where(F.col("kind").isin(deleted, stats))
         .groupBy(*terms.SEGMENT_ON_SLICE)
         .agg(F.bool_or(F.col("kind") == deleted).alias("deleted"), F.bool_or(F.col("kind") == stats).alias("stats"))
     )
     use = (
-        OneTick(tick)
-        .last_week(step_log.where(terms.SCAN), "starttime")
-        .selectExpr("tbl AS table_id", *terms.SEGMENT_ON_SLICE)
+        scans.selectExpr("tbl AS table_id", *terms.SEGMENT_ON_SLICE)
         .distinct()
         .join(alerts, terms.SEGMENT_ON_SLICE, "left")
         .groupBy("table_id", "query_id")

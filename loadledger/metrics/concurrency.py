@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.metrics.hourly import user_stays
 from loadledger.operators.occupancy import hourly_occupancy
 
 
@@ -24,9 +23,10 @@ def queue_depth_per_tick(queue_log: DataFrame) -> DataFrame:
 
     A queue whose queries wait while its executing peak stays flat has run out of slots. A stay first
     waits and then executes; one without an end is known only for its wait. Repeated rows count once.
+    Every stay holds a slot, so those of the warehouse itself and of unknown users count too.
     """
     stays = (
-        user_stays(queue_log)
+        queue_log.withColumnRenamed("service_class", "wlm_queue_id")
         .distinct()
         .withColumn("entered", clock.to_units("queue_start_time", "MICROSECOND"))
         .withColumn("admitted", F.expr("entered + greatest(total_queue_time, 0)"))

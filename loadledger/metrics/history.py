@@ -9,88 +9,88 @@ from loadledger.metrics import catalog, daily, hourly
 from loadledger.metrics.concurrency import concurrency_per_tick, queue_depth_per_tick
 from loadledger.operators.ticks import EveryTick, ticks_spanning
 from loadledger.settings import DAILY_HOUR
-from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.logs import Exports, ParquetLogs
 
 
-def query_runtime(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_runtime(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Longest and average query run time for every hour."""
     return hourly.query_runtime(ParquetLogs(spark, data_dir)["query_log"], EveryTick())
 
 
-def queue_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_wait(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Seconds waited in all queues for every hour with a wait."""
     return hourly.queue_wait(ParquetLogs(spark, data_dir)["queue_log"], EveryTick())
 
 
-def heavy_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_distribution(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Redistribution steps of network-heavy queries for every hour that has one."""
     return hourly.heavy_distribution(ParquetLogs(spark, data_dir)["step_log"], EveryTick())
 
 
-def alerted_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerted_queries(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """User queries with a performance alert for every hour."""
     return hourly.alerted_queries(ParquetLogs(spark, data_dir)["alert_log"], EveryTick())
 
 
-def disk_spill(spark: SparkSession, data_dir: str) -> DataFrame:
+def disk_spill(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """User queries that spilled to disk for every hour."""
     return hourly.disk_spill(ParquetLogs(spark, data_dir)["step_log"], EveryTick())
 
 
-def queue_wait_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_wait_by_queue(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Seconds waited in each user queue for every hour."""
     logs = ParquetLogs(spark, data_dir)
     return hourly.queue_wait_by_queue_intended(logs["queue_log"], logs["cluster_config"], EveryTick())
 
 
-def queue_wait_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_wait_totals(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """The running totals of wait per queue that the collector would have stored at every tick."""
     logs = ParquetLogs(spark, data_dir)
     return hourly.queue_wait_totals(logs["queue_log"], logs["cluster_config"])
 
 
-def disk_spill_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def disk_spill_by_queue(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Spilled user queries per queue for every hour."""
     logs = ParquetLogs(spark, data_dir)
     return hourly.disk_spill_by_queue(logs["step_log"], logs["queue_log"], EveryTick())
 
 
-def runtime_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def runtime_by_queue(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Longest and average time from entering a queue to finishing, per queue, for every hour."""
     return hourly.runtime_by_queue(ParquetLogs(spark, data_dir)["queue_log"], EveryTick())
 
 
-def queries_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def queries_by_queue(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Queries entering each queue for every hour."""
     return hourly.queries_by_queue(ParquetLogs(spark, data_dir)["queue_log"], EveryTick())
 
 
-def performance_alerts(spark: SparkSession, data_dir: str, daily_hour: int = DAILY_HOUR) -> DataFrame:
+def performance_alerts(spark: SparkSession, data_dir: Exports, daily_hour: int = DAILY_HOUR) -> DataFrame:
     """The weekly alert summary as it stood at every daily run."""
     logs = ParquetLogs(spark, data_dir)
     return daily.performance_alerts(logs["alert_log"], logs["step_log"], EveryTick(daily_hour=daily_hour))
 
 
-def scan_filters(spark: SparkSession, data_dir: str, daily_hour: int = DAILY_HOUR) -> DataFrame:
+def scan_filters(spark: SparkSession, data_dir: Exports, daily_hour: int = DAILY_HOUR) -> DataFrame:
     """The weekly list of scan filters as it stood at every daily run."""
     logs = ParquetLogs(spark, data_dir)
     ticks = EveryTick(daily_hour=daily_hour)
     return daily.scan_filters(logs["explain_log"], logs["plan_step_log"], logs["step_log"], ticks)
 
 
-def longest_running(spark: SparkSession, data_dir: str, daily_hour: int = DAILY_HOUR) -> DataFrame:
+def longest_running(spark: SparkSession, data_dir: Exports, daily_hour: int = DAILY_HOUR) -> DataFrame:
     """The fifty longest-running statements as they stood at every daily run."""
     logs = ParquetLogs(spark, data_dir)
     return daily.longest_running(logs["query_log"], logs["alert_log"], EveryTick(daily_hour=daily_hour))
 
 
-def vacuum_events(spark: SparkSession, data_dir: str, daily_hour: int = DAILY_HOUR) -> DataFrame:
+def vacuum_events(spark: SparkSession, data_dir: Exports, daily_hour: int = DAILY_HOUR) -> DataFrame:
     """The day's vacuums as they were listed at every daily run."""
     logs = ParquetLogs(spark, data_dir)
     return daily.vacuum_events(logs["vacuum_log"], logs["query_log"], EveryTick(daily_hour=daily_hour))
 
 
-def spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def spine(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """All cluster-wide log metrics as one gap-free hourly series, with zeros for idle hours."""
     logs = ParquetLogs(spark, data_dir)
     series = ticks_spanning(logs["query_log"], "starttime")
@@ -99,11 +99,11 @@ def spine(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.fillna(0)
 
 
-def concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrency(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """How many user queries ran at each tick, and the peaks that hourly polling misses."""
     return concurrency_per_tick(ParquetLogs(spark, data_dir)["query_log"])
 
 
-def queue_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_depth(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """How many queries waited and executed at once in each queue, for every hour."""
     return queue_depth_per_tick(ParquetLogs(spark, data_dir)["queue_log"])

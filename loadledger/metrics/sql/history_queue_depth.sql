@@ -1,7 +1,6 @@
 WITH stays AS (
     SELECT DISTINCT *, queue_start_time + to_microseconds(greatest(total_queue_time, 0)) AS admitted
     FROM queue_log
-    WHERE userid <> 1
 ),
 phases AS (
     SELECT service_class, true AS waiting, queue_start_time AS since, admitted AS till FROM stays
