@@ -4,31 +4,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadledger.analysis import locks, nested_loops, quality, sketches, statements, tables, workload
+from loadledger.analysis import attribution, locks, nested_loops, quality, sketches, statements, tables, workload
 from loadledger.settings import COLLECTOR_PID, DEFAULT_TICK
-from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.logs import Exports, ParquetLogs
 from loadledger.sources.scratch import ScratchFolder
 
 
-def sort_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_key_candidates(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Suggest a sort key for each filtered table."""
     logs = ParquetLogs(spark, data_dir)
     return tables.sort_key_candidates(logs["explain_log"], logs["plan_step_log"], logs["step_log"], logs["table_info"])
 
 
-def table_network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_network_traffic(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Show which tables cause traffic between nodes, as leads for distribution styles."""
     logs = ParquetLogs(spark, data_dir)
     return tables.network_traffic(logs["step_log"], logs["table_info"])
 
 
-def planner_misestimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def planner_misestimates(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Show the tables whose row counts the planner gets wrong."""
     logs = ParquetLogs(spark, data_dir)
     return tables.planner_misestimates(logs["plan_step_log"], logs["step_log"], logs["table_info"])
 
 
-def table_maintenance_report(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
+def table_maintenance_report(spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK) -> DataFrame:
     """Put each table's size, use, alerts and last vacuum side by side, to decide what to vacuum or analyse."""
     logs = ParquetLogs(spark, data_dir)
     return tables.maintenance_report(
@@ -36,72 +36,76 @@ def table_maintenance_report(spark: SparkSession, data_dir: str, tick: datetime
     )
 
 
-def vacuum_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def vacuum_impact(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Show which vacuums ran while queries were scanning the same table."""
     logs = ParquetLogs(spark, data_dir)
     return tables.vacuum_impact(logs["vacuum_log"], logs["step_log"])
 
 
-def related_table_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_table_groups(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Group the tables that queries read together."""
     logs = ParquetLogs(spark, data_dir)
     return tables.related_groups(logs["step_log"], logs["table_info"])
 
 
-def user_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_daily_workload(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Attribute run time, queue wait, scanned rows, spills and alerts to each user and day."""
     logs = ParquetLogs(spark, data_dir)
     return workload.user_daily_workload(logs["query_log"], logs["queue_log"], logs["step_log"], logs["alert_log"])
 
 
-def query_slice_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_slice_skew(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Find each query's most unevenly spread step."""
     return workload.query_slice_skew(ParquetLogs(spark, data_dir)["step_log"])
 
 
-def queue_wait_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def queue_wait_outliers(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Score each queue's hourly wait against what is usual for that time of day."""
     return workload.queue_wait_outliers(ParquetLogs(spark, data_dir)["queue_log"])
 
 
-def statement_regressions(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
+def queue_wait_attribution(spark: SparkSession, data_dir: Exports) -> DataFrame:
+    """Charge each queue's waiting time to the users whose queries held its slots meanwhile."""
+    return attribution.charged_waits(ParquetLogs(spark, data_dir)["queue_log"])
+
+
+def statement_regressions(spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK) -> DataFrame:
     """Find the statements that became slower than in the week before."""
     return statements.regressions(ParquetLogs(spark, data_dir)["query_log"], tick)
 
 
-def statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_shapes(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Total the run time of statements that differ only in their literals and layout."""
     return statements.totals_by_shape(ParquetLogs(spark, data_dir)["query_log"])
 
 
-def lock_wait_chains(spark: SparkSession, data_dir: str, own_pid: int | None = COLLECTOR_PID) -> DataFrame:
+def lock_wait_chains(spark: SparkSession, data_dir: Exports, own_pid: int | None = COLLECTOR_PID) -> DataFrame:
     """Trace each blocked session to the session that holds it up, and expose deadlocks."""
     return locks.wait_chains(ParquetLogs(spark, data_dir)["live_state"], own_pid)
 
 
-def nested_loop_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def nested_loop_inputs(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Find the table scans that feed a nested loop join."""
     return nested_loops.scans_below_loops(ParquetLogs(spark, data_dir)["explain_log"])
 
 
-def log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quality(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Count each log's repeated, incomplete and orphaned rows per day."""
-    logs = ParquetLogs(spark, data_dir)
-    return quality.daily_log_quality(logs["query_log"], logs["queue_log"], logs["step_log"], logs["alert_log"])
+    return quality.daily_log_quality(ParquetLogs(spark, data_dir))
 
 
-def approx_queue_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_queue_percentiles(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Estimate each queue's daily median and tail times."""
     return sketches.queue_percentiles(ParquetLogs(spark, data_dir)["queue_log"])
 
 
-def approx_weekly_table_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_weekly_table_readers(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Store daily summaries of each table's readers, then estimate every rolling week from them alone."""
     summaries = sketches.ReaderSketches(spark, ScratchFolder(spark, "readers").path)
     summaries.add(ParquetLogs(spark, data_dir)["step_log"])
     return summaries.rolling()
 
 
-def approx_frequent_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_statements(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Find the statements that make up a noticeable share of the query log."""
     return sketches.frequent_statements(ParquetLogs(spark, data_dir)["query_log"])

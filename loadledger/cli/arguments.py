@@ -7,7 +7,7 @@ from datetime import datetime
 from loadledger.cli import commands, menu
 from loadledger.functions import clock
 from loadledger.metrics import catalog
-from loadledger.settings import COLLECTOR_PID, DAILY_HOUR
+from loadledger.settings import DAILY_HOUR
 
 _EXPORTS_HELP = "folder that holds <table>.parquet for each source table"
 _FILED_HELP = "folder of the logs that are filed by date"
@@ -27,6 +27,10 @@ def _any_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--logs", help=_EXPORTS_HELP)
     source.add_argument("--warehouse", help=f"{_ADDRESS_HELP} of a running warehouse")
+    _filed(parser)
+
+
+def _filed(parser: ArgumentParser) -> None:
     parser.add_argument("--filed", help=f"{_FILED_HELP}, to be read in place of those in --logs")
 
 
@@ -52,7 +56,7 @@ def _daily_hour(parser: ArgumentParser) -> None:
 
 
 def _own_pid(parser: ArgumentParser) -> None:
-    parser.add_argument("--own-pid", type=int, default=COLLECTOR_PID, help="exporting session; its locks do not count")
+    parser.add_argument("--own-pid", type=int, help="exporting session; its locks do not count")
 
 
 def _time_range(parser: ArgumentParser) -> None:
@@ -65,10 +69,13 @@ def _model(parser: ArgumentParser) -> None:
     parser.add_argument("--model", required=True, help="the model's JSON file")
 
 
+def _profiles(parser: ArgumentParser) -> None:
+    parser.add_argument("--profiles", required=True, help="folder of the query profiles")
+
+
 def _streaming(parser: ArgumentParser) -> None:
     parser.add_argument("--path", required=True, help="folder for the stream's progress and tables")
     parser.add_argument("--every", help='keep running at this interval, such as "5 minutes"; default: catch up, stop')
-    parser.add_argument("--retention", help='free the state of hours this far behind the newest, such as "14 days"')
 
 
 def _output(parser: ArgumentParser) -> None:
@@ -87,18 +94,23 @@ def build_parser() -> ArgumentParser:
             add_arguments(added)
         return added
 
-    command("collect", commands.collect, _any_source, _any_repository, _tick, _daily_hour, _own_pid)
+    collect = command("collect", commands.collect, _any_source, _any_repository, _tick, _daily_hour, _own_pid)
+    collect.add_argument("--notes", help="--path of a missing_statistics stream, to be read in place of the plan log")
 
     backfill = command("backfill", commands.rebuild, _any_source, _any_repository)
     backfill.add_argument("first_tick", type=_time)
     backfill.add_argument("last_tick", type=_time)
     backfill.add_argument("--daily-hour", type=int, help="also rebuild the daily metrics, at this hour")
+    backfill.add_argument("--running-totals", action="store_true", help="store the wait per queue as `collect` does")
 
     load_dump = command("load-dump", commands.load_dump, _repository_folder)
     load_dump.add_argument("dump", help="tab-delimited text file or folder")
     command("upgrade", commands.upgrade, _any_repository)
     command("compact", commands.compact, _repository_folder)
 
+    publish = command("publish", commands.publish, _any_repository, _time_range)
+    publish.add_argument("--published", required=True, help="folder of the narrow tables")
+
     read = command("read", commands.read, _any_repository, _time_range, _output)
     read.add_argument("--guid", help="one result set, instead of a time range")
     shape = read.add_mutually_exclusive_group()
@@ -110,6 +122,9 @@ def build_parser() -> ArgumentParser:
     ingest.add_argument("deliveries", nargs="+", help="tab-delimited text files or folders")
     command("file-logs", commands.file_logs, _exports).add_argument("--filed", required=True, help=_FILED_HELP)
 
+    command("load-profiles", commands.load_profiles, _any_source, _profiles)
+    command("profile", commands.profile, _profiles, _output).add_argument("query_ids", type=int, nargs="+")
+
     metric = command("metric", commands.metric, _any_source, _tick, _own_pid, _output)
     metric.add_argument("name", choices=catalog.BY_NAME)
 
@@ -118,8 +133,8 @@ def build_parser() -> ArgumentParser:
     history.add_argument("--first-tick", type=_time, help="default: the start of the logs")
     history.add_argument("--last-tick", type=_time, help="default: their end")
 
-    report = command("report", commands.report, _exports, _tick, _output)
-    report.add_argument("name", choices=menu.REPORTS | menu.REPORTS_AT_A_TICK)
+    report = command("report", commands.report, _exports, _filed, _tick, _own_pid, _output)
+    report.add_argument("name", choices=menu.REPORTS | menu.REPORTS_AT_A_TICK | menu.REPORTS_ON_SESSIONS)
 
     command("train", commands.train, _model, _any_source, _tick)
     command("predict", commands.predict, _model, _any_source, _time_range, _output)

@@ -2,6 +2,7 @@
 
 import json
 import signal
+import sys
 import threading
 from argparse import Namespace
 from pathlib import Path
@@ -16,15 +17,19 @@ from loadledger.operators.ticks import EveryTick, OneTick, between
 from loadledger.plans import collector
 from loadledger.plans.backfill import backfill
 from loadledger.plans.ingest import QueryLogStore
+from loadledger.plans.profiles import QueryProfiles
 from loadledger.repository import dashboards
 from loadledger.repository.base import Repository
 from loadledger.repository.database import DatabaseRepository
+from loadledger.repository.publication import Publication
 from loadledger.repository.store import MetricRepository
 from loadledger.sources.jdbc import Database
 from loadledger.sources.logs import ArrivingLogs, LogSource, ParquetLogs
+from loadledger.sources.tables import literal_rows
 from loadledger.sources.warehouse import WarehouseLogs
 from loadledger.streaming.filing import file_by_date, filed_locations
 from loadledger.streaming.job import StreamJob
+from loadledger.streaming.notes import MissingStatistics
 from loadledger.streaming.repository_feed import RepositoryFeed
 
 SOME_METRICS_MISSING = 1
@@ -34,10 +39,11 @@ DATABASE_UNREACHABLE = 3
 def collect(spark: SparkSession, args: Namespace) -> int:
     """Collect the metrics due at a tick. SIGTERM ends the run after its next commit."""
     logs, repository = _logs(spark, args), _repository(spark, args, create=True)
+    notes = MissingStatistics(spark, args.notes).notes if args.notes else None
     stop = threading.Event()
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: stop.set())
     try:
-        outcomes = collector.collect(logs, repository, args.tick, args.daily_hour, _own_pid(args), stop.is_set)
+        outcomes = collector.collect(logs, repository, args.tick, args.daily_hour, _own_pid(args), stop.is_set, notes)
     finally:
         signal.signal(signal.SIGTERM, previous_handler)
     for name, outcome in outcomes.items():
@@ -49,7 +55,7 @@ def collect(spark: SparkSession, args: Namespace) -> int:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the log metrics for a range of ticks, replacing what is stored for them."""
     logs, repository = _logs(spark, args), _repository(spark, args, create=True)
-    backfill(logs, repository, args.first_tick, args.last_tick, args.daily_hour)
+    backfill(logs, repository, args.first_tick, args.last_tick, args.daily_hour, args.running_totals)
 
 
 def load_dump(spark: SparkSession, args: Namespace) -> None:
@@ -64,10 +70,17 @@ def upgrade(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a repository's small files, and list the folders that are no longer read."""
-    for folder in MetricRepository(spark, args.repository).compact():
+    repository = MetricRepository(spark, args.repository)
+    print(json.dumps(repository.compact()._asdict()), file=sys.stderr)
+    for folder in repository.unread_folders():
         print(folder)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Refresh one narrow table per metric from the repository's new rows. With --start, older ones are not read."""
+    print("new rows:", Publication(spark, args.published).refresh(_repository(spark, args).read(args.start, args.end)))
+
+
 def read(spark: SparkSession, args: Namespace) -> None:
     """Read repository rows by time or guid: as they are, for one metric, or as a dashboard."""
     repository = _repository(spark, args)
@@ -90,6 +103,17 @@ def file_logs(spark: SparkSession, args: Namespace) -> None:
     file_by_date(ArrivingLogs(spark, args.logs), args.filed)
 
 
+def load_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Update the stored profiles of the queries that a delivery of logs has new rows for."""
+    print("profiles written:", QueryProfiles(spark, args.profiles).load(_logs(spark, args)))
+
+
+def profile(spark: SparkSession, args: Namespace) -> None:
+    """Look up stored profiles by query id."""
+    wanted = literal_rows(spark, {"query_id": "bigint"}, [{"query_id": query_id} for query_id in args.query_ids])
+    _emit(QueryProfiles(spark, args.profiles).of_queries(wanted), args)
+
+
 def metric(spark: SparkSession, args: Namespace) -> None:
     """Compute one metric as of a tick, without storing it."""
     _emit(catalog.BY_NAME[args.name].evaluate(_logs(spark, args), OneTick(args.tick), _own_pid(args)), args)
@@ -103,10 +127,13 @@ def history(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Compute a tuning report from Parquet exports."""
+    exports = _exports(spark, args).locations
     if args.name in menu.REPORTS_AT_A_TICK:
-        _emit(menu.REPORTS_AT_A_TICK[args.name](spark, args.logs, args.tick), args)
+        _emit(menu.REPORTS_AT_A_TICK[args.name](spark, exports, args.tick), args)
+    elif args.name in menu.REPORTS_ON_SESSIONS:
+        _emit(menu.REPORTS_ON_SESSIONS[args.name](spark, exports, args.own_pid), args)
     else:
-        _emit(menu.REPORTS[args.name](spark, args.logs), args)
+        _emit(menu.REPORTS[args.name](spark, exports), args)
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -130,17 +157,14 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from the files that arrive in the logs' folders."""
-    if args.retention and args.name not in menu.STREAMS_WITH_RETENTION:
-        raise SystemExit(f"{args.name} takes no --retention")
-    options = {"retention": args.retention} if args.retention else {}
-    job = menu.STREAMS[args.name](spark, args.path, **options)
+    job = menu.STREAMS[args.name](spark, args.path)
     _run_stream(job, args)
     _emit(job.read(), args)
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:
     """Keep the queue metrics of a repository up to date from the arriving queue log."""
-    _run_stream(RepositoryFeed(spark, args.path, MetricRepository.create(spark, args.repository), args.retention), args)
+    _run_stream(RepositoryFeed(spark, args.path, MetricRepository.create(spark, args.repository)), args)
 
 
 def _connect(spark: SparkSession, address_file: str) -> Database:
@@ -149,12 +173,14 @@ def _connect(spark: SparkSession, address_file: str) -> Database:
     return database
 
 
-def _logs(spark: SparkSession, args: Namespace) -> LogSource:
-    if args.warehouse:
-        return WarehouseLogs(_connect(spark, args.warehouse))
+def _exports(spark: SparkSession, args: Namespace) -> ParquetLogs:
     return ParquetLogs(spark, args.logs, filed_locations(args.filed) if args.filed else None)
 
 
+def _logs(spark: SparkSession, args: Namespace) -> LogSource:
+    return WarehouseLogs(_connect(spark, args.warehouse)) if args.warehouse else _exports(spark, args)
+
+
 def _own_pid(args: Namespace) -> int | None:
     """A running warehouse leaves out the collector's locks itself."""
     return None if args.warehouse else args.own_pid

@@ -25,7 +25,7 @@ REPORTS = {
     "query_slice_skew": reports.query_slice_skew,
     "queue_wait_outliers": reports.queue_wait_outliers,
     "statement_shapes": reports.statement_shapes,
-    "lock_wait_chains": reports.lock_wait_chains,
+    "queue_wait_attribution": reports.queue_wait_attribution,
     "nested_loop_inputs": reports.nested_loop_inputs,
     "log_quality": reports.log_quality,
     "queue_percentiles": reports.approx_queue_percentiles,
@@ -41,6 +41,9 @@ REPORTS_AT_A_TICK = {
     "queue_load_backtest": backtests.queue_load,
 }
 
+# Functions of a folder of Parquet exports and the exporting session.
+REPORTS_ON_SESSIONS = {"lock_wait_chains": reports.lock_wait_chains}
+
 # Functions of repository rows.
 DASHBOARDS = {
     "result_sets": dashboards.result_sets,
@@ -50,12 +53,12 @@ DASHBOARDS = {
     "queue_dashboard": dashboards.queue_dashboard,
     "collection_gaps": dashboards.collection_gaps,
     "table_growth": dashboards.table_growth,
+    "finding_episodes": dashboards.finding_episodes,
 }
 
 MODELS = {"spill_risk": routing.SpillRisk, "runtime_estimate": routing.RuntimeEstimate}
 
-# Streams whose state a retention can bound.
-STREAMS_WITH_RETENTION = {
+STREAMS = {
     "query_runtime": hourly.QueryRuntime,
     "queue_wait_by_queue": hourly.QueueWaitByQueue,
     "queue_load": hourly.QueueLoad,
@@ -63,9 +66,6 @@ STREAMS_WITH_RETENTION = {
     "heavy_distribution": hourly.HeavyDistribution,
     "queue_congestion": congestion.QueueCongestion,
     "statement_totals": statements.StatementTotals,
-}
-
-STREAMS = STREAMS_WITH_RETENTION | {
     "disk_spill_by_queue": spills.DiskSpillByQueue,
     "missing_statistics": notes.MissingStatistics,
     "hourly_publisher": cutoff.HourlyPublisher,

@@ -14,7 +14,7 @@ from loadledger.learning import forecast, workload_classes
 from loadledger.learning.routing import PlanModel, RuntimeEstimate, SpillRisk
 from loadledger.operators.ticks import between
 from loadledger.settings import DEFAULT_TICK
-from loadledger.sources.logs import LogSource, ParquetLogs
+from loadledger.sources.logs import Exports, LogSource, ParquetLogs
 from loadledger.sources.scratch import materialize
 
 
@@ -30,19 +30,19 @@ def backtest(kind: type[PlanModel], logs: LogSource, cutoff: datetime) -> tuple[
     return model, model.predict(between(examples, "starttime", cutoff, None))
 
 
-def spill_risk(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
+def spill_risk(spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK) -> DataFrame:
     """Predict from its plan whether each of the last week's queries would spill to disk."""
     _, predictions = backtest(SpillRisk, ParquetLogs(spark, data_dir), cutoff_before(tick))
     return predictions
 
 
-def runtime_estimate(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK) -> DataFrame:
+def runtime_estimate(spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK) -> DataFrame:
     """Estimate from its plan how long each of the last week's queries would run."""
     _, predictions = backtest(RuntimeEstimate, ParquetLogs(spark, data_dir), cutoff_before(tick))
     return predictions
 
 
-def queue_load(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK, training_weeks: int = 3) -> DataFrame:
+def queue_load(spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK, training_weeks: int = 3) -> DataFrame:
     """Forecast each queue's hourly number of queries for the last whole week, Monday to Sunday."""
     today = clock.midnight(clock.wall_time(tick))
     monday = today - today.weekday() * DAY - WEEK
@@ -54,7 +54,7 @@ def queue_load(spark: SparkSession, data_dir: str, tick: datetime = DEFAULT_TICK
     )
 
 
-def statement_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def statement_classes(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Sort all logged statements into workload classes."""
     logs = ParquetLogs(spark, data_dir)
     return workload_classes.classify(workload_classes.statement_profiles(logs["query_log"], logs["step_log"]))

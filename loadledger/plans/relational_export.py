@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import cleaning, terms
 from loadledger.operators.joins import lookup_join
 from loadledger.repository import results
-from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.logs import Exports, ParquetLogs
 from loadledger.sources.scratch import ScratchFolder
 from loadledger.sources.tables import BatchTable
 
@@ -24,7 +24,7 @@ def fully_cleaned(values: DataFrame, column: str) -> DataFrame:
     return numbered.withColumn("text_value", stays_text).drop(column)
 
 
-def clean_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_values(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Apply the full value cleaning to each logged query's label and text."""
     fields = ["query_label", "querytxt"]
     queries = ParquetLogs(spark, data_dir)["query_log"].select("query_id", *fields).distinct()
@@ -55,7 +55,7 @@ def split_by_limits(result: DataFrame, output_dir: str) -> tuple[DataFrame, Data
     return accepted.read(), rejected.read()
 
 
-def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_rejects(spark: SparkSession, data_dir: Exports) -> DataFrame:
     """Check the whole log's vacuum results against strict column limits, and keep those that fail."""
     logs = ParquetLogs(spark, data_dir)
     vacuums = logs["vacuum_log"].where(terms.FINISHED_VACUUM).select("xid", "table_name").distinct()

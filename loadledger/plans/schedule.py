@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadledger.metrics import catalog
 from loadledger.operators.ticks import ticks_spanning
 from loadledger.settings import DAILY_HOUR
-from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.logs import Exports, ParquetLogs
 
 
 def metrics_due(ticks: DataFrame, daily_hour: int = DAILY_HOUR) -> DataFrame:
@@ -15,6 +15,6 @@ def metrics_due(ticks: DataFrame, daily_hour: int = DAILY_HOUR) -> DataFrame:
     return timetable.where(f"cadence = '{catalog.HOURLY}' OR hour(tick) = {daily_hour:d}")
 
 
-def schedule_ticks(spark: SparkSession, data_dir: str, daily_hour: int = DAILY_HOUR) -> DataFrame:
+def schedule_ticks(spark: SparkSession, data_dir: Exports, daily_hour: int = DAILY_HOUR) -> DataFrame:
     """Work out which metrics are due at each hourly tick over the span of the query log."""
     return metrics_due(ticks_spanning(ParquetLogs(spark, data_dir)["query_log"], "starttime"), daily_hour)

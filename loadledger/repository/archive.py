@@ -69,3 +69,8 @@ def collection_gaps(spark: SparkSession, data_dir: str, daily_hour: int = DAILY_
 def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each table's size and skew across the daily snapshots."""
     return dashboards.table_growth(read_archive(spark, data_dir))
+
+
+def finding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each note and table alert through the runs: when it appeared, cleared and came back."""
+    return dashboards.finding_episodes(read_archive(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock
+from loadledger.operators.joins import lookup_join
 from loadledger.repository.results import of_type, recovered_metric
 from loadledger.repository.schema import (
     CLUSTER_WIDE_COLUMNS,
@@ -180,3 +181,41 @@ def table_growth(rows: DataFrame) -> DataFrame:
             "peak_skew_ratio",
         )
     )
+
+
+def finding_episodes(rows: DataFrame) -> DataFrame:
+    """When each note on missing statistics and each table's alert appeared, cleared and came back.
+
+    A metric's *checks* are the hours in which it reports anything, so a missed run ends nothing. An episode
+    is an unbroken stretch of checks that report a finding. Each window holds at most one row per hour.
+    """
+    finding = ["metric", "subject", "alert_kind"]
+    reports = (
+        rows.where("missingstats_plan_node IS NOT NULL OR alerted_table IS NOT NULL")
+        .select(
+            F.expr("nvl2(missingstats_plan_node, 'missing_statistics', 'performance_alerts') AS metric"),
+            F.expr("coalesce(missingstats_plan_node, alerted_table) AS subject"),
+            F.expr("nvl2(missingstats_plan_node, NULL, alerted_event) AS alert_kind"),
+            clock.cut_to("ts", "HOUR").alias("hour"),
+        )
+        .distinct()
+    )
+    of_metric, of_finding = Window.partitionBy("metric").orderBy("hour"), Window.partitionBy(*finding)
+    checks = (
+        reports.select("metric", "hour")
+        .distinct()
+        .withColumns({"check_no": F.row_number().over(of_metric), "next_check": F.lead("hour").over(of_metric)})
+    )
+    figures = {
+        "first_seen": F.min("hour"),
+        "last_seen": F.max("hour"),
+        "checks": F.count("*"),
+        "cleared_at": F.max_by("next_check", "hour"),
+    }
+    return (
+        lookup_join(reports, checks, ["metric", "hour"])
+        .withColumn("checks_missed", F.col("check_no") - F.row_number().over(of_finding.orderBy("hour")))
+        .groupBy(*finding, "checks_missed")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(*finding, F.row_number().over(of_finding.orderBy("first_seen")).alias("episode_no"), *figures)
+    )
