@@ -55,7 +55,8 @@ def find_groups(
         compare = partial(_compare_blocks, min_cosine)
         tiles = _tiles(work, placed, block_size)
         linked = work.keep(map_groups(tiles, ["cell", "low", "high"], compare, "a long, b long, links long"), "links")
-        per_node = firsts.join(linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links")), "node", "left")
+        link_counts = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+        per_node = firsts.join(link_counts, "node", "left")
         per_node = work.keep(per_node.join(connected_components(linked), "node", "left"), "nodes")
         return work.result(
             rows.select("vec_id")

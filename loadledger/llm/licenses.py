@@ -6,6 +6,8 @@ sentence that merely mentions or denies a licence does not. Besides each whole d
 paragraphs and lines is looked up as a text of its own, since that is where notices stand.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def common_licenses(spark: SparkSession) -> DataFrame:
     )
     texts = literal_table(spark, ["license", "text"], list(license_texts.TEXTS.items()))
     titled = texts.join(names, "license").select("license", F.concat_ws("\n", "name", "text"))
-    sentences = [f"{subject} {verb}" for subject in license_texts.NOTICE_SUBJECTS for verb in license_texts.NOTICE_VERBS]
+    sentences = map(" ".join, product(license_texts.NOTICE_SUBJECTS, license_texts.NOTICE_VERBS))
     notices = names.withColumn("opening", F.explode(F.lit([*sentences, *license_texts.NOTICE_LABELS])))
     return texts.union(titled).union(notices.select("license", F.concat_ws(" ", "opening", "name")))
 
@@ -90,10 +92,11 @@ def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     digests = known.select("license", _canonical_lines(F.col("text")).alias("lines"))
     digests = digests.where(r"license IS NOT NULL AND btrim(lines, '\n') <> ''")
     digests = materialize(digests.select("license", _digest(F.col("lines")).alias("digest")).distinct(), "licenses")
+    by_scope = r"array(array(lines), if(size(paragraphs) > 1, paragraphs, NULL), split(lines, '\n'))"
     units = (
         documents.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
         .selectExpr("doc_id", "lines", r"split(lines, '\n\n') AS paragraphs")
-        .selectExpr("doc_id", r"posexplode(array(array(lines), if(size(paragraphs) > 1, paragraphs, NULL), split(lines, '\n')))")
+        .selectExpr("doc_id", f"posexplode({by_scope})")
         .select("doc_id", F.lit(list(SCOPES))[F.col("pos")].alias("scope"), F.explode("col").alias("unit"))
         .select("doc_id", "scope", F.coalesce(_digest(F.col("unit")), F.lit("")).alias("digest"))
     )

@@ -47,19 +47,20 @@ def plan_mix(
     that share one, the least text counts. Other columns are ignored. An empty table gives an empty table.
     """
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long").alias("size")
+    # Unlike the source, its key is never null, and so can be joined on.
+    key = F.to_json(F.array("source")).alias("key")
     documents = one_row_per_id(documents.select("doc_id", "text", "source"), "doc_id", "text", "source")
     with Workspace(documents.sparkSession, "mix") as work:
-        sizes = work.keep(documents.select("doc_id", "source", F.to_json(F.array("source")).alias("key"), size), "sizes")
+        sizes = work.keep(documents.select("doc_id", "source", key, size), "sizes")
         histogram = work.keep(sizes.groupBy("key", "source", "size").count(), "histogram")
         sources = work.keep(_with_rates(_targets(histogram, weight, share, max_copies), histogram), "sources")
-        chances = attach(sizes.drop("source"), sources, ["key"]).withColumn("probability", F.expr("least(rate * size, 1)"))
+        chances = attach(sizes.drop("source"), sources, ["key"]).selectExpr("*", "least(rate * size, 1) AS probability")
         cuts = work.keep(_best_cuts(work, chances, seed, draws), "cuts")
         drawn = F.struct(_rank(seed), "doc_id") <= F.col("last")
         extra = F.when((F.col("probability") == 1) | (F.col("last").isNotNull() & drawn), 1).otherwise(0)
         copies = F.when(F.col("size") > 0, F.col("whole_copies") + extra).otherwise(0).alias("copies")
-        return work.result(
-            attach(chances, cuts, ["key"], "left").select("doc_id", "size", "source_size", "target", "probability", copies)
-        )
+        plan = attach(chances, cuts, ["key"], "left")
+        return work.result(plan.select("doc_id", "size", "source_size", "target", "probability", copies))
 
 
 def mix(documents: DataFrame, weight: Column, **options) -> DataFrame:

@@ -74,6 +74,7 @@ def keep_good(documents: DataFrame, **options) -> DataFrame:
 
 def _narrowest_groups(eligible: DataFrame, min_group: int) -> DataFrame:
     """For each `cell` of language and source, the first `group` among its scopes that is large enough."""
-    scopes = eligible.groupBy("cell", "scopes").count().selectExpr("cell", "count", "posexplode(scopes) AS (width, group)")
+    cells = eligible.groupBy("cell", "scopes").count()
+    scopes = cells.selectExpr("cell", "count", "posexplode(scopes) AS (width, group)")
     large = scopes.groupBy("group").agg(F.sum("count").alias("size")).where(F.col("size") >= min_group)
     return scopes.join(large, "group").groupBy("cell").agg(F.min_by("group", "width").alias("group"))

@@ -51,7 +51,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             .selectExpr("conv_id", "branch", "path_score", "length - 1 AS position", "message_id")
         )
         for level, jump in reversed(list(enumerate(jumps))):
-            both = f"array(struct(position, message_id), struct(position - {2**level} AS position, above AS message_id))"
+            ancestor = f"struct(position - {2**level} AS position, above AS message_id)"
+            both = f"array(struct(position, message_id), {ancestor})"
             paths = paths.join(jump.where("above IS NOT NULL"), _MESSAGE, "left")
             paths = paths.selectExpr("conv_id", "branch", "path_score", f"inline({both})").where("position >= 0")
         paths = work.result(paths)

@@ -19,14 +19,9 @@ _ASSIGNED_PER_TASK = 8_192
 _LLOYD_STEPS = 10
 
 
-def matrix_of(rows: pa.Table) -> np.ndarray:
-    """The equally long arrays in the column `vector`, one per row."""
-    return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
-
-
 def unit_vectors(rows: pa.Table) -> np.ndarray:
-    """Finite, non-zero vectors scaled to length one, in double precision and without overflow."""
-    vectors = matrix_of(rows)
+    """Equally long, finite, non-zero `vector`s scaled to length one, in double precision and without overflow."""
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -47,6 +42,17 @@ def fit_centroids(vectors: np.ndarray, count: int, max_cosine: float) -> np.ndar
     return centroids
 
 
+def _nearest(members: pa.Table, fitted: pa.Table, probes: int) -> pa.Table:
+    """Each member once for each of its nearest centroids, with that one's number as `child`, and their `cosine`."""
+    cosines = np.zeros((0, 0))
+    if len(members):
+        vectors = unit_vectors(members)
+        cosines = vectors @ np.frombuffer(fitted["centroids"][0].as_py()).reshape(-1, vectors.shape[1]).T
+    best = np.argsort(-cosines, axis=1)[:, :probes]
+    placed = members.take(np.repeat(np.arange(len(members)), best.shape[1])).append_column("child", [best.ravel()])
+    return placed.append_column("cosine", [np.take_along_axis(cosines, best, axis=1).ravel()])
+
+
 @dataclass(frozen=True)
 class SphericalCells:
     """Puts every vector into its `probes` nearest cells, which hold about `cell_size` vectors each.
@@ -76,18 +82,6 @@ class SphericalCells:
             centroids = fit_centroids(unit_vectors(sample.sort_by("lot")), count, max_cosine)
             return {"cell": sample["cell"][:1], "count": sample["count"][:1], "centroids": [centroids.tobytes()]}
 
-        def nearest(members: pa.Table, fitted: pa.Table) -> pa.Table:
-            if not len(members):
-                return members.append_column("child", [pa.array([], pa.int64())]).append_column(
-                    "cosine", [pa.array([], pa.float64())]
-                )
-            vectors = unit_vectors(members)
-            cosines = vectors @ np.frombuffer(fitted["centroids"][0].as_py()).reshape(-1, vectors.shape[1]).T
-            best = np.argsort(-cosines, axis=1)[:, : self.probes]
-            placed = members.take(np.repeat(np.arange(len(members)), best.shape[1]))
-            cosines = np.take_along_axis(cosines, best, axis=1)
-            return placed.append_column("child", [best.ravel()]).append_column("cosine", [cosines.ravel()])
-
         lot = F.expr(f"shiftrightunsigned(xxhash64({level}, vec_id), 11) / {2**53}")
         sizes = points.groupBy("cell").agg(F.count("*").alias("count"), F.min(lot).alias("first_lot"))
         sized = attach(points, work.keep(sizes, f"sizes_{level}"), ["cell"]).withColumn("lot", lot)
@@ -98,7 +92,8 @@ class SphericalCells:
         members = sized.select(*points.columns, F.expr(f"floor(lot * {parts}) AS part"))
         fitted = fitted.selectExpr("cell", f"explode(sequence(0L, {parts} - 1)) AS part", "centroids")
         schema = members.selectExpr("*", "0L AS child", "0D AS cosine").schema.toNullable()
-        placed = members.groupBy("cell", "part").cogroup(fitted.groupBy("cell", "part")).applyInArrow(nearest, schema)
+        with_centroids = members.groupBy("cell", "part").cogroup(fitted.groupBy("cell", "part"))
+        placed = with_centroids.applyInArrow(lambda part, fit: _nearest(part, fit, self.probes), schema)
         nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "cell", "child")
         return (
             placed.withColumn("probe", F.row_number().over(nearest_first))

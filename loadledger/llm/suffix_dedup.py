@@ -4,7 +4,6 @@
 `suffix_shards` how that work is spread. Windows are compared by their bytes, so the result is exact.
 """
 
-import json
 from itertools import pairwise
 from uuid import uuid4
 
@@ -20,7 +19,7 @@ from loadledger.llm.suffix_levels import spans_after
 from loadledger.llm.suffix_shards import FOUND_SCHEMA, SUFFIXES_PER_SHARD, VERDICTS, search
 from loadledger.llm.suffixes import ANCHOR_BYTES, REPEAT
 from loadledger.llm.tasks import Step, apply_steps
-from loadledger.sources import files
+from loadledger.sources.commits import CommitLog
 
 MATCH_BYTES = 50
 
@@ -64,36 +63,32 @@ class SuffixIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, match_bytes: int = MATCH_BYTES):
-        self.spark, self.path = spark, path
-        self.state = {"match_bytes": match_bytes, "batches": 0, "folders": []}
-        if records := files.find(spark, path, "state-*.json"):
-            self.state = json.loads(files.read_text(spark, f"{path}/{records[-1]}"))
-        if self.state["match_bytes"] != match_bytes:
-            raise ValueError(f"{path} was built for matches of {self.state['match_bytes']} bytes")
+        self.spark, self.path, self.match_bytes = spark, path, match_bytes
+        self._log = CommitLog(spark, path)
+        if (built_for := self._log.newest()[1].get("match_bytes", match_bytes)) != match_bytes:
+            raise ValueError(f"{path} was built for matches of {built_for} bytes")
 
     def level_folders(self) -> list[str]:
         """The folders that hold the levels, oldest first. Folders of levels that have been merged may be deleted."""
-        return [f"{self.path}/{folder}" for folder in self.state["folders"]]
+        return [f"{self.path}/{folder}" for folder in self._log.newest()[1].get("folders", [])]
 
     def add(self, documents: DataFrame, shard_size: int = SUFFIXES_PER_SHARD) -> DataFrame:
         """Index a batch, and return it like `remove_repeated_passages`, judged against itself and all earlier ones.
 
         As there, only a smaller `doc_id` removes a passage, so ids should grow from batch to batch.
         """
-        match_bytes, number = self.state["match_bytes"], self.state["batches"]
-        documents, texts = _checked(documents, match_bytes)
+        number, record = self._log.newest()
+        documents, texts = _checked(documents, self.match_bytes)
         levels = {
             span: self._read(folder).where(F.col("level") == span.first).select("places", "text")
             for span, folder in zip(spans_after(number), self.level_folders())
         }
         folder = f"batch-{number:08}-{uuid4().hex}"
-        found = search(texts, levels, match_bytes, 1, shard_size, keep_levels=True)
+        found = search(texts, levels, self.match_bytes, 1, shard_size, keep_levels=True)
         found.write.partitionBy("level").parquet(f"{self.path}/{folder}")
-        unmerged = self.state["folders"][: len(spans_after(number + 1)) - 1]
-        state = self.state | {"batches": number + 1, "folders": [*unmerged, folder]}
-        files.write_text(self.spark, f"{self.path}/state-{number:08}.json", json.dumps(state))
-        self.state = state
-        return _cut(documents, self._read(f"{self.path}/{folder}"), match_bytes)
+        unmerged = record.get("folders", [])[: len(spans_after(number + 1)) - 1]
+        self._log.add(number, {"match_bytes": self.match_bytes, "folders": [*unmerged, folder]})
+        return _cut(documents, self._read(f"{self.path}/{folder}"), self.match_bytes)
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(FOUND_SCHEMA).parquet(folder)

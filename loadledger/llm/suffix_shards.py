@@ -142,7 +142,8 @@ def _verdict_rows(places: np.ndarray) -> pa.RecordBatch:
 
 def _level_row(span: Span, level: Suffixes) -> pa.RecordBatch:
     places, text = level.pack(np.array([0, len(level)]))
-    columns = {"doc_id": pa.nulls(1, pa.int64())} | dict.fromkeys(("start", "count", "verdict"), pa.nulls(1, pa.int32()))
+    columns = {"doc_id": pa.nulls(1, pa.int64())}
+    columns |= dict.fromkeys(("start", "count", "verdict"), pa.nulls(1, pa.int32()))
     return pa.record_batch(columns | {"places": places, "text": text, "level": [span.first]})
 
 

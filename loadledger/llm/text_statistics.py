@@ -66,9 +66,8 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 def _statistics(texts: pa.Array) -> list[np.ndarray]:
     words = Words(texts)
-    return [np.diff(words.offsets), _word_characters(words), *_lines(words), _repeated_words(words)] + _character_kinds(
-        words
-    )
+    sizes = np.diff(words.offsets), _word_characters(words)
+    return [*sizes, *_lines(words), _repeated_words(words), *_character_kinds(words)]
 
 
 COUNTS = ["n_words", "word_chars", "n_lines", "n_dup_lines", "n_repeat_words", *_CHARACTER_KINDS]

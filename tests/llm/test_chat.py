@@ -71,7 +71,8 @@ def test_no_text_or_role_can_forge_a_turn_and_all_come_back(spark):
 
 
 def test_tied_repeated_and_unnumbered_turns_all_stay_in_a_fixed_order(spark):
-    rows = [(1, None, "user", "z"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (None, 0, "user", "x")]
+    rows = [(1, turn, "user", text) for turn, text in [(None, "z"), (5, "b"), (5, "a"), (5, "a")]]
+    rows.append((None, 0, "user", "x"))
     turns = spark.createDataFrame(rows, TURNS).selectExpr("*", "0 AS message_id", "0 AS score")
     formatted = chat.format_trees(reply_trees.chain_turns(turns))
     assert formatted.select(chat.parse_turns(F.col("formatted"))["text"]).collect() == [(["a", "a", "b", "z"],)]

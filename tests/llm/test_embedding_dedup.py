@@ -6,7 +6,7 @@ import pytest
 
 from loadledger.llm import embedding_dedup, plain_sql, reports
 from loadledger.llm.spherical_cells import SphericalCells, fit_centroids
-from tests.llm.corpus import assert_equals_sql, by_id
+from tests.llm.corpus import assert_equals_sql
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -66,7 +66,7 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_and_columns_do_no_harm(spark)
     table = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS digest", "0 AS kept")
     expected = {vec_id: (vec_id, 0, vec_id, True) for vec_id, *_ in rows if vec_id}
     expected |= {vec_id: (vec_id, 2, 1, vec_id == 1) for vec_id in (1, 2, 3)}
-    assert {key: tuple(row.values()) for key, row in by_id(embedding_dedup.find_groups(table), "vec_id").items()} == expected
+    assert sorted(embedding_dedup.find_groups(table).collect()) == sorted(expected.values())
 
 
 def test_an_empty_table_stays_empty(spark):
@@ -75,4 +75,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_report_equals_a_comparison_of_all_pairs(spark, sample_dir):
     table = reports.read_table(spark, sample_dir, "embeddings")
-    assert_equals_sql(reports.embedding_groups(spark, sample_dir), plain_sql.ALL_PAIRS_EMBEDDING_GROUPS, embeddings=table)
+    report = reports.embedding_groups(spark, sample_dir)
+    assert_equals_sql(report, plain_sql.ALL_PAIRS_EMBEDDING_GROUPS, embeddings=table)

@@ -24,12 +24,13 @@ def findings(spark, texts: list, known=None) -> list[tuple]:
 
 def test_layout_spelling_and_copyright_lines_make_no_difference(spark):
     named = {spdx: text for spdx, text in TEXTS.items() if spdx != RESERVED}
-    heads = ["", "Copyright (c) 2001, Some One\nAll rights reserved.\n", "# © Other Ltd. All rights reserved.\n(C) 1999 X\n"]
+    heads = ["", "Copyright (c) 2001 Someone\nAll rights reserved.\n", "# © Other. All rights reserved\n(C) 1999 X\n"]
     texts = [head + rewrapped(text) for text in named.values() for head in heads]
     assert [found[:2] for found in findings(spark, texts)] == [(spdx, "document") for spdx in named for _ in heads]
 
 
 def test_only_entire_texts_match(spark):
+    long_text = prose(1, 9_000) * 20
     cases = {
         f"The MIT License (MIT)\n\nCopyright <year> <name>\n{TEXTS['MIT']}": ("MIT", "document", ["MIT"], True),
         TEXTS["MIT"] + "The Software shall be used for Good, not Evil.": NOTHING,
@@ -37,10 +38,10 @@ def test_only_entire_texts_match(spark):
         "This is not released under the MIT License.": NOTHING,
         "Copyright 2020 Some One": NOTHING,
         f"code()\n\n{rewrapped(TEXTS['GPL-3.0'])} *\nmore()": ("GPL-3.0", "paragraph", ["GPL-3.0"], False),
-        f"{prose(1, 9_000) * 20}\n// SPDX-License-Identifier: Apache-2.0\nend": ("Apache-2.0", "line", ["Apache-2.0"], True),
+        f"{long_text}\n// SPDX-License-Identifier: Apache-2.0\nend": ("Apache-2.0", "line", ["Apache-2.0"], True),
         "Text.\nCopyright 2020 Some One. All rights reserved.": (RESERVED, "line", [RESERVED], False),
         "Text.\nAll rights reserved\nLicence: ISC": ("ISC", "line", ["ISC", RESERVED], True),
-        "License: MIT\nContent is available under CC BY-SA 4.0": ("CC-BY-SA-4.0", "line", ["CC-BY-SA-4.0", "MIT"], False),
+        "License: MIT\nAvailable under CC BY-SA 4.0": ("CC-BY-SA-4.0", "line", ["CC-BY-SA-4.0", "MIT"], False),
     } | dict.fromkeys(ODD_TEXTS, NOTHING)
     assert findings(spark, list(cases)) == list(cases.values())
 

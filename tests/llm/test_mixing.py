@@ -46,7 +46,8 @@ def assert_meets_targets(plan: dict, rows: list[tuple]) -> None:
 
 def test_odd_texts_and_sources_meet_their_targets_whatever_the_partitioning(spark):
     rng, sources = random.Random(1), ["b", "B", "", "é", "\U0001f600", "～", None]
-    rows = [(n, "w " * int(rng.lognormvariate(3, 1)), rng.choices(sources, [9, 1, 1, 3, 3, 2, 2])[0]) for n in range(900)]
+    shares = [9, 1, 1, 3, 3, 2, 2]
+    rows = [(n, "w " * int(rng.lognormvariate(3, 1)), rng.choices(sources, shares)[0]) for n in range(900)]
     rows += [(1_000 + n, text, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [(2_000, None, "wordless"), (2_001, "w " * 100_000, "one long text")]
     table, weights = spark.createDataFrame(rows, SCHEMA), mixing.repeating_weights(5, 2, 1)
@@ -75,7 +76,7 @@ def test_the_sample_is_the_head_of_the_pareto_order_and_follows_the_probabilitie
 
 
 def test_the_mix_repeats_whole_rows_and_copes_with_odd_ids_and_columns(spark):
-    rows = [(1, "a b", "up"), (1, "a b", "up"), (None, "a b", "up"), (2, "c d", "same"), (3, "e f", "out"), (4, None, "up")]
+    rows = [(1, "a b", "up")] * 2 + [(None, "a b", "up"), (2, "c d", "same"), (3, "e f", "out"), (4, None, "up")]
     table = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("own") for name in ("copies", "size", "key")})
     mixed = mixing.mix(table, mixing.named_weights({"up": 9, "same": 1}))
     assert mixed.columns == table.columns

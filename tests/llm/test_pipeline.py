@@ -16,7 +16,7 @@ CLASHING = ("kept", "class_id", "removed", "n_bytes", "kept_bytes", "others", "c
 def test_each_planted_fault_is_gone_from_the_encoded_mix(spark, tmp_path):
     passage = prose(999, 60)
     clean = {doc_id: prose(doc_id, 150) for doc_id in range(90)} | {90: f"{prose(90, 150)}\n{passage}"}
-    planted = {100: clean[3], 103: clean[3] + " More.", 106: " $$$ ".join(words(106, 150)), 109: "Too short.", 112: None}
+    planted = {100: clean[3], 103: clean[3] + " More.", 106: " $$$ ".join(words(106, 150)), 109: "Short.", 112: None}
     quoting = {120: f"{prose(120, 150)}\n{passage}"}
     rows = [(key, text, "en", f"s{key % 3}", 0) for key, text in (clean | planted | quoting).items()]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
@@ -25,7 +25,7 @@ def test_each_planted_fault_is_gone_from_the_encoded_mix(spark, tmp_path):
     copies, texts = Counter(row.doc_id for row in mixed), {row.doc_id: row.decoded for row in mixed}
     assert not copies.keys() & planted.keys()
     assert all(copies[doc_id] == 2 for doc_id in [*range(0, 91, 3), 120])
-    assert {copies[doc_id] for doc_id in range(1, 90, 3)} == {1, 2} and {copies[doc_id] for doc_id in range(2, 90, 3)} == {0, 1}
+    assert [{copies[doc_id] for doc_id in range(source, 90, 3)} for source in (1, 2)] == [{1, 2}, {0, 1}]
     assert prose(120, 150)[:-10] in texts[120] and passage[:50] not in texts.pop(120)
     assert texts.items() <= clean.items() and all(row.n_chars == len(row.decoded) for row in mixed)
 

@@ -14,9 +14,10 @@ BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat
 
 def test_counts_of_odd_and_very_long_texts(spark):
     a_fifth = " ".join(words(1, 20) + words(2, 5) + words(3, 20) + words(2, 5))
-    texts = [*ODD_TEXTS, "a b c d", "e a b c d e", "a a a a a a", "x\n \n \nx\nx \ny\nx", a_fifth, a_fifth.split(" ", 1)[1]]
-    table = documents(spark, [*texts, prose(4, 20_000) * 2]).selectExpr("*", "NULL AS lang", "NULL AS source").coalesce(1)
-    result = quality.assess(table)
+    texts = [*ODD_TEXTS, "a b c d", "e a b c d e", "a a a a a a", "x\n \n \nx\nx \ny\nx"]
+    texts += [a_fifth, a_fifth.split(" ", 1)[1]]
+    table = documents(spark, [*texts, prose(4, 20_000) * 2]).selectExpr("*", "NULL AS lang", "NULL AS source")
+    result = quality.assess(table.coalesce(1))
     assert_equals_sql(result.select(BASE), plain_sql.QUALITY_COUNTS, documents=table.select("doc_id", "text"))
     rows = by_id(result)
     assert [rows[len(texts) - back]["kept"] for back in (2, 1)] == [True, False]
@@ -34,7 +35,8 @@ def test_a_fifth_of_far_off_points_does_not_move_the_estimate(spark):
     clean, far = rng.multivariate_normal([5, -5], covariance, 4_000), rng.normal([40, -40], 1, (1_000, 2))
     vectors = [*clean, *clean, *far, *np.ones((100, 2))]
     groups = ["clean"] * 4_000 + ["polluted"] * 5_000 + ["constant"] * 100
-    models = by_id(robust_covariance.fit(spark.createDataFrame(pa.table({"group": groups, "vector": vectors})), 2, 0.75), "group")
+    points = spark.createDataFrame(pa.table({"group": groups, "vector": vectors}))
+    models = by_id(robust_covariance.fit(points, 2, 0.75), "group")
     whiteners = {group: np.reshape(model["whitener"], (2, 2)) for group, model in models.items()}
     assert np.linalg.inv(whiteners["clean"].T @ whiteners["clean"]) == pytest.approx(covariance, rel=0.12)
     assert models["polluted"]["center"] == pytest.approx([5, -5], abs=0.6)
@@ -49,7 +51,7 @@ def test_a_document_is_judged_by_its_own_source_or_else_its_language(spark):
     rows = [(seed, prose(seed, 150), "en", None) for seed in range(120)]
     rows += [(seed, table_row(seed), "en", "tables") for seed in range(200, 225)]
     rows += [(300, table_row(300), "en", None), (301, prose(301, 150).upper(), "en", None)]
-    rows += [(400, prose(400, 150), "en", "rare"), (401, table_row(401), "en", "rare"), (402, table_row(402), None, "x")]
+    rows += [(400, prose(400, 150), "en", "few"), (401, table_row(401), "en", "few"), (402, table_row(402), None, "x")]
     rows += [(None, prose(500, 150), "en", None), rows[0], (600, None, None, None)]
     table = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit(7) for name in ("kept", "vector", "cell")})
     kept = by_id(quality.keep_good(table, min_group=20))

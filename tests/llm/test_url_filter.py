@@ -73,7 +73,8 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 def test_repeated_rows_and_rules_and_clashing_columns(spark):
     pages = spark.createDataFrame([("a://b/c", None, 1, 2)] * 2, "url string, address int, token int, rule int")
-    judged = url_filter.judge(pages, patterns(spark, ("block", "^c^"), ("block", "^c^"), ("allow", "^c^"), ("block", None)))
+    rules = patterns(spark, ("block", "^c^"), ("block", "^c^"), ("allow", "^c^"), ("block", None))
+    judged = url_filter.judge(pages, rules)
     assert judged.select("address", "token", "rule", "verdict").collect() == [(None, 1, None, "block")] * 2
 
 
