@@ -26,7 +26,7 @@ def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
     A session from which every chain ends in a cycle has no such root and is `deadlocked`.
     """
     claims = _claims(foreign_locks(live_state, own_pid))
-    tables = claims.groupBy("relation_id").agg(F.count_if("holds").alias("holders"), F.bool_or("waits").alias("awaited"))
+    tables = claims.groupBy("relation_id").agg(F.expr("count_if(holds) AS holders"), F.expr("any(waits) AS awaited"))
     claims = materialize(lookup_join(claims, tables.where("awaited AND holders > 0"), ["relation_id"]), "claims")
     row_count, most_holders = claims.selectExpr("count(*)", "zeroifnull(max(holders))").first()
     holds = claims.where("holds").select("pid", "relation_id", "holders")
@@ -48,7 +48,8 @@ def wait_chains(live_state: DataFrame, own_pid: int | None) -> DataFrame:
     if most_holders > FEW_HOLDERS:
         blockers = _with_counted_blockers(blockers, waits, holds, row_count * FEW_HOLDERS)
     itself = waits.where("holds").select("pid").distinct().withColumn("blockers", F.lit(-1))
-    direct = blockers.select(itself.columns).union(itself).groupBy("pid").agg(F.sum("blockers").alias("direct_blockers"))
+    others = blockers.select(itself.columns).union(itself)
+    direct = others.groupBy("pid").agg(F.sum("blockers").alias("direct_blockers"))
     chains = direct.join(roots, "pid", "left")
     return chains.withColumn("deadlocked", F.expr("hops IS NULL"))
 

@@ -42,7 +42,9 @@ def runtime_estimate(spark: SparkSession, data_dir: Exports, tick: datetime = DE
     return predictions
 
 
-def queue_load(spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK, training_weeks: int = 3) -> DataFrame:
+def queue_load(
+    spark: SparkSession, data_dir: Exports, tick: datetime = DEFAULT_TICK, training_weeks: int = 3
+) -> DataFrame:
     """Forecast each queue's hourly number of queries for the last whole week, Monday to Sunday."""
     today = clock.midnight(clock.wall_time(tick))
     monday = today - today.weekday() * DAY - WEEK

@@ -41,10 +41,12 @@ _CONTRIBUTIONS = {
 }
 
 _FACT_COLUMNS = {
-    **{name: kind for name, kind in PROFILE_COLUMNS.items() if name not in ("last_queue", "wait_sec", "scanned_tables")},
-    **dict.fromkeys(("service_class", "waited_micros", "tbl"), "bigint"),
-    "queue_start_time": "timestamp_ntz",
+    "query_id": "bigint",
     "row_digest": "binary",
+    **{name: PROFILE_COLUMNS[name] for name in _CONTRIBUTIONS["query_log"]},
+    "queue_start_time": "timestamp_ntz",
+    **dict.fromkeys(("service_class", "waited_micros", "tbl", "scanned_rows", "sent_packets", "alerts"), "bigint"),
+    "spilled": "boolean",
 }
 
 

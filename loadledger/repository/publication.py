@@ -60,7 +60,8 @@ class Publication:
                 targets = routed.agg(F.collect_set("target")).first()[0]
                 written = {name: pool.submit(self._write, name, routed, version) for name in targets}
             after = {name: self._tables[name].without_parts(batches, weeks) for name, batches in before.items()}
-            self._log.add(version, after | {name: [*after.get(name, []), job.result()] for name, job in written.items()})
+            after |= {name: [*after.get(name, []), job.result()] for name, job in written.items()}
+            self._log.add(version, after)
             return new.count()
 
     def table(self, name: str) -> DataFrame:
@@ -68,7 +69,7 @@ class Publication:
         return self._tables[name].scan(self._committed()[1].get(name, [])).drop("batch")
 
     def values(self) -> DataFrame:
-        """All metrics' tables in long form: a row per `id` and `column_name`, with its value in the column for its type."""
+        """All metrics' tables in long form: per `id` and `column_name`, the value in the column for its type."""
 
         def cell(column: str) -> str:
             stored = REPOSITORY_COLUMNS[column]

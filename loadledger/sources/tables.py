@@ -102,7 +102,8 @@ class BatchTable:
     def commit(self, base: TableState, batches: Sequence[Batch], **notes) -> None:
         """Let the table consist of `batches`. Raises `ConcurrentWrite` if it has changed since `base`."""
         staying = {batch.number for batch in batches}
-        for label, number in {batch.label: batch.number for batch in base.batches if batch.number not in staying}.items():
+        leaving = {batch.label: batch.number for batch in base.batches if batch.number not in staying}
+        for label, number in leaving.items():
             if not files.exists(self.spark, marker := f"{self.path}/_labels/{label}"):
                 files.write_text(self.spark, marker, str(number))
         record = {"batches": batches, "last_number": max([base.last_number, *staying]), "notes": base.notes | notes}
@@ -198,9 +199,10 @@ class BatchTable:
         read = set(self.folders(state.batches))
         live = {batch.number: batch for batch in state.batches if self.folders([batch])}
         numbers = (int(name.removeprefix("batch=")) for name in files.find(self.spark, self.path, "batch=*"))
-        dead = [f"{self.path}/batch={number}" for number in numbers if number <= state.last_number and number not in live]
+        dead = [number for number in numbers if number <= state.last_number and number not in live]
         in_full = [old._replace(parts=self.parts_of(old._replace(parts=None))) for old in live.values() if old.parts]
-        return dead + [folder for folder in self.folders(in_full) if folder not in read]
+        dead_parts = [folder for folder in self.folders(in_full) if folder not in read]
+        return [f"{self.path}/batch={number}" for number in dead] + dead_parts
 
     def scan(self, batches: Sequence[Batch], parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given batches, each with its `batch` number: at least those in `parts`, if given."""
@@ -226,7 +228,9 @@ class BatchTable:
 class _Versions(BatchTable):
     """Batches of changes, of which the newest for each key counts."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: list[str], part_column: str | None):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: Mapping[str, str], keys: list[str], part_column: str | None
+    ):
         super().__init__(spark, path, {**columns, "deleted": "boolean"}, part_column)
         self.keys = keys
 

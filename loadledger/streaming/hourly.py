@@ -55,7 +55,8 @@ class QueueLoad(DistinctJob):
         durations = batch.selectExpr(
             *self.keys, "bigint(millis IS NOT NULL) AS timed_rows", "millis AS total_millis", "millis AS max_millis"
         )
-        self.table.accumulate(stack([first_seen.selectExpr(*self.keys, "1L AS queries"), durations]), self.merges, label)
+        entries = first_seen.selectExpr(*self.keys, "1L AS queries")
+        self.table.accumulate(stack([entries, durations]), self.merges, label)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(

@@ -36,8 +36,10 @@ def waits(spark, *rows: tuple):
 def test_any_split_into_refreshes_publishes_the_same(spark, awkward_dir, tmp_path):
     rows, publication = archive.read_archive(spark, awkward_dir), Publication(spark, str(tmp_path))
     assert publication.values().isEmpty()
-    assert publication.refresh(rows.where("id % 3 = 0")) + Publication(spark, str(tmp_path)).refresh(rows) == rows.count()
-    assert_same_rows(publication.values(), published_values(records(rows.withColumn("metric", recovered_metric(rows.columns)))))
+    first = publication.refresh(rows.where("id % 3 = 0"))
+    assert first + Publication(spark, str(tmp_path)).refresh(rows) == rows.count()
+    expected = published_values(records(rows.withColumn("metric", recovered_metric(rows.columns))))
+    assert_same_rows(publication.values(), expected)
 
 
 def test_a_later_run_replaces_its_hour_in_one_commit_and_leaves_other_weeks_alone(spark, tmp_path, monkeypatch):

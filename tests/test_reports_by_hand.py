@@ -24,15 +24,15 @@ def step(query_id: int, kind: str = "scan", seconds: int = 1, **filled) -> dict:
 
 
 def stay(query_id: int, userid: int | None, enters: int, waits: int, ends: int | None) -> dict:
-    times = {"queue_start_time": later(enters), "total_queue_time": waits * 10**6, "exec_end_time": ends and later(ends)}
-    return {"query_id": query_id, "userid": userid, "service_class": 5} | times
+    times = {"queue_start_time": later(enters), "exec_end_time": ends and later(ends)}
+    return {"query_id": query_id, "userid": userid, "service_class": 5, "total_queue_time": waits * 10**6} | times
 
 
 def test_the_sort_key_is_the_column_with_the_most_scan_time(spark):
     filters = {1: "Filter: (day > 1)", 2: "Filter: ((shop = 2))", 3: "Filter: (shop < 9)"}
     nodes = [{"query_id": query_id, "nodeid": 1, "info": info} for query_id, info in filters.items()]
     links = [{"query_id": query_id, "nodeid": 1, "segment": 0, "step": 0} for query_id in filters]
-    scans = [step(1, seconds=5), step(1, seconds=5), step(2, seconds=2), step(2, seconds=1, slice=1), step(3, seconds=3)]
+    scans = [step(1, seconds=5)] * 2 + [step(2, seconds=2), step(2, seconds=1, slice=1), step(3, seconds=3)]
     logs = {"explain_log": nodes * 2, "plan_step_log": links, "step_log": scans, "table_info": [ORDERS]}
     result = tables.sort_key_candidates(*(frame(spark, name, rows) for name, rows in logs.items()))
     assert values(result) == [(1, "orders", "day", "shop", 6.0, 2, False)]
@@ -42,12 +42,13 @@ def test_traffic_is_charged_to_the_tables_scanned_in_its_segment(spark):
     sent = [step(1, "dist", step=1, row_count=100, packets=3)] * 2 + [step(2, "bcast", step=1, row_count=7, packets=1)]
     elsewhere = [step(1, "dist", segment=1, row_count=999, packets=9), step(2, "dist", step=2, row_count=-5), step(3)]
     steps = frame(spark, "step_log", [step(1), step(1, slice=1), step(2), *sent, *elsewhere])
-    assert values(tables.network_traffic(steps, frame(spark, "table_info", [ORDERS]))) == [(1, "orders", "EVEN", 9, 2, 100, 7, 4)]
+    result = tables.network_traffic(steps, frame(spark, "table_info", [ORDERS]))
+    assert values(result) == [(1, "orders", "EVEN", 9, 2, 100, 7, 4)]
 
 
 def test_misestimates_compare_the_rows_of_all_slices_with_the_estimate(spark):
     estimates = [{"query_id": n, "segment": 0, "step": 0, "est_rows": rows} for n, rows in enumerate([2, 80, 10, None])]
-    scans = [step(0, row_count=15), step(0, row_count=25, slice=1), step(1, row_count=0), step(2, row_count=50), step(3)]
+    scans = [step(n, row_count=rows) for n, rows in enumerate([15, 0, 50, None])] + [step(0, row_count=25, slice=1)]
     logs = {"plan_step_log": estimates, "step_log": scans * 2, "table_info": [ORDERS]}
     result = tables.planner_misestimates(*(frame(spark, name, rows) for name, rows in logs.items()))
     # The errors are 20, 80 and 5.
@@ -70,9 +71,10 @@ def test_maintenance_counts_the_week_s_queries_and_the_alerts_of_their_segments(
 
 
 def test_no_log_multiplies_a_user_s_workload(spark):
+    began = {"userid": 7, "starttime": NOON}
     spill = step(2, "other", is_diskbased="t", step_label="hash", row_count=999)
     logs = {
-        "query_log": [{"query_id": n, "userid": 7, "starttime": NOON, "endtime": later(end)} for n, end in [(1, 8), (2, -3)]],
+        "query_log": [began | {"query_id": 1, "endtime": later(8)}, began | {"query_id": 2, "endtime": later(-3)}],
         "queue_log": [stay(1, 7, 0, 2, 3), stay(1, 7, 3, 1, 8), stay(9, 7, 0, 50, 60)],
         "step_log": [step(1, row_count=10), step(1, row_count=20, slice=1), spill],
         "alert_log": [{"query_id": 1}],
@@ -83,13 +85,14 @@ def test_no_log_multiplies_a_user_s_workload(spark):
 
 def test_slice_skew_names_the_worst_step_and_the_first_busiest_slice(spark):
     even = [step(1, row_count=50), step(1, row_count=60, slice=1)]
-    uneven = [step(1, step=1, slice=number, row_count=rows) for number, rows in [(0, 10), (64, 40), (70, 40), (71, None)]]
+    uneven = [step(1, step=1, slice=n, row_count=rows) for n, rows in [(0, 10), (64, 40), (70, 40), (71, None)]]
     result = workload.query_slice_skew(frame(spark, "step_log", (even + uneven + [step(2, row_count=5)]) * 2))
     assert values(result) == [(1, 0, 1, 3, 64, 40, 10, 3.0)]
 
 
 def test_a_wait_is_scored_against_the_same_hour_of_other_days(spark):
-    stays = [stay(day, 2, day * 86_400, waits, None) for day, waits in enumerate([10, 12, 40])] + [stay(9, 2, 3_600, 5, None)]
+    stays = [stay(day, 2, day * 86_400, waits, None) for day, waits in enumerate([10, 12, 40])]
+    stays.append(stay(9, 2, 3_600, 5, None))
     result = workload.queue_wait_outliers(frame(spark, "queue_log", stays)).drop("service_class", "tick")
     assert sorted(values(result)) == [(5, 5, 0, None), (10, 12, 2, -1), (12, 12, 2, 0), (40, 12, 2, 14)]
 
@@ -126,7 +129,8 @@ def test_stays_of_the_warehouse_and_of_unknown_users_hold_slots_too(spark):
 
 def test_wordings_of_one_shape_are_totalled(spark):
     texts = ["select a%2 from t where x = 5", "SELECT a % 3\nFROM t WHERE x=-.5;", "select b from t"]
-    queries = [{"query_id": n, "userid": 2, "querytxt": text, "starttime": NOON, "endtime": later(n + 1)} for n, text in enumerate(texts)]
+    began = {"userid": 2, "starttime": NOON}
+    queries = [began | {"query_id": n, "querytxt": text, "endtime": later(n + 1)} for n, text in enumerate(texts)]
     assert sorted(values(statements.totals_by_shape(frame(spark, "query_log", queries * 2)))) == [
         ("select a%? from t where x=?", 2, 2, 3.0, 2.0, 1),
         ("select b from t", 1, 1, 3.0, 3.0, 2),
@@ -136,7 +140,8 @@ def test_wordings_of_one_shape_are_totalled(spark):
 def test_waiting_is_shared_among_the_executing_and_split_at_midnight(spark):
     midnight = 12 * 3_600
     executing = [stay(1, 7, midnight - 10, 0, midnight + 10), stay(2, None, midnight + 4, -3, midnight + 8)]
-    waiting = [stay(3, 8, midnight - 2, 30, None), stay(4, 8, midnight + 4, 2, midnight), stay(5, 9, midnight + 28, 0, midnight + 50)]
+    waiting = [stay(3, 8, midnight - 2, 30, None), stay(4, 8, midnight + 4, 2, midnight)]
+    executing.append(stay(5, 9, midnight + 28, 0, midnight + 50))
     charged = attribution.charged_waits(frame(spark, "queue_log", (executing + waiting) * 2))
     next_day = date(2024, 1, 6)
     assert set(values(charged)) == {(5, DAY, 7, 2.0, 1), (5, next_day, 7, 9.0, 1), (5, next_day, None, 3.0, 1)}
