@@ -10,14 +10,13 @@ never listed. The classes are nevertheless those that aligning every pair of eve
    filter (Chaudhuri et al., 2006) leaves just the pairs that have enough shingles in common to be similar.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadledger.llm.arrays import ranges
 from loadledger.llm.frames import Workspace, one_row_per_id
 from loadledger.llm.order_minhash import OrderMinHash, label_occurrences, word_sequences
 from loadledger.llm.tasks import Batches, Step, apply_steps, map_batches, slices
@@ -27,6 +26,9 @@ from loadledger.operators.joins import broadcast_if_small
 # With up to so many members outside its largest class, a bucket's open pairs grow only linearly with its size.
 FEW_OUTSIDERS = 8
 
+# So many of the commonest shingles are known to every task. Any others are ranked by a join, with the same result.
+COMMONEST_SHINGLES = 50_000
+
 _SPLITTING = Step("text", "words binary", word_sequences)
 
 
@@ -103,11 +105,12 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _in_mixed_groups(work: Workspace, rows: DataFrame, key: str) -> DataFrame:
     """The rows of each `key` that spans classes, with its `main_class` and its number of `outsiders`."""
+    main_class = F.expr("max(struct(count, class_id)).class_id AS main_class")
     groups = (
         rows.groupBy(key, "class_id")
         .count()
         .groupBy(key)
-        .agg(F.expr("max(struct(count, class_id)).class_id AS main_class"), F.expr("sum(count) - max(count) AS outsiders"))
+        .agg(main_class, F.expr("sum(count) - max(count) AS outsiders"))
         .where("outsiders > 0")
     )
     return work.keep(rows.join(broadcast_if_small(work.keep(groups, f"mixed_{key}s")), key), f"in_mixed_{key}s")
@@ -139,32 +142,43 @@ def _prefixes(work: Workspace, crowd: DataFrame, method: OrderMinHash) -> DataFr
 
     `left` counts the text's shingles from that one on, in order of frequency: the most that can still match.
     A shingle found in one class only cannot match at all, so a text with much of its own has no prefix.
+    The commonest shingles are the hot keys. Those that come too late for a prefix are counted, not joined.
     """
-    schema = "shingle long, doc_id long, class_id long, length long"
-    shingles = map_batches(crowd, partial(_list_shingles, method), schema)
     shared = (
-        shingles.groupBy("shingle")
+        _shingles(crowd, method, pa.array([], pa.int64()))
+        .groupBy("shingle")
         .agg(F.count("*").alias("frequency"), F.expr("min(class_id) < max(class_id) AS spans_classes"))
         .where("spans_classes")
         .drop("spans_classes")
     )
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
+    shared, commonest_first = work.keep(shared, "shared_shingles"), [F.desc("frequency"), "shingle"]
+    commonest = shared.orderBy(commonest_first).limit(COMMONEST_SHINGLES).toArrow()["shingle"].combine_chunks()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(commonest_first))
     prefixes = (
-        shingles.join(broadcast_if_small(work.keep(shared, "shared_shingles")), "shingle")
-        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
+        _shingles(crowd, method, commonest)
+        .join(broadcast_if_small(shared), "shingle")
+        .withColumn("left", F.col("skipped") + place)
         .where(method.can_reach(F.col("left"), F.col("length")))
     )
-    return work.keep(prefixes.drop("frequency"), "prefixes")
+    return work.keep(prefixes.drop("frequency", "skipped"), "prefixes")
 
 
-def _list_shingles(method: OrderMinHash, batches: Batches) -> Batches:
-    for batch in slices(batches, "words"):
-        shingles = [label_occurrences(method.shingles(words)) for words in batch["words"].to_pylist()]
-        lengths = np.array([len(own) for own in shingles])
-        owners = {name: np.repeat(batch[name].to_numpy(), lengths) for name in ("doc_id", "class_id")}
-        yield pa.record_batch(
-            {"shingle": np.concatenate(shingles).view(np.int64), **owners, "length": np.repeat(lengths, lengths)}
-        )
+def _shingles(crowd: DataFrame, method: OrderMinHash, commonest: pa.Array) -> DataFrame:
+    """Each text's shingles, less those among the `commonest` that cannot be in its prefix: so many are `skipped`."""
+
+    def listed(batches: Batches) -> Batches:
+        for batch in slices(batches, "words"):
+            per_text = [label_occurrences(method.shingles(words)) for words in batch["words"].to_pylist()]
+            shingles, lengths = np.concatenate(per_text).view(np.int64), np.array(list(map(len, per_text)))
+            owners = np.repeat(np.arange(len(batch)), lengths)
+            ranks = pc.index_in(shingles, commonest).fill_null(len(commonest)).to_numpy()
+            common = np.bincount(owners[ranks < len(commonest)], minlength=len(batch))
+            skipped = np.minimum(common, method.matches_needed(lengths) - 1)
+            wanted = np.lexsort([ranks, owners])[ranges(0, lengths) >= skipped[owners]]
+            of_texts = {"doc_id": batch["doc_id"], "class_id": batch["class_id"], "length": lengths, "skipped": skipped}
+            yield pa.record_batch(of_texts).take(owners[wanted]).append_column("shingle", shingles[wanted])
+
+    return map_batches(crowd, listed, "doc_id long, class_id long, length long, skipped long, shingle long")
 
 
 def _similar(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 from xxhash import xxh3_128_digest
 
 from loadledger.llm.alignment import within_distance
@@ -50,13 +51,13 @@ class OrderMinHash:
     picks: int = 4
     sketches: int = 40
 
-    def matches_needed(self, length):
-        """A million times the shingles that a similar text has to match, for a number or a column."""
-        return length * round(self.similarity * _MILLION)
+    def matches_needed(self, length: int) -> int:
+        """How many shingles of a text of this length any similar text has to match."""
+        return -(-length * round(self.similarity * _MILLION) // _MILLION)
 
-    def can_reach(self, matches, length):
-        """Whether so many matches suffice for the greater length, for numbers or for columns of longs."""
-        return matches * _MILLION >= self.matches_needed(length)
+    def can_reach(self, matches: Column, length: Column) -> Column:
+        """Whether so many matches are at least `matches_needed`."""
+        return matches * _MILLION >= length * round(self.similarity * _MILLION)
 
     def shingles(self, words: bytes) -> np.ndarray:
         """The shingle hashes of a word sequence."""
@@ -88,9 +89,8 @@ class OrderMinHash:
         return [list(map(xxh3_128_digest, sequences)), list(map(self.sketch, sequences))]
 
     def similar(self, first: bytes, second: bytes) -> bool:
-        """Verify two word sequences. Shingles without any partner are edits, which spares most failures the alignment."""
+        """Verify two word sequences. Each shingle without a partner is an edit, so most failures need no alignment."""
         first, second = self.shingles(first), self.shingles(second)
         length = max(len(first), len(second))
         shared = len(np.intersect1d(label_occurrences(first), label_occurrences(second), assume_unique=True))
-        limit = (length * _MILLION - self.matches_needed(length)) // _MILLION
-        return within_distance(first, second, limit, at_least=length - shared)
+        return within_distance(first, second, length - self.matches_needed(length), at_least=length - shared)

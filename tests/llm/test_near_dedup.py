@@ -89,9 +89,12 @@ def test_pairs_right_at_the_threshold_are_similar_and_share_a_sketch():
         assert (method.sketch(sequence(text)) == method.sketch(sequence(changed))).any()
 
 
-@pytest.mark.parametrize("few_outsiders", [near_dedup.FEW_OUTSIDERS, 0])
-def test_families_chains_and_quoted_passages_equal_brute_force(spark, monkeypatch, few_outsiders):
+@pytest.mark.parametrize(
+    "few_outsiders, commonest", [(near_dedup.FEW_OUTSIDERS, near_dedup.COMMONEST_SHINGLES), (0, 60)]
+)
+def test_families_chains_and_quoted_passages_equal_brute_force(spark, monkeypatch, few_outsiders, commonest):
     monkeypatch.setattr(near_dedup, "FEW_OUTSIDERS", few_outsiders)
+    monkeypatch.setattr(near_dedup, "COMMONEST_SHINGLES", commonest)
     rng, chain = random.Random(2), [words(2, 100)]
     for _ in range(15):
         chain.append(edited(rng, chain[-1], 3))
@@ -121,7 +124,7 @@ def test_large_groups_and_very_long_texts_need_about_one_alignment_per_text(spar
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
-    rows = [(None, "a b", 9, 9), (2, "a b", 8, 9), (2, "a b", 8, 9), (3, "a  b", None, 9), (4, None, 6, 9), (5, "", 6, 9)]
+    rows = [(None, "a b", 9, 9), *[(2, "a b", 8, 9)] * 2, (3, "a  b", None, 9), (4, None, 6, 9), (5, "", 6, 9)]
     table = spark.createDataFrame(rows, "doc_id int, text string, class_id int, kept int")
     assert sorted(near_dedup.keep_one_per_class(table).collect()) == [rows[1], rows[4]]
 
