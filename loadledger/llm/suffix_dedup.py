@@ -19,6 +19,7 @@ from loadledger.llm.suffix_levels import spans_after
 from loadledger.llm.suffix_shards import FOUND_SCHEMA, SUFFIXES_PER_SHARD, VERDICTS, search
 from loadledger.llm.suffixes import ANCHOR_BYTES, REPEAT
 from loadledger.llm.tasks import Step, apply_steps
+from loadledger.operators.combine import stack
 from loadledger.sources.commits import CommitLog
 
 MATCH_BYTES = 50
@@ -27,12 +28,17 @@ _LONGEST_MATCH_BYTES = 255
 
 
 def remove_repeated_passages(
-    documents: DataFrame, match_bytes: int = MATCH_BYTES, batches: int = 4, shard_size: int = SUFFIXES_PER_SHARD
+    documents: DataFrame,
+    match_bytes: int = MATCH_BYTES,
+    batches: int = 4,
+    shard_size: int = SUFFIXES_PER_SHARD,
+    waves: int = 2,
 ) -> DataFrame:
     """Cut from each `text` every byte covered by a string of `match_bytes` that a smaller `doc_id` also has.
 
     Texts are taken as UTF-8, and strings are judged on the input. The documents enter the index as so many
-    `batches` of ascending ids, and a task indexes about `shard_size` suffixes; neither changes the result.
+    `batches` of ascending ids. A task indexes about `shard_size` suffixes at a time, and the suffixes are shuffled
+    in so many `waves`, of which only one is on disk at once. None of the three changes the result.
 
     The result has the input's columns with the shortened `text`, and `n_bytes`, `removed` (the cut spans,
     as `start` and `length` in bytes) and `kept_bytes`. A character that a cut has split is in `kept_bytes`
@@ -43,8 +49,9 @@ def remove_repeated_passages(
     text stays. An empty table gives an empty table.
     """
     documents, texts = _checked(documents, match_bytes)
-    found = search(texts, {}, match_bytes, batches, shard_size, keep_levels=False)
-    return _cut(documents, Workspace(documents.sparkSession, "passages").keep(found), match_bytes)
+    work = Workspace(documents.sparkSession, "passages")
+    found = search(texts, {}, match_bytes, shard_size, batches, waves)
+    return _cut(documents, stack(work.keep(rows, f"wave_{wave}") for wave, rows in enumerate(found)), match_bytes)
 
 
 def shorten(documents: DataFrame, **options) -> DataFrame:
@@ -58,8 +65,8 @@ def shorten(documents: DataFrame, **options) -> DataFrame:
 class SuffixIndex:
     """The family of suffix arrays kept in a folder, for a corpus that arrives batch by batch.
 
-    Each batch writes only the one level that it ends up in. A batch counts once its record is written, so
-    one that failed can simply be added again. The index takes one writer at a time.
+    Each batch reads all levels, and writes only the one that it ends up in. A batch counts once its record is
+    written, so one that failed can simply be added again. The index takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, match_bytes: int = MATCH_BYTES):
@@ -84,7 +91,7 @@ class SuffixIndex:
             for span, folder in zip(spans_after(number), self.level_folders())
         }
         folder = f"batch-{number:08}-{uuid4().hex}"
-        found = search(texts, levels, self.match_bytes, 1, shard_size, keep_levels=True)
+        (found,) = search(texts, levels, self.match_bytes, shard_size, keep_levels=True)
         found.write.partitionBy("level").parquet(f"{self.path}/{folder}")
         unmerged = record.get("folders", [])[: len(spans_after(number + 1)) - 1]
         self._log.add(number, {"match_bytes": self.match_bytes, "folders": [*unmerged, folder]})

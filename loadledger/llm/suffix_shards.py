@@ -5,7 +5,7 @@ others. The suffixes of a very frequent anchor are split into single windows, de
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
@@ -33,6 +33,9 @@ FOUND_SCHEMA = "doc_id long, start int, count int, verdict int, places binary, t
 # Suffixes are sorted, thinned and compressed in runs of about this many before they are shuffled.
 _RUN_SUFFIXES = 150_000
 
+# Where there are more shards, a task searches several, one after the other.
+_MOST_TASKS = 200_000
+
 # One suffix in so many is counted to size the shards and batches. Neither has any bearing on the result.
 _CENSUS_STRIDE = 128
 
@@ -42,26 +45,36 @@ _FLAG_WORDS = 1 << 18
 
 @dataclass(frozen=True)
 class _Dealer:
-    """Where each suffix goes: `batch_ends` are the last doc_ids of all new batches but the last."""
+    """Where each suffix goes. `batch_ends` are the last doc_ids of all new batches but the last.
+
+    A shuffle carries the shards whose numbers leave the remainder `wave` when divided by `waves`.
+    """
 
     window: int
     shards: int
     frequent: Broadcast
     first_batch: int
     batch_ends: list[int]
+    waves: int = 1
+    wave: int = 0
 
     def is_frequent(self, suffixes: Suffixes) -> np.ndarray:
         words = self.frequent.value[suffixes.anchors >> 6 & _FLAG_WORDS - 1]
         return (words >> (suffixes.anchors & 63) & 1).astype(bool)
 
+    def shards_of(self, suffixes: Suffixes) -> np.ndarray:
+        hashes, frequent = suffixes.anchors.copy(), np.flatnonzero(self.is_frequent(suffixes))
+        hashes[frequent] = suffixes.take(frequent).key_hashes()
+        return ((hashes >> 24) % self.shards).astype(np.int64)
+
     def sorted_runs(self, blocks: Iterable[Suffixes]) -> Iterator[Suffixes]:
         waiting = []
         for block in blocks:
             frequent = self.is_frequent(block)
             if frequent.any():
-                waiting.append(block.single_windows(block.places["count"] * frequent))
-                block = block.take(np.flatnonzero(~frequent))
-            waiting.append(block)
+                split = block.single_windows(block.places["count"] * frequent)
+                block = Suffixes.joined([split, block.take(np.flatnonzero(~frequent))])
+            waiting.append(block.take(np.flatnonzero(self.shards_of(block) % self.waves == self.wave)))
             if sum(map(len, waiting)) >= _RUN_SUFFIXES:
                 run, waiting = suffix_levels.sort_suffixes(Suffixes.joined(waiting)), []
                 yield run
@@ -76,9 +89,7 @@ class _Dealer:
         """
         for run in self.sorted_runs(_blocks(self.window, level, 1, batches)):
             suffix_levels.fold_echoes(run)
-            hashes, frequent = run.anchors.copy(), np.flatnonzero(self.is_frequent(run))
-            hashes[frequent] = run.take(frequent).key_hashes()
-            shards = ((hashes >> 24) % self.shards).astype(np.int64)
+            shards = self.shards_of(run)
             new_numbers = self.first_batch + np.searchsorted(np.array(self.batch_ends, np.int64), run.places["doc_id"])
             numbers = np.full(len(run), level.first) if level else new_numbers
             order = np.lexsort([numbers, shards])
@@ -177,21 +188,27 @@ def _search_shards(window: int, numbers: range, keep_levels: bool, batches: Batc
 
 
 def search(
-    texts: DataFrame, levels: dict[Span, DataFrame], window: int, batches: int, shard_size: int, keep_levels: bool
-) -> DataFrame:
-    """Add `texts` to stored `levels`, as so many `batches` of ascending doc_id. This takes a single shuffle.
-
+    texts: DataFrame,
+    levels: dict[Span, DataFrame],
+    window: int,
+    shard_size: int,
+    batches: int = 1,
+    waves: int = 1,
+    keep_levels: bool = False,
+) -> Iterator[DataFrame]:
+    """Add `texts` to stored `levels`, as so many `batches` of ascending doc_id, and give the findings of each wave.
+
+    A wave reads all texts and shuffles its share of the shards, so more `waves` trade time for disk.
     Rows of the level `VERDICTS` say which windows are repeats. With `keep_levels`, the other rows hold
     the levels that are new or have grown, under the number of their first batch.
     """
     first = sum(span.size for span in levels)
     numbers, inputs = range(first, first + batches), {None: texts, **levels}
-    dealer = _plan(inputs, window, numbers, shard_size)
+    plan = _plan(inputs, window, numbers, shard_size)
     schema = "shard long, batch long, size long, places binary, text binary"
-    dealt = [map_batches(rows, partial(dealer.deal, level), schema) for level, rows in inputs.items()]
-    by_shard = reduce(DataFrame.union, dealt).repartitionById(dealer.shards, F.col("shard").cast("int"))
-    return map_batches(
-        by_shard.sortWithinPartitions("shard", "batch"),
-        partial(_search_shards, window, numbers, keep_levels),
-        FOUND_SCHEMA,
-    )
+    for wave in range(min(waves, plan.shards)):
+        dealer, tasks = replace(plan, waves=waves, wave=wave), min(len(range(wave, plan.shards, waves)), _MOST_TASKS)
+        dealt = [map_batches(rows, partial(dealer.deal, level), schema) for level, rows in inputs.items()]
+        by_shard = reduce(DataFrame.union, dealt).repartitionById(tasks, F.expr(f"int(shard div {waves})"))
+        in_order = by_shard.sortWithinPartitions("shard", "batch")
+        yield map_batches(in_order, partial(_search_shards, window, numbers, keep_levels), FOUND_SCHEMA)

@@ -112,7 +112,7 @@ def test_copies_and_periodic_text_are_thinned_before_the_shuffle():
 def test_a_phrase_that_every_document_has_is_spread_over_the_shards(spark):
     phrase = "every document has this very phrase in it"
     texts = documents(spark, [f"{number:06}{phrase}{number:06}" for number in range(8_000)])
-    shards = search(texts, {}, 50, 1, 1_000, keep_levels=True).where(f"level <> {VERDICTS}").collect()
+    shards = next(search(texts, {}, 50, 1_000, keep_levels=True)).where(f"level <> {VERDICTS}").collect()
     sizes = [len(Suffixes.unpack(50, [(shard.places, shard.text)])[0]) for shard in shards]
     assert len(sizes) > 5 and max(sizes) < 2 * np.median(sizes)
 
