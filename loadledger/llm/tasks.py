@@ -79,14 +79,16 @@ def apply_steps(rows: DataFrame, *steps: Step, drop: Sequence[str] = ()) -> Data
     fields = [field for schema in added for field in schema]
     carried = rows.drop(*drop, *(field.name for field in fields)).schema.fields
     result = StructType(carried + [field for field in fields if field.name not in drop])
-    arrow_schemas, names = [to_arrow_schema(schema) for schema in added], result.names
+    arrow_schemas, input_names, names = [to_arrow_schema(schema) for schema in added], rows.columns, result.names
 
     def compute(batches: Batches) -> Batches:
-        for batch in slices(batches, steps[0].source, steps[0].weigh):
-            columns = dict(zip(batch.schema.names, batch.columns))
+        named = (batch.rename_columns(input_names) for batch in batches)
+        for batch in slices(named, steps[0].source, steps[0].weigh):
+            columns = dict(zip(input_names, batch.columns))
             for step, schema in zip(steps, arrow_schemas):
                 for field, values in zip(schema, step.compute(columns[step.source]), strict=True):
                     columns[field.name] = pa.array(values, field.type)
             yield pa.record_batch([columns[name] for name in names], names)
 
-    return map_batches(rows, compute, result)
+    # The columns travel under their positions, because `mapInArrow` takes a dot in a name for a nested field.
+    return map_batches(rows.toDF(*(f"_{position}" for position in range(len(input_names)))), compute, result)

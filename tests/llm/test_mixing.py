@@ -1,4 +1,4 @@
-"""Targets against round-by-round resharing, and samples against a full sort."""
+"""Targets against step-by-step resharing, and samples against a full sort."""
 
 import math
 import random
