@@ -67,9 +67,9 @@ def distribution_by_query(step_log: DataFrame, ticks: Ticks, *more: Column) -> D
     )
 
 
-def heavy_distribution(step_log: DataFrame, ticks: Ticks) -> DataFrame:
+def heavy_distribution(step_log: DataFrame, ticks: Ticks, heavy_packets: int = HEAVY_PACKETS) -> DataFrame:
     """The number of redistribution steps of network-heavy queries; null if there is no such query."""
-    heavy = distribution_by_query(step_log, ticks).where(f"packets > {HEAVY_PACKETS}")
+    heavy = distribution_by_query(step_log, ticks).where(f"packets > {heavy_packets:d}")
     return heavy.groupBy(*ticks.keys).agg(F.sum("steps").alias("lasthour_internal_broadcasting"))
 
 

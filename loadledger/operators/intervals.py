@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.operators.combine import stack
-from loadledger.operators.joins import distinct_matches
+from loadledger.operators.joins import distinct_matches, lookup_join
 from loadledger.operators.ordered import with_max_before, with_sums_before
 
 # `near_probes` cuts the time line into cells, of about 18 minutes when the integers are microseconds.
@@ -103,6 +103,7 @@ def _containing(probes: DataFrame, pauses: DataFrame, key: str) -> DataFrame:
 
     A pause is filed in a grid whose cells are the next power of 16 above its length, so it touches at
     most two. A probe looks up the cell of its start, and only in grids for pauses of its own size or more.
+    The pauses of a crowded cell are spread over several tasks.
     """
     filed = pauses.withColumn("grid", F.expr("length(hex(pause_end - pause_start))")).withColumn(
         "cell", F.expr("explode(sequence(shiftright(pause_start, 4 * grid), shiftright(pause_end, 4 * grid)))")
@@ -110,4 +111,4 @@ def _containing(probes: DataFrame, pauses: DataFrame, key: str) -> DataFrame:
     asked = probes.withColumn("grid", F.expr("explode(sequence(length(hex(end - start)), 15))")).withColumn(
         "cell", F.expr("shiftright(start, 4 * grid)")
     )
-    return asked.join(filed, [key, "grid", "cell"]).where("pause_start <= start AND end <= pause_end")
+    return lookup_join(filed, asked, [key, "grid", "cell"]).where("pause_start <= start AND end <= pause_end")

@@ -6,7 +6,7 @@ from which ticks. One definition of the metric thus serves a single run, the who
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +42,8 @@ def between(
     return rows
 
 
-def _week_start(tick: datetime) -> datetime:
-    return clock.midnight(clock.wall_time(tick)) - WEEK
+def _week_start(tick: datetime, week: timedelta = WEEK) -> datetime:
+    return clock.midnight(clock.wall_time(tick)) - week
 
 
 def _merged(merges: Merges) -> list[Column]:
@@ -52,24 +52,30 @@ def _merged(merges: Merges) -> list[Column]:
 
 @dataclass(frozen=True)
 class OneTick:
-    """A single run. Look-backs are plain filters and results carry no tick."""
+    """A single run. Look-backs are plain filters and results carry no tick.
+
+    `hour`, `day` and `week` give the three look-backs other lengths, as for a collector that runs every ten minutes.
+    """
 
     tick: datetime
+    hour: timedelta = HOUR
+    day: timedelta = DAY
+    week: timedelta = WEEK
 
     keys = ()
     reach = ()
 
     def last_hour(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` lies in the hour before the tick."""
-        return between(rows, column, self.tick - HOUR, self.tick)
+        return between(rows, column, self.tick - self.hour, self.tick)
 
     def last_day(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose `column` lies in the 24 hours before the tick."""
-        return between(rows, column, self.tick - DAY, self.tick)
+        return between(rows, column, self.tick - self.day, self.tick)
 
     def last_week(self, rows: DataFrame, column: str, open_start: bool = False) -> DataFrame:
         """From midnight seven days before the tick's date; `open_start` leaves that instant out."""
-        start = _week_start(self.tick)
+        start = _week_start(self.tick, self.week)
         return between(rows, column, start + MICROSECOND if open_start else start, self.tick)
 
     def query_range(self, selected: DataFrame) -> Column:

@@ -46,6 +46,12 @@ def test_a_query_is_heavy_only_above_a_million_packets(spark):
     assert values(hourly.heavy_distribution(frame(spark, "step_log", steps), NOW)) == [(2,)]
 
 
+def test_the_look_back_and_the_packet_threshold_can_be_chosen(spark):
+    steps = [{"query_id": 1, "kind": "dist", "packets": 6, "starttime": TICK - hours * HOUR} for hours in (1, 2, 3)]
+    two_hours = OneTick(TICK, hour=2 * HOUR)
+    assert values(hourly.heavy_distribution(frame(spark, "step_log", steps), two_hours, heavy_packets=10)) == [(2,)]
+
+
 def test_the_stored_wait_per_queue_is_a_running_total_for_configured_queues_only(spark):
     config = frame(spark, "cluster_config", [{"kind": "queue", "service_class": queue} for queue in (4, 5)])
     waits = [
