@@ -142,16 +142,11 @@ class MetricRepository:
         Other dates stay as they are. Readers change over with a single commit, so an interrupted compaction
         changes nothing. Nothing is deleted, since a reader may still be using the old files.
         """
-        self._load_columns()
-        state = self._state()
-        stored = self._rows.scan(state.batches)
-        files_before, rows_per_date = stored.inputFiles(), _rows_per_date(self._current(self._rows, state))
-        if state.unmerged or state.notes.get("withdrawn"):
-            thinned = {date for date, count in _rows_per_date(stored).items() if count != rows_per_date.get(date)}
-            self._restate(state, thinned | _scattered_dates(files_before, rows_per_date))
+        files_before, rows_before = self._size()
+        self._merge()
         self._runs.merge()
-        files_after = self._rows.scan(self._state().batches).inputFiles()
-        return Compaction(len(files_before), len(files_after), sum(rows_per_date.values()), self.read().count())
+        files_after, rows_after = self._size()
+        return Compaction(files_before, files_after, rows_before, rows_after)
 
     def unread_folders(self) -> list[str]:
         """The folders that compactions and failed writes have left behind. They may go once no read is under way."""
@@ -223,7 +218,7 @@ class MetricRepository:
         self, table: BatchTable, state: TableState, start: datetime | None = None, end: datetime | None = None
     ) -> DataFrame:
         """The rows of a table, without those that were replaced or withdrawn after they were stored."""
-        rows = between(table.scan(state.batches, _dates_within(state, start, end)), "ts", start, end, "run_date")
+        rows = _stored(table, state, start, end)
         for first, until, last_batch in state.notes.get("withdrawn", []):
             in_span = f"ts >= TIMESTAMP_NTZ '{first}' AND ts < TIMESTAMP_NTZ '{until}'"
             rows = rows.where(f"({in_span} AND batch <= {last_batch}) IS NOT TRUE")
@@ -252,7 +247,7 @@ class MetricRepository:
     def _commit(self, rows: DataFrame, label: str, new_ids: bool = False, stamps: DataFrame | None = None) -> None:
         """Write one batch. Rows that come with `stamps` were computed here; the others are loaded history."""
         if len(self._state().unmerged) >= tables.MERGE_AFTER:
-            self.compact()
+            self._merge()
         state = self._state()
         batch = self._next_batch(label, state)
         accepted = self._rows.arrange(rows.where("reason IS NULL").withColumn("run_date", F.expr("date(ts)")))
@@ -281,12 +276,29 @@ class MetricRepository:
         self._result_sets.write(entries, batch)
         self._result_sets.commit(state, [*state.batches, batch])
 
-    def _restate(self, state: TableState, dates: set[str]) -> None:
+    def _size(self) -> tuple[int, int]:
+        return len(self._rows.scan(self._state().batches).inputFiles()), self.read().count()
+
+    def _merge(self) -> None:
+        """Compact the rows, looking no further back than the writes and withdrawals since the last time reach."""
+        self._load_columns()
+        state = self._state()
+        starts = [datetime.fromisoformat(first) for first, *_ in state.notes.get("withdrawn", [])]
+        if state.unmerged:
+            starts.append(self._result_sets.scan(state.unmerged).agg(F.min("ts")).first()[0] or datetime.max)
+        if not starts:
+            return
+        start = clock.midnight(min(starts))
+        stored, current = _stored(self._rows, state, start, None), self._current(self._rows, state, start)
+        rows_per_date = _rows_per_date(current)
+        thinned = {date for date, count in _rows_per_date(stored).items() if count != rows_per_date.get(date)}
+        self._restate(state, current, thinned | _scattered_dates(stored.inputFiles(), rows_per_date))
+
+    def _restate(self, state: TableState, current: DataFrame, dates: set[str]) -> None:
         """Write the current rows of some dates, and both side tables, as one batch."""
         batch = self._next_batch(MERGED, state)
         untouched = self._rows.without_parts(state.batches, dates)
-        start = datetime.fromisoformat(min(dates)) if dates else None
-        rows = self._current(self._rows, state, start).withColumn("run_date", F.expr("date(ts)"))
+        rows = current.withColumn("run_date", F.expr("date(ts)"))
         with JobPool(self.spark) as pool:
             jobs = [
                 pool.submit(self._rows.write_compactly, rows.where(F.expr("string(run_date)").isin(dates)), batch),
@@ -311,10 +323,11 @@ class MetricRepository:
         return max(since_compaction or 0, state.notes.get("last_id", 0))
 
 
-def _dates_within(state: TableState, start: datetime | None, end: datetime | None) -> set[str]:
-    """Those of the dates named in the commit record that [start, end) touches."""
+def _stored(table: BatchTable, state: TableState, start: datetime | None, end: datetime | None) -> DataFrame:
+    """All rows in the files for [start, end). The folders of other compacted dates are not even listed."""
     first, last = (str(clock.wall_time(bound).date()) for bound in (start or datetime.min, end or datetime.max))
-    return {date for batch in state.batches for date in batch.parts or () if first <= date <= last}
+    dates = {date for batch in state.batches for date in batch.parts or () if first <= date <= last}
+    return between(table.scan(state.batches, dates), "ts", start, end, "run_date")
 
 
 def _rows_per_date(rows: DataFrame) -> dict[str, int]:
@@ -329,8 +342,8 @@ def _scattered_dates(paths: list[str], rows_per_date: Mapping[str, int]) -> set[
         labels[date].append(label)
     return {
         date
-        for date, of_files in labels.items()
-        if len(of_files) > rows_per_date.get(date, 0) // tables.ROWS_PER_FILE + 1 and set(of_files) != {MERGED}
+        for date, rows in rows_per_date.items()
+        if len(labels[date]) > rows // tables.ROWS_PER_FILE + 1 and set(labels[date]) != {MERGED}
     }
 
 

@@ -5,6 +5,7 @@ import pytest
 from loadledger.repository import archive, dashboards
 from loadledger.repository.schema import METRIC_COLUMNS, PER_QUEUE_COLUMNS, REPOSITORY_COLUMNS, RUN_LOG_COLUMNS
 from loadledger.repository.store import MetricRepository
+from loadledger.sources import tables
 from loadledger.sources.delimited import write_delimited
 from loadledger.sources.tables import BatchTable
 from tests.expected_rows import fits
@@ -155,6 +156,15 @@ def test_compaction_rewrites_only_scattered_or_thinned_dates_and_all_at_once(spa
     assert [row["id"] > 99 for row in records(repository.read(at(days[99])))] == [True]
 
 
+def test_a_repository_merges_by_itself_and_still_knows_a_repeated_write(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_AFTER", 2)
+    repository = MetricRepository.create(spark, str(tmp_path))
+    for token in "abca":
+        repository.replace(*vacuums_at_noon(spark, token), once=token)
+    assert values(repository.read().select("vacuum_table")) == [("c",)]
+    assert f"{tmp_path}/rows/batch=1" in repository.unread_folders()
+
+
 def test_a_write_that_another_overtook_is_left_out(spark, tmp_path, monkeypatch):
     repository = MetricRepository.create(spark, str(tmp_path))
     write = BatchTable.write
