@@ -7,28 +7,23 @@ never listed. The classes are nevertheless those that aligning every pair of eve
 2. Each member of a bucket is aligned with the bucket's most central member. That joins most classes.
 3. Only pairs from two different classes still matter. Where a bucket has few members outside its largest
    class, these meet the others. Where it has many, as when unrelated texts quote the same passage, a prefix
-   filter (Chaudhuri et al., 2006) leaves just the pairs that have enough shingles in common to be similar.
+   filter leaves just the pairs that have enough shingles in common to be similar.
 """
 
-import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadledger.llm.arrays import ranges
+from loadledger.llm import prefix_filter
 from loadledger.llm.frames import Workspace, one_row_per_id
-from loadledger.llm.order_minhash import OrderMinHash, label_occurrences, word_sequences
-from loadledger.llm.tasks import Batches, Step, apply_steps, map_batches, slices
+from loadledger.llm.order_minhash import OrderMinHash, word_sequences
+from loadledger.llm.tasks import Step, apply_steps
 from loadledger.operators.graph import connected_components
 from loadledger.operators.joins import broadcast_if_small
 
 # With up to so many members outside its largest class, a bucket's open pairs grow only linearly with its size.
 FEW_OUTSIDERS = 8
 
-# So many of the commonest shingles are known to every task. Any others are ranked by a join, with the same result.
-COMMONEST_SHINGLES = 50_000
-
 _SPLITTING = Step("text", "words binary", word_sequences)
 
 
@@ -130,57 +125,13 @@ def _open_pairs(work: Workspace, members: DataFrame, words: DataFrame, method: O
     pairs = _across_classes(mixed.where(F.col("outsiders") <= FEW_OUTSIDERS), "bucket").select("doc_id", "other_id")
     crowd = mixed.where(F.col("outsiders") > FEW_OUTSIDERS).select("doc_id", "class_id")
     if not crowd.isEmpty():
-        prefixes = _prefixes(work, work.keep(words.join(crowd.distinct(), "doc_id"), "crowd"), method)
+        prefixes = prefix_filter.prefixes(work, work.keep(words.join(crowd.distinct(), "doc_id"), "crowd"), method)
         meetings = _across_classes(_in_mixed_groups(work, prefixes, "shingle"), "shingle", "length", "left")
         in_reach = method.can_reach(F.least("left", "other_left"), F.greatest("length", "other_length"))
         pairs = pairs.union(meetings.where(in_reach).select("doc_id", "other_id"))
     return _as_pairs(pairs)
 
 
-def _prefixes(work: Workspace, crowd: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The shingles that can be the rarest one that a text shares with a similar text of another class.
-
-    `left` counts the text's shingles from that one on, in order of frequency: the most that can still match.
-    A shingle found in one class only cannot match at all, so a text with much of its own has no prefix.
-    The commonest shingles are the hot keys. Those that come too late for a prefix are counted, not joined.
-    """
-    shared = (
-        _shingles(crowd, method, pa.array([], pa.int64()))
-        .groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), F.expr("min(class_id) < max(class_id) AS spans_classes"))
-        .where("spans_classes")
-        .drop("spans_classes")
-    )
-    shared, commonest_first = work.keep(shared, "shared_shingles"), [F.desc("frequency"), "shingle"]
-    commonest = shared.orderBy(commonest_first).limit(COMMONEST_SHINGLES).toArrow()["shingle"].combine_chunks()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(commonest_first))
-    prefixes = (
-        _shingles(crowd, method, commonest)
-        .join(broadcast_if_small(shared), "shingle")
-        .withColumn("left", F.col("skipped") + place)
-        .where(method.can_reach(F.col("left"), F.col("length")))
-    )
-    return work.keep(prefixes.drop("frequency", "skipped"), "prefixes")
-
-
-def _shingles(crowd: DataFrame, method: OrderMinHash, commonest: pa.Array) -> DataFrame:
-    """Each text's shingles, less those among the `commonest` that cannot be in its prefix: so many are `skipped`."""
-
-    def listed(batches: Batches) -> Batches:
-        for batch in slices(batches, "words"):
-            per_text = [label_occurrences(method.shingles(words)) for words in batch["words"].to_pylist()]
-            shingles, lengths = np.concatenate(per_text).view(np.int64), np.array(list(map(len, per_text)))
-            owners = np.repeat(np.arange(len(batch)), lengths)
-            ranks = pc.index_in(shingles, commonest).fill_null(len(commonest)).to_numpy()
-            common = np.bincount(owners[ranks < len(commonest)], minlength=len(batch))
-            skipped = np.minimum(common, method.matches_needed(lengths) - 1)
-            wanted = np.lexsort([ranks, owners])[ranges(0, lengths) >= skipped[owners]]
-            of_texts = {"doc_id": batch["doc_id"], "class_id": batch["class_id"], "length": lengths, "skipped": skipped}
-            yield pa.record_batch(of_texts).take(owners[wanted]).append_column("shingle", shingles[wanted])
-
-    return map_batches(crowd, listed, "doc_id long, class_id long, length long, skipped long, shingle long")
-
-
 def _similar(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """The pairs that align. They are dealt out evenly first, because one pivot may be in most of them."""
     aligning = Step(

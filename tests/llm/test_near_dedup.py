@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadledger.llm import near_dedup, reports
+from loadledger.llm import near_dedup, prefix_filter, reports
 from loadledger.llm.alignment import banded_distance, within_distance
 from loadledger.llm.order_minhash import OrderMinHash, word_sequences
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_texts, words
@@ -90,11 +90,12 @@ def test_pairs_right_at_the_threshold_are_similar_and_share_a_sketch():
 
 
 @pytest.mark.parametrize(
-    "few_outsiders, commonest", [(near_dedup.FEW_OUTSIDERS, near_dedup.COMMONEST_SHINGLES), (0, 60)]
+    "few_outsiders, commonest", [(near_dedup.FEW_OUTSIDERS, prefix_filter.COMMONEST_SHINGLES), (0, 60)]
 )
 def test_families_chains_and_quoted_passages_equal_brute_force(spark, monkeypatch, few_outsiders, commonest):
     monkeypatch.setattr(near_dedup, "FEW_OUTSIDERS", few_outsiders)
-    monkeypatch.setattr(near_dedup, "COMMONEST_SHINGLES", commonest)
+    monkeypatch.setattr(prefix_filter, "COMMONEST_SHINGLES", commonest)
+    monkeypatch.setattr(prefix_filter, "SHINGLES_PER_TASK", 1_000)
     rng, chain = random.Random(2), [words(2, 100)]
     for _ in range(15):
         chain.append(edited(rng, chain[-1], 3))
