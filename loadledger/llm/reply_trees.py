@@ -39,8 +39,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         links = messages.selectExpr(
             *_MESSAGE, "parent_id AS above", "1L AS length", "zeroifnull(nanvl(double(score), 0)) AS total"
         )
-        *jumps, climbed = _climb(work, links)
-        parents = links.selectExpr("conv_id", "above AS message_id").distinct()
+        *jumps, climbed = tables = _climb(work, links)
+        parents = tables[0].selectExpr("conv_id", "above AS message_id").distinct()
         best_first = Window.partitionBy("conv_id").orderBy(F.desc("path_score"), F.desc("length"), "message_id")
         paths = (
             climbed.where("above IS NULL")
