@@ -40,7 +40,8 @@ def measure_overlaps(probes: DataFrame, spans: DataFrame, key: str, owner: str)
     probe_keys = [key, "start", "end"]
     # An owner overlaps a probe if its overall extent does, unless the probe fits in one of its pauses.
     extents = spans.groupBy(key, owner).agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    inside_pauses = _containing(probes, _pauses(spans, key, owner), key).selectExpr(*probe_keys, "-pauses AS owners")
+    containing = _containing(probes, _pauses(spans, key, owner), key, most_pauses=spans.count())
+    inside_pauses = containing.selectExpr(*probe_keys, "-pauses AS owners")
     return (
         stack([_sweep(probes, spans, extents, key), inside_pauses])
         .groupBy(*probe_keys)
@@ -98,7 +99,7 @@ def _pauses(spans: DataFrame, key: str, owner: str) -> DataFrame:
     )
 
 
-def _containing(probes: DataFrame, pauses: DataFrame, key: str) -> DataFrame:
+def _containing(probes: DataFrame, pauses: DataFrame, key: str, most_pauses: int) -> DataFrame:
     """Pair each probe with the pauses that hold all of it.
 
     A pause is filed in a grid whose cells are the next power of 16 above its length, so it touches at
@@ -111,4 +112,5 @@ def _containing(probes: DataFrame, pauses: DataFrame, key: str) -> DataFrame:
     asked = probes.withColumn("grid", F.expr("explode(sequence(length(hex(end - start)), 15))")).withColumn(
         "cell", F.expr("shiftright(start, 4 * grid)")
     )
-    return lookup_join(filed, asked, [key, "grid", "cell"]).where("pause_start <= start AND end <= pause_end")
+    nearby = lookup_join(filed, asked, [key, "grid", "cell"], row_count=2 * most_pauses)
+    return nearby.where("pause_start <= start AND end <= pause_end")
