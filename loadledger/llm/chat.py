@@ -9,11 +9,14 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.llm.reply_trees import best_paths
+from loadledger.llm.reply_trees import chosen_turns
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
 
+# The most turns that are put together in one row.
+SEGMENT_TURNS = 4_096
+
 
 def escape(text: Column) -> Column:
     """A text in which no control string can begin."""
@@ -25,24 +28,41 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("<\\"), F.lit("<"))
 
 
-def format_trees(messages: DataFrame, branches: int = 1, trained_role: str = TRAINED_ROLE) -> DataFrame:
+def format_trees(
+    messages: DataFrame, branches: int = 1, trained_role: str = TRAINED_ROLE, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
     """One row per path that `best_paths` chooses: `conv_id`, `branch`, `path_score`, `formatted` and `loss_mask`.
 
+    A path of over `segment_turns` turns goes on in further rows, each made by a task of its own. A row has its
+    number from 0 as `segment`, and its path's number of `segments`; end to end they are the whole conversation.
+
     The mask lists the texts of `trained_role`, in order, by `start` and `length` in UTF-8 bytes of `formatted`.
     A null role or text is empty, and no text is shortened. `best_paths` defines the other odd cases.
     """
+    small, large = chosen_turns(messages, branches, segment_turns)
+    small = small.selectExpr("*", "0L AS segment", "1L AS segments")
+    large = large.selectExpr(
+        "*", f"position div {segment_turns} AS segment", f"ceil(path_length / {segment_turns}) AS segments"
+    )
+    return _format_segments(small, trained_role).union(_format_segments(large, trained_role))
+
+
+def _joined(text: str, order: str) -> Column:
+    """A group's strings, end to end."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+
+
+def _format_segments(turns: DataFrame, trained_role: str) -> DataFrame:
     head = F.concat(F.lit(TURN_START), F.url_encode(F.coalesce("role", F.lit(""))), F.lit("\n"))
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("position")
+    so_far = Window.partitionBy("conv_id", "branch", "segment").orderBy("position")
     turns = (
-        best_paths(messages, branches)
-        .withColumn("body", escape(F.coalesce("text", F.lit(""))))
+        turns.withColumn("body", escape(F.coalesce("text", F.lit(""))))
         .withColumns({"turn": F.concat(head, "body", F.lit(TURN_END)), "length": F.octet_length("body")})
         .withColumn("start", (F.sum(F.octet_length("turn")).over(so_far) - len(TURN_END) - F.col("length")).cast("int"))
     )
     trained = F.when(F.col("role") == trained_role, F.struct("start", "length"))
-    return turns.groupBy("conv_id", "branch", "path_score").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("position", "turn")))["turn"], "").alias("formatted"),
-        F.sort_array(F.collect_list(trained)).alias("loss_mask"),
+    return turns.groupBy("conv_id", "branch", "path_score", "segment", "segments").agg(
+        _joined("turn", "position").alias("formatted"), F.sort_array(F.collect_list(trained)).alias("loss_mask")
     )
 
 
@@ -68,17 +88,27 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Counts and digests of what formatted conversations hold, taken from their text and mask alone."""
-    parsed = conversations.select(
+    """Counts and digests of what formatted conversations hold, taken from their text and mask alone.
+
+    SHA-256 cannot be computed in parts, so the segments of one path meet in one task here. No other row is shuffled.
+    """
+    segments = conversations.withColumn("turns", parse_turns(F.col("formatted"))).select(
         "conv_id",
-        parse_turns(F.col("formatted")).alias("turns"),
+        "branch",
+        "segment",
+        "segments",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS spoken"),
         F.array_join(masked_texts(F.col("formatted"), F.col("loss_mask")), "").alias("trained"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    return parsed.selectExpr(
+    counts = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    texts = (_joined(name, "segment").alias(name) for name in ("spoken", "trained"))
+    rejoined = segments.where("segments > 1").groupBy("conv_id", "branch").agg(*counts, *texts)
+    return rejoined.union(segments.where("segments = 1").select(rejoined.columns)).selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "n_turns",
+        "sha2(spoken, 256) AS turns_sha256",
         "bigint(length(trained)) AS loss_chars",
         "sha2(trained, 256) AS loss_sha256",
         "formatted_chars",

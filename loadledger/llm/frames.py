@@ -48,6 +48,11 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def has_repeats(rows: DataFrame, key: str | list[str]) -> bool:
+    """Whether any two rows share a `key`. No other column is read."""
+    return not rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+
+
 def one_row_per_id(rows: DataFrame, key: str | list[str], *content: str) -> DataFrame:
     """Make `key` an identity: rows without one go, and of rows that share one the least in `content` stays.
 
@@ -55,7 +60,7 @@ def one_row_per_id(rows: DataFrame, key: str | list[str], *content: str) -> Data
     table with unique ids is not shuffled.
     """
     rows = rows.dropna(subset=key)
-    if rows.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+    if not has_repeats(rows, key):
         return rows
     rank = unused_name(rows, "rank")
     by_content = Window.partitionBy(key).orderBy(*(F.asc_nulls_last(name) for name in content))

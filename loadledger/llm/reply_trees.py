@@ -3,38 +3,86 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadledger.llm.frames import Workspace, one_row_per_id
+from loadledger.llm.frames import Workspace, attach, has_repeats, one_row_per_id
+from loadledger.operators.combine import stack
 from loadledger.operators.joins import lookup_join
+from loadledger.operators.ordered import with_max_before, with_sums_before
+from loadledger.sources.scratch import materialize
 
 _MESSAGE = ["conv_id", "message_id"]
+_CONTENT = ["parent_id", "score", "role", "text"]
+_LAST_TURN = 2**63 - 1
 
 
 def chain_turns(turns: DataFrame) -> DataFrame:
     """Rows of `conv_id`, `turn`, `role` and `text` as messages, each replying to the one before it.
 
-    Every row becomes a message. Rows without a turn come last, and ties go by role and text, nulls last.
+    Every row with a `conv_id` becomes a message. Rows without a turn come last, and ties go by role and text,
+    nulls last. Texts are shuffled only if there are ties, and a long conversation is linked block by block.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
-    messages = turns.select("conv_id", F.row_number().over(in_order).alias("message_id"), "role", "text")
-    return messages.selectExpr("*", "nullifzero(message_id - 1) AS parent_id", "0D AS score")
+    messages = turns.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id", f"coalesce(bigint(turn), {_LAST_TURN}) AS message_id", "role", "text"
+    )
+    if has_repeats(messages, _MESSAGE):
+        messages = materialize(_without_ties(messages), "turns")
+    earlier = with_max_before(messages.select(_MESSAGE), ["conv_id"], "message_id", "message_id")
+    # Aggregating tells Spark that a message has one parent, so that it skips the join where only texts are read.
+    parents = earlier.groupBy(_MESSAGE).agg(F.max("message_id_before").alias("parent_id"))
+    return messages.join(parents, _MESSAGE, "left").withColumn("score", F.lit(0.0))
+
+
+def _without_ties(messages: DataFrame) -> DataFrame:
+    """Number each conversation's messages anew, from one."""
+    counts = with_sums_before(messages.groupBy(_MESSAGE).count(), ["conv_id"], "message_id", ["count"])
+    among_tied = Window.partitionBy(_MESSAGE).orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    number = F.col("count_before") + F.row_number().over(among_tied)
+    return messages.join(counts, _MESSAGE).select("conv_id", number.alias("message_id"), "role", "text")
+
+
+def chosen_turns(messages: DataFrame, branches: int, small_size: int) -> tuple[DataFrame, DataFrame]:
+    """`best_paths` with each message's `role` and `text`: in trees of up to `small_size` messages, and in the others.
+
+    A small tree meets its paths in one task and stays partitioned by `conv_id`, so that putting its turns
+    together takes no further shuffle. The messages of a large tree are spread over all tasks.
+    """
+    messages = one_row_per_id(messages.select(*_MESSAGE, *_CONTENT), _MESSAGE, *_CONTENT)
+    paths, texts = best_paths(messages, branches), messages.select(*_MESSAGE, "role", "text")
+    sizes = messages.groupBy("conv_id").count()
+    large = materialize(sizes.where(F.col("count") > small_size).select("conv_id"), "trees")
+    large_count = large.count()
+
+    def in_trees(rows: DataFrame, small: bool) -> DataFrame:
+        if not large_count:
+            return rows.where(F.lit(small))
+        return attach(rows, large, ["conv_id"], "anti" if small else "semi", large_count)
+
+    places = paths.select(*_MESSAGE, F.struct(*paths.drop(*_MESSAGE).columns).alias("place"))
+    in_small_trees = (
+        in_trees(stack([texts, places]), small=True)
+        .repartition("conv_id")
+        .withColumn("places", F.collect_list("place").over(Window.partitionBy(_MESSAGE)))
+        .where("place IS NULL")
+        .select(*texts.columns, F.inline("places"))
+    )
+    return in_small_trees, in_trees(texts, small=False).join(in_trees(paths, small=False), _MESSAGE)
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best `branches` paths of each conversation.
 
-    `messages` has `conv_id`, `message_id`, `parent_id`, `score`, `role` and `text`. The result has `conv_id`,
-    the path's rank as `branch`, its mean score as `path_score`, and each message's `position` from 0,
-    `message_id`, `role` and `text`. On equal scores the longer path wins, and then the smaller leaf id.
+    `messages` has `conv_id`, `message_id`, `parent_id` and `score`. The result has `conv_id`, the path's rank as
+    `branch`, its mean score as `path_score`, its `path_length`, and each message's `position` from 0 and
+    `message_id`. On equal scores the longer path wins, and then the smaller leaf id.
 
     A depth of d takes log2(d) joins to score every path, and as many to list the chosen ones. Each has one
-    narrow row per message, however the trees branch; texts are joined only at the end.
+    narrow row per message, however the trees branch.
 
     A message whose parent is null or missing is a root. Messages on or under a cycle are on no path. A null
     or NaN score counts as zero. A row without both ids is left out; of rows that share them, the least
     counts. Other columns are ignored. An empty table gives an empty table.
     """
-    content = ["parent_id", "score", "role", "text"]
-    messages = one_row_per_id(messages.select(*_MESSAGE, *content), _MESSAGE, *content)
+    messages = one_row_per_id(messages.select(*_MESSAGE, "parent_id", "score"), _MESSAGE, "parent_id", "score")
+    path = ["conv_id", "branch", "path_score", "path_length"]
     with Workspace(messages.sparkSession, "replies") as work:
         links = messages.selectExpr(
             *_MESSAGE, "parent_id AS above", "1L AS length", "zeroifnull(nanvl(double(score), 0)) AS total"
@@ -45,18 +93,17 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         paths = (
             climbed.where("above IS NULL")
             .join(parents, _MESSAGE, "anti")
-            .withColumn("path_score", F.expr("total / length"))
+            .withColumns({"path_score": F.expr("total / length"), "path_length": F.col("length")})
             .withColumn("branch", F.row_number().over(best_first))
             .where(F.col("branch") <= branches)
-            .selectExpr("conv_id", "branch", "path_score", "length - 1 AS position", "message_id")
+            .selectExpr(*path, "length - 1 AS position", "message_id")
         )
         for level, jump in reversed(list(enumerate(jumps))):
             ancestor = f"struct(position - {2**level} AS position, above AS message_id)"
             both = f"array(struct(position, message_id), {ancestor})"
             paths = paths.join(jump.where("above IS NOT NULL"), _MESSAGE, "left")
-            paths = paths.selectExpr("conv_id", "branch", "path_score", f"inline({both})").where("position >= 0")
-        paths = work.result(paths)
-    return paths.join(messages, _MESSAGE).select(*paths.columns, "role", "text")
+            paths = paths.selectExpr(*path, f"inline({both})").where("position >= 0")
+        return work.result(paths)
 
 
 def _climb(work: Workspace, links: DataFrame) -> list[DataFrame]:

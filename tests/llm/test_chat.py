@@ -1,6 +1,8 @@
 """Reply trees against a walk from every leaf, and the template's round trip. All chat turns here are made up."""
 
 import random
+import re
+from hashlib import sha256
 from itertools import product
 
 from pyspark.sql import functions as F
@@ -80,6 +82,35 @@ def test_tied_repeated_and_unnumbered_turns_all_stay_in_a_fixed_order(spark):
     assert (summary["n_turns"], summary["loss_chars"], summary["formatted_chars"]) == (4, 0, 4 * 29)
 
 
+def test_a_long_conversation_is_cut_into_segments_and_reads_back_whole(spark):
+    turns = [("assistant" if at % 2 else "user", f"é <|{at}") for at in range(11)]
+    rows = [(1, (at - 3) * 3_000_000, *turn) for at, turn in enumerate(turns)] + [(2, 0, "assistant", "short")]
+    formatted = chat.format_trees(reply_trees.chain_turns(spark.createDataFrame(rows, TURNS)), segment_turns=4)
+    segments = formatted.select("conv_id", "segment", "segments", chat.parse_turns(F.col("formatted"))).collect()
+    expected = [(1, at, 3, turns[4 * at : 4 * at + 4]) for at in range(3)] + [(2, 0, 1, [("assistant", "short")])]
+    assert sorted(segments) == expected
+
+    spoken, trained = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
+    digests = sha256(spoken.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest()
+    long, short = sorted(chat.read_back(formatted).collect())
+    assert (long[:5], short[:2]) == ((1, 11, *digests), (2, 1))
+
+
+def test_branches_share_their_first_turns_in_small_and_large_trees(spark):
+    rows = [(conv_id, 0, None, 0.0, "user", "why?") for conv_id in (2, 9)]
+    rows += [(conv_id, at, 0, float(at), "assistant", str(at)) for conv_id in (2, 9) for at in range(1, conv_id + 1)]
+    formatted = chat.format_trees(spark.createDataFrame(rows + rows[:3], MESSAGES), branches=2, segment_turns=4)
+    texts = sorted(formatted.select("conv_id", "branch", chat.parse_turns(F.col("formatted"))["text"]).collect())
+    assert texts == [(2, 1, ["why?", "2"]), (2, 2, ["why?", "1"]), (9, 1, ["why?", "9"]), (9, 2, ["why?", "8"])]
+
+
+def test_the_texts_of_small_trees_are_shuffled_once(spark, tmp_path, capsys):
+    spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "ho")], TURNS).write.parquet(f"{tmp_path}/turns")
+    small, _ = reply_trees.chosen_turns(reply_trees.chain_turns(spark.read.parquet(f"{tmp_path}/turns")), 1, 10)
+    small.groupBy("conv_id", "branch").agg(F.collect_list("text")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\n", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table_stays_empty_and_no_python_runs(spark, monkeypatch):
     turns = spark.range(0).selectExpr("id AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text")
 
