@@ -7,16 +7,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.llm.frames import Workspace, attach, one_row_per_id
 from loadledger.llm.spherical_cells import SphericalCells, unit_vectors
 from loadledger.llm.tasks import map_groups
+from loadledger.operators.combine import stack
 from loadledger.operators.graph import connected_components
 
 BLOCK_SIZE = 1_024
 
+_TILE = ["cell", "low", "high"]
+
 _USABLE = """
     label IS NOT NULL
     AND exists(embedding, x -> x <> 0)
@@ -44,17 +47,14 @@ def find_groups(
     rows = one_row_per_id(embeddings.select("vec_id", "embedding", "label"), "vec_id", "embedding", "label")
     rows = rows.withColumn("vec_id", F.col("vec_id").cast("long"))
     with Workspace(embeddings.sparkSession, "vectors") as work:
-        usable = rows.where(_USABLE).withColumn("digest", F.expr("unhex(md5(to_json(struct(label, embedding))))"))
+        usable = rows.where(_USABLE).selectExpr("vec_id", "unhex(md5(to_json(struct(label, embedding)))) AS digest")
         usable = work.keep(usable, "usable")
         firsts = usable.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         firsts = work.keep(firsts, "firsts")
-        points = usable.join(firsts.selectExpr("node AS vec_id", "copies"), "vec_id").selectExpr(
-            "vec_id", "copies", "embedding AS vector", "xxhash64(label, size(embedding)) AS cell"
+        points = rows.join(firsts.selectExpr("node AS vec_id", "copies"), "vec_id").selectExpr(
+            "vec_id", "copies", "embedding AS vector", "array(xxhash64(label, size(embedding))) AS cells"
         )
-        placed = cells.assign(work, work.keep(points, "points"), min_cosine)
-        compare = partial(_compare_blocks, min_cosine)
-        tiles = _tiles(work, placed, block_size)
-        linked = work.keep(map_groups(tiles, ["cell", "low", "high"], compare, "a long, b long, links long"), "links")
+        linked = _links(work, cells.assign(work, points, min_cosine), min_cosine, block_size, waves=cells.probes)
         link_counts = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         per_node = firsts.join(link_counts, "node", "left")
         per_node = work.keep(per_node.join(connected_components(linked), "node", "left"), "nodes")
@@ -76,10 +76,20 @@ def keep_one_per_group(embeddings: DataFrame, **options) -> DataFrame:
     return embeddings.join(find_groups(embeddings, **options).where("kept"), "vec_id", "semi")
 
 
+def _links(work: Workspace, placed: DataFrame, min_cosine: float, block_size: int, waves: int) -> DataFrame:
+    """Rows that give a vector `a` so many `links`, and an edge to `b`. One wave of tiles is on disk at a time."""
+    tiles, found = _tiles(work, placed, block_size), []
+    for wave in range(waves):
+        in_wave = tiles.where(F.pmod(F.xxhash64(*_TILE), waves) == wave)
+        compared = map_groups(in_wave, _TILE, partial(_compare_blocks, min_cosine), "a long, b long, links long")
+        found.append(work.keep(compared, f"links_{wave}"))
+    return stack(found)
+
+
 def _tiles(work: Workspace, placed: DataFrame, block_size: int) -> DataFrame:
     """Each vector of a cell, once for every block that its own block is to meet."""
+    placed = placed.withColumn("cell", F.explode("cells"))
     blocks = work.keep(placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "blocks")
-    placed = placed.withColumn("cells", F.collect_list("cell").over(Window.partitionBy("vec_id")))
     return (
         attach(placed, blocks, ["cell"])
         .selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadledger.llm.frames import Workspace, attach
 from loadledger.llm.tasks import map_groups
+from loadledger.operators.combine import stack
 
 _ASSIGNED_PER_TASK = 8_192
 _LLOYD_STEPS = 10
@@ -43,13 +44,14 @@ def fit_centroids(vectors: np.ndarray, count: int, max_cosine: float) -> np.ndar
 
 
 def _nearest(members: pa.Table, fitted: pa.Table, probes: int) -> pa.Table:
-    """Each member once for each of its nearest centroids, with that one's number as `child`, and their `cosine`."""
+    """Each `vec_id` and `cell` with the numbers of its nearest centroids, as `child`, and their `cosine`s."""
     cosines = np.zeros((0, 0))
     if len(members):
         vectors = unit_vectors(members)
         cosines = vectors @ np.frombuffer(fitted["centroids"][0].as_py()).reshape(-1, vectors.shape[1]).T
     best = np.argsort(-cosines, axis=1)[:, :probes]
-    placed = members.take(np.repeat(np.arange(len(members)), best.shape[1])).append_column("child", [best.ravel()])
+    placed = members.select(["vec_id", "cell"]).take(np.repeat(np.arange(len(members)), best.shape[1]))
+    placed = placed.append_column("child", [best.ravel()])
     return placed.append_column("cosine", [np.take_along_axis(cosines, best, axis=1).ravel()])
 
 
@@ -67,37 +69,50 @@ class SphericalCells:
     sample_size: int = 8_192
 
     def assign(self, work: Workspace, points: DataFrame, link_cosine: float) -> DataFrame:
-        """Each `vec_id` with each of its final `cell`s. `points` has `vec_id`, `vector` and a `cell` to start from."""
-        largest = points.groupBy("cell").count().agg(F.max("count")).first()[0] or 1
+        """Store `points` in `work` with their final `cells`, nearest first, and the `cosine` to the first's centroid.
+
+        `points` has `vec_id`, `vector` and, in `cells`, the one to start from. Each level replaces the one before.
+        """
+        folder = Workspace(work.spark, "cells")
+        points = folder.keep(points, "placed")
+        largest = points.groupBy("cells").count().agg(F.max("count")).first()[0] or 1
         levels = max(math.ceil(math.log(largest * self.probes / self.cell_size, self.fan_out)), 1)
         twice_the_angle = math.cos(min(2 * math.acos(link_cosine), math.pi))
         for level in range(levels):
-            spread = self.probes if level == 0 else 1
-            points = work.keep(self._split(work, points, level, spread, twice_the_angle), f"cells_{level}")
+            with folder as previous:
+                folder = work if level == levels - 1 else Workspace(work.spark, "cells")
+                points = folder.keep(self._split(previous, points, level, twice_the_angle), "placed")
         return points
 
-    def _split(self, work: Workspace, points: DataFrame, level: int, spread: int, max_cosine: float) -> DataFrame:
+    def _split(self, work: Workspace, points: DataFrame, level: int, max_cosine: float) -> DataFrame:
+        """Cut every cell. There are as many waves as a vector has cells, so each shuffles the vectors about once."""
+        lot = f"shiftrightunsigned(xxhash64({level}, vec_id), 11) / {2**53} AS lot"
+        members = points.selectExpr("vec_id", "vector", lot, "explode(cells) AS cell")
+        sizes = members.groupBy("cell").agg(F.count("*").alias("count"), F.min("lot").alias("first_lot"))
+        members = attach(members, work.keep(sizes, "sizes"), ["cell"])
+        waves, offers = self.probes if level else 1, []
+        for wave in range(waves):
+            in_wave = members.where(f"pmod(cell, {waves}) = {wave}")
+            fitted = work.keep(self._fit(in_wave, self.probes // waves, max_cosine), f"fit_{wave}")
+            offers.append(work.keep(self._offers(in_wave, fitted), f"offers_{wave}"))
+        nearest_first = F.expr("sort_array(collect_list(struct(cosine, xxhash64(cell, child) AS cell)), false)")
+        best = stack(offers).groupBy("vec_id").agg(F.slice(nearest_first, 1, self.probes).alias("best"))
+        best = best.selectExpr("vec_id", "best.cell AS cells", "best[0].cosine AS cosine")
+        return points.drop("cells", "cosine").join(best, "vec_id")
+
+    def _fit(self, members: DataFrame, spread: int, max_cosine: float) -> DataFrame:
         def fit(sample: pa.Table) -> dict:
             count = min(math.ceil(sample["count"][0].as_py() * spread / self.cell_size), self.fan_out)
             centroids = fit_centroids(unit_vectors(sample.sort_by("lot")), count, max_cosine)
             return {"cell": sample["cell"][:1], "count": sample["count"][:1], "centroids": [centroids.tobytes()]}
 
-        lot = F.expr(f"shiftrightunsigned(xxhash64({level}, vec_id), 11) / {2**53}")
-        sizes = points.groupBy("cell").agg(F.count("*").alias("count"), F.min(lot).alias("first_lot"))
-        sized = attach(points, work.keep(sizes, f"sizes_{level}"), ["cell"]).withColumn("lot", lot)
-        sample = sized.where(f"lot * count < {self.sample_size} OR lot = first_lot")
-        fitted = work.keep(map_groups(sample, ["cell"], fit, "cell long, count long, centroids binary"), f"fit_{level}")
+        sample = members.where(f"lot * count < {self.sample_size} OR lot = first_lot")
+        return map_groups(sample, ["cell"], fit, "cell long, count long, centroids binary")
 
+    def _offers(self, members: DataFrame, fitted: DataFrame) -> DataFrame:
         parts = f"ceil(count / {_ASSIGNED_PER_TASK})"
-        members = sized.select(*points.columns, F.expr(f"floor(lot * {parts}) AS part"))
+        members = members.selectExpr("vec_id", "vector", "cell", f"floor(lot * {parts}) AS part")
         fitted = fitted.selectExpr("cell", f"explode(sequence(0L, {parts} - 1)) AS part", "centroids")
-        schema = members.selectExpr("*", "0L AS child", "0D AS cosine").schema.toNullable()
         with_centroids = members.groupBy("cell", "part").cogroup(fitted.groupBy("cell", "part"))
-        placed = with_centroids.applyInArrow(lambda part, fit: _nearest(part, fit, self.probes), schema)
-        nearest_first = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "cell", "child")
-        return (
-            placed.withColumn("probe", F.row_number().over(nearest_first))
-            .where(F.col("probe") <= self.probes)
-            .withColumn("cell", F.xxhash64("cell", "child"))
-            .select(points.columns)
-        )
+        schema = "vec_id long, cell long, child long, cosine double"
+        return with_centroids.applyInArrow(lambda part, fit: _nearest(part, fit, self.probes), schema)
