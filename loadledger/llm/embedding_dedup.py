@@ -1,13 +1,16 @@
 """Near-duplicate embeddings: spherical k-means cells, then blocked cosine products within each cell.
 
 A block product yields each vector's number of links and one edge towards its group, never the pairs.
+Vectors within half the linking angle of one centroid are all linked with each other. Where they would fill
+a block they form a clump, whose links are counted without any product, so a flood of near copies stays linear.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.llm.frames import Workspace, attach, one_row_per_id
@@ -15,9 +18,13 @@ from loadledger.llm.spherical_cells import SphericalCells, unit_vectors
 from loadledger.llm.tasks import map_groups
 from loadledger.operators.combine import stack
 from loadledger.operators.graph import connected_components
+from loadledger.operators.ordered import preceding
 
 BLOCK_SIZE = 1_024
 
+# Far more than the rounding error of a cosine, so that no link within a clump can be false.
+_CLUMP_MARGIN = 1e-9
+
 _TILE = ["cell", "low", "high"]
 
 _USABLE = """
@@ -78,7 +85,9 @@ def keep_one_per_group(embeddings: DataFrame, **options) -> DataFrame:
 
 def _links(work: Workspace, placed: DataFrame, min_cosine: float, block_size: int, waves: int) -> DataFrame:
     """Rows that give a vector `a` so many `links`, and an edge to `b`. One wave of tiles is on disk at a time."""
-    tiles, found = _tiles(work, placed, block_size), []
+    placed = _with_clumps(work, placed, min_cosine, block_size)
+    tiles = _tiles(work, placed, block_size)
+    found = [placed.where("in_clump").selectExpr("vec_id AS a", "clump AS b", "clump_copies - copies AS links")]
     for wave in range(waves):
         in_wave = tiles.where(F.pmod(F.xxhash64(*_TILE), waves) == wave)
         compared = map_groups(in_wave, _TILE, partial(_compare_blocks, min_cosine), "a long, b long, links long")
@@ -86,13 +95,38 @@ def _links(work: Workspace, placed: DataFrame, min_cosine: float, block_size: in
     return stack(found)
 
 
+def _with_clumps(work: Workspace, placed: DataFrame, min_cosine: float, min_size: int) -> DataFrame:
+    """Add whether each vector is `in_clump`; if so, the least id in it as `clump` (else 0) and its `clump_copies`."""
+    central = F.col("cosine") >= math.cos(math.acos(min_cosine) / 2) + _CLUMP_MARGIN
+    placed = placed.withColumn("home", F.col("cells")[0])
+    clumps = (
+        placed.where(central)
+        .groupBy("home")
+        .agg(F.min("vec_id").alias("clump"), F.sum("copies").alias("clump_copies"), F.count("*").alias("size"))
+        .where(F.col("size") >= min_size)
+    )
+    return (
+        attach(placed, work.keep(clumps.drop("size"), "clumps"), ["home"], "left")
+        .withColumn("in_clump", central & F.col("clump").isNotNull())
+        .withColumn("clump", F.expr("if(in_clump, clump, 0)"))
+    )
+
+
 def _tiles(work: Workspace, placed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector of a cell, once for every block that its own block is to meet."""
-    placed = placed.withColumn("cell", F.explode("cells"))
-    blocks = work.keep(placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks")), "blocks")
+    """Each vector of a cell, once for every block that its own block is to meet. Those of one clump never meet."""
+    placed, group = placed.withColumn("cell", F.explode("cells")), ["cell", "in_clump", "clump"]
+    blocks = (
+        placed.groupBy(group)
+        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        .withColumn("first_block", F.zeroifnull(F.sum("blocks").over(preceding(["cell"], "in_clump", "clump"))))
+        .withColumn("skipped", F.expr("if(in_clump, blocks, 0)"))
+        .withColumn("partners", F.sum("blocks").over(Window.partitionBy("cell")) - F.col("skipped"))
+    )
     return (
-        attach(placed, blocks, ["cell"])
-        .selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+        attach(placed, work.keep(blocks.where("partners > 0"), "blocks"), group)
+        .withColumn("block", F.expr("first_block + pmod(xxhash64(vec_id), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
+        .withColumn("other", F.expr("if(other < first_block, other, other + skipped)"))
         .selectExpr(
             "cell",
             "least(block, other) AS low",

@@ -58,6 +58,22 @@ def test_a_clump_copies_and_a_chain_are_counted_exactly_across_blocks(spark):
     assert np.array_equal(result, brute_force(vectors[order], labels[order]))
 
 
+def test_a_flood_of_near_copies_is_counted_exactly_without_meeting_itself(spark, monkeypatch):
+    rng, tile_rows, map_groups = np.random.default_rng(3), [], embedding_dedup.map_groups
+
+    def counted(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "map_groups", counted)
+    spreads = np.repeat([0.01, 0.05, 5], [4_000, 20, 20])[:, None]
+    vectors = np.eye(16)[0] + spreads * rng.normal(size=(len(spreads), 16))
+    vectors = rng.permutation(np.vstack([vectors, vectors[::100]]))
+    labels = np.zeros(len(vectors), np.int32)
+    assert np.array_equal(found(spark, vectors, labels, block_size=64), brute_force(vectors, labels))
+    assert sum(tile_rows) < 6 * len(vectors)
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_and_columns_do_no_harm(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(10 + at, vector, 1) for at, vector in enumerate(odd * 2)] + [(8, [1.0, 1.0], None), (9, [1.0, 1.0], None)]
