@@ -6,8 +6,9 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadledger.sources import files
 from loadledger.sources.schemas import LOG_COLUMNS, SOURCE_COLUMNS, ddl
@@ -18,6 +19,15 @@ Exports = str | Mapping[str, str]
 # Spark skips a new file that is more than this much older than the newest. Moving a file keeps its date.
 _ANY_AGE = "36500d"
 
+# For each type, an arbitrary and far-fetched value. A stream reads it in place of a column that a file lacks.
+_ABSENT = {
+    "bigint": "-9223372036854775643L",
+    "int": "-2147483587",
+    "double": "-1.2345678987654321E307D",
+    "string": "'absent column 5f0c1b7e9a2d4c68'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0002-03-05 07:11:13.171923'",
+}
+
 
 class SourceError(Exception):
     """A source table cannot be read, or does not have its declared columns and types."""
@@ -131,7 +141,11 @@ class ParquetLogs(LogSource):
 
 
 class ArrivingLogs(ParquetLogs):
-    """Like `ParquetLogs`, but each log is a stream of the files that appear in its folder."""
+    """Like `ParquetLogs`, but each log is a stream of the files that appear in its folder.
+
+    A file that lacks a column fails the batch of any stream that needs the column, and the error names both.
+    Once the file has been replaced, the stream resumes with that batch.
+    """
 
     def __init__(
         self,
@@ -151,5 +165,15 @@ class ArrivingLogs(ParquetLogs):
             # A stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
             folder, slash, file_name = location.rpartition("/")
             location = f"{folder}{slash}{{{file_name}}}"
-        reader = self.spark.readStream.schema(ddl(LOG_COLUMNS[name]))
-        return reader.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=_ANY_AGE).parquet(location)
+        schema = StructType.fromDDL(ddl(LOG_COLUMNS[name]))
+        for field in schema:
+            field.metadata = {"EXISTS_DEFAULT": _ABSENT[field.dataType.simpleString()]}
+        reader = self.spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, maxFileAge=_ANY_AGE)
+        rows = reader.schema(schema).parquet(location)
+        return rows.select(*(_unless_absent(column, kind) for column, kind in LOG_COLUMNS[name].items()))
+
+
+def _unless_absent(column: str, kind: str) -> Column:
+    """The column, or an error where it was filled in. The check thus costs no listing and no further read."""
+    complaint = F.raise_error(F.concat(F.lit(f"{column} is missing in "), "_metadata.file_path"))
+    return F.when(F.col(column) == F.expr(_ABSENT[kind]), complaint).otherwise(F.col(column)).alias(column)

@@ -131,6 +131,41 @@ def test_streamed_notes_equal_those_of_the_whole_plan_log(spark, inbox, awkward_
     assert_same_rows(job.read(), snapshots.missing_statistics(spark, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "job_class, log, column",
+    [
+        (hourly.QueueWaitByQueue, "queue_log", "total_queue_time"),
+        (hourly.QueryRuntime, "query_log", "endtime"),
+        (hourly.AlertsAndSpills, "step_log", "is_diskbased"),
+    ],
+)
+def test_a_file_without_a_needed_column_stops_a_stream_until_it_is_replaced(
+    spark, inbox, awkward_dir, job_class, log, column
+):
+    job = job_class(spark, inbox.job_path)
+    for part in range(2):
+        inbox.deliver(**{name: TABLES[name][part::2] for name in LOG_COLUMNS})
+    # An export that is damaged on purpose.
+    file = inbox.folder / log / "2.parquet"
+    export = pq.read_table(file)
+    pq.write_table(export.drop_columns(column), file)
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing in .*{log}/2.parquet"):
+        job.catch_up(inbox.logs)
+    assert job.read().isEmpty()
+
+    pq.write_table(export, file)
+    job.catch_up(inbox.logs)
+    assert_same_rows(job.read(), BATCH_FORMS[job_class](spark, awkward_dir))
+
+
+def test_a_stream_does_not_miss_a_column_that_it_has_no_use_for(spark, inbox):
+    export = arrow_table(LOG_COLUMNS["query_log"], [query(1, "2024-01-01 00:10", 5)])
+    pq.write_table(export.drop_columns("querytxt"), inbox.folder / "query_log" / "1.parquet")
+    job = hourly.QueryRuntime(spark, inbox.job_path)
+    job.catch_up(inbox.logs)
+    assert [row["lasthour_maxqueryexecutiontime_sec"] for row in records(job.read())] == [5]
+
+
 def test_state_is_on_disk_and_sized_to_the_machine_and_the_session_is_left_as_it_was(spark, inbox):
     spark.conf.unset("spark.sql.shuffle.partitions")
     inbox.deliver(query_log=[query(1, "2024-01-01 00:10")])
