@@ -3,7 +3,8 @@
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, copyright lines
 and equivalent spellings make no difference, and any other change does. An entire text must match, so a
 sentence that merely mentions or denies a licence does not. Besides each whole document, each of its
-paragraphs and lines is looked up as a text of its own, since that is where notices stand.
+paragraphs and lines is looked up as a text of its own, since that is where notices stand. So is a
+*passage*, a run of whole paragraphs that opens like a known text, such as the header of a source file.
 """
 
 from itertools import product
@@ -13,9 +14,13 @@ from pyspark.sql import functions as F
 
 from loadledger.llm import license_texts
 from loadledger.llm.frames import attach, literal_table
+from loadledger.operators.joins import broadcast_if_small
 from loadledger.sources.scratch import materialize
 
-SCOPES = ("document", "paragraph", "line")
+SCOPES = ("document", "passage", "paragraph", "line")
+
+# So many canonical characters of a paragraph tell whether a passage may begin there. A digest has more.
+_OPENING_CHARS = 24
 
 # Variant spellings, or their stems, and what they are read as.
 SPELLINGS = {
@@ -45,6 +50,8 @@ _COPYRIGHT_LINE = (
     r".*?(?=all rights reserved|$)"
 )
 
+_RIGHTS_RESERVED = "allrightsreserved"
+
 
 def _canonical_lines(text: Column) -> Column:
     """The letters and digits that count, still in their lines."""
@@ -52,14 +59,21 @@ def _canonical_lines(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
 
 
-def _digest(lines: Column) -> Column:
+def _paragraphs(lines: Column) -> Column:
+    return F.split(F.btrim(lines, F.lit("\n")), r"\n\n+")
+
+
+def _unified(lines: Column) -> Column:
     """Spellings are unified once the lines are joined, so that it cannot matter where a text was wrapped."""
     text = F.replace(lines, F.lit("\n"))
     for variant, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    # "All rights reserved" belongs to a copyright line, unless it is all that the text says.
-    reserved = F.lit("allrightsreserved")
-    return F.sha2(F.when(F.btrim(lines, F.lit("\n")) == reserved, reserved).otherwise(F.replace(text, reserved)), 256)
+    return F.replace(text, F.lit(_RIGHTS_RESERVED))
+
+
+def _canonical(lines: Column) -> Column:
+    """The form that is digested. "All rights reserved" belongs to a copyright line, unless the text says no more."""
+    return F.when(F.btrim(lines, F.lit("\n")) == _RIGHTS_RESERVED, _RIGHTS_RESERVED).otherwise(_unified(lines))
 
 
 def common_licenses(spark: SparkSession) -> DataFrame:
@@ -85,22 +99,61 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """One row of `doc_id`, `scope` and `license` for each document, paragraph or line that is a `known` text.
+    """One row of `doc_id`, `scope` and `license` for each document, passage, paragraph or line that is a `known` text.
 
-    Only digests meet the known ones, and only matches leave the task that read the text.
+    Only digests and the openings of paragraphs meet the known ones. A text is looked at again only if
+    one of its openings matches.
     """
-    digests = known.select("license", _canonical_lines(F.col("text")).alias("lines"))
-    digests = digests.where(r"license IS NOT NULL AND btrim(lines, '\n') <> ''")
-    digests = materialize(digests.select("license", _digest(F.col("lines")).alias("digest")).distinct(), "licenses")
-    by_scope = r"array(array(lines), if(size(paragraphs) > 1, paragraphs, NULL), split(lines, '\n'))"
+    documents, lines = documents.select("doc_id", "text"), F.col("lines")
+    by_scope = r"""map(
+        'document', array(lines), 'paragraph', if(size(paragraphs) > 1, paragraphs, NULL), 'line', split(lines, '\n')
+    )"""
+    digest, opening = F.sha2("canonical", 256), F.left("canonical", F.lit(_OPENING_CHARS))
+    keys = F.when(F.col("scope") == "paragraph", F.array(digest, opening)).otherwise(F.array(digest))
     units = (
         documents.select("doc_id", _canonical_lines(F.col("text")).alias("lines"))
-        .selectExpr("doc_id", "lines", r"split(lines, '\n\n') AS paragraphs")
-        .selectExpr("doc_id", f"posexplode({by_scope})")
-        .select("doc_id", F.lit(list(SCOPES))[F.col("pos")].alias("scope"), F.explode("col").alias("unit"))
-        .select("doc_id", "scope", F.coalesce(_digest(F.col("unit")), F.lit("")).alias("digest"))
+        .withColumn("paragraphs", _paragraphs(lines))
+        .selectExpr("doc_id", f"explode({by_scope}) AS (scope, units)")
+        .selectExpr("doc_id", "scope", "posexplode(units) AS (position, lines)")
+        .withColumn("canonical", _canonical(lines))
+        .select("doc_id", "scope", "position", F.explode(keys).alias("key"))
+    )
+    hits = materialize(attach(units, materialize(_known_keys(known), "licenses"), ["key"]), "hits")
+    whole_units = hits.where("key = digest").select("doc_id", "scope", "license")
+    return whole_units.union(_passages(documents, hits.where("key <> digest")))
+
+
+def _known_keys(known: DataFrame) -> DataFrame:
+    """Each known text's `digest` and `n_bytes`, with that digest as `key` and, if it has paragraphs, its opening."""
+    lines, paragraphs = F.col("lines"), F.col("paragraphs")
+    opening = F.when(F.size(paragraphs) > 1, F.left(_canonical(F.col("first")), F.lit(_OPENING_CHARS)))
+    return (
+        known.select("license", _canonical_lines(F.col("text")).alias("lines"))
+        .where(r"license IS NOT NULL AND btrim(lines, '\n') <> ''")
+        .withColumns({"canonical": _canonical(lines), "paragraphs": _paragraphs(lines)})
+        .selectExpr("*", "sha2(canonical, 256) AS digest", "octet_length(canonical) AS n_bytes")
+        .withColumn("first", paragraphs[0])
+        .select("license", "digest", "n_bytes", F.explode(F.array("digest", opening)).alias("key"))
+        .dropna()
+        .distinct()
+    )
+
+
+def _passages(documents: DataFrame, openings: DataFrame) -> DataFrame:
+    """From each opening, take whole paragraphs until they are as long as the known text, and compare the digests."""
+    starts = F.collect_set(F.struct("position", "n_bytes", "digest", "license")).alias("starts")
+    starts = materialize(openings.groupBy("doc_id").agg(starts), "openings")
+    passage = """aggregate(
+        slice(paragraphs, position + 1, n_bytes), '', (run, next) -> if(octet_length(run) < n_bytes, run || next, run)
+    )"""
+    return (
+        documents.join(broadcast_if_small(starts.select("doc_id")), "doc_id", "semi")
+        .join(starts, "doc_id")
+        .withColumn("paragraphs", F.transform(_paragraphs(_canonical_lines(F.col("text"))), _unified))
+        .select("doc_id", "paragraphs", F.inline("starts"))
+        .where(f"sha2({passage}, 256) = digest")
+        .selectExpr("doc_id", "'passage' AS scope", "license")
     )
-    return attach(units, digests, ["digest"]).drop("digest")
 
 
 def scan(documents: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ import textwrap
 
 import pytest
 
-from loadledger.llm import licenses, reports
+from loadledger.llm import frames, licenses, reports
 from loadledger.llm.license_texts import RESERVED, TEXTS
+from loadledger.operators import joins
 from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, by_id, documents, prose, sample_texts
 
 NOTHING = None, None, [], None
@@ -46,6 +47,30 @@ def test_only_entire_texts_match(spark):
     assert findings(spark, list(cases)) == list(cases.values())
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_licence_of_several_paragraphs_is_found_within_a_longer_text(spark, monkeypatch, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr(frames, "BROADCAST_LOOKUP_ROWS", 0)
+        monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+
+    def source_file(*texts: str) -> str:
+        paragraphs = [rewrapped(paragraph) for text in texts for paragraph in text.split("\n\n")]
+        return "/* Copyright 2020 Some One\n" + " *\n".join(paragraphs) + " */\nint main() {}"
+
+    mit, bsd = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+    cases = {
+        source_file(TEXTS["Apache-2.0"]): ("Apache-2.0", "passage", ["Apache-2.0"], True),
+        source_file(bsd.replace("\n\n", "\n", 2)): ("BSD-3-Clause", "passage", ["BSD-3-Clause"], True),
+        source_file(*[mit, prose(1, 40), TEXTS["ISC"]] * 200): ("ISC", "passage", ["ISC", "MIT"], True),
+        f"{prose(2, 40)}\n\n\n{mit}": ("MIT", "passage", ["MIT"], True),
+        source_file(mit.replace("all copies", "no copies")): NOTHING,
+        source_file(mit + "Not for sale."): NOTHING,
+        source_file("It is untrue that" + mit): NOTHING,
+        f"{prose(2, 40)}\n\n{mit[:-200]}": NOTHING,
+    }
+    assert findings(spark, list(cases)) == list(cases.values())
+
+
 def test_licences_can_come_from_files(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Use it\nat home only.\n")
     (tmp_path / "Blank.txt").write_text("Copyright 2020 Some One\n")
