@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadledger.llm.frames import Workspace, attach, one_row_per_id, unused_name
 from loadledger.llm.words import WORD_PATTERN
 from loadledger.operators.joins import broadcast_if_small
-from loadledger.operators.ordered import preceding
+from loadledger.operators.ordered import preceding, with_sums_before
 
 # A sample ends close to a log odds ratio of zero, and the closer the larger its source. Ranks are counted in
 # bands that narrow likewise, so that the one band to be sorted holds about the square root of the documents.
@@ -23,8 +23,7 @@ _BAND = "floor(16 * asinh(rank * 1e6))"
 
 def repeating_weights(*weights: float) -> Column:
     """Weights dealt in turn to the sources in code point order, the null source last."""
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[position % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("sources_before") % len(weights)]
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
@@ -41,6 +40,7 @@ def plan_mix(
     The sources split `share` times all words by `weight`. A target stops at `max_copies` times its source's
     size, and the excess goes to the others. Of so many `draws` of the same fixed size, a source gets the
     sample whose words come nearest to its target. `probability` is that of a copy beyond the whole ones.
+    `weight` may use `source`, `source_size` and `sources_before`, the source's place in code point order.
 
     A null or empty text has size zero and gets no copy; a long one is counted whole. A null source is a source.
     Equal texts are drawn independently, and equal ranks go by id. A row without an id is left out; of rows
@@ -53,7 +53,8 @@ def plan_mix(
     with Workspace(documents.sparkSession, "mix") as work:
         sizes = work.keep(documents.select("doc_id", "source", key, size), "sizes")
         histogram = work.keep(sizes.groupBy("key", "source", "size").count(), "histogram")
-        sources = work.keep(_with_rates(_targets(histogram, weight, share, max_copies), histogram), "sources")
+        targets = _targets(_weighted_sources(work, histogram, weight, max_copies), share)
+        sources = work.keep(_with_rates(targets, histogram), "sources")
         chances = attach(sizes.drop("source"), sources, ["key"]).selectExpr("*", "least(rate * size, 1) AS probability")
         cuts = work.keep(_best_cuts(work, chances, seed, draws), "cuts")
         drawn = F.struct(_rank(seed), "doc_id") <= F.col("last")
@@ -72,22 +73,36 @@ def mix(documents: DataFrame, weight: Column, **options) -> DataFrame:
     return repeated.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
-def _targets(histogram: DataFrame, weight: Column, share: float, max_copies: int) -> DataFrame:
-    """Water-filling in closed form, on one row per source.
-
-    Sources fill up in the order of their room per weight. Supposing that all before a given one are full
-    yields a level of words per weight that is never too high, so the highest such level is the true one.
-    """
-    everything = Window.partitionBy()
-    filled_before = preceding([], F.expr("try_divide(room, weight)").asc_nulls_last(), "key")
-    words_left = share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("room").over(filled_before))
-    weight_left = F.sum("weight").over(everything) - F.zeroifnull(F.sum("weight").over(filled_before))
+def _weighted_sources(work: Workspace, histogram: DataFrame, weight: Column, max_copies: int) -> DataFrame:
+    """A stored row per source, with its `weight` and its `room` in words. There may be one source per document."""
+    totals = histogram.groupBy("key", "source").agg(F.expr("sum(size * count) AS source_size"))
+    in_order = totals.orderBy(F.asc_nulls_last("source")).withColumn("order", F.monotonically_increasing_id())
+    numbered = with_sums_before(work.keep(in_order, "order").withColumn("sources", F.lit(1)), [], "order", ["sources"])
+    weight, room = F.greatest(weight, F.lit(0.0)).alias("weight"), (max_copies * F.col("source_size")).alias("room")
+    return work.keep(numbered.select("key", "source_size", weight, room), "weights")
+
+
+def _water_level(sources: DataFrame, share: float) -> float:
+    """The words per weight of the sources that are not full. Each pass reshares what the full ones cannot hold."""
+    level = 0.0
+    while True:
+        full = F.col("room") <= level * F.col("weight")
+        # Unlike doubles, decimals add up alike in any order, so that reruns agree.
+        words, held, weight_left = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(full, F.col("room")).otherwise(0)),
+            F.sum(F.when(~full, F.col("weight").cast("decimal(38, 18)"))).cast("double"),
+        ).first()
+        raised = (share * words - held) / weight_left if weight_left else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _targets(sources: DataFrame, share: float) -> DataFrame:
+    """Each source's `target`, as `whole_copies` of all its documents and a `rest` of words."""
     return (
-        histogram.groupBy("key", "source")
-        .agg(F.expr("sum(size * count) AS source_size"))
-        .withColumns({"weight": F.greatest(weight, F.lit(0.0)), "room": max_copies * F.col("source_size")})
-        .withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-        .withColumn("target", F.least("room", F.zeroifnull(F.max("level").over(everything)) * F.col("weight")))
+        sources.withColumn("target", F.least("room", _water_level(sources, share) * F.col("weight")))
         .withColumn("whole_copies", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
         .selectExpr("key", "source_size", "target", "whole_copies", "target - whole_copies * source_size AS rest")
     )

@@ -56,6 +56,16 @@ def test_odd_texts_and_sources_meet_their_targets_whatever_the_partitioning(spar
     assert by_id(mixing.plan_mix(table.repartition(3), weights, 1.5)) == plan
 
 
+def test_many_sources_in_several_partitions_get_their_weights_in_turn(spark):
+    rng, session = random.Random(2), spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {f"site{n}": 1 + int(rng.lognormvariate(2, 1.5)) for n in range(3_000)}
+    table = session.createDataFrame([(n, "w " * sizes[source], source) for n, source in enumerate(sizes)], SCHEMA)
+    plan = by_id(mixing.plan_mix(table, mixing.repeating_weights(0.5, 0.2, 0.1), 1.5))
+    targets = reshared_targets(sizes, dict(zip(sorted(sizes), cycle((0.5, 0.2, 0.1)))), 1.5)
+    assert {source: plan[n]["target"] for n, source in enumerate(sizes)} == pytest.approx(targets)
+
+
 def test_the_sample_is_the_head_of_the_pareto_order_and_follows_the_probabilities(spark):
     table = spark.range(6_000).selectExpr("id AS doc_id", "repeat('w ', int(pow(3, id % 4))) AS text", "'s' AS source")
     plan = by_id(mixing.plan_mix(table, F.lit(1), share=0.85, seed=3, draws=1))
@@ -83,6 +93,12 @@ def test_the_mix_repeats_whole_rows_and_copes_with_odd_ids_and_columns(spark):
     assert Counter(mixed.select("doc_id", "copies").collect()) == {(1, "own"): 2, (2, "own"): 1}
 
 
+def test_a_share_beyond_all_room_fills_every_weighted_source(spark):
+    table = spark.createDataFrame([(1, "a b", "small"), (2, "c d e f g", "large"), (3, "h", "out")], SCHEMA)
+    plan = mixing.plan_mix(table, mixing.named_weights({"small": 9, "large": 1}), share=3)
+    assert sorted(plan.select("doc_id", "target", "copies").collect()) == [(1, 4, 2), (2, 10, 2), (3, 0, 0)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mixing.mix(spark.createDataFrame([], SCHEMA), mixing.repeating_weights(1)).collect() == []
 
