@@ -10,7 +10,9 @@ attempts that Spark accepted. Whatever a lost executor left behind is never read
 """
 
 import json
+import re
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import Self
 from uuid import uuid4
 
@@ -37,6 +39,12 @@ def part_column(key: str, parts: int) -> Column:
     return (F.xxhash64(F.col(key).cast("long")).bitwiseAND(_SIGN_CLEARED) % parts).cast("int")
 
 
+@lru_cache(maxsize=16)
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """A folder's file system, connected once per process. What Spark calls `s3a`, PyArrow calls `s3`."""
+    return FileSystem.from_uri(re.sub("^s3a://", "s3://", uri))
+
+
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
     # Mixing is one-to-one, so an absent key never passes for a stored one.
     return mix(~keys)
@@ -55,7 +63,7 @@ class TokenFiles:
     @classmethod
     def open(cls, uri: str) -> Self:
         """Read the manifest of a finished store, given its URI or absolute path."""
-        system, folder = FileSystem.from_uri(uri)
+        system, folder = _resolve(uri)
         with system.open_input_stream(f"{folder}/{MANIFEST}") as manifest:
             return cls(uri, **json.loads(manifest.read()))
 
@@ -65,12 +73,12 @@ class TokenFiles:
 
     def reader(self, name: str) -> pa.NativeFile:
         """One of the store's files, open for reading at any offset."""
-        system, folder = FileSystem.from_uri(self.uri)
+        system, folder = _resolve(self.uri)
         return system.open_input_file(f"{folder}/{name}")
 
     def writer(self, name: str) -> pa.NativeFile:
         """A new file in the store."""
-        system, folder = FileSystem.from_uri(self.uri)
+        system, folder = _resolve(self.uri)
         return system.open_output_stream(f"{folder}/{name}")
 
     def write_part(self, number: int, places: pa.Table) -> str:

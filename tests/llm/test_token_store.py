@@ -2,13 +2,15 @@
 
 import shutil
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 
-from loadledger.llm import perfect_hash, reports, token_store
+from loadledger.llm import perfect_hash, reports, token_files, token_store
 from loadledger.llm.token_files import TokenFiles
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_texts
 from tests.llm.test_bpe import encode_all, library
@@ -95,6 +97,13 @@ def test_a_store_can_move_and_ignores_what_failed_tasks_left(spark, folder, tmp_
     assert token_store.read_store(spark, TokenFiles.open(str(moved))).count() == len(TEXTS)
 
 
+def test_a_store_opens_under_spark_s_name_for_an_s3_folder(folder, expected, monkeypatch):
+    # A made-up bucket, which stands for the local folder.
+    buckets = {"s3://made-up/tokens": (LocalFileSystem(), str(folder))}
+    monkeypatch.setattr(token_files, "FileSystem", SimpleNamespace(from_uri=buckets.get))
+    assert TokenFiles.open("s3a://made-up/tokens").get(5).tolist() == expected[5]
+
+
 def test_a_finished_store_is_never_overwritten(spark, folder):
     with pytest.raises(FileExistsError):
         token_store.write_store(documents(spark, ["a"]), str(folder), end_id=1)
