@@ -93,7 +93,7 @@ TEXTS = {
 # What the licences are called in a title or a one-line notice.
 NAMES = {
     "0BSD": ("BSD Zero Clause License",),
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "AGPLv3", "AGPL-3.0-only", "AGPL-3.0-or-later"),
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0"),
     "BSD-2-Clause": ("Simplified BSD License",),
     "BSD-3-Clause": ("New BSD License",),
@@ -103,10 +103,22 @@ NAMES = {
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
     "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
     "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3"),
+    "GPL-2.0": (
+        "GNU General Public License, version 2",
+        "GNU General Public License v2.0",
+        "GPLv2",
+        "GPL-2.0-only",
+        "GPL-2.0-or-later",
+    ),
+    "GPL-3.0": (
+        "GNU General Public License, version 3",
+        "GNU General Public License v3.0",
+        "GPLv3",
+        "GPL-3.0-only",
+        "GPL-3.0-or-later",
+    ),
     "ISC": (),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "LGPLv3", "LGPL-3.0-only", "LGPL-3.0-or-later"),
     "MIT": ("MIT License (MIT)",),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0"),
 }

@@ -40,6 +40,7 @@ def test_only_entire_texts_match(spark):
         "Copyright 2020 Some One": NOTHING,
         f"code()\n\n{rewrapped(TEXTS['GPL-3.0'])} *\nmore()": ("GPL-3.0", "paragraph", ["GPL-3.0"], False),
         f"{long_text}\n// SPDX-License-Identifier: Apache-2.0\nend": ("Apache-2.0", "line", ["Apache-2.0"], True),
+        "# SPDX-License-Identifier: GPL-2.0-or-later\nend": ("GPL-2.0", "line", ["GPL-2.0"], False),
         "Text.\nCopyright 2020 Some One. All rights reserved.": (RESERVED, "line", [RESERVED], False),
         "Text.\nAll rights reserved\nLicence: ISC": ("ISC", "line", ["ISC", RESERVED], True),
         "License: MIT\nAvailable under CC BY-SA 4.0": ("CC-BY-SA-4.0", "line", ["CC-BY-SA-4.0", "MIT"], False),
