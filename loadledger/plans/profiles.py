@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadledger.functions import terms
-from loadledger.operators.combine import stack
-from loadledger.operators.joins import broadcast_if_small
+from loadledger.operators.combine import JobPool, stack
 from loadledger.sources.logs import LogSource
 from loadledger.sources.schemas import LOG_COLUMNS
 from loadledger.sources.scratch import ScratchFolder
@@ -40,7 +39,8 @@ _CONTRIBUTIONS = {
     "alert_log": ("1L AS alerts",),
 }
 
-_FACT_COLUMNS = {
+# Folders from before the log rows themselves were kept have each row's digest and contribution instead.
+_DIGESTED_COLUMNS = {
     "query_id": "bigint",
     "row_digest": "binary",
     **{name: PROFILE_COLUMNS[name] for name in _CONTRIBUTIONS["query_log"]},
@@ -51,30 +51,30 @@ _FACT_COLUMNS = {
 
 
 class QueryProfiles:
-    """The profiles, beside the facts that they are made of: each distinct log row's digest and contribution.
+    """The profiles, beside the distinct log rows that they are made of.
 
-    The facts recognise a repeated row in any later delivery, and let a profile be made anew from all that
-    is known of its query, so the order of deliveries plays no part.
+    Those recognise a repeated row in any later delivery, and let a profile be made anew from all that is known
+    of its query, so the order of deliveries plays no part. Unlike digests, they compress as well as the logs do.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._facts = Sightings(spark, f"{path}/facts", _FACT_COLUMNS)
+        self._logs = {name: Sightings(spark, f"{path}/seen/{name}", LOG_COLUMNS[name]) for name in _CONTRIBUTIONS}
+        self._digested = Sightings(spark, f"{path}/facts", _DIGESTED_COLUMNS)
         columns = PROFILE_COLUMNS | {ID_BLOCK: "bigint"}
         self._profiles = KeyedTable(spark, f"{path}/profiles", columns, [ID_BLOCK, "query_id"], ID_BLOCK)
 
     def load(self, delivery: LogSource) -> int:
         """Write the profiles of the queries that a delivery has new rows for, and return their number."""
-        with ScratchFolder(self.spark, "profiles") as scratch:
-            delivered = stack(_facts(name, delivery[name]) for name in _CONTRIBUTIONS)
-            new = scratch.keep(self._facts.unseen(delivered), "facts")
-            touched = scratch.keep(new.select("query_id").distinct(), "queries")
+        with ScratchFolder(self.spark, "profiles") as scratch, JobPool(self.spark) as pool:
+            kept = pool.map(lambda name: scratch.keep(self._unseen(name, delivery[name]), name), self._logs)
+            new = dict(zip(self._logs, kept))
+            touched = scratch.keep(stack(rows.select("query_id") for rows in new.values()).distinct(), "queries")
             if count := touched.count():
-                known = in_id_range(self._facts.table.read(), touched)
-                facts = known.join(broadcast_if_small(touched), "query_id", "semi").unionByName(new)
+                new_facts = stack(_facts(name, rows) for name, rows in new.items()).withColumn("is_new", F.lit(True))
                 # Profiles go first: if the job dies in between, the rows still count as new when it is run again.
-                self._profiles.upsert(with_id_block(_profiles(facts)))
-                self._facts.table.append(with_id_block(new))
+                self._profiles.upsert(with_id_block(_profiles(stack([new_facts, *self._known_facts(touched)]))))
+                list(pool.map(Sightings.remember, self._logs.values(), new.values()))
         return count
 
     def read(self) -> DataFrame:
@@ -85,19 +85,44 @@ class QueryProfiles:
         """The profiles of the `query_id`s in `wanted`, such as a report's sample queries."""
         return in_id_range(self._profiles.read(), wanted).join(wanted, "query_id", "semi")
 
+    def _unseen(self, name: str, log: DataFrame) -> DataFrame:
+        rows = self._logs[name].unseen(log)
+        if not self._digested.table.batches():
+            return rows
+        rows = rows.withColumn("row_digest", terms.digest(*(f"string({column})" for column in LOG_COLUMNS[name])))
+        return rows.join(self._digested.covering(log), ["query_id", "row_digest"], "anti").drop("row_digest")
+
+    def _known_facts(self, queries: DataFrame) -> list[DataFrame]:
+        facts = [_facts(name, seen.covering(queries)) for name, seen in self._logs.items()]
+        return [*facts, self._digested.covering(queries).drop("row_digest")]
+
 
 def _facts(name: str, log: DataFrame) -> DataFrame:
-    digest = terms.digest(*(f"string({column})" for column in LOG_COLUMNS[name]))
-    return log.withColumn("row_digest", digest).selectExpr("query_id", "row_digest", *_CONTRIBUTIONS[name])
+    return log.selectExpr("query_id", *_CONTRIBUTIONS[name])
 
 
 def _profiles(facts: DataFrame) -> DataFrame:
-    # Rows of the query log that share an id are copies, so any one that has a value will do.
-    return facts.groupBy("query_id").agg(
-        *(F.first(name, ignorenulls=True).alias(name) for name in _CONTRIBUTIONS["query_log"]),
-        F.expr("max(struct(queue_start_time, service_class)).service_class AS last_queue"),
+    """The profile of each query with a fact that `is_new`.
+
+    Aggregating texts takes a sort, so the numbers, which are most of the facts, are summed up beforehand.
+    """
+    totals = facts.groupBy("query_id").agg(
         F.expr("zeroifnull(sum(waited_micros)) / 1e6 AS wait_sec"),
         F.expr("count(DISTINCT tbl) AS scanned_tables"),
         *(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in ("scanned_rows", "sent_packets", "alerts")),
-        F.expr("any(spilled IS TRUE) AS spilled"),
+        *(F.expr(f"any({name} IS TRUE) AS {name}") for name in ("spilled", "is_new")),
+    )
+    described = [*_CONTRIBUTIONS["query_log"], "queue_start_time", "service_class"]
+    details = facts.select("query_id", *described).dropna(how="all", subset=described)
+    # Rows of the query log that share an id are copies, so any one that has a value will do.
+    single = [*_CONTRIBUTIONS["query_log"], *totals.drop("query_id").columns]
+    return (
+        stack([details, totals])
+        .groupBy("query_id")
+        .agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in single),
+            F.expr("max(struct(queue_start_time, service_class)).service_class AS last_queue"),
+        )
+        .where("is_new")
+        .select(*PROFILE_COLUMNS)
     )

@@ -5,11 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.sources.tables import BatchTable
+from loadledger.sources.tables import Batch, BatchTable
 
 # Query ids grow with time, so a folder for every 16 million of them is soon never touched again.
 ID_BLOCK, _ID_BLOCK_BITS = "id_block", 24
 
+# A task de-duplicates a range of query ids with about so many rows, which it can hold in memory.
+ROWS_PER_RANGE = 250_000
+
+# A query with more rows than this is crowded, and is not left to the task of its range.
+CROWDED_ROWS = 10_000
+
+# Any number of queries is flagged in a bitmap of at most 2 MB.
+FLAG_WORDS = 1 << 18
+
 
 def with_id_block(rows: DataFrame) -> DataFrame:
     """Add the folder that each row's `query_id` belongs in."""
@@ -23,25 +32,53 @@ def in_id_range(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return stored.where(in_blocks & F.col("query_id").between(low, high)).drop(ID_BLOCK)
 
 
+def _join_flags(rows: DataFrame, queries: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on `query_id` that never shuffles `rows`. An id that merely shares a bit matches too."""
+    word = F.expr(f"shiftright(xxhash64(bigint(query_id)), 6) & {FLAG_WORDS - 1}")
+    bit = F.expr("shiftleft(1L, int(xxhash64(bigint(query_id)) & 63))")
+    bitmap = queries.groupBy(word.alias("flag_word")).agg(F.bit_or(bit).alias("flags"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("flag_word")) & (bit.bitwiseAND(F.col("flags")) != 0), how)
+
+
 class Sightings:
     """A stored set of rows with `columns`, one of which is `query_id`.
 
     Spark's streaming de-duplication has no map-side step, so one task would get every copy of a hot key.
-    Here each batch is de-duplicated by an ordinary aggregation, and the state lies in Parquet.
+    Here crowded queries are de-duplicated by an ordinary aggregation, and the state lies in Parquet. All other
+    rows are dealt by ranges of ids: a query's rows are much alike, so together they shuffle and store compactly.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         self.columns = list(columns)
         self.table = BatchTable(spark, path, {**columns, ID_BLOCK: "bigint"}, ID_BLOCK)
 
+    def covering(self, queries: DataFrame) -> DataFrame:
+        """The stored rows of the `query_id`s in `queries`, and of a few others, however far apart the ids lie."""
+        if not self.table.batches():
+            return self.table.read().select(self.columns)
+        return _join_flags(in_id_range(self.table.read(), queries), queries, "semi").select(self.columns)
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that are not in the set."""
-        known = in_id_range(self.table.read(), rows).select(self.columns)
         arrived = rows.select(*self.columns, F.lit(False).alias("known"))
-        both = arrived.union(known.withColumn("known", F.lit(True)))
-        return both.groupBy(self.columns).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")
+        both = arrived.union(self.covering(rows).withColumn("known", F.lit(True)))
+        sizes = both.groupBy("query_id").count()
+        total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+        ranges = total // ROWS_PER_RANGE + 1
+        if largest <= CROWDED_ROWS:
+            return self._not_known(both.repartitionByRange(ranges, "query_id"))
+        crowded = sizes.where(F.col("count") > CROWDED_ROWS)
+        others = _join_flags(both, crowded, "anti").repartitionByRange(ranges, "query_id")
+        return self._not_known(_join_flags(both, crowded, "semi")).union(self._not_known(others))
+
+    def remember(self, unseen: DataFrame, label: str = "rows") -> Batch:
+        """Store rows that `unseen` gave, without another shuffle."""
+        return self.table.append(with_id_block(unseen), label, arrange=False)
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the unseen rows and return them. Repeating the last label returns the same rows again."""
-        batch = self.table.labelled(label) or self.table.append(with_id_block(self.unseen(rows)), label)
+        batch = self.table.labelled(label) or self.remember(self.unseen(rows), label)
         return self.table.scan([batch]).select(self.columns)
+
+    def _not_known(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.columns).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")

@@ -1,9 +1,16 @@
 """Query profiles from deliveries that overlap, come in any order, and are repeated."""
 
+import re
+from pathlib import Path
+
 import pytest
 
+from loadledger.functions import terms
 from loadledger.plans.profiles import QueryProfiles
+from loadledger.sources import sightings
 from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.schemas import LOG_COLUMNS
+from loadledger.sources.sightings import Sightings
 from tests.support import at, frame, values, write_tables
 
 START, END = at("2024-01-05 12:00"), at("2024-01-05 12:01")
@@ -33,3 +40,45 @@ def test_deliveries_add_up_and_touch_only_their_new_queries(spark, tmp_path, del
     only_alerts = (FAR_ID, None, None, None, None, None, 0.0, 0, 0, 0, False, 2)
     assert sorted(values(profiles.read())) == [(1, 2, " select 1", START, END, 5, 2.0, 1, 20, 4, True, 0), only_alerts]
     assert values(profiles.of_queries(frame(spark, {"query_id": "bigint"}, [{"query_id": FAR_ID}]))) == [only_alerts]
+
+
+def parquet_bytes(folder: Path) -> int:
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_the_store_takes_about_as_much_room_as_the_logs(spark, tmp_path):
+    steps = [SCAN | {"query_id": n // 100, "step": n // 10 % 10, "slice": n % 10, "row_count": n} for n in range(20_000)]
+    logs = ParquetLogs(spark, write_tables(tmp_path / "logs", {"step_log": steps}))
+    assert QueryProfiles(spark, str(tmp_path / "store")).load(logs) == 200
+    assert parquet_bytes(tmp_path / "store") < 2 * parquet_bytes(tmp_path / "logs")
+
+
+def test_late_rows_of_distant_queries_leave_the_rows_between_them_unshuffled(spark, tmp_path, capsys):
+    seen = Sightings(spark, str(tmp_path), {"query_id": "bigint"})
+    seen.add(spark.range(5_000).toDF("query_id"), "first")
+    unseen = seen.unseen(spark.range(0, 5_001, 2_500).toDF("query_id"))
+    assert values(unseen) == [(5_000,)]
+    unseen.explain("formatted")
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out))) < 10
+
+
+def test_crowded_queries_and_shared_flags_change_no_profile(spark, tmp_path, monkeypatch):
+    for name, value in {"ROWS_PER_RANGE": 100, "CROWDED_ROWS": 3, "FLAG_WORDS": 1}.items():
+        monkeypatch.setattr(sightings, name, value)
+    early = [SCAN | {"query_id": n} for n in range(300)] * 2
+    late = [SCAN | {"query_id": n, "slice": part} for n in range(0, 300, 10) for part in range(2 + n % 3)]
+    profiles = QueryProfiles(spark, str(tmp_path / "store"))
+    folders = [write_tables(tmp_path / str(n), {"step_log": steps}) for n, steps in enumerate([early, late, late])]
+    assert [profiles.load(ParquetLogs(spark, folder)) for folder in folders] == [300, 30, 0]
+    scanned = dict(values(profiles.read().select("query_id", "scanned_rows")))
+    assert scanned == {n: 10 if n % 10 else 10 * (2 + n % 3) for n in range(300)}
+
+
+def test_rows_that_an_older_store_knows_by_their_digests_count_once(spark, tmp_path):
+    digest = terms.digest(*(f"string({column})" for column in LOG_COLUMNS["alert_log"])).alias("row_digest")
+    facts = frame(spark, "alert_log", [ALERT]).select("query_id", digest).selectExpr("*", "1L AS alerts")
+    Sightings(spark, f"{tmp_path}/store/facts", dict(facts.dtypes)).add(facts, "rows")
+    profiles, deliveries = QueryProfiles(spark, f"{tmp_path}/store"), [[ALERT], EARLY["alert_log"]]
+    folders = [write_tables(tmp_path / str(n), {"alert_log": alerts}) for n, alerts in enumerate(deliveries)]
+    assert [profiles.load(ParquetLogs(spark, folder)) for folder in folders] == [0, 1]
+    assert values(profiles.read().select("query_id", "alerts")) == [(FAR_ID, 2)]
