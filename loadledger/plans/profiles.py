@@ -67,15 +67,20 @@ class QueryProfiles:
     def load(self, delivery: LogSource) -> int:
         """Write the profiles of the queries that a delivery has new rows for, and return their number."""
         with ScratchFolder(self.spark, "profiles") as scratch, JobPool(self.spark) as pool:
-            kept = pool.map(lambda name: scratch.keep(self._unseen(name, delivery[name]), name), self._logs)
-            new = dict(zip(self._logs, kept))
-            touched = scratch.keep(stack(rows.select("query_id") for rows in new.values()).distinct(), "queries")
-            if count := touched.count():
-                new_facts = stack(_facts(name, rows) for name, rows in new.items()).withColumn("is_new", F.lit(True))
-                # Profiles go first: if the job dies in between, the rows still count as new when it is run again.
-                self._profiles.upsert(with_id_block(_profiles(stack([new_facts, *self._known_facts(touched)]))))
-                list(pool.map(Sightings.remember, self._logs.values(), new.values()))
-        return count
+            logs = [self._undigested(name, delivery[name], scratch) for name in self._logs]
+            written = pool.map(Sightings.stage, self._logs.values(), logs)
+            staged = {name: write for name, write in zip(self._logs, written) if write}
+            if not staged:
+                return 0
+            new = stack(_facts(name, self._logs[name].table.scan([batch])) for name, (_, batch) in staged.items())
+            touched = scratch.keep(new.select("query_id").distinct(), "queries")
+            known = pool.map(lambda name: _facts(name, self._logs[name].covering(touched)), self._logs)
+            facts = stack([new.withColumn("is_new", F.lit(True)), *known, self._digested.covering(touched)])
+            # Profiles go first: if the job dies in between, the rows still count as new when it is run again.
+            self._profiles.upsert(with_id_block(_profiles(facts)))
+            for name, write in staged.items():
+                self._logs[name].remember(*write)
+            return touched.count()
 
     def read(self) -> DataFrame:
         """All profiles."""
@@ -85,16 +90,13 @@ class QueryProfiles:
         """The profiles of the `query_id`s in `wanted`, such as a report's sample queries."""
         return in_id_range(self._profiles.read(), wanted).join(wanted, "query_id", "semi")
 
-    def _unseen(self, name: str, log: DataFrame) -> DataFrame:
-        rows = self._logs[name].unseen(log)
+    def _undigested(self, name: str, log: DataFrame, scratch: ScratchFolder) -> DataFrame:
+        """A delivered log less the rows that an older folder knows by their digests."""
         if not self._digested.table.batches():
-            return rows
-        rows = rows.withColumn("row_digest", terms.digest(*(f"string({column})" for column in LOG_COLUMNS[name])))
-        return rows.join(self._digested.covering(log), ["query_id", "row_digest"], "anti").drop("row_digest")
-
-    def _known_facts(self, queries: DataFrame) -> list[DataFrame]:
-        facts = [_facts(name, seen.covering(queries)) for name, seen in self._logs.items()]
-        return [*facts, self._digested.covering(queries).drop("row_digest")]
+            return log
+        rows = log.withColumn("row_digest", terms.digest(*(f"string({column})" for column in LOG_COLUMNS[name])))
+        unknown = rows.join(self._digested.covering(log), ["query_id", "row_digest"], "anti")
+        return scratch.keep(unknown.drop("row_digest"), name)
 
 
 def _facts(name: str, log: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadledger.sources.tables import Batch, BatchTable
+from loadledger.sources.tables import Batch, BatchTable, TableState
 
 # Query ids grow with time, so a folder for every 16 million of them is soon never touched again.
 ID_BLOCK, _ID_BLOCK_BITS = "id_block", 24
@@ -60,25 +60,36 @@ class Sightings:
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that are not in the set."""
-        arrived = rows.select(*self.columns, F.lit(False).alias("known"))
-        both = arrived.union(self.covering(rows).withColumn("known", F.lit(True)))
-        sizes = both.groupBy("query_id").count()
-        total, largest = sizes.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
-        ranges = total // ROWS_PER_RANGE + 1
-        if largest <= CROWDED_ROWS:
-            return self._not_known(both.repartitionByRange(ranges, "query_id"))
-        crowded = sizes.where(F.col("count") > CROWDED_ROWS)
-        others = _join_flags(both, crowded, "anti").repartitionByRange(ranges, "query_id")
-        return self._not_known(_join_flags(both, crowded, "semi")).union(self._not_known(others))
+        return self._compare(rows)[0]
+
+    def stage(self, rows: DataFrame) -> tuple[TableState, Batch] | None:
+        """Write the unseen rows, if there are any. They stay unseen until the result is passed to `remember`."""
+        unseen, has_new_queries = self._compare(rows)
+        return self.table.stage(with_id_block(unseen)) if has_new_queries or not unseen.isEmpty() else None
 
-    def remember(self, unseen: DataFrame, label: str = "rows") -> Batch:
-        """Store rows that `unseen` gave, without another shuffle."""
-        return self.table.append(with_id_block(unseen), label, arrange=False)
+    def remember(self, state: TableState, batch: Batch) -> Batch:
+        """Let staged rows count as seen."""
+        self.table.commit(state, [*state.batches, batch])
+        return batch
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the unseen rows and return them. Repeating the last label returns the same rows again."""
-        batch = self.table.labelled(label) or self.remember(self.unseen(rows), label)
+        batch = self.table.labelled(label) or self.remember(*self.table.stage(with_id_block(self.unseen(rows)), label))
         return self.table.scan([batch]).select(self.columns)
 
+    def _compare(self, rows: DataFrame) -> tuple[DataFrame, bool]:
+        """The unseen rows, and whether one of them is the first of its query, which takes only the ids to tell."""
+        arrived = rows.select(*self.columns, F.lit(False).alias("known"))
+        both = arrived.union(self.covering(rows).withColumn("known", F.lit(True)))
+        sizes = both.groupBy("query_id").agg(F.count("*").alias("size"), F.bool_or("known").alias("known"))
+        summary = "zeroifnull(sum(size))", "zeroifnull(max(size))", "any(NOT known) IS TRUE"
+        total, largest, has_new_queries = sizes.selectExpr(*summary).first()
+        ranges = total // ROWS_PER_RANGE + 1
+        if largest <= CROWDED_ROWS:
+            return self._not_known(both.repartitionByRange(ranges, "query_id")), has_new_queries
+        crowded = sizes.where(F.col("size") > CROWDED_ROWS)
+        others = _join_flags(both, crowded, "anti").repartitionByRange(ranges, "query_id")
+        return self._not_known(_join_flags(both, crowded, "semi")).union(self._not_known(others)), has_new_queries
+
     def _not_known(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self.columns).agg(F.bool_or("known").alias("known")).where("NOT known").drop("known")

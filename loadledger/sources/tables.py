@@ -146,15 +146,17 @@ class BatchTable:
         self.write(rows.hint("rebalance", *filter(None, [self.part_column])), batch)
         return batch._replace(parts=self.parts_of(batch)) if self.part_column else batch
 
-    def append(self, rows: DataFrame, label: str = "rows", keep_last: int | None = None, arrange: bool = True) -> Batch:
-        """Add rows as a new batch. With `keep_last`, only so many of the earlier batches stay in the table.
-
-        There is no need to `arrange` rows that already lie together by their part.
-        """
+    def stage(self, rows: DataFrame, label: str = "rows") -> tuple[TableState, Batch]:
+        """Write rows, partitioned as they come, as a new batch. Return the state to commit it on, and the batch."""
         if len(self.state().unmerged) >= MERGE_AFTER:
             self.merge()
         state, batch = self.state(), self.next_batch(label)
-        self.write(self.arrange(rows) if arrange else rows, batch)
+        self.write(rows, batch)
+        return state, batch
+
+    def append(self, rows: DataFrame, label: str = "rows", keep_last: int | None = None) -> Batch:
+        """Add rows as a new batch. With `keep_last`, only so many of the earlier batches stay in the table."""
+        state, batch = self.stage(self.arrange(rows), label)
         self.commit(state, [*(state.batches[-keep_last:] if keep_last else state.batches), batch])
         return batch
 

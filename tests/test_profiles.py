@@ -11,6 +11,7 @@ from loadledger.sources import sightings
 from loadledger.sources.logs import ParquetLogs
 from loadledger.sources.schemas import LOG_COLUMNS
 from loadledger.sources.sightings import Sightings
+from loadledger.sources.tables import KeyedTable
 from tests.support import at, frame, values, write_tables
 
 START, END = at("2024-01-05 12:00"), at("2024-01-05 12:01")
@@ -47,7 +48,9 @@ def parquet_bytes(folder: Path) -> int:
 
 
 def test_the_store_takes_about_as_much_room_as_the_logs(spark, tmp_path):
-    steps = [SCAN | {"query_id": n // 100, "step": n // 10 % 10, "slice": n % 10, "row_count": n} for n in range(20_000)]
+    steps = [
+        SCAN | {"query_id": n // 100, "step": n // 10 % 10, "slice": n % 10, "row_count": n} for n in range(20_000)
+    ]
     logs = ParquetLogs(spark, write_tables(tmp_path / "logs", {"step_log": steps}))
     assert QueryProfiles(spark, str(tmp_path / "store")).load(logs) == 200
     assert parquet_bytes(tmp_path / "store") < 2 * parquet_bytes(tmp_path / "logs")
@@ -82,3 +85,17 @@ def test_rows_that_an_older_store_knows_by_their_digests_count_once(spark, tmp_p
     folders = [write_tables(tmp_path / str(n), {"alert_log": alerts}) for n, alerts in enumerate(deliveries)]
     assert [profiles.load(ParquetLogs(spark, folder)) for folder in folders] == [0, 1]
     assert values(profiles.read().select("query_id", "alerts")) == [(FAR_ID, 2)]
+
+
+def test_log_rows_go_straight_to_the_store_but_count_only_after_their_profiles(spark, tmp_path, monkeypatch):
+    def die(*arguments):
+        raise OSError("disk full")
+
+    store, logs = tmp_path / "store", ParquetLogs(spark, write_tables(tmp_path / "logs", EARLY))
+    profiles = QueryProfiles(spark, str(store))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(KeyedTable, "upsert", die)
+        profiles.load(logs)
+    assert parquet_bytes(store / "seen") and profiles.read().isEmpty()
+    assert profiles.load(logs) == 2
+    assert sorted(values(profiles.read().select("query_id", "scanned_rows", "alerts"))) == [(1, 10, 0), (FAR_ID, 0, 2)]
