query_profile_load: read each delivery twice instead of up to six times

Symptom: Loading profiles read the delivered logs and the stored rows over and over, about 24 rows for each row of input.
Evidence: On 0.07 GB of logs, 104.8M rows were read in 109 scans and 146 stages. The id span, the id bitmap, the query sizes and the sampling for range bounds each made their own pass, and the profile step read the new rows up to three times.
Fix: Count a delivery's ids once into a scratch table and take span, bitmap and sizes from it. Deal rows by hashed query id, which needs no sampling, and store them sorted by id. Feed each log to the profiles once, and list the touched queries only when there are stored rows to look up.
Effect: at 1 GB of input CPU 1065 -> 974 s, shuffle 4.33 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 6.24 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 344 -> 294 MB; at 6 GB of input CPU 4200 -> 3588 s, shuffle 27.45 -> 26.81 GB, spill 8.32 -> 8.29 GB, read 68.60 -> 37.93 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1085 -> 924 s, shuffle 4.45 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 11.57 -> 6.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 344 -> 294 MB.

@@ -1,5 +1,7 @@
 """One stored profile per query, kept up from four logs whose rows arrive at different times."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from loadledger.operators.combine import JobPool, stack
 from loadledger.sources.logs import LogSource
 from loadledger.sources.schemas import LOG_COLUMNS
 from loadledger.sources.scratch import ScratchFolder
-from loadledger.sources.sightings import ID_BLOCK, Sightings, in_id_range, with_id_block
+from loadledger.sources.sightings import ID_BLOCK, Sightings, in_id_range, keep_queries, with_id_block
 from loadledger.sources.tables import KeyedTable
 
 PROFILE_COLUMNS = {
@@ -72,15 +74,12 @@ class QueryProfiles:
             staged = {name: write for name, write in zip(self._logs, written) if write}
             if not staged:
                 return 0
-            new = stack(_facts(name, self._logs[name].table.scan([batch])) for name, (_, batch) in staged.items())
-            touched = scratch.keep(new.select("query_id").distinct(), "queries")
-            known = pool.map(lambda name: _facts(name, self._logs[name].covering(touched)), self._logs)
-            facts = stack([new.withColumn("is_new", F.lit(True)), *known, self._digested.covering(touched)])
+            new = {name: self._logs[name].table.scan([batch]) for name, (_, batch) in staged.items()}
             # Profiles go first: if the job dies in between, the rows still count as new when it is run again.
-            self._profiles.upsert(with_id_block(_profiles(facts)))
+            profiles = self._profiles.upsert(with_id_block(self._renewed(new, scratch)))
             for name, write in staged.items():
                 self._logs[name].remember(*write)
-            return touched.count()
+            return profiles.count()
 
     def read(self) -> DataFrame:
         """All profiles."""
@@ -98,32 +97,47 @@ class QueryProfiles:
         unknown = rows.join(self._digested.covering(log), ["query_id", "row_digest"], "anti")
         return scratch.keep(unknown.drop("row_digest"), name)
 
+    def _renewed(self, new: Mapping[str, DataFrame], scratch: ScratchFolder) -> DataFrame:
+        """The profiles of the queries with `new` rows in some logs, made of those and of all their stored rows."""
+        touched, span = stack(log.select("query_id") for log in new.values()), None
+        if any(seen.table.batches() for seen in (*self._logs.values(), self._digested)):
+            touched, span = keep_queries(touched, scratch)
+        digested = self._digested.covering(touched, span).withColumn("is_new", F.lit(False))
+
+        def facts(*names: str) -> DataFrame:
+            added = (_facts(name, new[name]).withColumn("is_new", F.lit(True)) for name in names if name in new)
+            known = (_facts(name, self._logs[name].covering(touched, span)) for name in names)
+            return stack([*added, *known, digested])
+
+        return _profiles(facts("query_log", "queue_log"), facts("step_log", "alert_log"))
+
 
 def _facts(name: str, log: DataFrame) -> DataFrame:
     return log.selectExpr("query_id", *_CONTRIBUTIONS[name])
 
 
-def _profiles(facts: DataFrame) -> DataFrame:
+def _profiles(queries_and_stays: DataFrame, steps_and_alerts: DataFrame) -> DataFrame:
     """The profile of each query with a fact that `is_new`.
 
-    Aggregating texts takes a sort, so the numbers, which are most of the facts, are summed up beforehand.
+    Aggregating texts takes a sort, so steps and alerts, which are most of the facts, are summed up beforehand.
     """
-    totals = facts.groupBy("query_id").agg(
-        F.expr("zeroifnull(sum(waited_micros)) / 1e6 AS wait_sec"),
+    sums, flags = ("scanned_rows", "sent_packets", "alerts"), ("spilled", "is_new")
+    totals = steps_and_alerts.groupBy("query_id").agg(
         F.expr("count(DISTINCT tbl) AS scanned_tables"),
-        *(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in ("scanned_rows", "sent_packets", "alerts")),
-        *(F.expr(f"any({name} IS TRUE) AS {name}") for name in ("spilled", "is_new")),
+        *(F.expr(f"sum({name}) AS {name}") for name in sums),
+        *(F.expr(f"any({name} IS TRUE) AS {name}") for name in flags),
     )
-    described = [*_CONTRIBUTIONS["query_log"], "queue_start_time", "service_class"]
-    details = facts.select("query_id", *described).dropna(how="all", subset=described)
-    # Rows of the query log that share an id are copies, so any one that has a value will do.
-    single = [*_CONTRIBUTIONS["query_log"], *totals.drop("query_id").columns]
+    described = [*_CONTRIBUTIONS["query_log"], "queue_start_time", "service_class", "waited_micros"]
     return (
-        stack([details, totals])
+        stack([queries_and_stays.select("query_id", "is_new", *described), totals])
         .groupBy("query_id")
         .agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in single),
+            # Rows of the query log that share an id are copies, so any one that has a value will do.
+            *(F.first(name, ignorenulls=True).alias(name) for name in _CONTRIBUTIONS["query_log"]),
             F.expr("max(struct(queue_start_time, service_class)).service_class AS last_queue"),
+            F.expr("zeroifnull(sum(waited_micros)) / 1e6 AS wait_sec"),
+            *(F.expr(f"zeroifnull(sum({name})) AS {name}") for name in ("scanned_tables", *sums)),
+            *(F.expr(f"any({name} IS TRUE) AS {name}") for name in flags),
         )
         .where("is_new")
         .select(*PROFILE_COLUMNS)

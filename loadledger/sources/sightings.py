@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loadledger.sources.scratch import ScratchFolder
 from loadledger.sources.tables import Batch, BatchTable, TableState
 
 # Query ids grow with time, so a folder for every 16 million of them is soon never touched again.
 ID_BLOCK, _ID_BLOCK_BITS = "id_block", 24
 
-# A task de-duplicates a range of query ids with about so many rows, which it can hold in memory.
+# A task de-duplicates a range of hashed query ids with about so many rows, which it can hold in memory.
 ROWS_PER_RANGE = 250_000
 
 # A query with more rows than this is crowded, and is not left to the task of its range.
@@ -19,19 +20,39 @@ CROWDED_ROWS = 10_000
 # Any number of queries is flagged in a bitmap of at most 2 MB.
 FLAG_WORDS = 1 << 18
 
+# The lowest and the highest of some query ids. Without any, the span is empty.
+IdSpan = tuple[int, int]
+_ID_SPAN = "zeroifnull(min(query_id)) AS low", "coalesce(max(query_id), -1) AS high"
+
 
 def with_id_block(rows: DataFrame) -> DataFrame:
     """Add the folder that each row's `query_id` belongs in."""
     return rows.withColumn(ID_BLOCK, F.shiftright("query_id", _ID_BLOCK_BITS))
 
 
-def in_id_range(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The rows, stored by id block, within the query ids that `arrived` spans. Other folders stay shut."""
-    low, high = arrived.selectExpr("zeroifnull(min(query_id))", "coalesce(max(query_id), -1)").first()
+def keep_queries(rows: DataFrame, scratch: ScratchFolder) -> tuple[DataFrame, IdSpan]:
+    """Each `query_id` with its `size` in rows, as a scratch table, and the span of the ids. One pass finds both."""
+    span = Observation()
+    sizes = rows.groupBy("query_id").agg(F.count("*").alias("size"))
+    kept = scratch.keep(sizes.observe(span, *map(F.expr, _ID_SPAN)), "queries")
+    return kept, (span.get["low"], span.get["high"])
+
+
+def in_id_range(stored: DataFrame, arrived: DataFrame, span: IdSpan | None = None) -> DataFrame:
+    """The rows, stored by id block, within the query ids that `arrived` spans. Other folders stay shut.
+
+    A caller that knows the `span` saves a pass over `arrived`.
+    """
+    low, high = span or arrived.selectExpr(*_ID_SPAN).first()
     in_blocks = F.col(ID_BLOCK).between(low >> _ID_BLOCK_BITS, high >> _ID_BLOCK_BITS)
     return stored.where(in_blocks & F.col("query_id").between(low, high)).drop(ID_BLOCK)
 
 
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """Rows ready to be stored. The write sorts by folder anyway; sorting by id too lets a reader skip pages."""
+    return with_id_block(rows).sortWithinPartitions(ID_BLOCK, "query_id")
+
+
 def _join_flags(rows: DataFrame, queries: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on `query_id` that never shuffles `rows`. An id that merely shares a bit matches too."""
     word = F.expr(f"shiftright(xxhash64(bigint(query_id)), 6) & {FLAG_WORDS - 1}")
@@ -45,18 +66,18 @@ class Sightings:
 
     Spark's streaming de-duplication has no map-side step, so one task would get every copy of a hot key.
     Here crowded queries are de-duplicated by an ordinary aggregation, and the state lies in Parquet. All other
-    rows are dealt by ranges of ids: a query's rows are much alike, so together they shuffle and store compactly.
+    rows are dealt by query id: a query's rows are much alike, so together they shuffle and store compactly.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
         self.columns = list(columns)
         self.table = BatchTable(spark, path, {**columns, ID_BLOCK: "bigint"}, ID_BLOCK)
 
-    def covering(self, queries: DataFrame) -> DataFrame:
+    def covering(self, queries: DataFrame, span: IdSpan | None = None) -> DataFrame:
         """The stored rows of the `query_id`s in `queries`, and of a few others, however far apart the ids lie."""
         if not self.table.batches():
             return self.table.read().select(self.columns)
-        return _join_flags(in_id_range(self.table.read(), queries), queries, "semi").select(self.columns)
+        return _join_flags(in_id_range(self.table.read(), queries, span), queries, "semi").select(self.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that are not in the set."""
@@ -64,8 +85,9 @@ class Sightings:
 
     def stage(self, rows: DataFrame) -> tuple[TableState, Batch] | None:
         """Write the unseen rows, if there are any. They stay unseen until the result is passed to `remember`."""
-        unseen, has_new_queries = self._compare(rows)
-        return self.table.stage(with_id_block(unseen)) if has_new_queries or not unseen.isEmpty() else None
+        with ScratchFolder(self.table.spark, "sightings") as scratch:
+            unseen, has_new_queries = self._compare(rows, scratch)
+            return self.table.stage(_in_id_order(unseen)) if has_new_queries or not unseen.isEmpty() else None
 
     def remember(self, state: TableState, batch: Batch) -> Batch:
         """Let staged rows count as seen."""
@@ -74,21 +96,33 @@ class Sightings:
 
     def add(self, rows: DataFrame, label: str) -> DataFrame:
         """Add the unseen rows and return them. Repeating the last label returns the same rows again."""
-        batch = self.table.labelled(label) or self.remember(*self.table.stage(with_id_block(self.unseen(rows)), label))
+        batch = self.table.labelled(label) or self.remember(*self.table.stage(_in_id_order(self.unseen(rows)), label))
         return self.table.scan([batch]).select(self.columns)
 
-    def _compare(self, rows: DataFrame) -> tuple[DataFrame, bool]:
-        """The unseen rows, and whether one of them is the first of its query, which takes only the ids to tell."""
-        arrived = rows.select(*self.columns, F.lit(False).alias("known"))
-        both = arrived.union(self.covering(rows).withColumn("known", F.lit(True)))
-        sizes = both.groupBy("query_id").agg(F.count("*").alias("size"), F.bool_or("known").alias("known"))
+    def _compare(self, rows: DataFrame, scratch: ScratchFolder | None = None) -> tuple[DataFrame, bool]:
+        """The unseen rows, and whether one of them is the first of its query, which takes only the ids to tell.
+
+        Looking up stored rows takes the ids several times. Given a `scratch` folder, they are read only once.
+        """
+        queries, span = rows.selectExpr("query_id", "1L AS size"), None
+        if scratch and self.table.batches():
+            queries, span = keep_queries(rows, scratch)
+        stored = self.covering(queries, span).withColumn("known", F.lit(True))
+        both = rows.select(*self.columns, F.lit(False).alias("known")).union(stored)
+        sizes = (
+            queries.withColumn("known", F.lit(False))
+            .union(stored.selectExpr("query_id", "1L AS size", "known"))
+            .groupBy("query_id")
+            .agg(F.sum("size").alias("size"), F.bool_or("known").alias("known"))
+        )
         summary = "zeroifnull(sum(size))", "zeroifnull(max(size))", "any(NOT known) IS TRUE"
         total, largest, has_new_queries = sizes.selectExpr(*summary).first()
         ranges = total // ROWS_PER_RANGE + 1
+        # The ids are hashed because `repartitionByRange` would read all rows once more to find its bounds.
         if largest <= CROWDED_ROWS:
-            return self._not_known(both.repartitionByRange(ranges, "query_id")), has_new_queries
+            return self._not_known(both.repartition(ranges, "query_id")), has_new_queries
         crowded = sizes.where(F.col("size") > CROWDED_ROWS)
-        others = _join_flags(both, crowded, "anti").repartitionByRange(ranges, "query_id")
+        others = _join_flags(both, crowded, "anti").repartition(ranges, "query_id")
         return self._not_known(_join_flags(both, crowded, "semi")).union(self._not_known(others)), has_new_queries
 
     def _not_known(self, rows: DataFrame) -> DataFrame:

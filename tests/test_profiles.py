@@ -3,12 +3,14 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadledger.functions import terms
 from loadledger.plans.profiles import QueryProfiles
 from loadledger.sources import sightings
-from loadledger.sources.logs import ParquetLogs
+from loadledger.sources.logs import ParquetLogs, Substituted
 from loadledger.sources.schemas import LOG_COLUMNS
 from loadledger.sources.sightings import Sightings
 from loadledger.sources.tables import KeyedTable
@@ -99,3 +101,38 @@ def test_log_rows_go_straight_to_the_store_but_count_only_after_their_profiles(s
     assert parquet_bytes(store / "seen") and profiles.read().isEmpty()
     assert profiles.load(logs) == 2
     assert sorted(values(profiles.read().select("query_id", "scanned_rows", "alerts"))) == [(1, 10, 0), (FAR_ID, 0, 2)]
+
+
+def test_a_delivery_is_read_once_for_its_ids_and_once_for_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sightings, "ROWS_PER_RANGE", 50)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(query_id):
+        rows_read.add(1)
+        return True
+
+    profiles, passes = QueryProfiles(spark, str(tmp_path / "store")), []
+    for first, written in ((0, 100), (60, 60), (60, 0)):
+        steps = [SCAN | {"query_id": n} for n in range(first, first + 100)]
+        logs = ParquetLogs(spark, write_tables(tmp_path / str(written), {"step_log": steps}))
+        rows_read.value = 0
+        assert profiles.load(Substituted(logs, {"step_log": logs["step_log"].where(counted("query_id"))})) == written
+        passes.append(rows_read.value / len(steps))
+    assert passes == [2, 2, 2]
+
+
+def test_rows_are_stored_in_the_order_of_their_ids(spark, tmp_path):
+    Sightings(spark, str(tmp_path), {"query_id": "bigint"}).add(spark.range(99, -1, -1).toDF("query_id"), "first")
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.ParquetFile(file).read()["query_id"].to_pylist() == list(range(100))
+
+
+def test_rows_without_an_id_or_without_values_get_a_profile(spark, tmp_path):
+    bare = {name: [{"query_id": n}] * 2 for n, name in enumerate(["query_log", "queue_log", "step_log", "alert_log"])}
+    without_id = {"step_log": [SCAN | {"query_id": None}] * 2, "queue_log": [STAY | {"query_id": None}]}
+    folders = [write_tables(tmp_path / str(n), tables) for n, tables in enumerate([{}, bare, without_id, {}])]
+    profiles = QueryProfiles(spark, str(tmp_path / "store"))
+    assert [profiles.load(ParquetLogs(spark, folder)) for folder in folders] == [0, 4, 1, 0]
+    blank = [(n, None, None, None, None, None, 0.0, 0, 0, 0, False, alerts) for n, alerts in enumerate([0, 0, 0, 1])]
+    assert set(values(profiles.read())) == {*blank, (None, None, None, None, None, 6, 2.0, 1, 10, 0, False, 0)}
