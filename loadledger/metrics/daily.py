@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadledger.functions import clock, terms
-from loadledger.operators.joins import lookup_join
+from loadledger.operators.joins import distinct_for_join, lookup_join, reduce_crowds
 from loadledger.operators.ticks import Ticks
 
 TOP_STATEMENTS = 50
@@ -102,7 +102,7 @@ def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: Dat
         .groupBy(*_PLAN_STEP, *ticks.reach, F.trim("perm_table_name").alias("filters_table_name"))
         .agg(F.expr("sum(if(seconds < 0, 0, seconds)) AS seconds"))
     )
-    links = plan_step_log.where(in_range).groupBy(*_PLAN_STEP, "nodeid").agg(F.count("*").alias("link_copies"))
+    links = _counted_links(plan_step_log.where(in_range))
     filters = (
         explain_log.where(in_range)
         .where(terms.FILTER_NODE)
@@ -111,8 +111,9 @@ def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: Dat
     )
     filtered_scans = (
         filters.join(links, _PLAN_NODE)
+        .withColumn("copies", F.expr("link_copies * filter_copies"))
         .join(scans, _PLAN_STEP)
-        .withColumn("filters_secs", F.expr("seconds * link_copies * filter_copies"))
+        .withColumn("filters_secs", F.expr("seconds * copies"))
         .withColumn("filters_query", F.col("query_id"))
     )
     group = ["filters_table_name", "filters_filter"]
@@ -120,6 +121,17 @@ def scan_filters(explain_log: DataFrame, plan_step_log: DataFrame, step_log: Dat
     return totals.selectExpr(*ticks.keys, *group, "filters_secs", "queries AS filters_num", "filters_query")
 
 
+def _counted_links(plan_step_log: DataFrame) -> DataFrame:
+    """Each link between a plan node and a step once, with its `link_copies`, ready for a join on the node."""
+    link = [*_PLAN_STEP, "nodeid"]
+    links = reduce_crowds(
+        plan_step_log.selectExpr(*link, "1L AS link_copies"),
+        "query_id",
+        lambda crowd: crowd.groupBy(*link).agg(F.count("*").alias("link_copies")),
+    )
+    return distinct_for_join(links, _PLAN_NODE, summed=["link_copies"])
+
+
 def longest_running(query_log: DataFrame, alert_log: DataFrame, ticks: Ticks, top: int = TOP_STATEMENTS) -> DataFrame:
     """The week's `top` statements by total run time, split by the kind of alert they raised.
 

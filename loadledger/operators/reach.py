@@ -32,9 +32,12 @@ def spread(rows: DataFrame) -> DataFrame:
     )
 
 
-def last_tick_of_earlier_rows(keys: Sequence[str]) -> Column:
-    """How far the preceding rows with the same keys reach. Reaches must be distinct and without gaps."""
-    return F.expr("max(first_tick + INTERVAL 1 DAY * (bit_count(day_bits) - 1))").over(preceding(keys, *REACH))
+def last_tick_of_earlier_rows(keys: Sequence[str], *ties: str) -> Column:
+    """How far the preceding rows with the same keys reach. Reaches must be without gaps.
+
+    Rows with equal reaches are ordered by the columns `ties`, so that a repeated task gives each the same answer.
+    """
+    return F.expr("max(first_tick + INTERVAL 1 DAY * (bit_count(day_bits) - 1))").over(preceding(keys, *REACH, *ties))
 
 
 def with_marks(rows: DataFrame, marks: DataFrame, key: str, mark: str) -> DataFrame:

@@ -141,16 +141,13 @@ class EveryTick:
     def week_totals_with_queries(self, rows: DataFrame, keys: Sequence[str], merges: Merges) -> DataFrame:
         """Like `week_totals`, with the number of distinct `queries` added.
 
-        Distinct counts do not add up over days. Where a query has rows on several, each day therefore
-        counts it only at the ticks that its earlier days do not reach.
+        Distinct counts do not add up over days. Where a query has several rows, each therefore
+        counts it only at the ticks that its earlier rows do not reach.
         """
-        query_days = (
-            rows.groupBy(*keys, "query_id", *self.reach)
-            .agg(*_merged(merges), F.lit(1).alias("queries"))
-            .withColumn("counted_through", last_tick_of_earlier_rows([*keys, "query_id"]))
-        )
+        counted_through = last_tick_of_earlier_rows([*keys, "query_id"], *merges)
+        counted = rows.withColumns({"queries": F.lit(1), "counted_through": counted_through})
         return (
-            self._spread_totals(query_days, keys, {**merges, "queries": F.sum}, "counted_through")
+            self._spread_totals(counted, keys, {**merges, "queries": F.sum}, "counted_through")
             .groupBy("tick", *keys)
             .agg(*_merged(merges), F.expr("sum(if(tick <= counted_through, 0, queries)) AS queries"))
         )

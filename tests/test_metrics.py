@@ -2,9 +2,10 @@
 
 import pytest
 
-from loadledger.functions.clock import HOUR, MICROSECOND
+from loadledger.functions.clock import DAY, HOUR, MICROSECOND
 from loadledger.metrics import catalog, daily, hourly, state
 from loadledger.metrics.concurrency import concurrency_per_tick, queue_depth_per_tick
+from loadledger.operators import joins
 from loadledger.operators.ticks import EveryTick, OneTick
 from loadledger.plans.relational_export import fully_cleaned
 from loadledger.sources.logs import ParquetLogs
@@ -105,6 +106,20 @@ def test_filters_leave_out_the_first_instant_of_the_week_and_negative_times(spar
     assert values(daily.scan_filters(*logs, NOW)) == [("t", "Filter: (a)", 3_600, 3, 3)]
 
 
+@pytest.mark.parametrize("crowded_above", [2, 100])
+def test_repeats_multiply_a_filters_time_but_count_its_query_once(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_KEY", crowded_above)
+    keys = {"userid": 2, "query_id": 1, "nodeid": 1, "segment": 0, "step": 0}
+    scan = keys | {"kind": "scan", "perm_table_name": "t", "info": "Filter: (a)"}
+    scan |= {"starttime": TICK - HOUR, "endtime": TICK}
+    unfinished = scan | {"userid": 4, "starttime": TICK, "endtime": None}
+    unmatched = [scan | {"query_id": 3 + n} | {key: None} for n, key in enumerate(keys)]
+    rows = [scan, scan, scan | {"userid": 3}, unfinished, scan | {"query_id": 2}, *unmatched]
+    logs = (frame(spark, name, rows) for name in ("explain_log", "plan_step_log", "step_log"))
+    week = [(TICK + n * DAY, "t", "Filter: (a)", (2**3 + 1 + 1) * 3_600, 2, 2) for n in range(8)]
+    assert sorted(values(daily.scan_filters(*logs, EveryTick()))) == week
+
+
 def test_a_query_counts_under_each_kind_of_alert_and_ties_go_to_the_newer_query(spark):
     queries = [query("10:00", "10:01", query_id=n, querytxt="x" * 80 + str(n)) for n in (1, 2, 3)]
     texts = ["Nested Loop Join in the query plan: a", "Nested Loop Join in the query plan: b", "Unheard of"]

@@ -37,6 +37,25 @@ def test_a_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
     assert_same_rows(joins.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize(
+    "crowded_above, listed, left", [(4, 2, [4, 3, 2]), (3, 2, [1, 3, 2]), (2, 2, [1, 1, 2]), (2, 1, [1, 1, 1])]
+)
+def test_only_crowds_are_reduced_unless_they_are_too_many(spark, monkeypatch, crowded_above, listed, left):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_KEY", crowded_above)
+    monkeypatch.setattr(joins, "LISTED_KEYS", listed)
+    rows = numbers(spark, "key", [(None,)] * 4 + [(1,)] * 3 + [(2,)] * 2)
+    reduced = joins.reduce_crowds(rows, "key", lambda crowd: crowd.distinct())
+    assert Counter(key for (key,) in values(reduced)) == dict(zip([None, 1, 2], left))
+
+
+def test_sorting_finds_the_same_copies_as_grouping(spark):
+    draw = random.Random(1).choice
+    rows = numbers(spark, "key a b n", [[draw([None, 1, 2]) for _ in range(4)] for _ in range(100)])
+    assert_same_rows(joins.distinct_for_join(rows, ["key"]), rows.distinct())
+    totals = rows.groupBy("key", "a", "b").agg(F.sum("n").alias("n"))
+    assert_same_rows(joins.distinct_for_join(rows, ["key"], summed=["n"]), totals)
+
+
 def test_a_salted_lookup_spreads_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
     rows = spark.range(20_000).selectExpr("if(id < 15000, 0, id) AS key", "id")

@@ -54,6 +54,14 @@ def test_the_plans_for_large_logs_give_the_same_rows(plans_and_rows, other_awkwa
     assert_matches_sql(rows, SQL[name], other_awkward_dir)
 
 
+@pytest.mark.parametrize("report", ["scan_filters", "history_scan_filters"])
+def test_crowded_queries_change_no_rows(spark, other_awkward_dir, monkeypatch, report):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_KEY", 3)
+    result = report_named(report)(spark, other_awkward_dir)
+    assert "Union" in physical_plan(result)
+    assert_matches_sql(result, SQL[report], other_awkward_dir)
+
+
 def test_a_metric_reads_only_its_columns_and_pushes_its_conditions(spark, sample_dir):
     (scan,) = scans_of("step_log", physical_plan(snapshots.disk_spill(spark, sample_dir)))
     columns = re.findall(r"(\w+):", scan.partition("ReadSchema: struct<")[2])
@@ -77,6 +85,15 @@ def test_a_whole_history_reads_each_log_once(spark, sample_dir):
     assert physical_plan(history.runtime_by_queue(spark, sample_dir)).count("Exchange") == 1
 
 
+def shuffles_by(column: str, plan: str) -> int:
+    return len(re.findall(rf"Exchange hashpartitioning\([^)]*\b{column}#", plan))
+
+
+def test_the_history_of_filters_shuffles_plan_steps_and_their_matches_once(spark, sample_dir):
+    plan = physical_plan(history.scan_filters(spark, sample_dir))
+    assert shuffles_by("nodeid", plan) == 3 and shuffles_by("query_id", plan) == 7
+
+
 def test_top_rows_are_chosen_before_they_are_shuffled(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=50" in physical_plan(snapshots.longest_running(spark, sample_dir))
     for report in (history.longest_running, archive.latest_values):
