sort_key_candidates: drop repeated rows in the joins' own shuffles

Symptom: Suggesting sort keys shuffled almost twice as many bytes as its logs hold.
Evidence: On 0.06 GB of logs it shuffled 114 MB. Each distinct had a shuffle of its own ahead of the join's, so scans were shuffled three times (47 MB), plan steps twice (36 MB) and filtered steps twice (13 MB).
Fix: Shuffle each of the three once, by its join key, and drop copies in the sort that the join needs anyway. A narrow pass over each step log finds crowded queries, which are still de-duplicated and summed beforehand so that no task gets all their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 319 -> 297 s, shuffle 1.21 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.41 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB; at 6 GB of input CPU 976 -> 764 s, shuffle 7.47 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 309 -> 289 s, shuffle 1.06 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadledger.functions import clock, terms
 from loadledger.operators.graph import connected_components
 from loadledger.operators.intervals import measure_overlaps, near_probes
-from loadledger.operators.joins import key_range, lookup_join
+from loadledger.operators.joins import distinct_for_join, key_range, lookup_join, reduce_crowds
 from loadledger.operators.ticks import OneTick, between
 from loadledger.sources.scratch import ScratchFolder, materialize
 
@@ -29,19 +29,20 @@ def sort_key_candidates(
         .where("filter_column <> ''")
         .distinct()
     )
-    links = plan_step_log.select(*terms.STEP, "nodeid").distinct()
-    filtered_steps = filters.join(links, ["query_id", "nodeid"]).select(*terms.STEP, "filter_column").distinct()
-    scans = (
-        step_log.where(f"{terms.SCAN} AND tbl IS NOT NULL")
-        .select(*terms.STEP_IDENTITY, "tbl", clock.elapsed_micros("starttime", "endtime").alias("micros"))
-        .distinct()
-        .groupBy(*terms.STEP, F.col("tbl").alias("table_id"))
-        .agg(F.expr("sum(greatest(micros, 0)) AS micros"))
+    node = ["query_id", "nodeid"]
+    links = reduce_crowds(plan_step_log.select(*terms.STEP, "nodeid"), "query_id", lambda crowd: crowd.distinct())
+    filtered_steps = filters.join(distinct_for_join(links, node), node).select(*terms.STEP, "filter_column")
+    scans = step_log.where(f"{terms.SCAN} AND tbl IS NOT NULL").select(
+        *terms.STEP_IDENTITY, "tbl", clock.elapsed_micros("starttime", "endtime").alias("micros")
     )
     costliest = (
-        scans.join(filtered_steps, terms.STEP)
-        .groupBy("table_id", "filter_column")
-        .agg(F.expr("sum(CAST(micros AS decimal(19))) AS micros"), F.count_distinct("query_id").alias("queries"))
+        distinct_for_join(reduce_crowds(scans, "query_id", _summed_over_slices), terms.STEP)
+        .join(distinct_for_join(filtered_steps, terms.STEP), terms.STEP)
+        .groupBy(F.col("tbl").alias("table_id"), "filter_column")
+        .agg(
+            F.expr("sum(CAST(greatest(micros, 0) AS decimal(19))) AS micros"),
+            F.count_distinct("query_id").alias("queries"),
+        )
         .groupBy("table_id")
         .agg(F.expr("min_by(struct(filter_column, micros, queries), struct(-micros, filter_column)) AS best"))
     )
@@ -56,6 +57,11 @@ def sort_key_candidates(
     )
 
 
+def _summed_over_slices(scans: DataFrame) -> DataFrame:
+    """One row per step and table, with the time of its distinct scans."""
+    return scans.distinct().groupBy(*terms.STEP, "tbl").agg(F.expr("sum(greatest(micros, 0)) AS micros"))
+
+
 def network_traffic(step_log: DataFrame, table_info: DataFrame) -> DataFrame:
     """What was sent between nodes after scans of each table, beside its distribution style.
 

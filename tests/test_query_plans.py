@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from loadledger.analysis import reports
 from loadledger.metrics import history, snapshots
 from loadledger.operators import joins
 from loadledger.repository import archive
@@ -54,7 +55,7 @@ def test_the_plans_for_large_logs_give_the_same_rows(plans_and_rows, other_awkwa
     assert_matches_sql(rows, SQL[name], other_awkward_dir)
 
 
-@pytest.mark.parametrize("report", ["scan_filters", "history_scan_filters"])
+@pytest.mark.parametrize("report", ["scan_filters", "history_scan_filters", "sort_key_candidates"])
 def test_crowded_queries_change_no_rows(spark, other_awkward_dir, monkeypatch, report):
     monkeypatch.setattr(joins, "SORTED_ROWS_PER_KEY", 3)
     result = report_named(report)(spark, other_awkward_dir)
@@ -94,6 +95,11 @@ def test_the_history_of_filters_shuffles_plan_steps_and_their_matches_once(spark
     assert shuffles_by("nodeid", plan) == 3 and shuffles_by("query_id", plan) == 7
 
 
+def test_sort_keys_shuffle_plan_steps_their_matches_and_scans_once_each(spark, sample_dir):
+    plan = physical_plan(reports.sort_key_candidates(spark, sample_dir))
+    assert shuffles_by("nodeid", plan) == 3 and shuffles_by("step", plan) == 2
+
+
 def test_top_rows_are_chosen_before_they_are_shuffled(spark, sample_dir):
     assert "TakeOrderedAndProject(limit=50" in physical_plan(snapshots.longest_running(spark, sample_dir))
     for report in (history.longest_running, archive.latest_values):

@@ -6,6 +6,7 @@ import pytest
 
 from loadledger.analysis import attribution, quality, statements, tables, workload
 from loadledger.metrics.concurrency import queue_depth_per_tick
+from loadledger.operators import joins
 from loadledger.repository import dashboards
 from loadledger.sources.logs import ParquetLogs
 from tests.support import at, frame, values, write_tables
@@ -38,6 +39,18 @@ def test_the_sort_key_is_the_column_with_the_most_scan_time(spark):
     assert values(result) == [(1, "orders", "day", "shop", 6.0, 2, False)]
 
 
+@pytest.mark.parametrize("crowded_above", [2, 100])
+def test_each_distinct_scan_counts_once_for_a_sort_key(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_KEY", crowded_above)
+    node = {"info": "Filter: (day > 1)", "segment": 0, "step": 0}
+    nodes = [node | {"query_id": query_id, "nodeid": n} for query_id, n in [(1, 1), (1, 2), (2, 1), (None, 1)]] * 2
+    counted = [step(1), step(1, slice=1), step(1, slice=None), step(1, seconds=4), step(2, endtime=None)]
+    void = [step(1, seconds=-8, slice=2), step(1, tbl=None), step(1, segment=None), step(None)]
+    logs = {"explain_log": nodes, "plan_step_log": nodes, "step_log": counted * 2 + void, "table_info": [ORDERS]}
+    result = tables.sort_key_candidates(*(frame(spark, name, rows) for name, rows in logs.items()))
+    assert values(result) == [(1, "orders", "day", "day", 7.0, 2, True)]
+
+
 def test_traffic_is_charged_to_the_tables_scanned_in_its_segment(spark):
     sent = [step(1, "dist", step=1, row_count=100, packets=3)] * 2 + [step(2, "bcast", step=1, row_count=7, packets=1)]
     elsewhere = [step(1, "dist", segment=1, row_count=999, packets=9), step(2, "dist", step=2, row_count=-5), step(3)]
